@@ -1,0 +1,63 @@
+"""Joins in which a few keys hold a large share of the rows, such as a best-selling product."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The heaviest keys are salted. Lesser skew is left to Spark's adaptive splitting of partitions.
+_MOST_HOT_KEYS = 100
+_LEAST_HOT_ROWS = 1000
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """Hashes of the keys that would fill over half a shuffle partition each.
+
+    A frequent-items sketch finds them in one scan of the key columns, without a shuffle of rows.
+    """
+    sketch = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(_MOST_HOT_KEYS))
+    total, heaviest = rows.agg(F.count("*"), sketch).first()
+    threshold = max(_LEAST_HOT_ROWS, total // (2 * shuffle_partitions(rows)))
+    return [key for key, count in heaviest if count > threshold]
+
+
+def join_spread(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    condition: Column | None = None,
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
+    """Join like ``left.join(right, on, how)``, with the left side's hot keys spread over all tasks.
+
+    The left rows of a hot key are salted, and the key's few right rows are repeated once per
+    salt. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``condition`` must hold
+    as well as the equality. Pass ``hot`` where :func:`hot_keys` can be had from a cheaper frame.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be salted")
+    hot = hot_keys(left, on) if hot is None else hot
+    keys = list(on)
+    if hot:
+        salts = shuffle_partitions(left)
+        as_on_left = [F.col(name).cast(left.schema[name].dataType) for name in on]
+        is_hot = F.xxhash64(*as_on_left).isin(hot)
+        own_salt = F.when(is_hot, F.pmod(F.hash(*left.columns), F.lit(salts))).otherwise(0)
+        all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+        left = left.withColumn("_salt", own_salt)
+        right = right.withColumn("_salt", F.explode(all_salts))
+        keys.append("_salt")
+
+    twins = {name: f"_right_{name}" for name in keys}
+    conditions = [F.expr(f"{name} = {twin}") for name, twin in twins.items()]
+    if condition is not None:
+        conditions.append(condition)
+    return left.join(right.withColumnsRenamed(twins), conditions, how).drop("_salt", *twins.values())
