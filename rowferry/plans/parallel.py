@@ -1,0 +1,30 @@
+"""Working on several tables at once, so that a small table does not leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+PARALLEL_TABLES = 4
+
+
+def in_parallel(
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    threads: int = PARALLEL_TABLES,
+) -> dict[Item, Result]:
+    """The result of ``work`` for each item. A failure is raised once all started work has ended."""
+    items = list(items)
+    if min(threads, len(items)) <= 1:
+        return {item: work(item) for item in items}
+    with ThreadPoolExecutor(threads) as pool:
+        started = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+    return {item: future.result() for item, future in started.items()}
