@@ -18,6 +18,11 @@ def lsn_text(position: Column | str) -> Column:
     return F.concat(F.lit("0x"), F.hex(position))
 
 
+def lsn_bytes(text: Column) -> Column:
+    """The binary form of a position in text form."""
+    return F.unhex(F.substring(text, 3, LSN_DIGITS))
+
+
 def lsn_literal(text: str | None) -> Column:
     """A position as a binary literal, which Parquet can compare with its row-group statistics."""
     return F.lit(None).cast("binary") if text is None else F.lit(bytes.fromhex(text[2:]))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rowferry.functions.values import utf16_length
 from rowferry.layouts import Field, Layout, layout_named
 from rowferry.operators.changes import FLAG
-from rowferry.operators.merge import CONVERGENT, merge
 from rowferry.operators.skew import hot_keys, join_spread
 from rowferry.operators.stacking import PerTable, union_all
 
@@ -107,7 +106,9 @@ def delete_impact(
 
     def links(child: Layout, field: Field) -> DataFrame:
         now = target_of(child).select(child.key, field.name)
-        later = merge(now, changes_of(child), child.key, CONVERGENT)
+        changes = changes_of(child)
+        moved_in = changes.where(f"{FLAG} != 'D'").select(now.columns)
+        later = now.join(changes, child.key, "left_anti").unionByName(moved_in)
         key = f"{field.name} AS row_key"
         return now.selectExpr(key, "true AS is_now").union(later.selectExpr(key, "false AS is_now"))
 

@@ -25,7 +25,7 @@ from rowferry.operators.changes import (
     packed_row,
     table_rows,
 )
-from rowferry.operators.ordered import Nearest, RunningCount, scan_groups
+from rowferry.operators.ordered import Nearest, OrderedGroups, RunningCount
 
 
 def newest_first(log: DataFrame, layout: Layout) -> DataFrame:
@@ -33,7 +33,7 @@ def newest_first(log: DataFrame, layout: Layout) -> DataFrame:
     own = log.where(F.col("table_name") == layout.name)
     rows = own.select("table_name", *LOG_ORDER, *layout.columns).distinct()
     position = RunningCount(F.lit(True), backwards=True)
-    numbered = scan_groups(rows, ["table_name"], LOG_ORDER, position=position)
+    numbered = OrderedGroups(own, ["table_name"], LOG_ORDER).scan(rows, position=position)
     return numbered.select("position", *LOG_ORDER, *layout.columns).withColumn(
         "start_lsn", lsn_text("start_lsn")
     )
@@ -44,11 +44,9 @@ def versions(log: DataFrame, layout: Layout) -> DataFrame:
 
     Only a row's last change in a transaction was ever visible, so only that one counts.
     """
-    states = last_changes(table_rows(log, layout).drop("captured_at"), [layout.key, "start_lsn"])
-    scanned = scan_groups(
-        states,
-        [layout.key],
-        ["start_lsn"],
+    rows = table_rows(log, layout).drop("captured_at")
+    scanned = OrderedGroups(rows, [layout.key], ["start_lsn"]).scan(
+        last_changes(rows, [layout.key, "start_lsn"]),
         version_no=RunningCount(~has_op(DELETE)),
         successor=Nearest(F.struct("start_lsn", "commit_time"), backwards=True),
     )
@@ -71,10 +69,10 @@ def periods(rows: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     states = last_changes(rows, [key, "start_lsn"]).withColumn(
         "_state", F.struct(has_op(DELETE).alias("_deleted"), *tracked)
     )
-    compared = scan_groups(states, [key], ["start_lsn"], _before=Nearest(F.col("_state")))
+    histories = OrderedGroups(rows, [key], ["start_lsn"])
+    compared = histories.scan(states, _before=Nearest(F.col("_state")))
     turns = compared.where("NOT (_state <=> _before)").drop("_state", "_before")
-    end = Nearest(F.col("commit_time"), backwards=True)
-    closed = scan_groups(turns, [key], ["start_lsn"], valid_to=end)
+    closed = histories.scan(turns, valid_to=Nearest(F.col("commit_time"), backwards=True))
     return closed.where(~has_op(DELETE)).select(
         key,
         lsn_text("start_lsn").alias("from_lsn"),
@@ -156,13 +154,15 @@ def as_of(
 ) -> DataFrame:
     """Add ``values`` of the parent's row as it was at each event's place in the log.
 
-    ``events`` are distinct log rows of another table that carry the parent's key. The values are
+    ``events`` are log rows of another table that carry the parent's key; repeats count once. The values are
     null where the log shows no earlier state of the parent, or shows it deleted. Events and parent
     changes are put in one sequence and scanned, so no event is ever paired with many changes.
     """
     known = F.struct(*(F.when(~has_op(DELETE), v).alias(name) for name, v in values.items()))
     changes = table_rows(log, parent).where(is_change())
-    states = changes.select(parent.key, *LOG_ORDER, known.alias("_state")).distinct()
+    states = changes.select(parent.key, *LOG_ORDER, known.alias("_state"))
     sequence = events.unionByName(states, allowMissingColumns=True)
-    scanned = scan_groups(sequence, [parent.key], LOG_ORDER, _found=Nearest(F.col("_state")))
+    scanned = OrderedGroups(sequence, [parent.key], LOG_ORDER).scan(
+        sequence.distinct(), _found=Nearest(F.col("_state"))
+    )
     return scanned.where("_state IS NULL").select(*events.columns, "_found.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.lsn import lsn_text
 from rowferry.layouts import Layout
 from rowferry.operators.changes import DELETE, INSERT, has_op, keyed_rows
-from rowferry.operators.ordered import Nearest, scan_groups
+from rowferry.operators.ordered import Nearest, OrderedGroups
 from rowferry.operators.skew import join_spread
 from rowferry.sources.files import materialize
 
@@ -48,8 +48,7 @@ def _link(moves: DataFrame) -> DataFrame:
     """Point each move at the ``next`` one that leaves the key at which it arrives."""
     visits = moves.withColumn("key", F.explode(F.array("old_key", "new_key")))
     departure = F.when(F.expr("key = old_key"), F.struct("start_lsn", "seqval"))
-    linked = scan_groups(
-        visits, ["table_name", "key"], ["start_lsn", "seqval"], next=Nearest(departure, backwards=True)
-    )
+    keys = OrderedGroups(visits, ["table_name", "key"], ["start_lsn", "seqval"])
+    linked = keys.scan(visits, next=Nearest(departure, backwards=True))
     arrivals = linked.where("key = new_key")
     return arrivals.selectExpr(*moves.columns, "new_key AS final_key", "1 AS hops", "next")

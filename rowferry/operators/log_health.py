@@ -1,6 +1,6 @@
 """What a change log says about itself: backlog, delay, busy rows, transactions and faults.
 
-A feed may deliver a row more than once, so everything here counts distinct log rows.
+A feed may deliver a row more than once, so counts are of distinct log rows unless stated.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.functions.lsn import lsn_text
+from rowferry.functions.numbers import row_hash
 from rowferry.functions.times import millis_between
 from rowferry.layouts import Layout, stacked_fields
 from rowferry.operators.changes import (
@@ -29,7 +30,7 @@ from rowferry.operators.changes import (
     keyed_rows,
     max_lsn,
 )
-from rowferry.operators.ordered import Nearest, scan_groups
+from rowferry.operators.ordered import Nearest, OrderedGroups
 from rowferry.operators.profile import DISTINCT_SKETCH_BITS
 from rowferry.sources.frames import small_frame
 
@@ -67,6 +68,21 @@ def capture_status(log: DataFrame, checkpoints: Mapping[str, str | None]) -> Dat
     )
 
 
+def expirable_days(log: DataFrame, checkpoints: Mapping[str, str | None]) -> DataFrame:
+    """Per table and day of the log, its stored rows, the unread ones, and whether it ``can_expire``.
+
+    A log is cleaned up from its old end, so a day can go only if the CDC load has read it and all
+    earlier days. A table without a checkpoint has read nothing.
+    """
+    started = [table for table, lsn in checkpoints.items() if lsn is not None]
+    unread = is_pending(checkpoints) | ~F.col("table_name").isin(started)
+    days = log.groupBy("table_name", F.expr("date(commit_time) AS commit_date")).agg(
+        F.count("*").alias("log_rows"), F.count_if(unread).alias("unread_rows")
+    )
+    so_far = Window.partitionBy("table_name").orderBy("commit_date")
+    return days.withColumn("can_expire", F.sum("unread_rows").over(so_far) == 0)
+
+
 def sequence_findings(log: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """The log rows that show a row was lost or cannot be right, once per ``finding``.
 
@@ -75,12 +91,12 @@ def sequence_findings(log: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     * ``insert_of_live``, ``change_of_deleted``: the change does not fit the key's previous one.
     * ``image_gap``: the old values are not the ones that the previous change left.
     """
-    image = F.struct(*(field.name for field in stacked_fields(layouts))).alias("image")
-    rows = keyed_rows(log, layouts).drop(*LOG_TIMES).distinct()
-    scanned = scan_groups(
-        rows.select(*TABLE_AND_KEY, *LOG_ORDER, image),
-        TABLE_AND_KEY,
-        LOG_ORDER,
+    # Images are only compared, so a 128-bit hash travels through the shuffles in their place.
+    values = [field.name for field in stacked_fields(layouts)]
+    image = F.struct(row_hash(values, 1), row_hash(values, 2)).alias("image")
+    rows = keyed_rows(log, layouts).select(*TABLE_AND_KEY, *LOG_ORDER, image)
+    scanned = OrderedGroups(rows, TABLE_AND_KEY, LOG_ORDER).scan(
+        rows.distinct(),
         previous=Nearest(F.when(is_change(), F.struct("op_code", "image"))),
         row_before=Nearest(F.struct(*LOG_ORDER)),
         row_after=Nearest(F.struct(*LOG_ORDER), backwards=True),

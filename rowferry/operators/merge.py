@@ -13,6 +13,12 @@ from rowferry.operators.skew import hot_keys, join_spread
 
 ACTION = "action"
 
+# Two million keys make a broadcast of about 100 MB.
+MOST_BROADCAST_KEYS = 2_000_000
+
+_KEYS_PER_BLOCK = 4096
+_MATCHED = "_found IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -21,15 +27,16 @@ class MergeRule:
     by_flag: Mapping[str, tuple[str, str]]
     otherwise: tuple[str, str] = ("ignore", "ignore")
 
-    def action(self, matched: Column) -> Column:
-        def choose(actions: tuple[str, str]) -> Column:
-            return F.when(matched, actions[0]).otherwise(actions[1])
+    def action(self, matched: str) -> Column:
+        """A staged row's action, given a SQL condition that says whether its key is matched."""
+
+        def choice(actions: tuple[str, str]) -> str:
+            return f"if({matched}, '{actions[0]}', '{actions[1]}')"
 
-        flagged = [
-            F.when(F.expr(f"{FLAG} = '{flag}'"), choose(actions))
-            for flag, actions in self.by_flag.items()
-        ]
-        return F.coalesce(*flagged, choose(self.otherwise))
+        action = choice(self.otherwise)
+        for flag, actions in self.by_flag.items():
+            action = f"if({FLAG} = '{flag}', {choice(actions)}, {action})"
+        return F.expr(action)
 
     def considered(self, staged: DataFrame) -> DataFrame:
         """The part of a batch that matters to the rule: flagged rows, or rows without their flag."""
@@ -50,24 +57,66 @@ CONVERGENT = MergeRule(
 """A change leaves its key in the state it describes, whatever the target held before."""
 
 
-def merge(target: DataFrame, staged: DataFrame, key: str, rule: MergeRule) -> DataFrame:
-    """The target after a batch with at most one row per key."""
-    return resulting_rows(merge_actions(target, staged, key, rule))
+@dataclass(frozen=True)
+class Batch:
+    """Staged rows with at most one row per ``key``. ``size`` is at least their number."""
+
+    rows: DataFrame
+    key: str
+    size: int
+
+    def where(self, condition: Column | str) -> Batch:
+        return Batch(self.rows.where(condition), self.key, self.size)
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= MOST_BROADCAST_KEYS
+
+    def reaches(self, target: DataFrame, *columns: str) -> DataFrame:
+        """``columns`` of all target rows with a key of the batch, and perhaps of some near them.
+
+        A large batch is compared by blocks of keys, which leaves little to shuffle.
+        """
+        if self.is_small:
+            keys = F.broadcast(self.rows.select(self.key))
+            return target.join(keys, self.key, "left_semi").select(*columns)
+        block = f"{self.key} DIV {_KEYS_PER_BLOCK} AS _block"
+        blocks = self.rows.selectExpr(block).distinct()
+        return target.selectExpr(block, *columns).distinct().join(blocks, "_block", "left_semi")
 
 
-def merge_actions(target: DataFrame, staged: DataFrame, key: str, rule: MergeRule) -> DataFrame:
-    """The target rows that stay (action ``keep``) and every staged row with its action.
+def merge(target: DataFrame, batch: Batch, rule: MergeRule) -> DataFrame:
+    """The target after a batch."""
+    return resulting_rows(merge_actions(target, batch, rule))
 
-    The target is only ever the streamed side of a semi or anti join. A batch that is small enough
-    to broadcast therefore shuffles none of it, which a full outer join could not avoid.
+
+def merge_actions(target: DataFrame, batch: Batch, rule: MergeRule) -> DataFrame:
+    """The target rows that stay (action ``keep``) and every staged row with its action."""
+    strategy = _actions_by_broadcast if batch.is_small else _actions_by_sorting
+    return strategy(target, batch.rows, batch.key, rule)
+
+
+def _actions_by_broadcast(target: DataFrame, staged: DataFrame, key: str, rule: MergeRule) -> DataFrame:
+    """Stream the target past the batch's keys, so that nothing is shuffled."""
+    found = _found(target, F.broadcast(staged.select(key)), key)
+    judged = staged.join(F.broadcast(found), key, "left").withColumn(ACTION, rule.action(_MATCHED))
+    displacing = staged.withColumn(ACTION, rule.action("true")).where(f"{ACTION} != 'ignore'")
+    kept = target.join(F.broadcast(displacing.select(key)), key, "left_anti")
+    return kept.withColumn(ACTION, F.lit("keep")).unionByName(judged.select(*target.columns, ACTION))
+
+
+def _actions_by_sorting(target: DataFrame, staged: DataFrame, key: str, rule: MergeRule) -> DataFrame:
+    """Bring each key's old and new row together in one shuffle by key range.
+
+    A join would scatter the keys by hash, and every later batch would then touch every file.
     """
-    found = target.select(key).join(staged.select(key), key, "left_semi")
-    judged = staged.join(found.withColumn("_matched", F.lit(True)), key, "left").select(
-        *target.columns, rule.action(F.isnotnull("_matched")).alias(ACTION)
-    )
-    displacing = staged.where(rule.action(F.lit(True)) != "ignore").select(key)
-    kept = target.join(displacing, key, "left_anti").withColumn(ACTION, F.lit("keep"))
-    return kept.unionByName(judged)
+    new = staged.select(*target.columns, rule.action("true").alias("_if_matched"), rule.action("false").alias("_if_new"))
+    both = target.unionByName(new, allowMissingColumns=True).repartitionByRange(key)
+    action = f"""
+        CASE WHEN _if_new IS NOT NULL
+            THEN if(bool_or(_if_new IS NULL) OVER (PARTITION BY {key}), _if_matched, _if_new)
+        WHEN bool_or(_if_matched != 'ignore') OVER (PARTITION BY {key}) IS NOT TRUE THEN 'keep' END"""
+    return both.selectExpr(*target.columns, f"{action} AS {ACTION}").where(f"{ACTION} IS NOT NULL")
 
 
 def resulting_rows(actions: DataFrame) -> DataFrame:
@@ -108,17 +157,19 @@ def preview(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
         (F.min(flagged) != F.max(flagged)).alias("flagged_rows_differ"),
         F.min(flagged)[FLAG].alias(FLAG),
     )
-    found = target.select(key).join(staged.select(key).distinct(), key, "left_semi")
-    matched = F.isnotnull("_matched")
 
     def action(rule: MergeRule, differ: str) -> Column:
-        return F.when(F.col(differ), "conflict").otherwise(rule.action(matched))
+        return F.when(F.col(differ), "conflict").otherwise(rule.action(_MATCHED))
 
-    return keys.join(found.withColumn("_matched", F.lit(True)), key, "left").select(
+    return keys.join(_found(target, staged.select(key).distinct(), key), key, "left").select(
         key,
         "staged_rows",
-        matched.alias("matched"),
+        F.expr(_MATCHED).alias("matched"),
         action(UPSERT, "rows_differ").alias("upsert_action"),
         action(STRICT, "flagged_rows_differ").alias("strict_action"),
         action(CONVERGENT, "flagged_rows_differ").alias("convergent_action"),
     )
+
+
+def _found(target: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    return target.selectExpr(key, "true AS _found").join(keys, key, "left_semi")

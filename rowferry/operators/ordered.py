@@ -1,8 +1,8 @@
 """Window functions over groups that are too large for one task.
 
 A plain window sends a whole group to one task, and a single busy row can own a third of a change
-log. :func:`scan_groups` cuts groups into slices at a few rows drawn by hash, so a group gets
-slices in proportion to its size and nearly all groups stay whole. Windows run within a slice.
+log. :class:`OrderedGroups` cuts such groups into slices at a few rows drawn by hash, so a group
+gets slices in proportion to its size and ordinary groups stay whole. Windows run within a slice.
 What a slice needs from the rest of its group comes from a summary with one row per slice. The
 result is exactly that of the plain window, wherever the cuts fall.
 """
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.skew import shuffle_partitions
 
-# The number of cuts bounds both broadcasts below, whatever the size of the data.
+# The number of cuts bounds all that is collected and broadcast here, whatever the size of the data.
 _MOST_CUTS = 65_535
 _CUTS_PER_PARTITION = 8
 _LEAST_ROWS_PER_CUT = 512
+_LEAST_CUTS_PER_GROUP = 3
 
 
 @dataclass(frozen=True)
@@ -30,15 +31,18 @@ class Nearest:
     value: Column
     backwards: bool = False
 
+    def over_rows(self, passed: WindowSpec) -> Column:
+        return F.last(self.value, ignorenulls=True).over(passed)
+
     def of_slice(self) -> Column:
         outermost = F.min_by if self.backwards else F.max_by
-        return outermost(self.value, F.when(self.value.isNotNull(), F.col("_place")))
+        return outermost(self.value, F.when(F.isnotnull(self.value), F.col("_place")))
 
     def over_slices(self, summary: str, passed: WindowSpec) -> Column:
         return F.last(summary, ignorenulls=True).over(passed)
 
-    def over_rows(self, carried: str, passed: WindowSpec) -> Column:
-        return F.coalesce(F.last(self.value, ignorenulls=True).over(passed), carried)
+    def combine(self, within: Column, carried: str) -> Column:
+        return F.coalesce(within, carried)
 
 
 @dataclass(frozen=True)
@@ -48,66 +52,79 @@ class RunningCount:
     condition: Column
     backwards: bool = False
 
+    def over_rows(self, passed: WindowSpec) -> Column:
+        return F.count_if(self.condition).over(passed) + F.when(self.condition, 1).otherwise(0)
+
     def of_slice(self) -> Column:
         return F.count_if(self.condition)
 
     def over_slices(self, summary: str, passed: WindowSpec) -> Column:
         return F.sum(summary).over(passed)
 
-    def over_rows(self, carried: str, passed: WindowSpec) -> Column:
-        own = F.when(self.condition, 1).otherwise(0)
-        return F.coalesce(carried, F.lit(0)) + F.count_if(self.condition).over(passed) + own
+    def combine(self, within: Column, carried: str) -> Column:
+        return within + F.zeroifnull(carried)
 
 
-def scan_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **scans: Nearest | RunningCount
-) -> DataFrame:
-    """Add one column per scan, computed along ``order`` within each ``group``.
+class OrderedGroups:
+    """Groups of rows that are scanned along ``order``, which must have no ties within a group.
 
-    ``order`` must have no ties within a group.
+    Creating it reads the ``group`` and ``order`` columns of ``population`` once, to find the large
+    groups. Any frame with about the same rows will do, such as the log before repeats are dropped.
     """
-    placed = rows.withColumns({"_group": F.struct(*group), "_place": F.struct(*order)})
-    sliced = _with_slices(placed)
-
-    summaries = (
-        sliced.where("_is_cut")
-        .groupBy("_group", "_slice")
-        .agg(*(scan.of_slice().alias(name) for name, scan in scans.items()))
-    )
-    carried = summaries.withColumns(
-        {
-            name: scan.over_slices(name, _passed(["_group"], ["_slice"], scan.backwards))
-            for name, scan in scans.items()
-        }
-    )
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
-        *rows.columns,
-        *(
-            scan.over_rows(name, _passed([*group, "_slice"], order, scan.backwards)).alias(name)
-            for name, scan in scans.items()
-        ),
-    )
-
-
-def _with_slices(placed: DataFrame) -> DataFrame:
-    """Add ``_slice``, the number of its group's cuts at or before a row, and ``_is_cut``."""
-    most_cuts = min(_MOST_CUTS, _CUTS_PER_PARTITION * shuffle_partitions(placed))
-    ticket = F.xxhash64("_group", "_place")
-    cuts = (
-        placed.where(ticket % _LEAST_ROWS_PER_CUT == 0)
-        .groupBy(F.pmod(F.hash(ticket), F.lit(most_cuts)).alias("_draw"))
-        .agg(F.min(F.struct(ticket, "_group", "_place")).alias("_cut"))
-        .groupBy("_cut._group")
-        .agg(F.sort_array(F.collect_list("_cut._place")).alias("_cuts"))
-    )
-    sliced = placed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
-
-    # A binary search, unrolled so that it stays in generated code.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = f"_slice + {1 << bit}"
-        step = f"if(try_element_at(_cuts, {further}) <= _place, {further}, _slice)"
-        sliced = sliced.withColumn("_slice", F.expr(step))
-    return sliced.withColumn("_is_cut", F.expr("_cuts IS NOT NULL")).drop("_cuts")
+
+    def __init__(self, population: DataFrame, group: Sequence[str], order: Sequence[str]):
+        self._group, self._order = group, order
+        most_cuts = min(_MOST_CUTS, _CUTS_PER_PARTITION * shuffle_partitions(population))
+        ticket = f"xxhash64({', '.join([*group, *order])})"
+        self._cuts = (
+            self._placed(population.where(f"{ticket} % {_LEAST_ROWS_PER_CUT} = 0"))
+            .groupBy(F.expr(f"pmod(hash({ticket}), {most_cuts})"))
+            .agg(F.expr(f"min(struct({ticket}, _group, _place)) AS _cut"))
+            .groupBy("_cut._group")
+            .agg(F.expr("sort_array(collect_list(_cut._place)) AS _cuts"))
+            .where(f"size(_cuts) >= {_LEAST_CUTS_PER_GROUP}")
+            .toArrow()
+        )
+
+    def scan(self, rows: DataFrame, **scans: Nearest | RunningCount) -> DataFrame:
+        """Add one column per scan."""
+        if not self._cuts:
+            return rows.withColumns(
+                {
+                    name: scan.over_rows(_passed(self._group, self._order, scan.backwards))
+                    for name, scan in scans.items()
+                }
+            )
+
+        cuts = F.broadcast(rows.sparkSession.createDataFrame(self._cuts))
+        placed = self._placed(rows)
+        summaries = (
+            self._sliced(placed.join(cuts, "_group", "left_semi"), cuts)
+            .groupBy("_group", "_slice")
+            .agg(*(scan.of_slice().alias(name) for name, scan in scans.items()))
+        )
+        carried, results = {}, []
+        for name, scan in scans.items():
+            carried[name] = scan.over_slices(name, _passed(["_group"], ["_slice"], scan.backwards))
+            within = scan.over_rows(_passed([*self._group, "_slice"], self._order, scan.backwards))
+            results.append(scan.combine(within, name).alias(name))
+        sliced = self._sliced(placed, cuts)
+        joined = sliced.join(F.broadcast(summaries.withColumns(carried)), ["_group", "_slice"], "left")
+        return joined.select(*rows.columns, *results)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"_group": F.struct(*self._group), "_place": F.struct(*self._order)})
+
+    def _sliced(self, placed: DataFrame, cuts: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of its group's cuts at or before a row."""
+        sliced = placed.join(cuts, "_group", "left").withColumn("_slice", F.lit(0))
+
+        # A binary search, unrolled so that it stays in generated code.
+        for bit in reversed(range(max(map(len, self._cuts["_cuts"])).bit_length())):
+            further = f"_slice + {1 << bit}"
+            step = f"if(try_element_at(_cuts, {further}) <= _place, {further}, _slice)"
+            sliced = sliced.withColumn("_slice", F.expr(step))
+        return sliced.drop("_cuts")
 
 
 def _passed(group: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:

@@ -18,8 +18,7 @@ from rowferry.functions.times import time_literal
 from rowferry.functions.values import parse_value
 from rowferry.layouts import Field, Layout
 from rowferry.operators.changes import is_known_op
-
-MISSHAPEN = "misshapen"
+from rowferry.sources.csv import MISSHAPEN
 
 
 def type_records(
@@ -29,7 +28,7 @@ def type_records(
     defaults: Mapping[str, Column] | None = None,
     parsers: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Type the fields and add ``reason`` and ``column_name``, both null for a good record.
+    """Type the fields. A bad record also gets ``reason``, ``column_name`` and its ``original``.
 
     The reason is ``empty_record``, ``field_count``, or else that of the leftmost failing field:
     ``missing_value``, ``too_long`` or ``bad_value``. ``defaults`` fill empty fields. ``parsers``
@@ -38,22 +37,26 @@ def type_records(
     defaults, parsers = defaults or {}, parsers or {}
     values = {}
     faults = [
-        F.when(F.col(MISSHAPEN) == "", _fault("empty_record")),
-        F.when(F.isnotnull(MISSHAPEN), _fault("field_count")),
+        f"if({MISSHAPEN} = '', {_fault('empty_record')}, NULL)",
+        f"if({MISSHAPEN} IS NOT NULL, {_fault('field_count')}, NULL)",
     ]
     for field in fields:
         name, typed = field.name, f"_typed_{field.name}"
         value = parsers[name] if name in parsers else parse_value(F.col(name), field)
         values[typed] = F.nvl2(name, value, defaults[name]) if name in defaults else value
-        unfit = "bad_value" if field.max_length is None else "too_long"
-        faults.append(F.when(F.isnull(typed) & F.isnotnull(name), _fault(unfit, name)))
-        if field.required:
-            faults.append(F.when(F.isnull(typed), _fault("missing_value", name)))
+        unfit = _fault("bad_value" if field.max_length is None else "too_long", name)
+        absent = _fault("missing_value", name) if field.required else "NULL"
+        faults.append(f"if({typed} IS NULL, if({name} IS NULL, {absent}, {unfit}), NULL)")
 
     names = [field.name for field in fields]
     others = [name for name in records.columns if name not in (*names, MISSHAPEN)]
-    judged = records.withColumns(values).withColumn("_fault", F.coalesce(*faults))
-    return judged.selectExpr(*others, *(f"_typed_{name} AS {name}" for name in names), "_fault.*")
+    judged = records.withColumns(values).selectExpr("*", f"coalesce({', '.join(faults)}) AS _fault")
+    return judged.selectExpr(
+        *others,
+        *(f"_typed_{name} AS {name}" for name in names),
+        "_fault.*",
+        f"if(_fault IS NULL, NULL, struct({', '.join(names)}, {MISSHAPEN})) AS original",
+    )
 
 
 def type_table_records(records: DataFrame, layout: Layout, now: datetime) -> DataFrame:
@@ -85,5 +88,6 @@ def type_change_records(records: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _fault(reason: str, column: str | None = None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("column_name"))
+def _fault(reason: str, column: str | None = None) -> str:
+    named = f"'{column}'" if column else "string(NULL)"
+    return f"named_struct('reason', '{reason}', 'column_name', {named})"

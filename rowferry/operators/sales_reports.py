@@ -94,7 +94,7 @@ def orders_at_odds_with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def prices_at_order_time(log: DataFrame) -> DataFrame:
     """Each inserted order line beside the list price that its product had at that point of the log."""
     inserts = table_rows(log, ORDER_ITEMS).where(has_op(INSERT))
-    lines = inserts.select(*LOG_ORDER, "order_item_id", "product_id", "unit_price").distinct()
+    lines = inserts.select(*LOG_ORDER, "order_item_id", "product_id", "unit_price")
     wanted = {"list_price": F.col("price"), "price_lsn": F.col("start_lsn")}
     return as_of(lines, log, PRODUCTS, wanted).drop("op_code").withColumns(
         {
@@ -140,7 +140,7 @@ def sales_view(
 
 
 def lines_reached(view: DataFrame, changes: Mapping[Layout, DataFrame]) -> DataFrame:
-    """The keys of the lines that changed themselves, or that show a changed parent in the view."""
+    """The keys of the lines that changed or show a changed parent, once for each such change."""
     line_key = ORDER_ITEMS.key
 
     def reached(layout: Layout) -> DataFrame:
@@ -150,4 +150,4 @@ def lines_reached(view: DataFrame, changes: Mapping[Layout, DataFrame]) -> DataF
         links = view.select(line_key, layout.key)
         return join_spread(links, keys, [layout.key], "left_semi").select(line_key)
 
-    return union_all(map(reached, changes)).distinct()
+    return union_all(map(reached, changes))

@@ -11,12 +11,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.lsn import lsn_text
+from rowferry.functions.lsn import lsn_literal, lsn_text
 from rowferry.layouts import Layout
 from rowferry.operators.changes import final_changes, keep_listed, lsn_window, max_lsn, net_changes
-from rowferry.operators.merge import CONVERGENT, STRICT
+from rowferry.operators.merge import CONVERGENT, STRICT, Batch
 from rowferry.plans.run import Figures, Reports, Run, RunOptions, start_run
-from rowferry.plans.steps import apply_batch
+from rowferry.plans.steps import apply_batch, staged_batch
 from rowferry.sources.control import ControlEntry
 from rowferry.sources.tables import StoredTable
 from rowferry.sources.warehouse import Warehouse
@@ -24,6 +24,16 @@ from rowferry.sources.warehouse import Warehouse
 Tables = Mapping[Layout, ControlEntry]
 
 
+def _lowest_checkpoint(tables: Tables) -> str | None:
+    return min(filter(None, (entry.last_processed_lsn for entry in tables.values())), default=None)
+
+
+def find_log_end(run: Run, log: DataFrame, tables: Tables) -> str:
+    """The position that a run loads up to. The part of the log that all tables have is not read."""
+    recent = log.where(F.col("start_lsn") >= lsn_literal(_lowest_checkpoint(tables)))
+    return run.step(None, "find_log_end", lambda: max_lsn(recent), retry=True)
+
+
 def due_tables(run: Run, tables: Tables, high: str) -> Tables:
     """The tables that have something to load up to ``high``. The others are reported as skipped."""
     due = {}
@@ -61,8 +71,8 @@ class CdcLoad:
     def run(self, up_to: str | None = None, *, stage_only: bool = False) -> Reports:
         """Load every table of the control table to ``up_to`` or the log's end, or only stage it."""
         with start_run(self.warehouse, self.pipeline, self.options) as run:
-            high = up_to or run.step(None, "find_log_end", lambda: max_lsn(self.log), retry=True)
             tables = self.warehouse.controlled_tables()
+            high = up_to or find_log_end(run, self.log, tables)
             if stage_only:
                 run.for_each(tables, lambda layout: self._stage(run, layout, tables[layout], high))
             else:
@@ -75,8 +85,7 @@ class CdcLoad:
 
         Each run has its own checkpoint, so a stop costs at most one day's work.
         """
-        checkpoints = [entry.last_processed_lsn for entry in self.warehouse.control.entries().values()]
-        backlog = lsn_window(self.log, min(filter(None, checkpoints), default=None))
+        backlog = lsn_window(self.log, _lowest_checkpoint(self.warehouse.controlled_tables()))
         days = backlog.groupBy(F.expr("date(commit_time)")).agg(lsn_text(F.max("start_lsn")))
         return {end: self.run(end) for end in sorted({end for _, end in days.collect()})}
 
@@ -86,9 +95,9 @@ class CdcLoad:
     def _changes(self, window: DataFrame, layout: Layout) -> DataFrame:
         return net_changes(window, layout)
 
-    def _apply(self, run: Run, layout: Layout, staged: DataFrame, end: str) -> None:
+    def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
         target = self.warehouse.target(layout)
-        run.step(layout, "merge", lambda: apply_batch(target, staged, layout.key, self.rule))
+        run.step(layout, "merge", lambda: apply_batch(target, staged, self.rule))
 
     def _load(self, run: Run, tables: Tables, high: str) -> None:
         run.for_each(tables, lambda layout: self._load_table(run, layout, tables[layout], high))
@@ -100,7 +109,7 @@ class CdcLoad:
             self._apply(run, layout, self._stage(run, layout, entry, end), end)
             entry = self._checkpoint(run, layout, end)
 
-    def _stage(self, run: Run, layout: Layout, entry: ControlEntry, end: str) -> DataFrame:
+    def _stage(self, run: Run, layout: Layout, entry: ControlEntry, end: str) -> Batch:
         window = lsn_window(self.log, entry.last_processed_lsn, end)
         listed = keep_listed(window, layout, entry.column_list)
         staging = self.staging(layout)
@@ -109,7 +118,7 @@ class CdcLoad:
             return {"rows_written": staging.replace(self._changes(listed, layout))}
 
         run.step(layout, "stage", copy, retry=True)
-        return staging.read()
+        return staged_batch(staging, layout.key)
 
     def _checkpoint(self, run: Run, layout: Layout, end: str) -> ControlEntry:
         control = self.warehouse.control

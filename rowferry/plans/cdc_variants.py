@@ -12,7 +12,7 @@ from rowferry.functions.times import month_text
 from rowferry.layouts import Layout, parents_first
 from rowferry.operators.changes import DELETE, FLAG, has_op
 from rowferry.operators.constraints import judge_changes
-from rowferry.operators.merge import CONVERGENT, merge
+from rowferry.operators.merge import CONVERGENT, Batch, merge
 from rowferry.plans.cdc_load import ConvergentLoad, Tables
 from rowferry.plans.run import Figures, Run, RunOptions
 from rowferry.sources.tables import StoredTable
@@ -41,13 +41,13 @@ class ValidatedLoad(ConvergentLoad):
 
         return judge_changes(super()._changes(window, layout), layout, target_of, self.warehouse.layouts)
 
-    def _apply(self, run: Run, layout: Layout, staged: DataFrame, end: str) -> None:
+    def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
         is_held = F.col("outcome").startswith("held")
 
         def hold() -> Figures:
-            quarantine = self.quarantine(layout).create(staged.schema)
+            quarantine = self.quarantine(layout).create(staged.rows.schema)
             place = [layout.key, "start_lsn", "seqval"]
-            new = staged.where(is_held).join(quarantine.read(), place, "left_anti")
+            new = staged.rows.where(is_held).join(quarantine.read(), place, "left_anti")
             return {"rows_held": quarantine.append(new)}
 
         run.step(layout, "quarantine", hold)
@@ -126,22 +126,23 @@ class MonthlyLoad(ConvergentLoad):
 
         run.for_each(self.month_of, prepare)
 
-    def _apply(self, run: Run, layout: Layout, staged: DataFrame, end: str) -> None:
+    def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
         if layout in self.month_of:
             run.step(layout, "merge", lambda: self._merge_months(layout, staged))
         else:
             super()._apply(run, layout, staged, end)
 
-    def _merge_months(self, layout: Layout, staged: DataFrame) -> Figures:
-        target, month, key = self.warehouse.target(layout), self.month_column(layout), layout.key
-        batch = self._with_month(staged, layout)
-        left = target.read().join(batch.select(key), key, "left_semi").select(month)
-        entered = batch.where(~has_op(DELETE)).select(month)
+    def _merge_months(self, layout: Layout, staged: Batch) -> Figures:
+        target, month = self.warehouse.target(layout), self.month_column(layout)
+        batch = Batch(self._with_month(staged.rows, layout), layout.key, staged.size)
+        left = target.read().join(batch.rows, layout.key, "left_semi").select(month)
+        entered = batch.rows.where(~has_op(DELETE)).select(month)
         months = [value for (value,) in left.union(entered).distinct().collect()]
-        target.rewrite_partitions(
-            months, lambda rows: merge(rows, batch, key, CONVERGENT).hint("rebalance", month)
+        target.rewrite(
+            lambda rows: rows.where(F.col(month).isin(months)),
+            lambda rows: merge(rows, batch, CONVERGENT),
         )
-        return {"months_rewritten": len(months), "target_rows": target.count()}
+        return {"months_rewritten": len(months)}
 
     def _with_month(self, rows: DataFrame, layout: Layout) -> DataFrame:
         month = F.coalesce(month_text(F.col(self.month_of[layout])), F.lit("unknown"))

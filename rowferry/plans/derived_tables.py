@@ -9,17 +9,22 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowferry.layouts import Layout
-from rowferry.operators.changes import DELETE, has_op
+from rowferry.operators.changes import DELETE, FLAG, has_op
+from rowferry.operators.merge import CONVERGENT, Batch
+from rowferry.operators.rows import lookup
 from rowferry.operators.sales_reports import (
     lines_reached,
     revenue_entries,
     revenue_summary,
     sales_view,
 )
+from rowferry.operators.stacking import union_all
 from rowferry.plans.cdc_load import ConvergentLoad, Tables
 from rowferry.plans.run import Figures, Run
+from rowferry.plans.steps import apply_batch, staged_batch
 from rowferry.sales import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from rowferry.sources.files import materialize
 from rowferry.sources.tables import StoredTable
@@ -44,9 +49,9 @@ class RevenueSummaryLoad(ConvergentLoad):
             entries = revenue_entries(self.warehouse.target(ORDERS).read())
             run.step(ORDERS, "build_summary", lambda: self.summary.replace(revenue_summary(entries)))
 
-    def _apply(self, run: Run, layout: Layout, staged: DataFrame, end: str) -> None:
+    def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
         if layout == ORDERS and self.summary.notes().get("lsn") != end:
-            run.step(ORDERS, "refresh_summary", lambda: self._refresh(staged, end))
+            run.step(ORDERS, "refresh_summary", lambda: self._refresh(staged.rows, end))
         super()._apply(run, layout, staged, end)
 
     def _refresh(self, staged: DataFrame, end: str) -> Figures:
@@ -72,28 +77,32 @@ class SalesViewLoad(ConvergentLoad):
     def _prepare(self, run: Run, layouts: Iterable[Layout]) -> None:
         if not self.view.exists():
             tables = [self._target(layout) for layout in (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS)]
-            run.step(ORDER_ITEMS, "build_view", lambda: self.view.replace(sales_view(*tables)))
+            run.step(None, "build_view", lambda: self.view.replace(sales_view(*tables)))
 
     def _load(self, run: Run, tables: Tables, high: str) -> None:
         def merge_table(layout: Layout) -> DataFrame:
             staged = self._stage(run, layout, tables[layout], high)
             self._apply(run, layout, staged, high)
-            return staged
+            return staged.rows
 
         changes = run.for_each(tables, merge_table)
         if changes:
-            run.step(ORDER_ITEMS, "refresh_view", lambda: self._refresh(changes))
+            run.step(None, "refresh_view", lambda: self._refresh(changes))
         for layout in tables:
             self._checkpoint(run, layout, high)
 
     def _refresh(self, changes: Mapping[Layout, DataFrame]) -> Figures:
         key = ORDER_ITEMS.key
-        reached = materialize(lines_reached(self.view.read(), changes), "lines-reached")
-        lines = self._target(ORDER_ITEMS).join(reached, key, "left_semi")
-        orders = self._target(ORDERS).join(lines.select(ORDERS.key).distinct(), ORDERS.key, "left_semi")
+        reached = lines_reached(self.view.read(), changes)
+        lines = materialize(self._target(ORDER_ITEMS).join(reached, key, "left_semi"), "lines-reached")
+        orders = lookup(self._target(ORDERS), ORDERS, lines, ORDERS.columns[1:])
         rebuilt = sales_view(lines, orders, self._target(CUSTOMERS), self._target(PRODUCTS))
-        self.view.replace_keys(reached, rebuilt)
-        return {"lines_reached": reached.count()}
+        batch = [rebuilt.withColumn(FLAG, F.lit("U"))]
+        if ORDER_ITEMS in changes:
+            batch.append(changes[ORDER_ITEMS].where(has_op(DELETE)).select(key, FLAG))
+        staging = self.warehouse.table("staging", "sales_view")
+        staging.replace(union_all(batch))
+        return apply_batch(self.view, staged_batch(staging, key), CONVERGENT)
 
     def _target(self, layout: Layout) -> DataFrame:
         return self.warehouse.target(layout).read()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rowferry.layouts import Layout
 from rowferry.operators.compare import pair_rows
+from rowferry.parallel import in_parallel
 from rowferry.plans.cdc_load import CdcLoad
-from rowferry.plans.parallel import in_parallel
 from rowferry.plans.run import RunOptions
 from rowferry.plans.watermark_load import WatermarkLoad
 from rowferry.sources.frames import small_frame

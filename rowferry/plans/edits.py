@@ -12,14 +12,15 @@ from rowferry.operators.merge import MergeRule, split_conflicts
 from rowferry.operators.rows import (
     Assignments,
     delete_rows,
+    lookup,
     screen_inserts,
     update_keyed_rows,
     update_rows,
 )
 from rowferry.plans.run import Figures
-from rowferry.plans.steps import apply_batch, set_aside
-from rowferry.sources.files import materialize
-from rowferry.sources.tables import StoredTable
+from rowferry.plans.steps import apply_batch, set_aside, staged_batch
+from rowferry.sources.files import scratch_folder
+from rowferry.sources.tables import FILE, StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -28,24 +29,29 @@ def update_where(
     table: StoredTable, layout: Layout, condition: Column, assignments: Assignments, now: datetime
 ) -> int:
     """Update and stamp the rows that meet a condition, and return their number."""
-    keys = table.read().where(condition).select(layout.key)
-    table.rewrite(keys, lambda rows: update_rows(rows, layout, condition, assignments, now))
-    return _reported(keys.count(), "updated", table)
+    updated = table.read().where(condition).count()
+    table.rewrite(
+        lambda rows: rows.where(condition),
+        lambda rows: update_rows(rows, layout, condition, assignments, now),
+    )
+    return _reported(updated, "updated", table)
 
 
 def update_keys(
     table: StoredTable, layout: Layout, keys: DataFrame, assignments: Assignments, now: datetime
 ) -> None:
     """Update and stamp the rows whose key occurs in ``keys``."""
-    wanted = keys.select(layout.key).distinct()
-    table.rewrite(wanted, lambda rows: update_keyed_rows(rows, layout, wanted, assignments, now))
+    table.rewrite(
+        lambda rows: lookup(rows, layout, keys, [FILE]),
+        lambda rows: update_keyed_rows(rows, layout, keys, assignments, now),
+    )
 
 
-def delete_where(table: StoredTable, layout: Layout, condition: Column) -> int:
+def delete_where(table: StoredTable, condition: Column) -> int:
     """Delete the rows that meet a condition, without cascading, and return their number."""
-    keys = table.read().where(condition).select(layout.key)
-    table.rewrite(keys, lambda rows: delete_rows(rows, condition))
-    return _reported(keys.count(), "deleted", table)
+    deleted = table.read().where(condition).count()
+    table.rewrite(lambda rows: rows.where(condition), lambda rows: delete_rows(rows, condition))
+    return _reported(deleted, "deleted", table)
 
 
 def insert(
@@ -69,10 +75,10 @@ def merge_staged(
 ) -> Figures:
     """Merge a batch that may repeat keys. Keys with differing rows are quarantined, not applied."""
     clean, conflicts = split_conflicts(rule.considered(staged), layout.key)
-    return {
-        "rows_quarantined": set_aside(quarantine, conflicts, now),
-        **apply_batch(table, materialize(clean, "checked-batch"), layout.key, rule),
-    }
+    quarantined = set_aside(quarantine, conflicts, now)
+    checked = StoredTable(table.spark, scratch_folder(table.spark, "checked-batch"))
+    checked.replace(clean)
+    return {"rows_quarantined": quarantined, **apply_batch(table, staged_batch(checked, layout.key), rule)}
 
 
 def _reported(rows: int, verb: str, table: StoredTable) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,20 +10,29 @@ from pyspark.sql import DataFrame
 from rowferry.functions.lsn import ZERO_LSN
 from rowferry.layouts import Layout
 from rowferry.operators.changes import max_lsn
-from rowferry.plans.parallel import in_parallel
+from rowferry.parallel import in_parallel
 from rowferry.plans.run import Reports, RunOptions, start_run, utc_now
-from rowferry.plans.steps import copy_rows
+from rowferry.plans.steps import Sink, copy_rows
 from rowferry.sources.control import BASELINE, ControlEntry
 from rowferry.sources.readers import Source
 from rowferry.sources.warehouse import Warehouse
 
 
-def full_load(source: Source, warehouse: Warehouse, options: RunOptions = RunOptions()) -> Reports:
-    """Replace every target with a copy of its source: one scan per table, without a shuffle."""
+def full_load(
+    source: Source,
+    warehouse: Warehouse,
+    options: RunOptions = RunOptions(),
+    sink_of: Callable[[Layout], Sink] | None = None,
+) -> Reports:
+    """Replace every target with a copy of its source: one scan per table, without a shuffle.
+
+    ``sink_of`` names other sinks than the warehouse's targets, such as tables in a database.
+    """
+    sink_of = sink_of or warehouse.target
     with start_run(warehouse, "full_load", options) as run:
 
         def copy(layout: Layout) -> None:
-            sink = warehouse.target(layout)
+            sink = sink_of(layout)
             run.step(layout, "copy", lambda: copy_rows(source.read(layout), sink), retry=True)
 
         run.for_each(warehouse.layouts, copy)

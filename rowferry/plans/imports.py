@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowferry.layouts import Layout
+from rowferry.functions.lsn import lsn_bytes
+from rowferry.layouts import Field, Layout
 from rowferry.operators.merge import split_conflicts
 from rowferry.operators.records import change_export_fields, type_change_records, type_table_records
 from rowferry.operators.rows import conform
 from rowferry.operators.stacking import union_all
 from rowferry.plans.run import Figures, Reports, RunOptions, start_run
-from rowferry.sources.csv import read_csv_files
+from rowferry.sources.csv import read_csv_files, record_text
 from rowferry.sources.files import materialize
+from rowferry.sources.readers import log_schema
 from rowferry.sources.tables import StoredTable
 from rowferry.sources.warehouse import Warehouse
 
 BULK_LOAD = "bulk_load"
 
-_REJECT_COLUMNS = ("file_name", "record_text", "reason", "column_name")
-
 
 def bulk_load(
     folder: str, warehouse: Warehouse, options: RunOptions = RunOptions(), *, multi_line: bool = True
@@ -38,7 +38,7 @@ def bulk_load(
         def load(layout: Layout) -> Figures:
             path = f"{folder}/{layout.folder}"
             records = read_csv_files(warehouse.spark, path, layout.fields, multi_line=multi_line)
-            accepted, rejected, figures = _sort_records(type_table_records(records, layout, run.now))
+            accepted, rejected, figures = _sort_records(type_table_records(records, layout, run.now), layout.fields)
             clean, conflicts = split_conflicts(accepted, layout.key)
             set_aside = union_all([rejected, conflicts.withColumn("reason", F.lit("key_conflict"))])
             figures["rows_quarantined"] = warehouse.quarantine(BULK_LOAD, layout).replace(set_aside)
@@ -51,11 +51,18 @@ def bulk_load(
 def ingest_change_export(
     path: str, layout: Layout, log: StoredTable, quarantine: StoredTable, *, multi_line: bool = True
 ) -> Figures:
-    """Replace ``log`` with the distinct well-formed records of a CSV export of a table's changes."""
-    records = read_csv_files(log.spark, path, change_export_fields(layout), multi_line=multi_line)
-    accepted, rejected, figures = _sort_records(type_change_records(records, layout))
+    """Replace ``log`` with the distinct well-formed records of a CSV export of a table's changes.
+
+    The result is a log that the CDC load can read. An export has no commit or capture times.
+    """
+    fields = change_export_fields(layout)
+    records = read_csv_files(log.spark, path, fields, multi_line=multi_line)
+    accepted, rejected, figures = _sort_records(type_change_records(records, layout), fields)
     quarantine.replace(rejected)
-    return {**figures, "rows_loaded": log.replace(accepted.distinct())}
+    rows = accepted.distinct().withColumns(
+        {"start_lsn": lsn_bytes(F.col("start_lsn")), "table_name": F.lit(layout.name)}
+    )
+    return {**figures, "rows_loaded": log.replace(rows.to(log_schema([layout])))}
 
 
 def import_table(
@@ -74,13 +81,15 @@ def import_table(
     }
 
 
-def _sort_records(typed: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+def _sort_records(
+    typed: DataFrame, fields: Sequence[Field]
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
     """Accepted rows, rejected records and their counts, from a single parse of the files."""
     tally = Observation()
-    slim = typed.withColumn("record_text", F.expr("if(reason IS NULL, NULL, record_text)"))
-    counted = slim.observe(
-        tally, F.count("*").alias("records_read"), F.count("reason").alias("records_rejected")
+    counts = (F.count("*").alias("records_read"), F.count("reason").alias("records_rejected"))
+    stored = materialize(typed.observe(tally, *counts), "typed-records")
+    accepted = stored.where("reason IS NULL").select([field.name for field in fields])
+    rejected = stored.where("reason IS NOT NULL").select(
+        "file_name", record_text("original", fields).alias("record_text"), "reason", "column_name"
     )
-    stored = materialize(counted, "typed-records")
-    accepted = stored.where("reason IS NULL").drop(*_REJECT_COLUMNS)
-    return accepted, stored.where("reason IS NOT NULL").select(*_REJECT_COLUMNS), dict(tally.get)
+    return accepted, rejected, dict(tally.get)

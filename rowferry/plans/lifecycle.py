@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from rowferry.layouts import Layout
 from rowferry.operators.changes import FLAG
+from rowferry.parallel import in_parallel
 from rowferry.plans.cdc_load import CdcLoad, ConvergentLoad
 from rowferry.plans.full_load import full_load_with_baseline
 from rowferry.plans.imports import bulk_load
-from rowferry.plans.parallel import in_parallel
 from rowferry.plans.repair import repair_targets
 from rowferry.plans.run import RunOptions
 from rowferry.plans.validation import reconcile

@@ -14,7 +14,7 @@ from rowferry.layouts import Layout
 from rowferry.operators.compare import pair_images, unequal_pairs
 from rowferry.operators.history import compact, versions
 from rowferry.operators.stacking import by_table
-from rowferry.plans.parallel import in_parallel
+from rowferry.parallel import in_parallel
 from rowferry.plans.run import Figures, Reports, RunOptions, start_run
 from rowferry.sources.files import materialize
 from rowferry.sources.readers import Source, log_schema
@@ -26,10 +26,6 @@ def history_table(warehouse: Warehouse, layout: Layout) -> StoredTable:
     return warehouse.table("history", layout.folder)
 
 
-def compacted_log(warehouse: Warehouse, layout: Layout) -> StoredTable:
-    return warehouse.table("compacted_log", layout.folder)
-
-
 def capture_snapshot_changes(
     earlier: Source, later: Source, layouts: Sequence[Layout], log: StoredTable, lsn: str, now: datetime
 ) -> int:
@@ -62,19 +58,19 @@ def build_history(log: DataFrame, warehouse: Warehouse, options: RunOptions = Ru
     return run.reports
 
 
-def compact_log(log: DataFrame, warehouse: Warehouse, options: RunOptions = RunOptions()) -> Reports:
-    """Write each table's log without the changes that the CDC load has read and that are outdated.
+def compact_log(
+    log: DataFrame, compacted: StoredTable, warehouse: Warehouse, options: RunOptions = RunOptions()
+) -> Figures:
+    """Write the log, in folders by table, without the outdated changes that the CDC load has read.
 
-    The given log is left as it is, and an earlier compaction stays readable until this one is whole.
+    ``log`` may be the present content of ``compacted``, which stays readable throughout.
     """
-    with start_run(warehouse, "compact_log", options) as run:
-        tables = warehouse.controlled_tables()
 
-        def shrink(layout: Layout) -> Figures:
-            kept = compact(log, layout, tables[layout].last_processed_lsn)
-            rows_kept = compacted_log(warehouse, layout).replace(kept)
-            rows_before = log.where(log.table_name == layout.name).count()
-            return {"rows_kept": rows_kept, "rows_dropped": rows_before - rows_kept}
+    def shrink() -> Figures:
+        tables = warehouse.controlled_tables()
+        kept = by_table(tables, lambda layout: compact(log, layout, tables[layout].last_processed_lsn))
+        rows_kept = compacted.replace(kept.to(log_schema(tables)), partition_by="table_name")
+        return {"rows_kept": rows_kept, "rows_dropped": log.count() - rows_kept}
 
-        run.for_each(tables, lambda layout: run.step(layout, "compact", lambda: shrink(layout)))
-    return run.reports
+    with start_run(warehouse, "compact_log", options) as run:
+        return run.step(None, "compact", shrink)

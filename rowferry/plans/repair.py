@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.layouts import Layout
-from rowferry.operators.changes import is_change, lsn_window, table_rows
+from rowferry.operators.changes import FLAG, is_change, lsn_window, table_rows
 from rowferry.operators.compare import repairs
 from rowferry.operators.constraints import orphans
 from rowferry.operators.history import rewind
-from rowferry.operators.merge import STRICT
+from rowferry.operators.merge import STRICT, Batch
 from rowferry.operators.stacking import by_table, union_all
 from rowferry.plans.run import Figures, Reports, Run, RunOptions, start_run
-from rowferry.plans.steps import apply_batch, set_aside
+from rowferry.plans.steps import apply_batch, set_aside, staged_batch
 from rowferry.sources.files import materialize
 from rowferry.sources.readers import Source
 from rowferry.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ def repair_targets(
                 return {"rows_written": staging.replace(needed.join(under_way, layout.key, "left_anti"))}
 
             run.step(layout, "stage", stage, retry=True)
-            run.step(layout, "merge", lambda: apply_batch(target, staging.read(), layout.key, STRICT))
+            run.step(layout, "merge", lambda: apply_batch(target, staged_batch(staging, layout.key), STRICT))
 
         run.for_each(tables, repair)
     return run.reports
@@ -84,8 +84,8 @@ def prune_orphans(warehouse: Warehouse, options: RunOptions = RunOptions()) -> D
             key, target = layout.key, warehouse.target(layout)
             listed = doomed[layout].withColumnRenamed("row_key", key)
             removed = set_aside(warehouse.quarantine(PRUNE, layout), target.read().join(listed, key), run.now)
-            target.rewrite(listed.select(key), lambda rows: rows.join(listed, key, "left_anti"))
-            return {"rows_deleted": removed}
+            deletes = listed.to(layout.schema).withColumn(FLAG, F.lit("D"))
+            return apply_batch(target, Batch(deletes, key, removed), STRICT)
 
         run.for_each(children, lambda layout: run.step(layout, "prune", lambda: prune(layout)))
     return by_table(children, doomed.get)

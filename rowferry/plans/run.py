@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from rowferry.layouts import Layout
-from rowferry.plans.parallel import PARALLEL_TABLES, Result, in_parallel
+from rowferry.parallel import PARALLEL_TABLES, Result, in_parallel
 from rowferry.sources.files import write_new_text
 from rowferry.sources.warehouse import Warehouse
 

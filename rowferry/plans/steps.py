@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowferry.functions.times import time_literal
-from rowferry.operators.merge import ACTION, MergeRule, merge_actions, resulting_rows
+from rowferry.operators.merge import ACTION, Batch, MergeRule, merge_actions, resulting_rows
 from rowferry.plans.run import Figures
-from rowferry.sources.tables import StoredTable
+from rowferry.sources.tables import FILE, StoredTable
 
 _ACTION_FIGURES = {
     "insert": "rows_inserted",
@@ -38,8 +38,12 @@ def copy_rows(rows: DataFrame, sink: Sink) -> Figures:
     return {"rows_read": rows_read, "rows_written": rows_written}
 
 
-def apply_batch(target: StoredTable, staged: DataFrame, key: str, rule: MergeRule) -> Figures:
-    """Merge a batch with at most one row per key into a stored table.
+def staged_batch(staging: StoredTable, key: str) -> Batch:
+    return Batch(staging.read(), key, staging.size())
+
+
+def apply_batch(target: StoredTable, batch: Batch, rule: MergeRule) -> Figures:
+    """Merge a batch into the files of a stored table that hold its keys.
 
     The actions are counted while the result is written, not in a pass of their own.
     """
@@ -47,10 +51,13 @@ def apply_batch(target: StoredTable, staged: DataFrame, key: str, rule: MergeRul
     counts = [F.expr(f"count_if({ACTION} = '{a}') AS {name}") for a, name in _ACTION_FIGURES.items()]
 
     def merged(rows: DataFrame) -> DataFrame:
-        return resulting_rows(merge_actions(rows, staged, key, rule).observe(tally, *counts))
+        return resulting_rows(merge_actions(rows, batch, rule).observe(tally, *counts))
 
-    target.rewrite(staged.select(key), merged)
-    return {**tally.get, "target_rows": target.count()}
+    figures = dict.fromkeys(_ACTION_FIGURES.values(), 0)
+    if batch.size:
+        target.rewrite(lambda rows: batch.reaches(rows, FILE), merged)
+        figures.update(tally.get)
+    return {**figures, "target_rows": target.size()}
 
 
 def set_aside(quarantine: StoredTable, rows: DataFrame, now: datetime) -> int:

@@ -8,16 +8,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.layouts import Layout
 from rowferry.operators.changes import FLAG
-from rowferry.operators.merge import CONVERGENT, UPSERT
+from rowferry.operators.merge import CONVERGENT, UPSERT, Batch
 from rowferry.operators.stacking import union_all
 from rowferry.operators.watermark import EMPTY_TABLE_WATERMARK, watermark_window
 from rowferry.plans.run import Figures, Reports, Run, RunOptions, start_run
-from rowferry.plans.steps import apply_batch, copy_rows
+from rowferry.plans.steps import apply_batch, copy_rows, staged_batch
 from rowferry.sources.readers import Source
 from rowferry.sources.tables import StoredTable
 from rowferry.sources.warehouse import Warehouse
@@ -49,7 +48,7 @@ class WatermarkLoad:
                 high = self._stage(run, layout, tables[layout].last_watermark)
                 if stage_only:
                     return
-                self._apply(run, layout, self.staging(layout).read())
+                self._apply(run, layout, staged_batch(self.staging(layout), layout.key))
                 run.step(
                     layout, "checkpoint", lambda: control.advance_watermark(layout.name, high, run.now)
                 )
@@ -69,9 +68,9 @@ class WatermarkLoad:
         run.step(layout, "stage", copy, retry=True)
         return high
 
-    def _apply(self, run: Run, layout: Layout, staged: DataFrame) -> None:
+    def _apply(self, run: Run, layout: Layout, staged: Batch) -> None:
         target = self.warehouse.target(layout)
-        run.step(layout, "merge", lambda: apply_batch(target, staged, layout.key, UPSERT))
+        run.step(layout, "merge", lambda: apply_batch(target, staged, UPSERT))
 
 
 class SweepingWatermarkLoad(WatermarkLoad):
@@ -100,7 +99,7 @@ class SweepingWatermarkLoad(WatermarkLoad):
     def _stage(self, run: Run, layout: Layout, low: datetime | None) -> datetime:
         return super()._stage(run, layout, low and low - self.overlap)
 
-    def _apply(self, run: Run, layout: Layout, staged: DataFrame) -> None:
+    def _apply(self, run: Run, layout: Layout, staged: Batch) -> None:
         key, target, removed = layout.key, self.warehouse.target(layout), self.removed_keys(layout)
 
         def sweep() -> Figures:
@@ -108,7 +107,6 @@ class SweepingWatermarkLoad(WatermarkLoad):
             return {"keys_removed": removed.replace(gone)}
 
         run.step(layout, "sweep", sweep, retry=True)
-        batch = union_all(
-            [staged.withColumn(FLAG, F.lit("U")), removed.read().withColumn(FLAG, F.lit("D"))]
-        )
-        run.step(layout, "merge", lambda: apply_batch(target, batch, key, CONVERGENT))
+        upserts, deletes = staged.rows.withColumn(FLAG, F.lit("U")), removed.read().withColumn(FLAG, F.lit("D"))
+        batch = Batch(union_all([upserts, deletes]), key, staged.size + removed.size())
+        run.step(layout, "merge", lambda: apply_batch(target, batch, CONVERGENT))

@@ -14,7 +14,7 @@ from rowferry.operators import changes
 from rowferry.operators.changes import FLAG, LOG_ORDER
 from rowferry.operators.rows import lookup
 from rowferry.operators.sales_reports import months_compared
-from rowferry.operators.stacking import by_table, stack
+from rowferry.operators.stacking import stack
 from rowferry.plans.cdc_load import CdcLoad, ConvergentLoad
 from rowferry.plans.cdc_variants import MonthlyLoad, SoftDeleteLoad, ValidatedLoad
 from rowferry.plans.derived_tables import RevenueSummaryLoad, SalesViewLoad
@@ -22,6 +22,7 @@ from rowferry.plans.drills import rehearse_cdc_recovery
 from rowferry.queries.data import OPTIONS, SalesData, stacked_targets
 from rowferry.queries.shared_sql import (
     KEY,
+    LINE_COLUMNS,
     LOG_END,
     ORDER_COLUMNS,
     STACKED,
@@ -30,7 +31,7 @@ from rowferry.queries.shared_sql import (
     strictly_merged,
     violations,
 )
-from rowferry.sales import ORDERS, SALES
+from rowferry.sales import ORDER_ITEMS, ORDERS, SALES
 from rowferry.sources.frames import small_frame
 
 
@@ -76,6 +77,17 @@ SELECT {ORDER_COLUMNS} FROM ({strictly_merged("halfway", "second_batch")}) WHERE
 """
 
 
+def replay_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order lines after their window is merged, left without a checkpoint, and merged again."""
+    data = SalesData(spark, sf_dir)
+    warehouse = data.warehouse([ORDER_ITEMS])
+    rehearse_cdc_recovery(data.log, warehouse, ORDER_ITEMS, changes.max_lsn(data.log), OPTIONS)
+    return warehouse.target(ORDER_ITEMS).read()
+
+
+REPLAY_LOAD_SQL = f"SELECT {LINE_COLUMNS} FROM ({CDC_LOAD_SQL}) WHERE table_name = 'OrderItems'"
+
+
 def cdc_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each of the daily CDC runs did that work off the backlog of Orders."""
     data = SalesData(spark, sf_dir)
@@ -134,7 +146,7 @@ def cdc_load_validated(spark: SparkSession, sf_dir: str) -> DataFrame:
             f"{layout.key} AS row_key", "outcome", "held IS NOT NULL AS in_target"
         )
 
-    return by_table(SALES, outcomes)
+    return data.by_table(outcomes)
 
 
 def _validated_sql(name: str, tables: str, parents_present: str) -> str:
@@ -248,8 +260,7 @@ LEFT JOIN (FROM converged WHERE table_name = 'Products') p ON p.product_id = l.p
 def net_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staging tables after each table's pending log is folded to one flagged change per key."""
     data = SalesData(spark, sf_dir)
-    warehouse = data.empty_warehouse()
-    warehouse.control.replace(data.control.values())
+    warehouse = data.control_only_warehouse()
     load = CdcLoad(data.log, warehouse, OPTIONS)
     load.run(stage_only=True)
     return stack(SALES, lambda layout: load.staging(layout).read())

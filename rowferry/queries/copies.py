@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators.profile import key_ranges
-from rowferry.operators.stacking import by_table
 from rowferry.plans import full_load as jobs
 from rowferry.plans.steps import copy_rows
 from rowferry.queries.data import OPTIONS, RUN_TIME, SalesData, stacked_targets
@@ -66,5 +65,5 @@ STAGE_BATCH_SQL = "FROM stg_orders"
 
 def extract_key_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sixteen key ranges of about equal size per source table, for balanced parallel copies."""
-    source = SalesData(spark, sf_dir).source
-    return by_table(SALES, lambda layout: key_ranges(source.read(layout), layout, 16))
+    data = SalesData(spark, sf_dir)
+    return data.by_table(lambda layout: key_ranges(data.source.read(layout), layout, 16))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.layouts import Layout
 from rowferry.operators.changes import FLAG, lsn_window
-from rowferry.operators.stacking import stack
-from rowferry.plans.parallel import in_parallel
+from rowferry.operators.stacking import PerTable, by_table, stack
+from rowferry.parallel import in_parallel
 from rowferry.plans.run import RunOptions
 from rowferry.sales import ORDERS, SALES
 from rowferry.sources.control import CONTROL_SCHEMA, ControlEntry, control_entries
@@ -48,6 +48,10 @@ class SalesData:
     def control(self) -> dict[str, ControlEntry]:
         return control_entries(self.spark.read.schema(CONTROL_SCHEMA).parquet(self.path("etl_control")))
 
+    @property
+    def checkpoints(self) -> dict[str, str | None]:
+        return {name: entry.last_processed_lsn for name, entry in self.control.items()}
+
     @cached_property
     def staged_orders(self) -> DataFrame:
         return self.spark.read.schema(ORDERS.schema.add(FLAG, "string")).parquet(self.path("stg_orders"))
@@ -65,9 +69,19 @@ class SalesData:
         records = self.spark.read.schema(schema).parquet(self.path("csv_records"))
         return records.where(f"feed = '{feed}' AND record_no != 1")
 
+    def by_table(self, rows_of: PerTable, layouts: Sequence[Layout] = SALES) -> DataFrame:
+        """Each table's result with its ``table_name``, working on all tables at once."""
+        return by_table(layouts, in_parallel(self.spark, rows_of, layouts).get)
+
     def empty_warehouse(self, layouts: Sequence[Layout] = SALES) -> Warehouse:
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), layouts)
 
+    def control_only_warehouse(self) -> Warehouse:
+        """A fresh warehouse with the control rows and no targets."""
+        warehouse = self.empty_warehouse()
+        warehouse.control.replace(self.control.values())
+        return warehouse
+
     def warehouse_of(self, side: FolderSource, layouts: Sequence[Layout] = SALES) -> Warehouse:
         """A fresh warehouse whose targets start as the tables of one side."""
         warehouse = self.empty_warehouse(layouts)

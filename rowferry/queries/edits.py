@@ -154,7 +154,7 @@ def delete_where(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source's customers after those with a lapsed address are deleted."""
     data = SalesData(spark, sf_dir)
     table = data.warehouse_of(data.source, [CUSTOMERS]).target(CUSTOMERS)
-    edits.delete_where(table, CUSTOMERS, F.col("email").endswith("@lapsed.example"))
+    edits.delete_where(table, F.col("email").endswith("@lapsed.example"))
     return table.read()
 
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from rowferry.functions.lsn import lsn_text
 from rowferry.layouts import Field, Layout
-from rowferry.operators.changes import LOG_ORDER, keyed_rows
+from rowferry.operators.changes import keyed_rows
 from rowferry.operators.history import column_changes, newest_first
 from rowferry.operators.key_moves import follow_moves, key_moves
 from rowferry.operators.sales_reports import prices_at_order_time
@@ -104,13 +103,11 @@ COLUMN_CHANGE_AUDIT_SQL = WITH_TABLES + union_by_name(
 def log_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log shrunk to one processed change per key, with everything unread still in it."""
     data = SalesData(spark, sf_dir)
-    warehouse = data.empty_warehouse()
-    warehouse.control.replace(data.control.values())
-    log_upkeep.compact_log(data.log, warehouse, OPTIONS)
-    rows = stack(SALES, lambda layout: log_upkeep.compacted_log(warehouse, layout).read())
-    return rows.select(*LOG_ORDER, "commit_time", *stacked_columns(SALES)).withColumn(
-        "start_lsn", lsn_text("start_lsn")
-    )
+    warehouse = data.control_only_warehouse()
+    compacted = warehouse.table("logs", "compacted")
+    log_upkeep.compact_log(data.log, compacted, warehouse, OPTIONS)
+    rows = keyed_rows(compacted.read(), SALES).drop("captured_at")
+    return rows.withColumn("start_lsn", lsn_text("start_lsn"))
 
 
 LOG_COMPACTION_SQL = f"""{WITH_TABLES},

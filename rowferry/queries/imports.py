@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, TimestampNTZType
 
+from rowferry.functions.lsn import lsn_text
 from rowferry.functions.values import parse_value
 from rowferry.layouts import Field, Layout
 from rowferry.operators.changes import FLAG
@@ -15,9 +16,9 @@ from rowferry.operators.constraints import key_problems
 from rowferry.operators.records import change_export_fields, type_table_records
 from rowferry.operators.rows import with_defaults
 from rowferry.operators.stacking import stack, union_all
+from rowferry.parallel import in_parallel
 from rowferry.plans.imports import bulk_load, import_table, ingest_change_export
 from rowferry.plans.lifecycle import set_up
-from rowferry.plans.parallel import in_parallel
 from rowferry.queries.data import OPTIONS, RUN_TIME, SalesData
 from rowferry.queries.shared_sql import KEY, NOW, ORDER_COLUMNS, STACKED, union_by_name, utf16_length
 from rowferry.sales import ORDERS, SALES
@@ -108,7 +109,7 @@ def csv_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def rejects(layout: Layout) -> DataFrame:
         records = split_csv_records(data.records(layout.name), layout.fields)
-        return type_table_records(records, layout, RUN_TIME).drop(*layout.columns)
+        return type_table_records(records, layout, RUN_TIME).drop(*layout.columns, "original")
 
     rejected = union_all(map(rejects, SALES)).where("reason IS NOT NULL")
     return data.empty_warehouse().publish_report("csv_rejects", rejected).drop("record_text")
@@ -146,7 +147,7 @@ def change_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_csv_files(data.records("OrderChanges"), export, change_export_fields(ORDERS))
     log = warehouse.table("ingested_log", ORDERS.folder)
     ingest_change_export(export, ORDERS, log, warehouse.quarantine("log_ingest", ORDERS))
-    return log.read()
+    return log.read().select(lsn_text("start_lsn").alias("start_lsn"), "seqval", "op_code", *ORDERS.columns)
 
 
 CHANGE_LOG_INGEST_SQL = f"""{_WITH_RECORDS},

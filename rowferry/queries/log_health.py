@@ -13,8 +13,7 @@ from rowferry.sales import SALES
 def capture_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per table, the span of its log, whether a CDC run is due, and its backlog."""
     data = SalesData(spark, sf_dir)
-    checkpoints = {name: entry.last_processed_lsn for name, entry in data.control.items()}
-    return log_health.capture_status(data.log, checkpoints)
+    return log_health.capture_status(data.log, data.checkpoints)
 
 
 CAPTURE_STATUS_SQL = f"""
@@ -29,6 +28,20 @@ FROM etl_control LEFT JOIN log USING (table_name) GROUP BY table_name, last_proc
 """
 
 
+def log_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which days of each table's log a cleanup may remove without taking unread changes."""
+    data = SalesData(spark, sf_dir)
+    return log_health.expirable_days(data.log, data.checkpoints)
+
+
+LOG_RETENTION_SQL = """
+SELECT table_name, commit_time::date AS commit_date, count(*) AS log_rows,
+    count(*) FILTER ('0x' || hex(start_lsn) > coalesce(last_processed_lsn, '')) AS unread_rows,
+    sum(unread_rows) OVER (PARTITION BY table_name ORDER BY commit_date) = 0 AS can_expire
+FROM change_log LEFT JOIN etl_control USING (table_name) GROUP BY table_name, commit_date
+"""
+
+
 def log_sequence_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log rows that show a lost or impossible row, to be seen before a load trusts the log."""
     return log_health.sequence_findings(SalesData(spark, sf_dir).log, SALES)

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.times import time_literal
+from rowferry.parallel import in_parallel
 from rowferry.queries.data import SalesData, stacked_targets
 from rowferry.queries.shared_sql import NEWEST_FIRST, ORDER_COLUMNS, STACKED, WITH_TABLES
 from rowferry.sales import CUSTOMERS, ORDERS, SALES
-from rowferry.sources.files import scratch_folder
+from rowferry.sources.files import move, scratch_folder
 from rowferry.streaming.archive import LogArchive
 from rowferry.streaming.feed import Absorb, file_stream, start_stream
 from rowferry.streaming.order_matching import OrderLineMatcher
@@ -35,8 +36,10 @@ def _feed(
     """Drop each delivery's rows into an inbox and let the stream catch up with it."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stream")
-    for delivery in deliveries:
-        rows.where(delivery).write.parquet(f"{folder}/inbox", mode="append")
+    numbers = range(len(deliveries))
+    in_parallel(spark, lambda n: rows.where(deliveries[n]).write.parquet(f"{folder}/outbox/{n}"), numbers)
+    for number in numbers:
+        move(spark, f"{folder}/outbox/{number}", f"{folder}/inbox/{number}")
         stream = prepare(lambda: file_stream(spark, f"{folder}/inbox", rows.schema))
         start_stream(stream, absorb, f"{folder}/checkpoint").awaitTermination()
 
@@ -54,11 +57,11 @@ def _by_capture_time(log: DataFrame) -> list[Column]:
 def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders after the staged rows have streamed in, in no order; the newest row of each wins."""
     data = SalesData(spark, sf_dir)
-    target, rows = data.warehouse_of(data.target, [ORDERS]).target(ORDERS), data.staged_orders
-    job = NewestRowWins(target, ORDERS, ["total_amount", "order_date", "customer_id", "status"])
+    warehouse, rows = data.warehouse_of(data.target, [ORDERS]), data.staged_orders
+    job = NewestRowWins(warehouse, ORDERS, ["total_amount", "order_date", "customer_id", "status"])
     lot = F.pmod(F.hash(*rows.columns), F.lit(_DELIVERIES))
     _feed(rows, [lot == n for n in range(_DELIVERIES)], job.absorb)
-    return target.read()
+    return warehouse.target(ORDERS).read()
 
 
 STREAM_UPSERT_SQL = f"""

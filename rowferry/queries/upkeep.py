@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowferry.layouts import Layout
 from rowferry.operators import constraints
 from rowferry.operators.changes import FLAG, final_changes
-from rowferry.operators.stacking import by_table, stack
+from rowferry.operators.stacking import stack
 from rowferry.plans.cdc_load import CdcLoad
 from rowferry.plans.drills import failing_once, stop_before_checkpoint
 from rowferry.plans.lifecycle import synchronize
@@ -120,9 +120,9 @@ def delete_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many children each pending delete has now, and would leave without a parent."""
     data = SalesData(spark, sf_dir)
     changes = {layout: final_changes(data.pending(layout), layout) for layout in SALES}
-    return by_table(
-        [CUSTOMERS, PRODUCTS, ORDERS],
+    return data.by_table(
         lambda parent: constraints.delete_impact(data.target.read, changes.get, SALES, parent),
+        [CUSTOMERS, PRODUCTS, ORDERS],
     )
 
 

@@ -9,9 +9,9 @@ from pyspark.sql.types import NumericType, StringType, TimestampNTZType
 
 from rowferry.layouts import Field, Layout
 from rowferry.operators import compare, constraints, profile, sales_reports
-from rowferry.operators.stacking import by_table, union_all
+from rowferry.operators.stacking import union_all
+from rowferry.parallel import in_parallel
 from rowferry.plans import validation
-from rowferry.plans.parallel import in_parallel
 from rowferry.queries.data import OPTIONS, SalesData
 from rowferry.queries.shared_sql import (
     KEY,
@@ -30,7 +30,7 @@ def _on_both_sides(
     data: SalesData, check: Callable[[Source, Layout], DataFrame], layouts: Sequence[Layout] = SALES
 ) -> DataFrame:
     def checked(name: str, side: Source) -> DataFrame:
-        return by_table(layouts, lambda layout: check(side, layout)).selectExpr(f"'{name}' AS side", "*")
+        return data.by_table(lambda layout: check(side, layout), layouts).selectExpr(f"'{name}' AS side", "*")
 
     return union_all([checked("source", data.source), checked("target", data.target)])
 
@@ -38,7 +38,7 @@ def _on_both_sides(
 def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of every table on both sides, as a first check after a load."""
     data = SalesData(spark, sf_dir)
-    return by_table(SALES, lambda layout: compare.row_counts(data.source.read(layout), data.target.read(layout)))
+    return data.by_table(lambda layout: compare.row_counts(data.source.read(layout), data.target.read(layout)))
 
 
 ROW_COUNTS_SQL = f"""{WITH_TABLES}
@@ -169,8 +169,8 @@ RECONCILE_ROWS_SQL = union_by_name(
 def reconcile_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mismatches per column and kind, to tell spacing, case and null faults from real differences."""
     data = SalesData(spark, sf_dir)
-    return by_table(
-        SALES, lambda layout: compare.column_mismatches(data.source.read(layout), data.target.read(layout), layout)
+    return data.by_table(
+        lambda layout: compare.column_mismatches(data.source.read(layout), data.target.read(layout), layout)
     )
 
 
@@ -205,7 +205,7 @@ def drift_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
         source, target = data.source.read(layout), data.target.read(layout)
         return compare.drift_causes(source, target, data.pending(layout), layout, log_ends_at)
 
-    return by_table(SALES, causes)
+    return data.by_table(causes)
 
 
 DRIFT_CAUSES_SQL = f"""{WITH_TABLES}
@@ -224,10 +224,7 @@ def range_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both sides compared by one stored digest per range of 100 keys."""
     data = SalesData(spark, sf_dir)
     warehouse = data.warehouse_of(data.target)
-    compared = in_parallel(
-        spark, lambda layout: validation.compare_ranges(data.source, warehouse, layout, 100), SALES
-    )
-    return by_table(SALES, compared.get)
+    return data.by_table(lambda layout: validation.compare_ranges(data.source, warehouse, layout, 100))
 
 
 def checksum_drilldown(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -272,4 +269,4 @@ def deleted_key_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
         rows = validation.screen_deleted_keys(data.source, warehouse, layout)
         return rows.selectExpr(f"{layout.key} AS row_key", layout.stamp)
 
-    return by_table(SALES, in_parallel(spark, deleted, SALES).get)
+    return data.by_table(deleted)

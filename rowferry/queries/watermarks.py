@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.operators import watermark
-from rowferry.operators.stacking import by_table, stack
+from rowferry.operators.stacking import stack
 from rowferry.plans.drills import rehearse_watermark_recovery
 from rowferry.plans.run import read_run_log
 from rowferry.plans.watermark_load import SweepingWatermarkLoad, WatermarkLoad
@@ -86,8 +86,7 @@ def load_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def watermark_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staging tables after the rows above each watermark are staged, with nothing merged."""
     data = SalesData(spark, sf_dir)
-    warehouse = data.empty_warehouse()
-    warehouse.control.replace(data.control.values())
+    warehouse = data.control_only_warehouse()
     load = WatermarkLoad(data.source, warehouse, OPTIONS)
     load.run(stage_only=True)
     return stack(SALES, lambda layout: load.staging(layout).read())
@@ -108,9 +107,9 @@ WATERMARK_WINDOW_SQL = f"{WITH_TABLES} SELECT {ORDER_COLUMNS} FROM stamped WHERE
 
 def high_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The watermark that a load would store for each source table now."""
-    source = SalesData(spark, sf_dir).source
-    return by_table(
-        SALES, lambda layout: source.read(layout).agg(watermark.next_watermark(layout).alias("watermark"))
+    data = SalesData(spark, sf_dir)
+    return data.by_table(
+        lambda layout: data.source.read(layout).agg(watermark.next_watermark(layout).alias("watermark"))
     )
 
 
@@ -123,8 +122,7 @@ FROM names LEFT JOIN source USING (table_name) GROUP BY table_name
 def watermark_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each source table's watermark beside the stored one, and the rows that wait between them."""
     data = SalesData(spark, sf_dir)
-    return by_table(
-        SALES,
+    return data.by_table(
         lambda layout: watermark.watermark_status(data.source.read(layout), layout, data.watermark(layout)),
     )
 
@@ -142,8 +140,7 @@ FROM etl_control LEFT JOIN source USING (table_name) GROUP BY table_name, last_w
 def watermark_blind_spots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The deletes, late commits and backdated rows that the next watermark load will miss."""
     data = SalesData(spark, sf_dir)
-    return by_table(
-        SALES,
+    return data.by_table(
         lambda layout: watermark.blind_spots(data.log, data.target.read(layout), layout, data.watermark(layout)),
     )
 

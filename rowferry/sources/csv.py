@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.layouts import Field
-from rowferry.operators.records import MISSHAPEN
+
+# The column that holds the text of a record with the wrong number of fields.
+MISSHAPEN = "misshapen"
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _READ_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISSHAPEN}
@@ -26,31 +28,29 @@ _IDS_PER_PARTITION = 1 << 33
 def read_csv_files(
     spark: SparkSession, path: str, fields: Sequence[Field], *, multi_line: bool = True
 ) -> DataFrame:
-    """The records of CSV files, with ``file_name`` and ``record_text`` for the quarantine.
+    """The records of CSV files, each with its ``file_name``. Blank lines are no records.
 
     Line breaks inside quotes make each file the work of one task. If there are none, pass
     ``multi_line=False`` and Spark will split large files.
     """
     reader = spark.read.schema(_text_schema(fields)).options(**_READ_OPTIONS)
     records = reader.csv(path, header=True, multiLine=multi_line)
-    names = [field.name for field in fields]
     misshapen = F.when(F.col(MISSHAPEN) == _EMPTY_RECORD, "").otherwise(F.col(MISSHAPEN))
-    return records.select(
-        "_metadata.file_name",
-        F.coalesce(misshapen, F.to_csv(F.struct(*names), _DIALECT)).alias("record_text"),
-        *names,
-        misshapen.alias(MISSHAPEN),
-    )
+    return records.select("_metadata.file_name", "*").withColumn(MISSHAPEN, misshapen)
 
 
 def split_csv_records(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add the fields to records that are held one per row, in the column ``record_text``."""
-    split = records.withColumn(
-        "_fields", F.from_csv("record_text", _text_schema(fields), _READ_OPTIONS)
-    )
-    misshapen = F.when(F.col("record_text") != "", F.col(f"_fields.{MISSHAPEN}")).otherwise("")
-    names = [f"_fields.{field.name}" for field in fields]
-    return split.select(*records.columns, *names, misshapen.alias(MISSHAPEN))
+    # Behind a generator, a later filter cannot make Spark parse the record again for every field.
+    parsed = F.inline(F.array(F.from_csv("record_text", _text_schema(fields), _READ_OPTIONS)))
+    misshapen = F.when(F.col("record_text") != "", F.col(MISSHAPEN)).otherwise("")
+    return records.select("*", parsed).withColumn(MISSHAPEN, misshapen)
+
+
+def record_text(original: str, fields: Sequence[Field]) -> Column:
+    """The record from which a struct of text fields and ``misshapen`` was read."""
+    rebuilt = F.to_csv(F.struct(*(f"{original}.{field.name}" for field in fields)), _DIALECT)
+    return F.coalesce(f"{original}.{MISSHAPEN}", rebuilt)
 
 
 def write_csv_files(records: DataFrame, path: str, fields: Sequence[Field]) -> None:

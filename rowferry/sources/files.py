@@ -40,15 +40,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a new path, at which nothing may exist yet."""
+    system, new = _resolve(spark, destination)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(_resolve(spark, path)[1], new):
+        raise FileExistsError(f"{destination} exists already; is another job writing there?")
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, which readers see either whole or not at all."""
-    system, final = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+    system, file = _resolve(spark, draft)
+    with closing(system.create(file, False)) as stream:
         stream.write(text.encode())
-    if system.exists(final) or not system.rename(draft, final):
-        system.delete(draft, False)
-        raise FileExistsError(f"{path} was written by another job in the meantime")
+    move(spark, draft, path)
 
 
 class Revisions:
@@ -79,11 +85,16 @@ class Revisions:
         write_new_text(self._spark, self.path(number), text)
 
 
+def java_class(spark: SparkSession, name: str):
+    """A class of the session's JVM, for the few things that PySpark has no API for."""
+    return getattr(spark._jvm, name)
+
+
 def _glob(spark: SparkSession, pattern: str):
     system, path = _resolve(spark, pattern)
     return system.globStatus(path) or []
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -59,6 +59,17 @@ class FolderSource(Source):
         return _read(self._spark, self.path(layout), layout.schema)
 
 
+class CatalogSource(Source):
+    """Tables in Spark's catalog. In ``names``, ``{table}`` stands for the table."""
+
+    def __init__(self, spark: SparkSession, names: str):
+        self._spark = spark
+        self._names = names
+
+    def read(self, layout: Layout) -> DataFrame:
+        return self._spark.table(self._names.format(table=layout.folder)).to(layout.schema)
+
+
 def log_schema(layouts: Iterable[Layout]) -> StructType:
     """The schema of a change log: position, operation and times, then all the tables' columns."""
     return schema_of([*LOG_FIELDS, *stacked_fields(layouts)])
@@ -71,5 +82,5 @@ def read_log(spark: SparkSession, path: str, layouts: Iterable[Layout]) -> DataF
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     stored = StoredTable(spark, path)
     if stored.exists():
-        return stored.read().select(schema.names)
+        return stored.read().to(schema)
     return spark.read.schema(schema).parquet(path)

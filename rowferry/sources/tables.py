@@ -9,29 +9,32 @@ they opened, and files without changed rows are never copied.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.sources.files import Revisions
 
-Change = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, str | int]
 
+FILE = "_file"
+
 # A table of this many files is rewritten whole, as looking for the files to spare costs as much.
 _FEW_FILES = 4
 
 
 @dataclass(frozen=True)
 class _Version:
-    number: int = 0
-    schema: StructType | None = None
+    number: int
+    schema: StructType
     files: list[str] = field(default_factory=list)
+    rows: int | None = 0
     partition_by: str | None = None
     notes: Notes = field(default_factory=dict)
 
@@ -39,8 +42,8 @@ class _Version:
 class StoredTable:
     """A Parquet table with one writer at a time.
 
-    Every change can carry ``notes``, small values that are published together with the rows. A
-    job uses them to remember which batch a table already includes.
+    A change can carry ``notes``, small values that are published together with the rows. A job
+    uses them to remember which batch a table already includes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -54,11 +57,17 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the DataFrame."""
         version = self._current()
-        return self._rows(version, version.files)
+        return self._scan(version, version.files)
 
     def count(self) -> int:
+        """The number of rows, as the files give it."""
         return self.read().count()
 
+    def size(self) -> int:
+        """The number of rows, without a Spark job where the last write has told it."""
+        rows = self._current().rows
+        return self.count() if rows is None else rows
+
     def notes(self) -> Notes:
         return self._current().notes
 
@@ -70,7 +79,7 @@ class StoredTable:
 
     def adopt(self, path: str, schema: StructType) -> StoredTable:
         """Start the table as the Parquet files at ``path``, which are only ever read."""
-        self._publish(_Version(1, schema, self._files_in(path, schema)))
+        self._publish(_Version(1, schema, self._files_in(path, schema), rows=None))
         return self
 
     def replace(
@@ -78,94 +87,61 @@ class StoredTable:
     ) -> int:
         """Make ``rows`` the whole content and return their number."""
         empty = _Version(self._versions.latest(), rows.schema, partition_by=partition_by)
-        return self._add(empty, [], rows, notes)
+        return self._extend(empty, rows, notes)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, matching columns by name, and return their number."""
-        version = self._current()
-        return self._add(version, version.files, rows, None)
-
-    def rewrite(
-        self,
-        keys: DataFrame,
-        change: Change,
-        *,
-        within: Column | None = None,
-        notes: Notes | None = None,
-    ) -> int:
-        """Replace the files that hold one of ``keys`` with ``change(their rows)``.
-
-        Finding those files reads only the key columns. ``within`` is a condition that all rows
-        with these keys are known to meet; Parquet uses it to skip files unread.
-        """
-        version = self._current()
-        touched = version.files
-        if len(touched) > _FEW_FILES:
-            touched = self._files_holding(version, keys, within)
-        return self._swap(version, touched, change, notes)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, *, within: Column | None = None) -> None:
-        """Remove all rows that have one of ``keys``, and add ``rows`` in their place."""
-
-        def replaced(old: DataFrame) -> DataFrame:
-            return old.join(keys, keys.columns, "left_anti").unionByName(rows.select(old.columns))
+        return self._extend(self._current(), rows, None)
 
-        self.rewrite(keys, replaced, within=within)
+    def rewrite(self, affected: Transform, change: Transform, notes: Notes | None = None) -> None:
+        """Replace the files that hold an affected row with ``change(all their rows)``.
 
-    def rewrite_partitions(self, values: Collection[str], change: Change) -> int:
-        """Replace the partition folders of ``values`` with ``change(their rows)``."""
+        ``affected`` picks those rows from the table and must keep its extra column ``FILE``. Only
+        the columns that it looks at are read from the files that stay.
+        """
         version = self._current()
-        if version.partition_by is None:
-            raise ValueError(f"the table at {self.path} is not partitioned")
-        folders = {f"{version.partition_by}={value}" for value in values}
-        touched = [file for file in version.files if unquote(file.split("/")[-2]) in folders]
-        return self._swap(version, touched, change, None)
+        touched = set(version.files)
+        if len(touched) > _FEW_FILES or (touched and version.partition_by):
+            located = self._scan(version, version.files).selectExpr("*", f"_metadata.file_path {FILE}")
+            touched = {_plain_path(uri) for (uri,) in affected(located).select(FILE).distinct().collect()}
+            if not touched.issubset(version.files):
+                raise RuntimeError(f"files were read that the table at {self.path} does not list")
+        spared = [file for file in version.files if file not in touched]
+        rest = replace(version, files=spared, rows=None if spared else 0)
+        self._extend(rest, change(self._scan(version, sorted(touched))), notes)
 
     def superseded_files(self) -> list[str]:
         """Files of older versions and stopped writes, which can go once no job uses the table."""
         version = self._current()
-        reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
-        present = {_plain_path(uri) for uri in reader.parquet(self.path).inputFiles()}
-        return sorted(present.difference(version.files))
-
-    def _files_holding(self, version: _Version, keys: DataFrame, within: Column | None) -> list[str]:
-        stored = self._scan(version, version.files)
-        if within is not None:
-            stored = stored.where(within)
-        stored = stored.select(*keys.columns, "_metadata.file_path").alias("stored")
-        same_key = [F.expr(f"stored.{name} <=> wanted.{name}") for name in keys.columns]
-        holding = stored.join(keys.alias("wanted"), same_key, "left_semi")
-        return [_plain_path(uri) for (uri,) in holding.select("file_path").distinct().collect()]
-
-    def _swap(self, version: _Version, touched: list[str], change: Change, notes: Notes | None) -> int:
-        spared = sorted(set(version.files).difference(touched))
-        if len(spared) + len(touched) != len(version.files):
-            raise RuntimeError(f"files were read that the table at {self.path} does not list")
-        return self._add(version, spared, change(self._rows(version, touched)), notes)
-
-    def _add(self, version: _Version, kept: list[str], rows: DataFrame, notes: Notes | None) -> int:
-        number = version.number + 1
+        present = self._files_in(self.path, version.schema)
+        return sorted(set(present).difference(version.files))
+
+    def _extend(self, base: _Version, rows: DataFrame, notes: Notes | None) -> int:
+        """Publish the next version, made of the files of ``base`` and new ones for ``rows``."""
+        number, written = base.number + 1, Observation()
         folder = f"{self.path}/write=v{number}-{uuid4().hex[:8]}"
-        written = Observation()
-        writer = rows.select(version.schema.names).observe(written, F.count("*").alias("rows")).write
-        writer.parquet(folder, partitionBy=version.partition_by)
+        counted = rows.select(base.schema.names).observe(written, F.expr("count(*) AS rows"))
+        counted.write.parquet(folder, partitionBy=base.partition_by)
         count = written.get["rows"]
-        files = kept + (self._files_in(folder, version.schema) if count else [])
-        all_notes = {**version.notes, **(notes or {})}
-        self._publish(_Version(number, version.schema, files, version.partition_by, all_notes))
+        self._publish(
+            replace(
+                base,
+                number=number,
+                files=base.files + (self._files_in(folder, base.schema) if count else []),
+                rows=None if base.rows is None else base.rows + count,
+                notes={**base.notes, **(notes or {})},
+            )
+        )
         return count
 
     def _scan(self, version: _Version, files: list[str]) -> DataFrame:
         reader = self.spark.read.schema(version.schema)
-        if version.partition_by:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*files)
-
-    def _rows(self, version: _Version, files: list[str]) -> DataFrame:
-        return self._scan(version, files).select(version.schema.names)
+        if not version.partition_by:
+            return reader.parquet(*files)
+        return reader.option("basePath", self.path).parquet(*files).select(version.schema.names)
 
     def _files_in(self, path: str, schema: StructType) -> list[str]:
-        found = self.spark.read.schema(schema).parquet(path).inputFiles()
+        found = self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True).inputFiles()
         return sorted(_plain_path(uri) for uri in found)
 
     def _current(self) -> _Version:

@@ -12,6 +12,7 @@ from rowferry.functions.lsn import lsn_text
 from rowferry.layouts import Layout
 from rowferry.operators.changes import FLAG, LOG_ORDER, is_known_op, keyed_rows, operation_flag, row_key
 from rowferry.operators.stacking import stacked_columns
+from rowferry.parallel import in_parallel
 from rowferry.sources.files import matching_paths
 from rowferry.sources.readers import log_schema
 
@@ -71,8 +72,8 @@ class LogArchive:
         self._no_rows = spark.read.schema(log_schema(layouts)).parquet()
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
-        self._quarantine.add(self._quarantine.unseen(self._unusable(batch)))
-        self._archive.add(self._archive.unseen(self._usable(batch)))
+        rows = {self._archive: self._usable(batch), self._quarantine: self._unusable(batch)}
+        in_parallel(batch.sparkSession, lambda store: store.add(store.unseen(rows[store])), rows)
 
     def read(self) -> DataFrame:
         return self._archive.read(self._usable(self._no_rows).schema)

@@ -59,6 +59,16 @@ class OrderLineMatcher:
         )
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
+        batch.persist()
+        try:
+            self._match(batch)
+        finally:
+            batch.unpersist()
+
+    def read(self) -> DataFrame:
+        return self._matches.read().drop("line_time", "slot")
+
+    def _match(self, batch: DataFrame) -> None:
         low, high = batch.agg(F.min("slot"), F.max("slot")).first()
         if low is None:
             return
@@ -75,10 +85,11 @@ class OrderLineMatcher:
         orders = self._orders.read().where(nearby).distinct()
         in_time = (F.col("line_time") - F.col("order_time")).between(timedelta(0), self._patience)
         matched = join_spread(lines, orders, on, "left", condition=in_time)
-        self._matches.replace_keys(lines.select("line_lsn", "line_seqval"), matched, within=nearby)
-
-    def read(self) -> DataFrame:
-        return self._matches.read().drop("line_time", "slot")
+        line = ["line_lsn", "line_seqval"]
+        self._matches.rewrite(
+            lambda old: old.where(nearby).join(lines, line, "left_semi"),
+            lambda old: old.join(lines, line, "left_anti").unionByName(matched.select(old.columns)),
+        )
 
     def _slot(self) -> Column:
         elapsed = millis_between(time_literal(EPOCH), F.col("commit_time"))

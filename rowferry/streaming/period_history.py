@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from rowferry.layouts import Layout
 from rowferry.operators.changes import LOG_ORDER, last_changes, table_rows
 from rowferry.operators.history import periods
-from rowferry.operators.skew import join_spread
+from rowferry.operators.skew import hot_keys, join_spread
 from rowferry.sources.readers import log_schema
+from rowferry.sources.tables import FILE
 from rowferry.sources.warehouse import Warehouse
 
 
@@ -36,10 +37,15 @@ class PeriodHistory:
         key, changes = self._layout.key, self._own_changes(batch)
         if not self._changes.append(changes):
             return
-        keys = changes.select(key).distinct()
-        self._staging.replace(join_spread(self._changes.read(), keys, [key], "left_semi"))
+        known = self._changes.read()
+        hot = hot_keys(known, [key])
+        self._staging.replace(join_spread(known, changes.select(key).distinct(), [key], "left_semi", hot=hot))
         affected = self._staging.read()
-        self.table.replace_keys(affected.select(key).distinct(), periods(affected, key, self._tracked))
+        keys, renewed = affected.select(key).distinct(), periods(affected, key, self._tracked)
+        self.table.rewrite(
+            lambda old: join_spread(old.select(key, FILE), keys, [key], "left_semi", hot=hot),
+            lambda old: join_spread(old, keys, [key], "left_anti", hot=hot).unionByName(renewed),
+        )
 
     def _own_changes(self, log: DataFrame) -> DataFrame:
         key = self._layout.key

@@ -19,8 +19,10 @@ from rowferry.operators.changes import (
     last_changes,
     operation_flag,
 )
-from rowferry.plans.parallel import in_parallel
-from rowferry.sources.tables import StoredTable
+from rowferry.operators.merge import CONVERGENT, UPSERT, Batch
+from rowferry.operators.rows import lookup
+from rowferry.parallel import in_parallel
+from rowferry.plans.steps import apply_batch, staged_batch
 from rowferry.sources.warehouse import Warehouse
 
 _POSITIONS_SCHEMA = "table_name string, row_key bigint, start_lsn binary, seqval bigint, op_code int"
@@ -33,21 +35,19 @@ class NewestRowWins:
     order is total, so neither the order of arrival nor a repeated batch has any effect.
     """
 
-    def __init__(self, target: StoredTable, layout: Layout, tie_breakers: Sequence[str] = ()):
-        self._target = target
-        self._key = layout.key
+    def __init__(self, warehouse: Warehouse, layout: Layout, tie_breakers: Sequence[str] = ()):
+        self._layout = layout
+        self._target = warehouse.target(layout)
+        self._staging = warehouse.staging("newest_row_wins", layout)
         self._ranking = list(dict.fromkeys([layout.stamp, *tie_breakers, *layout.columns[1:]]))
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
-        key = self._key
-        keys = batch.select(key).distinct()
-
-        def merged(rows: DataFrame) -> DataFrame:
-            rivals = rows.join(keys, key, "left_semi").unionByName(batch.select(rows.columns))
-            winners = rivals.groupBy(key).agg(F.max(F.struct(*self._ranking)).alias("newest"))
-            return rows.join(keys, key, "left_anti").unionByName(winners.select(key, "newest.*"))
-
-        self._target.rewrite(keys, merged)
+        key, rank = self._layout.key, F.struct(*self._ranking)
+        offers = batch.groupBy(key).agg(F.max(rank).alias("offered"))
+        held = lookup(self._target.read(), self._layout, batch, self._ranking).select(key, rank.alias("held"))
+        news = offers.join(held, key, "left").where("held IS NULL OR offered > held")
+        self._staging.replace(news.select(key, "offered.*"))
+        apply_batch(self._target, staged_batch(self._staging, key), UPSERT)
 
 
 class LogReplication:
@@ -73,9 +73,8 @@ class LogReplication:
         staged = self._staging.read()
 
         def apply(layout: Layout) -> None:
-            changes = staged.where(F.col("table_name") == layout.name)
-            rows = changes.where(f"{FLAG} != 'D'").select(layout.columns)
-            self._warehouse.target(layout).replace_keys(changes.select(layout.key), rows)
+            own = Batch(staged.where(f"table_name = '{layout.name}'"), layout.key, tally.get[layout.name])
+            apply_batch(self._warehouse.target(layout), own, CONVERGENT)
 
         changed = [layout for layout in self._tables if tally.get[layout.name]]
         in_parallel(self._warehouse.spark, apply, changed)

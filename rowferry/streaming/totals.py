@@ -51,16 +51,21 @@ class RunningTotals:
         unseen = self._seen.unseen(self._contributions(batch)).persist()
         try:
             if self.table.notes().get("batch") != batch_name:
-                added = self._summed(unseen)
-                self.table.rewrite(
-                    added.select(self._group),
-                    lambda totals: self._summed(totals.unionByName(added)),
-                    notes={"batch": batch_name},
-                )
+                self._add(self._summed(unseen), batch_name)
             self._seen.add(unseen.select(*LOG_ORDER, "commit_date"))
         finally:
             unseen.unpersist()
 
+    def _add(self, sums: DataFrame, batch_name: str) -> None:
+        # As a struct, a group with a null in it is equal to itself.
+        group = F.struct(*self._group)
+        groups = sums.select(group.alias("_group"))
+        self.table.rewrite(
+            lambda totals: totals.withColumn("_group", group).join(groups, "_group", "left_semi"),
+            lambda totals: self._summed(totals.unionByName(sums)),
+            notes={"batch": batch_name},
+        )
+
     def _summed(self, rows: DataFrame) -> DataFrame:
         amounts = rows.drop(*LOG_ORDER, "commit_date", *self._group).columns
         return rows.groupBy(self._group).agg(*(F.sum(name).alias(name) for name in amounts))
