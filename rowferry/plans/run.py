@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
-import time
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from itertools import count
+from time import sleep
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -90,7 +90,7 @@ class Run:
             except Exception:
                 if attempt == last_attempt:
                     raise
-            time.sleep(self._options.retry_wait)
+            sleep(self._options.retry_wait)
 
     def skip(self, layout: Layout, reason: str) -> None:
         self.reports[layout.name].skipped = reason
