@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
 
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructField, StructType, TimestampNTZType
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,16 @@ class Layout:
     fields: tuple[Field, ...]
     stamp: str = "modified_date"
 
+    def __post_init__(self) -> None:
+        # Names go into SQL text and paths unquoted.
+        for name in (self.name, *self.columns):
+            if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+                raise ValueError(f"{name!r} is not a plain identifier")
+        if not isinstance(self.fields[0].type, IntegralType):
+            raise ValueError(f"the key of {self.name} must be an integer")
+        if not isinstance(self.field(self.stamp).type, TimestampNTZType):
+            raise ValueError(f"the stamp of {self.name} must be a time without a zone")
+
     @property
     def key(self) -> str:
         return self.fields[0].name

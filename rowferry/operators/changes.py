@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from rowferry.functions.lsn import ZERO_LSN, lsn_literal, lsn_text
 from rowferry.layouts import Layout, stacked_fields
 
+# The values of op_code. UPDATE is the image after an update.
 DELETE, INSERT, BEFORE_UPDATE, UPDATE = 1, 2, 3, 4
+
 LOG_ORDER = ("start_lsn", "seqval", "op_code")
 LOG_TIMES = ("commit_time", "captured_at")
 TABLE_AND_KEY = ("table_name", "row_key")

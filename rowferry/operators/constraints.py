@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rowferry.functions.values import utf16_length
 from rowferry.layouts import Field, Layout, layout_named
 from rowferry.operators.changes import FLAG
-from rowferry.operators.skew import hot_keys, join_spread
+from rowferry.operators.joins import broadcast_if_small, join_spread
+from rowferry.operators.merge import Batch
 from rowferry.operators.stacking import PerTable, union_all
 
 
@@ -67,20 +68,20 @@ def orphans(table_of: PerTable, layouts: Sequence[Layout], child: Layout) -> Dat
 
 
 def judge_changes(
-    changes: DataFrame, layout: Layout, table_of: PerTable, layouts: Sequence[Layout]
+    changes: Batch, layout: Layout, table_of: PerTable, layouts: Sequence[Layout]
 ) -> DataFrame:
     """Add the ``outcome`` of each flagged change and, if it is held, the ``column_name`` at fault.
 
     A delete always goes through (``deleted``). Any other change is ``held_value`` if it breaks a
     rule, ``held_parent`` if it points to an absent parent, and otherwise ``applied``.
     """
-    checked, strays = changes, []
+    checked, strays, size = changes.rows, [], changes.size
     for field in layout.foreign_keys:
         name, parent = field.name, layout_named(layouts, field.parent)
-        wanted = changes.select(name).distinct()
+        wanted = broadcast_if_small(changes.rows.select(name).distinct(), size)
         present = parent_keys(table_of(parent), parent, field).join(wanted, name, "left_semi")
         marked = present.withColumn(f"_found_{name}", F.lit(True))
-        checked = join_spread(checked, marked, [name], "left", hot=hot_keys(changes, [name]))
+        checked = join_spread(checked, marked, [name], "left", right_size=size, skewed_like=changes.rows)
         strays.append(F.when(F.isnotnull(name) & F.isnull(f"_found_{name}"), name))
 
     is_delete = F.col(FLAG) == "D"
@@ -92,7 +93,7 @@ def judge_changes(
         .otherwise("applied")
     )
     at_fault = F.when(~is_delete, F.coalesce(broken, stray))
-    return checked.select(*changes.columns, outcome.alias("outcome"), at_fault.alias("column_name"))
+    return checked.select(*changes.rows.columns, outcome.alias("outcome"), at_fault.alias("column_name"))
 
 
 def delete_impact(

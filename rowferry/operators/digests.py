@@ -8,19 +8,27 @@ from pyspark.sql import functions as F
 from rowferry.functions.numbers import floor_div, row_hash
 from rowferry.layouts import Layout
 
+_HALVES = ("first_half", "second_half")
+
 # With 16 bits of filter per key, of which a key sets 6, about 1 absent key in 250 is overlooked.
 _KEYS_PER_WORD = 4
 _BITS_SET_PER_KEY = 6
 
 
-def range_digests(rows: DataFrame, layout: Layout, width: int) -> DataFrame:
-    """``range_no``, ``row_count`` and a 128-bit ``digest`` for each range of ``width`` keys.
+def row_digests(rows: DataFrame, layout: Layout) -> DataFrame:
+    """``row_key`` and the two halves of a 128-bit hash of each row."""
+    halves = [row_hash(layout.columns, seed).alias(name) for seed, name in enumerate(_HALVES)]
+    return rows.select(F.col(layout.key).alias("row_key"), *halves)
+
+
+def range_digests(hashed: DataFrame, width: int) -> DataFrame:
+    """Fold row digests to ``range_no``, ``row_count`` and ``digest`` per range of ``width`` keys.
 
     The digest is the exclusive or of the rows' hashes, so it does not depend on their order and
     each task can fold its own rows before the shuffle.
     """
-    halves = [F.lpad(F.hex(F.bit_xor(row_hash(layout.columns, seed))), 16, "0") for seed in (1, 2)]
-    ranges = rows.groupBy(floor_div(F.col(layout.key), width).alias("range_no"))
+    halves = [F.expr(f"lpad(hex(bit_xor({name})), 16, '0')") for name in _HALVES]
+    ranges = hashed.groupBy(floor_div(F.col("row_key"), width).alias("range_no"))
     return ranges.agg(F.count("*").alias("row_count"), F.concat(*halves).alias("digest"))
 
 
@@ -37,10 +45,10 @@ def compare_digests(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def rows_in_ranges(rows: DataFrame, layout: Layout, ranges: DataFrame, width: int) -> DataFrame:
-    """The rows whose key lies in one of the given ranges of ``width`` keys."""
-    inside = floor_div(F.col(layout.key), width) == F.col("range_no")
-    return rows.join(ranges.select("range_no"), inside, "left_semi")
+def within_ranges(hashed: DataFrame, ranges: DataFrame, width: int) -> DataFrame:
+    """The row digests whose key lies in one of the given ranges of ``width`` keys."""
+    inside = floor_div(F.col("row_key"), width) == F.col("range_no")
+    return hashed.join(ranges.select("range_no"), inside, "left_semi")
 
 
 def key_filter(rows: DataFrame, layout: Layout) -> DataFrame:

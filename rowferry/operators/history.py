@@ -48,16 +48,10 @@ def versions(log: DataFrame, layout: Layout) -> DataFrame:
     scanned = OrderedGroups(rows, [layout.key], ["start_lsn"]).scan(
         last_changes(rows, [layout.key, "start_lsn"]),
         version_no=RunningCount(~has_op(DELETE)),
-        successor=Nearest(F.struct("start_lsn", "commit_time"), backwards=True),
+        successor=_successor(),
     )
     return scanned.where(~has_op(DELETE)).select(
-        *layout.columns,
-        "version_no",
-        lsn_text("start_lsn").alias("from_lsn"),
-        lsn_text("successor.start_lsn").alias("to_lsn"),
-        F.col("commit_time").alias("valid_from"),
-        F.col("successor.commit_time").alias("valid_to"),
-        F.isnull("successor").alias("is_current"),
+        *layout.columns, "version_no", *_validity(), F.isnull("successor").alias("is_current")
     )
 
 
@@ -72,14 +66,8 @@ def periods(rows: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     histories = OrderedGroups(rows, [key], ["start_lsn"])
     compared = histories.scan(states, _before=Nearest(F.col("_state")))
     turns = compared.where("NOT (_state <=> _before)").drop("_state", "_before")
-    closed = histories.scan(turns, valid_to=Nearest(F.col("commit_time"), backwards=True))
-    return closed.where(~has_op(DELETE)).select(
-        key,
-        lsn_text("start_lsn").alias("from_lsn"),
-        *tracked,
-        F.col("commit_time").alias("valid_from"),
-        "valid_to",
-    )
+    closed = histories.scan(turns, successor=_successor())
+    return closed.where(~has_op(DELETE)).select(key, *tracked, *_validity())
 
 
 def column_changes(log: DataFrame, layout: Layout) -> DataFrame:
@@ -166,3 +154,17 @@ def as_of(
         sequence.distinct(), _found=Nearest(F.col("_state"))
     )
     return scanned.where("_state IS NULL").select(*events.columns, "_found.*")
+
+
+def _successor() -> Nearest:
+    return Nearest(F.struct("start_lsn", "commit_time"), backwards=True)
+
+
+def _validity() -> list[Column]:
+    """The span from a change to its ``successor``, as positions and as times."""
+    return [
+        lsn_text("start_lsn").alias("from_lsn"),
+        lsn_text("successor.start_lsn").alias("to_lsn"),
+        F.col("commit_time").alias("valid_from"),
+        F.col("successor.commit_time").alias("valid_to"),
+    ]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rowferry.functions.lsn import lsn_text
 from rowferry.layouts import Layout
 from rowferry.operators.changes import DELETE, INSERT, has_op, keyed_rows
+from rowferry.operators.joins import join_spread
 from rowferry.operators.ordered import Nearest, OrderedGroups
-from rowferry.operators.skew import join_spread
 from rowferry.sources.files import materialize
 
 

@@ -9,13 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.changes import FLAG
-from rowferry.operators.skew import hot_keys, join_spread
+from rowferry.operators.joins import can_broadcast, join_spread
 
 ACTION = "action"
 
-# Two million keys make a broadcast of about 100 MB.
-MOST_BROADCAST_KEYS = 2_000_000
-
 _KEYS_PER_BLOCK = 4096
 _MATCHED = "_found IS NOT NULL"
 
@@ -68,16 +65,12 @@ class Batch:
     def where(self, condition: Column | str) -> Batch:
         return Batch(self.rows.where(condition), self.key, self.size)
 
-    @property
-    def is_small(self) -> bool:
-        return self.size <= MOST_BROADCAST_KEYS
-
     def reaches(self, target: DataFrame, *columns: str) -> DataFrame:
         """``columns`` of all target rows with a key of the batch, and perhaps of some near them.
 
         A large batch is compared by blocks of keys, which leaves little to shuffle.
         """
-        if self.is_small:
+        if can_broadcast(self.size):
             keys = F.broadcast(self.rows.select(self.key))
             return target.join(keys, self.key, "left_semi").select(*columns)
         block = f"{self.key} DIV {_KEYS_PER_BLOCK} AS _block"
@@ -92,7 +85,7 @@ def merge(target: DataFrame, batch: Batch, rule: MergeRule) -> DataFrame:
 
 def merge_actions(target: DataFrame, batch: Batch, rule: MergeRule) -> DataFrame:
     """The target rows that stay (action ``keep``) and every staged row with its action."""
-    strategy = _actions_by_broadcast if batch.is_small else _actions_by_sorting
+    strategy = _actions_by_broadcast if can_broadcast(batch.size) else _actions_by_sorting
     return strategy(target, batch.rows, batch.key, rule)
 
 
@@ -142,7 +135,7 @@ def split_conflicts(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     versions = key_versions(rows.where(F.isnotnull(key)), key)
     clean = versions.where("NOT is_conflict").select(rows.columns)
     disputed = versions.where("is_conflict").select(key)
-    conflicts = join_spread(rows.distinct(), disputed, [key], "left_semi", hot=hot_keys(rows, [key]))
+    conflicts = join_spread(rows.distinct(), disputed, [key], "left_semi", skewed_like=rows)
     return clean, conflicts.unionByName(rows.where(F.isnull(key)).distinct())
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowferry.operators.skew import shuffle_partitions
+from rowferry.operators.joins import shuffle_partitions
 
 # The number of cuts bounds all that is collected and broadcast here, whatever the size of the data.
 _MOST_CUTS = 65_535

@@ -12,7 +12,8 @@ from rowferry.functions.times import month_text
 from rowferry.layouts import Layout
 from rowferry.operators.changes import INSERT, LOG_ORDER, has_op, table_rows
 from rowferry.operators.history import as_of
-from rowferry.operators.skew import hot_keys, join_spread
+from rowferry.operators.joins import join_spread
+from rowferry.operators.merge import Batch
 from rowferry.operators.stacking import union_all
 from rowferry.sales import ORDER_ITEMS, PRODUCTS
 
@@ -135,19 +136,19 @@ def sales_view(
     )
     flat = lines.select(*SALES_VIEW_LINE)
     for parent, key in ((placed, "order_id"), (products.select("product_id", "category"), "product_id")):
-        flat = join_spread(flat, parent, [key], "left", hot=hot_keys(lines, [key]))
+        flat = join_spread(flat, parent, [key], "left", skewed_like=lines)
     return flat
 
 
-def lines_reached(view: DataFrame, changes: Mapping[Layout, DataFrame]) -> DataFrame:
+def lines_reached(view: DataFrame, changes: Mapping[Layout, Batch]) -> DataFrame:
     """The keys of the lines that changed or show a changed parent, once for each such change."""
     line_key = ORDER_ITEMS.key
 
     def reached(layout: Layout) -> DataFrame:
-        keys = changes[layout].select(layout.key)
+        keys, size = changes[layout].rows.select(layout.key), changes[layout].size
         if layout == ORDER_ITEMS:
             return keys
         links = view.select(line_key, layout.key)
-        return join_spread(links, keys, [layout.key], "left_semi").select(line_key)
+        return join_spread(links, keys, [layout.key], "left_semi", right_size=size).select(line_key)
 
     return union_all(map(reached, changes))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from rowferry.functions.lsn import lsn_text
 from rowferry.functions.times import month_text
 from rowferry.layouts import Layout, parents_first
-from rowferry.operators.changes import DELETE, FLAG, has_op
+from rowferry.operators.changes import DELETE, FLAG, LOG_ORDER, has_op
 from rowferry.operators.constraints import judge_changes
 from rowferry.operators.merge import CONVERGENT, Batch, merge
 from rowferry.plans.cdc_load import ConvergentLoad, Tables
 from rowferry.plans.run import Figures, Run, RunOptions
+from rowferry.plans.steps import staged_batch
 from rowferry.sources.tables import StoredTable
 from rowferry.sources.warehouse import Warehouse
 
@@ -23,11 +24,14 @@ class ValidatedLoad(ConvergentLoad):
     """Enforce the declared rules: a change that breaks one is held in quarantine, not applied.
 
     Parents are loaded before their children, so a child is judged against its parents' new state.
-    The staging tables keep the ``outcome`` of every change of the last run.
     """
 
     pipeline = "validated_cdc_load"
 
+    def outcomes(self, layout: Layout) -> StoredTable:
+        """The changes of the last run, each with its ``outcome``."""
+        return self.warehouse.table("reports/validated_changes", layout.folder)
+
     def quarantine(self, layout: Layout) -> StoredTable:
         return self.warehouse.quarantine(self.pipeline, layout)
 
@@ -35,23 +39,25 @@ class ValidatedLoad(ConvergentLoad):
         for level in parents_first(tables):
             super()._load(run, {layout: tables[layout] for layout in level}, high)
 
-    def _changes(self, window: DataFrame, layout: Layout) -> DataFrame:
-        def target_of(parent: Layout) -> DataFrame:
-            return self.warehouse.target(parent).read()
-
-        return judge_changes(super()._changes(window, layout), layout, target_of, self.warehouse.layouts)
-
     def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
+        judged = run.step(layout, "validate", lambda: self._judge(layout, staged))
         is_held = F.col("outcome").startswith("held")
+        run.step(layout, "quarantine", lambda: self._hold(layout, judged.rows.where(is_held)))
+        super()._apply(run, layout, judged.where(~is_held), end)
+
+    def _judge(self, layout: Layout, staged: Batch) -> Batch:
+        def target_of(parent: Layout) -> DataFrame:
+            return self.warehouse.target(parent).read()
 
-        def hold() -> Figures:
-            quarantine = self.quarantine(layout).create(staged.rows.schema)
-            place = [layout.key, "start_lsn", "seqval"]
-            new = staged.rows.where(is_held).join(quarantine.read(), place, "left_anti")
-            return {"rows_held": quarantine.append(new)}
+        outcomes = self.outcomes(layout)
+        outcomes.replace(judge_changes(staged, layout, target_of, self.warehouse.layouts))
+        return staged_batch(outcomes, layout.key)
 
-        run.step(layout, "quarantine", hold)
-        super()._apply(run, layout, staged.where(~is_held), end)
+    def _hold(self, layout: Layout, held: DataFrame) -> Figures:
+        """Quarantine the changes that an earlier attempt at the window has not put there already."""
+        quarantine = self.quarantine(layout).create(held.schema)
+        new = held.join(quarantine.read(), list(LOG_ORDER), "left_anti")
+        return {"rows_held": quarantine.append(new)}
 
 
 class SoftDeleteLoad(ConvergentLoad):

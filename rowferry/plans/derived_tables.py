@@ -80,18 +80,19 @@ class SalesViewLoad(ConvergentLoad):
             run.step(None, "build_view", lambda: self.view.replace(sales_view(*tables)))
 
     def _load(self, run: Run, tables: Tables, high: str) -> None:
-        def merge_table(layout: Layout) -> DataFrame:
-            staged = self._stage(run, layout, tables[layout], high)
-            self._apply(run, layout, staged, high)
-            return staged.rows
+        ends = {layout: max(high, entry.open_lsn or high) for layout, entry in tables.items()}
 
-        changes = run.for_each(tables, merge_table)
-        if changes:
+        def merge_table(layout: Layout) -> Batch:
+            staged = self._stage(run, layout, tables[layout], ends[layout])
+            self._apply(run, layout, staged, ends[layout])
+            return staged
+
+        if changes := run.for_each(tables, merge_table):
             run.step(None, "refresh_view", lambda: self._refresh(changes))
-        for layout in tables:
-            self._checkpoint(run, layout, high)
+        for layout, end in ends.items():
+            self._checkpoint(run, layout, end)
 
-    def _refresh(self, changes: Mapping[Layout, DataFrame]) -> Figures:
+    def _refresh(self, changes: Mapping[Layout, Batch]) -> Figures:
         key = ORDER_ITEMS.key
         reached = lines_reached(self.view.read(), changes)
         lines = materialize(self._target(ORDER_ITEMS).join(reached, key, "left_semi"), "lines-reached")
@@ -99,7 +100,7 @@ class SalesViewLoad(ConvergentLoad):
         rebuilt = sales_view(lines, orders, self._target(CUSTOMERS), self._target(PRODUCTS))
         batch = [rebuilt.withColumn(FLAG, F.lit("U"))]
         if ORDER_ITEMS in changes:
-            batch.append(changes[ORDER_ITEMS].where(has_op(DELETE)).select(key, FLAG))
+            batch.append(changes[ORDER_ITEMS].rows.where(has_op(DELETE)).select(key, FLAG))
         staging = self.warehouse.table("staging", "sales_view")
         staging.replace(union_all(batch))
         return apply_batch(self.view, staged_batch(staging, key), CONVERGENT)

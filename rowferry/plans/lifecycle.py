@@ -95,16 +95,17 @@ def cut_over(
     start = warehouse.control.entries()
     passes: list[Counter] = []
 
-    def catch_up() -> int:
-        reports = ConvergentLoad(read_log(), warehouse, options).run()
+    def catch_up(log: DataFrame) -> int:
+        reports = ConvergentLoad(log, warehouse, options).run()
         passes.append(Counter({name: r.figures["rows_written"] for name, r in reports.items()}))
         return passes[-1].total()
 
     repaired, left = {}, {}
-    if any(catch_up() <= small_backlog for _ in range(most_passes)):
+    if any(catch_up(read_log()) <= small_backlog for _ in range(most_passes)):
         stop_writes()
-        catch_up()
-        reports = repair_targets(source, read_log(), warehouse, options)
+        whole_log = read_log()
+        catch_up(whole_log)
+        reports = repair_targets(source, whole_log, warehouse, options)
         repaired = {name: report.figures["rows_written"] for name, report in reports.items()}
         left = dict.fromkeys(repaired, 0)
         if any(repaired.values()):

@@ -77,6 +77,8 @@ def prune_orphans(warehouse: Warehouse, options: RunOptions = RunOptions()) -> D
     Returns the removed keys with the broken ``column_name`` and the ``round_no`` that removed them.
     """
     children = [layout for layout in warehouse.layouts if layout.foreign_keys]
+    if not children:
+        raise ValueError("none of the tables declares a foreign key")
     with start_run(warehouse, PRUNE, options) as run:
         doomed = _find_doomed(run, warehouse, children)
 

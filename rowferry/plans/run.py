@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -65,7 +65,7 @@ class Run:
         started = utc_now()
         self.now = options.now or started
         self.run_id = f"{started:%Y%m%dT%H%M%S%f}-{uuid4().hex[:6]}"
-        self.reports: Reports = defaultdict(TableReport)
+        self.reports: Reports = {}
         self._warehouse = warehouse
         self._pipeline = pipeline
         self._options = options
@@ -85,7 +85,7 @@ class Run:
                     result = action()
                     if isinstance(result, Mapping):
                         record["figures"] = dict(result)
-                        self.reports[table or name].figures.update(result)
+                        self.reports.setdefault(table or name, TableReport()).figures.update(result)
                     return result
             except Exception:
                 if attempt == last_attempt:
@@ -93,7 +93,7 @@ class Run:
             sleep(self._options.retry_wait)
 
     def skip(self, layout: Layout, reason: str) -> None:
-        self.reports[layout.name].skipped = reason
+        self.reports[layout.name] = TableReport(skipped=reason)
         with self.recorded(layout.name, "load") as record:
             record.update(outcome="skipped", detail=reason)
 

@@ -15,9 +15,11 @@ from rowferry.operators.digests import (
     compare_digests,
     key_filter,
     range_digests,
-    rows_in_ranges,
+    row_digests,
+    within_ranges,
 )
 from rowferry.operators.stacking import by_table, union_all
+from rowferry.parallel import in_parallel
 from rowferry.plans.run import RunOptions, start_run
 from rowferry.sources.files import materialize
 from rowferry.sources.readers import Source
@@ -56,7 +58,7 @@ def compare_ranges(source: Source, warehouse: Warehouse, layout: Layout, width:
     lists = []
     for side, rows in (("source", source.read(layout)), ("target", warehouse.target(layout).read())):
         digests = warehouse.table(f"digests/{side}", layout.folder)
-        digests.replace(range_digests(rows, layout, width))
+        digests.replace(range_digests(row_digests(rows, layout), width))
         lists.append(digests.read())
     return compare_digests(*lists)
 
@@ -67,14 +69,19 @@ def drill_down(
     """The key ranges that disagree at each width, looking only inside those of the width before."""
     if any(wider % narrower for wider, narrower in pairwise(widths)):
         raise ValueError("each width must divide the one before it")
-    sides, levels = (source, target), []
+    sides = suspects = [row_digests(rows, layout) for rows in (source, target)]
+    levels = []
     for number, width in enumerate(widths, start=1):
-        compared = compare_digests(*(range_digests(rows, layout, width) for rows in sides))
+        compared = compare_digests(*(range_digests(hashed, width) for hashed in sides))
         disagreeing = compared.where("NOT in_sync").selectExpr(
             f"{number} AS round_no", "range_no", f"{width}L AS width", "source_rows", "target_rows"
         )
         levels.append(materialize(disagreeing, "disagreeing-ranges"))
-        sides = [rows_in_ranges(rows, layout, levels[-1], width) for rows in (source, target)]
+        sides = [within_ranges(hashed, levels[-1], width) for hashed in suspects]
+        if number == 1:
+            # Each side keeps the hashes of its suspect rows, so the tables are not read again.
+            kept = in_parallel(source.sparkSession, lambda side: materialize(side, "suspects"), sides)
+            sides = suspects = list(kept.values())
     return union_all(levels)
 
 

@@ -140,7 +140,7 @@ def cdc_load_validated(spark: SparkSession, sf_dir: str) -> DataFrame:
     def outcomes(layout: Layout) -> DataFrame:
         if reports[layout.name].skipped:
             return small_frame(spark, [], "row_key bigint, outcome string, in_target boolean")
-        judged = load.staging(layout).read()
+        judged = load.outcomes(layout).read()
         held = lookup(warehouse.target(layout).read(), layout, judged, []).withColumn("held", F.lit(True))
         return judged.join(held, layout.key, "left").selectExpr(
             f"{layout.key} AS row_key", "outcome", "held IS NOT NULL AS in_target"

@@ -11,7 +11,6 @@ from pyspark.sql.types import DecimalType, IntegralType, TimestampNTZType
 from rowferry.functions.lsn import lsn_text
 from rowferry.functions.values import parse_value
 from rowferry.layouts import Field, Layout
-from rowferry.operators.changes import FLAG
 from rowferry.operators.constraints import key_problems
 from rowferry.operators.records import change_export_fields, type_table_records
 from rowferry.operators.rows import with_defaults
@@ -25,6 +24,14 @@ from rowferry.sales import ORDERS, SALES
 from rowferry.sources.csv import split_csv_records, write_csv_files
 from rowferry.sources.files import scratch_folder
 
+_OUTSIDE_NAMES = {
+    "o_orderkey": "order_id",
+    "o_custkey": "customer_id",
+    "o_orderdate": "order_date",
+    "o_orderstatus": "status",
+    "o_totalprice": "total_amount",
+}
+
 _WITH_RECORDS = """
 WITH records AS (
     SELECT *, [
@@ -162,16 +169,9 @@ WHERE fault IS NULL AND op_code BETWEEN 1 AND 4 AND regexp_full_match(digits, '[
 def conform_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An outside ``orders`` table in the Orders layout, with ``failed_column`` set on unfit rows."""
     data = SalesData(spark, sf_dir)
-    renames = {
-        "o_orderkey": "order_id",
-        "o_custkey": "customer_id",
-        "o_orderdate": "order_date",
-        "o_orderstatus": "status",
-        "o_totalprice": "total_amount",
-    }
     warehouse = data.empty_warehouse()
     table, quarantine = warehouse.source(ORDERS), warehouse.quarantine("import", ORDERS)
-    import_table(spark.read.parquet(data.path("orders")), renames, ORDERS, table, quarantine, RUN_TIME)
+    import_table(spark.read.parquet(data.path("orders")), _OUTSIDE_NAMES, ORDERS, table, quarantine, RUN_TIME)
     return union_all([table.read(), quarantine.read().drop("original")])
 
 
@@ -190,14 +190,16 @@ FROM orders
 
 
 def apply_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The staged inserts of Orders, offered without a stamp, after the default has filled it."""
-    inserts = SalesData(spark, sf_dir).staged_orders.where(f"{FLAG} = 'I'")
-    return with_defaults(inserts.drop(FLAG, ORDERS.stamp), ORDERS, RUN_TIME)
+    """The outside ``orders`` under the declared names, with the stamp that they lack filled in."""
+    orders = spark.read.parquet(SalesData(spark, sf_dir).path("orders"))
+    named = orders.withColumnsRenamed(_OUTSIDE_NAMES)
+    return with_defaults(named, ORDERS, RUN_TIME).select(ORDERS.columns)
 
 
 APPLY_DEFAULTS_SQL = f"""
-SELECT order_id, customer_id, order_date, status, total_amount, {NOW} AS modified_date
-FROM stg_orders WHERE cdc_operation = 'I'
+SELECT o_orderkey AS order_id, o_custkey AS customer_id, o_orderdate AS order_date,
+    o_orderstatus AS status, o_totalprice AS total_amount, {NOW} AS modified_date
+FROM orders
 """
 
 

@@ -135,7 +135,7 @@ def stream_address_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = SalesData(spark, sf_dir)
     history = PeriodHistory(data.empty_warehouse(), "addresses", CUSTOMERS, ["city", "state"])
     _feed(data.log, _by_capture_time(data.log), history.absorb)
-    return history.table.read()
+    return history.table.read().select("customer_id", "from_lsn", "city", "state", "valid_from", "valid_to")
 
 
 STREAM_ADDRESS_HISTORY_SQL = f"""{WITH_TABLES},

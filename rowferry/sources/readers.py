@@ -75,6 +75,11 @@ def log_schema(layouts: Iterable[Layout]) -> StructType:
     return schema_of([*LOG_FIELDS, *stacked_fields(layouts)])
 
 
+def empty_log(spark: SparkSession, layouts: Iterable[Layout]) -> DataFrame:
+    """A log without rows, from which a job can derive the schema of its output."""
+    return spark.range(0).drop("id").to(log_schema(layouts))
+
+
 def read_log(spark: SparkSession, path: str, layouts: Iterable[Layout]) -> DataFrame:
     return _read(spark, path, log_schema(layouts))
 

@@ -14,7 +14,7 @@ from rowferry.operators.changes import FLAG, LOG_ORDER, is_known_op, keyed_rows,
 from rowferry.operators.stacking import stacked_columns
 from rowferry.parallel import in_parallel
 from rowferry.sources.files import matching_paths
-from rowferry.sources.readers import log_schema
+from rowferry.sources.readers import empty_log
 
 COMMIT_DATE = "date(commit_time) AS commit_date"
 
@@ -69,7 +69,7 @@ class LogArchive:
         self._layouts = layouts
         self._archive = DistinctLogRows(spark, path, ["table_name"])
         self._quarantine = DistinctLogRows(spark, quarantine)
-        self._no_rows = spark.read.schema(log_schema(layouts)).parquet()
+        self._no_rows = empty_log(spark, layouts)
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
         rows = {self._archive: self._usable(batch), self._quarantine: self._unusable(batch)}

@@ -17,9 +17,10 @@ from rowferry.functions.lsn import lsn_text
 from rowferry.functions.numbers import floor_div
 from rowferry.functions.times import EPOCH, millis_between, time_literal
 from rowferry.operators.changes import INSERT, has_op, table_rows
-from rowferry.operators.skew import join_spread
+from rowferry.operators.joins import broadcast_if_small, join_spread
 from rowferry.sales import ORDER_ITEMS, ORDERS
 from rowferry.sources.warehouse import Warehouse
+from rowferry.streaming.feed import cached
 
 _LINE = ("line_lsn", "line_seqval", "order_item_id", "order_id", "line_time", "slot")
 _ORDER = ("order_lsn", "order_seqval", "order_id", "customer_id", "order_time", "slot")
@@ -59,11 +60,8 @@ class OrderLineMatcher:
         )
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             self._match(batch)
-        finally:
-            batch.unpersist()
 
     def read(self) -> DataFrame:
         return self._matches.read().drop("line_time", "slot")
@@ -75,20 +73,21 @@ class OrderLineMatcher:
         nearby, on = F.col("slot").between(low, high), ["order_id", "slot"]
         new_orders = batch.where("order_lsn IS NOT NULL").select(*_ORDER).distinct()
         new_lines = batch.where("line_lsn IS NOT NULL").select(*_LINE)
-        self._orders.append(new_orders)
+        order_count = self._orders.append(new_orders)
 
         known_lines = self._matches.read().where(nearby).select(*_LINE)
-        reached = join_spread(known_lines, new_orders.select(on).distinct(), on, "left_semi")
-        self._staging.replace(new_lines.unionByName(reached).distinct())
+        arrivals = new_orders.select(on).distinct()
+        reached = join_spread(known_lines, arrivals, on, "left_semi", right_size=order_count)
+        line_count = self._staging.replace(new_lines.unionByName(reached).distinct())
         lines = self._staging.read()
 
         orders = self._orders.read().where(nearby).distinct()
         in_time = (F.col("line_time") - F.col("order_time")).between(timedelta(0), self._patience)
-        matched = join_spread(lines, orders, on, "left", condition=in_time)
-        line = ["line_lsn", "line_seqval"]
+        matched = join_spread(lines, orders, on, "left", condition=in_time).drop("order_time")
+        redone = broadcast_if_small(lines.select("line_lsn", "line_seqval"), line_count)
         self._matches.rewrite(
-            lambda old: old.where(nearby).join(lines, line, "left_semi"),
-            lambda old: old.join(lines, line, "left_anti").unionByName(matched.select(old.columns)),
+            lambda old: old.where(nearby).join(redone, redone.columns, "left_semi"),
+            lambda old: old.join(redone, redone.columns, "left_anti").unionByName(matched),
         )
 
     def _slot(self) -> Column:

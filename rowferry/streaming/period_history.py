@@ -4,29 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from rowferry.functions.lsn import lsn_bytes, lsn_literal, lsn_text
 from rowferry.layouts import Layout
-from rowferry.operators.changes import LOG_ORDER, last_changes, table_rows
+from rowferry.operators.changes import INSERT, LOG_ORDER, last_changes, table_rows
 from rowferry.operators.history import periods
-from rowferry.operators.skew import hot_keys, join_spread
-from rowferry.sources.readers import log_schema
+from rowferry.operators.joins import join_spread
+from rowferry.sources.readers import empty_log
 from rowferry.sources.tables import FILE
 from rowferry.sources.warehouse import Warehouse
+from rowferry.streaming.feed import cached
 
 
 class PeriodHistory:
     """Keep the periods in which some columns of a table's rows stayed the same.
 
-    A late change can split a period or join two. So the changes are kept, cut down to the tracked
-    columns, and each batch works out the periods of its own keys anew from them. A batch that comes
-    twice adds only repeats, which make no difference to that.
+    A late change can split a period or join two, so the changes are kept too, cut down to the
+    tracked columns. A batch redoes each of its keys from that key's earliest new change on. The
+    period that was in force until then stands for all that came before, so a long history is never
+    read again. A batch that comes twice adds only repeats, which make no difference.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, layout: Layout, tracked: Sequence[str]):
         self._layout = layout
         self._tracked = tracked
-        no_changes = self._own_changes(warehouse.spark.read.schema(log_schema([layout])).parquet())
+        no_changes = self._own_changes(empty_log(warehouse.spark, [layout]))
         self._changes = warehouse.table("state", f"{name}_changes").create(no_changes.schema)
         self._staging = warehouse.table("staging", name)
         self.table = warehouse.table("history", name)
@@ -34,20 +38,41 @@ class PeriodHistory:
             self.table.create(periods(no_changes, layout.key, tracked).schema)
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
-        key, changes = self._layout.key, self._own_changes(batch)
-        if not self._changes.append(changes):
-            return
-        known = self._changes.read()
-        hot = hot_keys(known, [key])
-        self._staging.replace(join_spread(known, changes.select(key).distinct(), [key], "left_semi", hot=hot))
-        affected = self._staging.read()
-        keys, renewed = affected.select(key).distinct(), periods(affected, key, self._tracked)
+        with cached(self._own_changes(batch)) as changes:
+            if size := self._changes.append(changes):
+                self._redo(changes, size)
+
+    def _redo(self, changes: DataFrame, size: int) -> None:
+        key, earliest = self._layout.key, lsn_text(F.min("start_lsn")).alias("since")
+        starts, lowest = changes.groupBy(key).agg(earliest), changes.agg(earliest).first().since
+
+        def matching(rows: DataFrame, condition: Column, how: str = "left_semi") -> DataFrame:
+            return join_spread(rows, starts, [key], how, condition=condition, right_size=size)
+
+        is_outdated = F.expr("to_lsn IS NULL OR to_lsn >= since")
+        in_force = matching(self.table.read(), is_outdated & F.expr("from_lsn < since"))
+        recent = self._changes.read().where(F.col("start_lsn") >= lsn_literal(lowest))
+        later = matching(recent, lsn_text("start_lsn") >= F.col("since"))
+        self._staging.replace(later.unionByName(self._as_changes(in_force)))
+
+        redone = periods(self._staging.read(), key, self._tracked)
         self.table.rewrite(
-            lambda old: join_spread(old.select(key, FILE), keys, [key], "left_semi", hot=hot),
-            lambda old: join_spread(old, keys, [key], "left_anti", hot=hot).unionByName(renewed),
+            lambda old: matching(old.select(key, "to_lsn", FILE), is_outdated),
+            lambda old: matching(old, is_outdated, "left_anti").unionByName(redone),
         )
 
     def _own_changes(self, log: DataFrame) -> DataFrame:
         key = self._layout.key
         rows = table_rows(log, self._layout).select(key, *LOG_ORDER, "commit_time", *self._tracked)
         return last_changes(rows, [key, "start_lsn"])
+
+    def _as_changes(self, stored: DataFrame) -> DataFrame:
+        """For each stored period, a change that would open it."""
+        return stored.select(
+            self._layout.key,
+            lsn_bytes(F.col("from_lsn")).alias("start_lsn"),
+            F.lit(0).alias("seqval"),
+            F.lit(INSERT).alias("op_code"),
+            F.col("valid_from").alias("commit_time"),
+            *self._tracked,
+        )

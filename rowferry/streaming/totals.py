@@ -21,9 +21,10 @@ from rowferry.operators.changes import (
 from rowferry.operators.log_health import OPERATION_COUNTS
 from rowferry.operators.sales_reports import MONEY_TOTAL
 from rowferry.sales import ORDERS
-from rowferry.sources.readers import log_schema
+from rowferry.sources.readers import empty_log
 from rowferry.sources.warehouse import Warehouse
 from rowferry.streaming.archive import COMMIT_DATE, DistinctLogRows
+from rowferry.streaming.feed import cached
 
 
 class RunningTotals:
@@ -44,17 +45,14 @@ class RunningTotals:
         self._group = list(group)
         self._contributions = contributions
         self._seen = DistinctLogRows(warehouse.spark, f"{warehouse.root}/state/{name}_seen")
-        no_rows = warehouse.spark.read.schema(log_schema(warehouse.layouts)).parquet()
+        no_rows = empty_log(warehouse.spark, warehouse.layouts)
         self.table = warehouse.table("derived", name).create(self._summed(contributions(no_rows)).schema)
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
-        unseen = self._seen.unseen(self._contributions(batch)).persist()
-        try:
+        with cached(self._seen.unseen(self._contributions(batch))) as unseen:
             if self.table.notes().get("batch") != batch_name:
                 self._add(self._summed(unseen), batch_name)
             self._seen.add(unseen.select(*LOG_ORDER, "commit_date"))
-        finally:
-            unseen.unpersist()
 
     def _add(self, sums: DataFrame, batch_name: str) -> None:
         # As a struct, a group with a null in it is equal to itself.

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rowferry.operators import merge
+from rowferry.operators import joins
 from tests.awkward_tables import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.helpers")
@@ -46,5 +46,5 @@ def folders(tmp_path_factory) -> dict[str, str]:
 def merge_strategy(request, monkeypatch):
     """Run a test once as for a small batch and once as for one too large to broadcast."""
     if request.param == "sorted":
-        monkeypatch.setattr(merge, "MOST_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 0)
     return request.param

@@ -87,7 +87,13 @@ def test_tables_are_grouped_parents_first():
     assert list(map(set, levels)) == [{CUSTOMERS, PRODUCTS}, {ORDERS}, {ORDER_ITEMS}]
 
 
+@pytest.mark.parametrize("key", [Field("note id", LongType()), Field("note_id", StringType())])
+def test_a_layout_that_the_jobs_cannot_serve_is_refused(key):
+    with pytest.raises(ValueError):
+        Layout("Notes", (key, ORDERS.fields[-1]))
+
+
 def test_a_shared_column_must_have_one_type():
-    notes = Layout("Notes", (Field("note_id", LongType()), Field("order_id", StringType())))
+    notes = Layout("Notes", (Field("note_id", LongType()), Field("order_id", StringType()), ORDERS.fields[-1]))
     with pytest.raises(ValueError, match="order_id"):
         stacked_fields([ORDERS, notes])

@@ -3,7 +3,8 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry.operators.merge import CONVERGENT, MOST_BROADCAST_KEYS, STRICT, UPSERT, Batch, merge, split_conflicts
+from rowferry.operators.joins import MOST_BROADCAST_ROWS
+from rowferry.operators.merge import CONVERGENT, STRICT, UPSERT, Batch, merge, split_conflicts
 from rowferry.plans.steps import apply_batch
 from rowferry.sources.frames import small_frame
 from rowferry.sources.tables import StoredTable
@@ -63,7 +64,7 @@ def test_a_large_batch_is_not_broadcast_and_leaves_the_keys_in_ranges(spark):
     target = spark.range(4000).withColumn("value", F.lit("old"))
     staged = spark.range(0, 8000, 3).selectExpr("id", "'new' AS value", "'U' AS cdc_operation")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        merged = merge(target, Batch(staged, "id", MOST_BROADCAST_KEYS + 1), CONVERGENT)
+        merged = merge(target, Batch(staged, "id", MOST_BROADCAST_ROWS + 1), CONVERGENT)
         plan = plan_of(merged)
         spans = merged.groupBy(F.spark_partition_id()).agg(F.min("id"), F.max("id")).collect()
     assert "Broadcast" not in plan and plan.count(") Exchange") == 1

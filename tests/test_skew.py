@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rowferry.operators.joins import hot_keys, join_spread
 from rowferry.operators.key_moves import follow_moves
 from rowferry.operators.ordered import Nearest, OrderedGroups, RunningCount
-from rowferry.operators.skew import hot_keys, join_spread
 from tests.helpers import settings
 
 ROWS = 60_000
