@@ -77,7 +77,7 @@ class Layout:
 
 
 def schema_of(fields: Iterable[Field]) -> StructType:
-    """The Spark schema of the fields. It allows nulls, so that bad rows can be read and reported."""
+    """The Spark schema of the fields. It allows nulls, so that bad rows can be reported."""
     return StructType([StructField(field.name, field.type) for field in fields])
 
 

@@ -30,7 +30,9 @@ def live_orders(log: DataFrame, cutoff: datetime) -> DataFrame:
 
     ``changed`` is the label: whether the order has a change within the horizon from the cutoff.
     """
-    start, end, committed = time_literal(cutoff), time_literal(cutoff + HORIZON), F.col("commit_time")
+    start, end, committed = time_literal(cutoff), time_literal(cutoff + HORIZON), F.col(
+        "commit_time"
+    )
     changes = table_rows(log, ORDERS).where(is_change() & (committed < end))
     state = F.when(committed < start, F.struct(*LOG_ORDER, "commit_time", "status"))
     orders = changes.groupBy(ORDERS.key).agg(
@@ -51,7 +53,9 @@ def train(orders: DataFrame) -> PipelineModel:
     of both labels there is nothing to learn, and the model goes by idleness alone.
     """
     if orders.select("changed").distinct().count() < 2:
-        return PipelineModel([SQLTransformer(statement="SELECT *, exp(-idleness) AS chance FROM __THIS__")])
+        return PipelineModel(
+            [SQLTransformer(statement="SELECT *, exp(-idleness) AS chance FROM __THIS__")]
+        )
     hasher = FeatureHasher(inputCols=["status", "idleness"], outputCol="features", numFeatures=256)
     examples = hasher.transform(orders.withColumn("label", F.col("changed").cast("double")))
     regression = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-3, probabilityCol="chances")

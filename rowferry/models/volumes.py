@@ -34,7 +34,9 @@ def fit_rhythm(counts: DataFrame, layouts: Sequence[Layout], start: date, weeks:
     then just the distances of their means from the overall mean, and no solver is needed.
     """
     hours = _table_hours(counts, layouts, start, 7 * weeks).selectExpr("*", _HOUR_OF_DAY, _WEEKDAY)
-    cells = hours.groupBy("table_name", "weekday", "hour_of_day").agg(F.avg("changes").alias("mean"))
+    cells = hours.groupBy("table_name", "weekday", "hour_of_day").agg(
+        F.avg("changes").alias("mean")
+    )
     level = F.avg("mean").over(Window.partitionBy("table_name"))
     return cells.select(
         "table_name",
@@ -73,7 +75,8 @@ def fit_baselines(counts: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     hours = _filled(counts, silent).selectExpr("*", _HOUR_OF_DAY)
     centred = hours.withColumn("usual", F.median("changes").over(Window.partitionBy(_SERIES)))
     return centred.groupBy(_SERIES).agg(
-        F.first("usual").alias("usual"), F.expr("greatest(median(abs(changes - usual)), 1D) AS spread")
+        F.first("usual").alias("usual"),
+        F.expr("greatest(median(abs(changes - usual)), 1D) AS spread"),
     )
 
 
@@ -88,7 +91,9 @@ def bursts(counts: DataFrame, baselines: DataFrame, spreads: float = 6.0) -> Dat
 def _table_hours(counts: DataFrame, layouts: Sequence[Layout], start: date, days: int) -> DataFrame:
     """The changes of every table in every hour of some days, silent hours included."""
     last = start + timedelta(days=days - 1)
-    span = counts.sparkSession.sql(f"SELECT explode(sequence(DATE '{start}', DATE '{last}')) AS day")
+    span = counts.sparkSession.sql(
+        f"SELECT explode(sequence(DATE '{start}', DATE '{last}')) AS day"
+    )
     within = counts.where(f"date(hour_start) BETWEEN DATE '{start}' AND DATE '{last}'")
     return _filled(within, _silent_hours(span, layouts))
 

@@ -43,6 +43,11 @@ def operation_flag() -> Column:
     return F.when(has_op(DELETE), "D").when(has_op(INSERT), "I").when(has_op(UPDATE), "U")
 
 
+def with_flag(rows: DataFrame, flag: str | None) -> DataFrame:
+    """Rows as a staging table holds them. Those of a watermark load have no flag."""
+    return rows.withColumn(FLAG, F.lit(flag).cast("string"))
+
+
 def is_pending(checkpoints: Mapping[str, str | None]) -> Column:
     """True for rows above their table's checkpoint. Nothing is pending for a table without one."""
     above = [

@@ -45,7 +45,9 @@ def pair_rows(source: DataFrame, target: DataFrame, layout: Layout) -> DataFrame
     """
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.col(layout.key).alias("row_key"), F.struct(*layout.columns).alias(side))
+        return rows.select(
+            F.col(layout.key).alias("row_key"), F.struct(*layout.columns).alias(side)
+        )
 
     difference = F.expr(
         "CASE WHEN target IS NULL THEN 'missing' WHEN source IS NULL THEN 'extra' "
@@ -84,13 +86,15 @@ def column_mismatches(source: DataFrame, target: DataFrame, layout: Layout) -> D
 
 
 def pair_images(pairs: DataFrame) -> DataFrame:
-    """Unequal pairs as the log rows, ``op_code`` and image, that turn the target into the source."""
+    """Unequal pairs as the log rows (``op_code`` and image) that turn target into source."""
     images = F.expr(
         f"stack(2, if(source IS NULL, {DELETE}, {BEFORE_UPDATE}), target, "
         f"if(target IS NULL, {INSERT}, {UPDATE}), source) AS (op_code, image)"
     )
     others = pairs.drop("row_key", "source", "target", "difference").columns
-    return pairs.select(*others, images).where("image IS NOT NULL").select(*others, "op_code", "image.*")
+    return pairs.select(*others, images).where("image IS NOT NULL").select(
+        *others, "op_code", "image.*"
+    )
 
 
 def repairs(source: DataFrame, target: DataFrame, layout: Layout) -> DataFrame:
@@ -108,7 +112,7 @@ def drift_causes(
     layout: Layout,
     log_ends_at: datetime | None,
 ) -> DataFrame:
-    """Each difference with its ``cause``: ``pending_change``, ``newer_than_log`` or ``unexplained``.
+    """Each difference with its cause: ``pending_change``, ``newer_than_log`` or ``unexplained``.
 
     ``pending`` is the log above the table's checkpoint and ``log_ends_at`` its last commit time.
     Only unexplained differences need a repair; the next loads take care of the others.
@@ -122,12 +126,15 @@ def drift_causes(
     )
     drift = unequal_pairs(source, target, layout).join(waiting, "row_key", "left")
     return drift.select(
-        "row_key", "difference", cause.alias("cause"), F.zeroifnull("count").alias("pending_changes")
+        "row_key",
+        "difference",
+        cause.alias("cause"),
+        F.zeroifnull("count").alias("pending_changes"),
     )
 
 
 def key_sample(rows: DataFrame, layout: Layout, one_in: int) -> DataFrame:
-    """A sample drawn by the hash of the key, so that every copy and every run picks the same keys."""
+    """A sample drawn by the key's hash, so that every copy and every run picks the same keys."""
     return rows.where(F.xxhash64(layout.key) % one_in == 0)
 
 

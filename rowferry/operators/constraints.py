@@ -61,7 +61,9 @@ def orphans(table_of: PerTable, layouts: Sequence[Layout], child: Layout) -> Dat
         links = table_of(child).select(child.key, field.name).where(F.isnotnull(field.name))
         present = parent_keys(table_of(parent), parent, field)
         return join_spread(links, present, [field.name], "left_anti").selectExpr(
-            f"{child.key} AS row_key", f"'{field.name}' AS column_name", f"{field.name} AS parent_key"
+            f"{child.key} AS row_key",
+            f"'{field.name}' AS column_name",
+            f"{field.name} AS parent_key",
         )
 
     return union_all(map(without_parent, child.foreign_keys))
@@ -81,7 +83,9 @@ def judge_changes(
         wanted = broadcast_if_small(changes.rows.select(name).distinct(), size)
         present = parent_keys(table_of(parent), parent, field).join(wanted, name, "left_semi")
         marked = present.withColumn(f"_found_{name}", F.lit(True))
-        checked = join_spread(checked, marked, [name], "left", right_size=size, skewed_like=changes.rows)
+        checked = join_spread(
+            checked, marked, [name], "left", right_size=size, skewed_like=changes.rows
+        )
         strays.append(F.when(F.isnotnull(name) & F.isnull(f"_found_{name}"), name))
 
     is_delete = F.col(FLAG) == "D"
@@ -93,7 +97,9 @@ def judge_changes(
         .otherwise("applied")
     )
     at_fault = F.when(~is_delete, F.coalesce(broken, stray))
-    return checked.select(*changes.rows.columns, outcome.alias("outcome"), at_fault.alias("column_name"))
+    return checked.select(
+        *changes.rows.columns, outcome.alias("outcome"), at_fault.alias("column_name")
+    )
 
 
 def delete_impact(

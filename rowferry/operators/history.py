@@ -142,9 +142,9 @@ def as_of(
 ) -> DataFrame:
     """Add ``values`` of the parent's row as it was at each event's place in the log.
 
-    ``events`` are log rows of another table that carry the parent's key; repeats count once. The values are
-    null where the log shows no earlier state of the parent, or shows it deleted. Events and parent
-    changes are put in one sequence and scanned, so no event is ever paired with many changes.
+    ``events`` are log rows of another table that carry the parent's key; repeats count once. The
+    values are null where the log shows no earlier state of the parent, or shows it deleted. Events
+    and parent changes are scanned as one sequence, so no event is paired with many changes.
     """
     known = F.struct(*(F.when(~has_op(DELETE), v).alias(name) for name, v in values.items()))
     changes = table_rows(log, parent).where(is_change())

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Two million rows of a key and little else make a broadcast of about 100 MB.
-MOST_BROADCAST_ROWS = 2_000_000
+# A million rows of a key and little else make a broadcast of about 50 MB.
+MOST_BROADCAST_ROWS = 1_000_000
 
 # The heaviest keys are salted. Lesser skew is left to Spark's adaptive splitting of partitions.
 _MOST_HOT_KEYS = 100

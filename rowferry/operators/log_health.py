@@ -69,7 +69,7 @@ def capture_status(log: DataFrame, checkpoints: Mapping[str, str | None]) -> Dat
 
 
 def expirable_days(log: DataFrame, checkpoints: Mapping[str, str | None]) -> DataFrame:
-    """Per table and day of the log, its stored rows, the unread ones, and whether it ``can_expire``.
+    """Per table and day of the log, its stored rows, the unread ones, and whether it can expire.
 
     A log is cleaned up from its old end, so a day can go only if the CDC load has read it and all
     earlier days. A table without a checkpoint has read nothing.
@@ -158,7 +158,12 @@ def busiest_rows(log: DataFrame, layouts: Sequence[Layout], top: int) -> DataFra
     ranking = Window.partitionBy("table_name").orderBy(F.desc("changes"), "row_key")
     leaders = per_key.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
     return leaders.join(totals, "table_name").selectExpr(
-        "table_name", "place", "row_key", "changes", "transactions", "changes / table_changes AS share"
+        "table_name",
+        "place",
+        "row_key",
+        "changes",
+        "transactions",
+        "changes / table_changes AS share",
     )
 
 
@@ -189,7 +194,8 @@ def daily_key_sketches(log: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Per table and day, the number of changes and a mergeable sketch of the keys they touch."""
     changes = distinct_changes(log, layouts, "row_key", "commit_time")
     return changes.groupBy("table_name", F.expr("date(commit_time) AS commit_date")).agg(
-        F.count("*").alias("changes"), F.hll_sketch_agg("row_key", DISTINCT_SKETCH_BITS).alias("keys")
+        F.count("*").alias("changes"),
+        F.hll_sketch_agg("row_key", DISTINCT_SKETCH_BITS).alias("keys"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.operators.changes import FLAG
@@ -36,7 +36,7 @@ class MergeRule:
         return F.expr(action)
 
     def considered(self, staged: DataFrame) -> DataFrame:
-        """The part of a batch that matters to the rule: flagged rows, or rows without their flag."""
+        """What the rule sees of a batch: its flagged rows, or all rows without their flag."""
         if self.by_flag:
             return staged.where(F.col(FLAG).isin(*self.by_flag))
         return staged.drop(FLAG)
@@ -45,7 +45,9 @@ class MergeRule:
 UPSERT = MergeRule({}, otherwise=("update", "insert"))
 """Every staged row replaces or adds its key; flags do not matter and nothing is deleted."""
 
-STRICT = MergeRule({"I": ("ignore", "insert"), "U": ("update", "ignore"), "D": ("delete", "ignore")})
+STRICT = MergeRule(
+    {"I": ("ignore", "insert"), "U": ("update", "ignore"), "D": ("delete", "ignore")}
+)
 """A change applies only if the target is in the state that its flag expects."""
 
 CONVERGENT = MergeRule(
@@ -89,27 +91,38 @@ def merge_actions(target: DataFrame, batch: Batch, rule: MergeRule) -> DataFrame
     return strategy(target, batch.rows, batch.key, rule)
 
 
-def _actions_by_broadcast(target: DataFrame, staged: DataFrame, key: str, rule: MergeRule) -> DataFrame:
+def _actions_by_broadcast(
+    target: DataFrame, staged: DataFrame, key: str, rule: MergeRule
+) -> DataFrame:
     """Stream the target past the batch's keys, so that nothing is shuffled."""
     found = _found(target, F.broadcast(staged.select(key)), key)
     judged = staged.join(F.broadcast(found), key, "left").withColumn(ACTION, rule.action(_MATCHED))
     displacing = staged.withColumn(ACTION, rule.action("true")).where(f"{ACTION} != 'ignore'")
     kept = target.join(F.broadcast(displacing.select(key)), key, "left_anti")
-    return kept.withColumn(ACTION, F.lit("keep")).unionByName(judged.select(*target.columns, ACTION))
+    labelled = kept.select(*target.columns, F.lit("keep").alias(ACTION))
+    return labelled.union(judged.select(labelled.columns))
 
 
-def _actions_by_sorting(target: DataFrame, staged: DataFrame, key: str, rule: MergeRule) -> DataFrame:
+def _actions_by_sorting(
+    target: DataFrame, staged: DataFrame, key: str, rule: MergeRule
+) -> DataFrame:
     """Bring each key's old and new row together in one shuffle by key range.
 
     A join would scatter the keys by hash, and every later batch would then touch every file.
     """
-    new = staged.select(*target.columns, rule.action("true").alias("_if_matched"), rule.action("false").alias("_if_new"))
+    choices = {"_if_matched": rule.action("true"), "_if_unmatched": rule.action("false")}
+    new = staged.withColumns(choices).select(*target.columns, *choices)
     both = target.unionByName(new, allowMissingColumns=True).repartitionByRange(key)
-    action = f"""
-        CASE WHEN _if_new IS NOT NULL
-            THEN if(bool_or(_if_new IS NULL) OVER (PARTITION BY {key}), _if_matched, _if_new)
-        WHEN bool_or(_if_matched != 'ignore') OVER (PARTITION BY {key}) IS NOT TRUE THEN 'keep' END"""
-    return both.selectExpr(*target.columns, f"{action} AS {ACTION}").where(f"{ACTION} IS NOT NULL")
+
+    same_key, is_old = Window.partitionBy(key), F.isnull("_if_matched")
+    matched = F.bool_or(is_old).over(same_key)
+    displaced = F.count_if(F.col("_if_matched") != "ignore").over(same_key) > 0
+    action = (
+        F.when(is_old, F.when(~displaced, "keep"))
+        .when(matched, F.col("_if_matched"))
+        .otherwise(F.col("_if_unmatched"))
+    )
+    return both.select(*target.columns, action.alias(ACTION)).where(F.isnotnull(ACTION))
 
 
 def resulting_rows(actions: DataFrame) -> DataFrame:

@@ -109,11 +109,15 @@ class OrderedGroups:
             within = scan.over_rows(_passed([*self._group, "_slice"], self._order, scan.backwards))
             results.append(scan.combine(within, name).alias(name))
         sliced = self._sliced(placed, cuts)
-        joined = sliced.join(F.broadcast(summaries.withColumns(carried)), ["_group", "_slice"], "left")
+        joined = sliced.join(
+            F.broadcast(summaries.withColumns(carried)), ["_group", "_slice"], "left"
+        )
         return joined.select(*rows.columns, *results)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"_group": F.struct(*self._group), "_place": F.struct(*self._order)})
+        return rows.withColumns(
+            {"_group": F.struct(*self._group), "_place": F.struct(*self._order)}
+        )
 
     def _sliced(self, placed: DataFrame, cuts: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of its group's cuts at or before a row."""

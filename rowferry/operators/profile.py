@@ -63,14 +63,17 @@ def key_ranges(rows: DataFrame, layout: Layout, pieces: int) -> DataFrame:
     key = layout.key
     shares = F.lit([piece / pieces for piece in range(1, pieces + 1)])
     sketched = rows.agg(
-        F.count(key).alias("keys"), F.kll_sketch_agg_bigint(key, _QUANTILE_SKETCH_SIZE).alias("sketch")
+        F.count(key).alias("keys"),
+        F.kll_sketch_agg_bigint(key, _QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
     quantiles = F.when(F.col("keys") > 0, F.kll_sketch_get_quantile_bigint("sketch", shares))
     upper_bounds = sorted(set(sketched.select(quantiles).first()[0] or ()))
 
     range_no = " + ".join(["1", *(f"int({key} > {bound})" for bound in upper_bounds[:-1])])
     return rows.groupBy(F.expr(f"int({range_no}) AS range_no")).agg(
-        F.min(key).alias("lower_key"), F.max(key).alias("upper_key"), F.count("*").alias("row_count")
+        F.min(key).alias("lower_key"),
+        F.max(key).alias("upper_key"),
+        F.count("*").alias("row_count"),
     )
 
 
@@ -78,6 +81,7 @@ def _per_column(
     rows: DataFrame, layout: Layout, measures: Callable[[Field], list[Column]]
 ) -> DataFrame:
     columns = [
-        F.struct(F.lit(field.name).alias("column_name"), *measures(field)) for field in layout.fields
+        F.struct(F.lit(field.name).alias("column_name"), *measures(field))
+        for field in layout.fields
     ]
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -18,8 +18,6 @@ from rowferry.operators.stacking import union_all
 from rowferry.sales import ORDER_ITEMS, PRODUCTS
 
 MONEY_TOTAL = "decimal(38,2)"
-REVENUE_GROUP = ("order_day", "status")
-SALES_VIEW_LINE = ("order_item_id", "order_id", "product_id", "quantity", "unit_price")
 
 
 def money_sum(amount: Column | str) -> Column:
@@ -47,8 +45,12 @@ def control_totals(source: DataFrame, target: DataFrame) -> DataFrame:
     )
     detail = totals(orders, "order_month", "status")
     levels = {"detail": detail, "month": totals(detail, "order_month"), "total": totals(detail)}
-    report = union_all(rows.selectExpr(f"'{level}' AS level", "*") for level, rows in levels.items())
-    return report.withColumn("amount_gap", F.expr("source_amount - target_amount").cast(MONEY_TOTAL))
+    report = union_all(
+        rows.selectExpr(f"'{level}' AS level", "*") for level, rows in levels.items()
+    )
+    return report.withColumn(
+        "amount_gap", F.expr("source_amount - target_amount").cast(MONEY_TOTAL)
+    )
 
 
 def months_compared(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -93,11 +95,12 @@ def orders_at_odds_with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def prices_at_order_time(log: DataFrame) -> DataFrame:
-    """Each inserted order line beside the list price that its product had at that point of the log."""
+    """Each inserted order line beside its product's list price at that point of the log."""
     inserts = table_rows(log, ORDER_ITEMS).where(has_op(INSERT))
     lines = inserts.select(*LOG_ORDER, "order_item_id", "product_id", "unit_price")
     wanted = {"list_price": F.col("price"), "price_lsn": F.col("start_lsn")}
-    return as_of(lines, log, PRODUCTS, wanted).drop("op_code").withColumns(
+    priced = as_of(lines, log, PRODUCTS, wanted).drop("op_code")
+    return priced.withColumns(
         {
             "start_lsn": lsn_text("start_lsn"),
             "price_lsn": lsn_text("price_lsn"),
@@ -118,7 +121,7 @@ def revenue_entries(orders: DataFrame, sign: int = 1) -> DataFrame:
 
 def revenue_summary(*entries: DataFrame) -> DataFrame:
     """Add up revenue entries and earlier summaries. A group without orders disappears."""
-    sums = union_all(entries).groupBy(*REVENUE_GROUP)
+    sums = union_all(entries).groupBy("order_day", "status")
     return sums.agg(
         F.sum("order_count").alias("order_count"), money_sum("revenue").alias("revenue")
     ).where("order_count > 0")
@@ -134,10 +137,10 @@ def sales_view(
         ["customer_id"],
         "left",
     )
-    flat = lines.select(*SALES_VIEW_LINE)
-    for parent, key in ((placed, "order_id"), (products.select("product_id", "category"), "product_id")):
-        flat = join_spread(flat, parent, [key], "left", skewed_like=lines)
-    return flat
+    own = lines.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
+    with_order = join_spread(own, placed, ["order_id"], "left")
+    categories = products.select("product_id", "category")
+    return join_spread(with_order, categories, ["product_id"], "left", skewed_like=lines)
 
 
 def lines_reached(view: DataFrame, changes: Mapping[Layout, Batch]) -> DataFrame:

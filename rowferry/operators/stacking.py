@@ -35,6 +35,8 @@ def stack(layouts: Sequence[Layout], rows_of: PerTable) -> DataFrame:
     A stacked row has ``table_name``, ``row_key``, its own columns, null in those of the other
     tables, and then any further columns that its frame carries.
     """
-    rows = by_table(layouts, lambda layout: rows_of(layout).selectExpr("*", f"{layout.key} row_key"))
+    rows = by_table(
+        layouts, lambda layout: rows_of(layout).selectExpr("*", f"{layout.key} row_key")
+    )
     leading = stacked_columns(layouts)
     return rows.select(*leading, *(name for name in rows.columns if name not in leading))

@@ -26,5 +26,7 @@ def in_parallel(
     if min(threads, len(items)) <= 1:
         return {item: work(item) for item in items}
     with ThreadPoolExecutor(threads) as pool:
-        started = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        started = {
+            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+        }
     return {item: future.result() for item, future in started.items()}

@@ -31,7 +31,7 @@ def _lowest_checkpoint(tables: Tables) -> str | None:
 def find_log_end(run: Run, log: DataFrame, tables: Tables) -> str:
     """The position that a run loads up to. The part of the log that all tables have is not read."""
     recent = log.where(F.col("start_lsn") >= lsn_literal(_lowest_checkpoint(tables)))
-    return run.step(None, "find_log_end", lambda: max_lsn(recent), retry=True)
+    return run.step(None, "find_log_end", max_lsn, recent, retry=True)
 
 
 def due_tables(run: Run, tables: Tables, high: str) -> Tables:
@@ -96,8 +96,7 @@ class CdcLoad:
         return net_changes(window, layout)
 
     def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
-        target = self.warehouse.target(layout)
-        run.step(layout, "merge", lambda: apply_batch(target, staged, self.rule))
+        run.step(layout, "merge", apply_batch, self.warehouse.target(layout), staged, self.rule)
 
     def _load(self, run: Run, tables: Tables, high: str) -> None:
         run.for_each(tables, lambda layout: self._load_table(run, layout, tables[layout], high))
@@ -121,8 +120,8 @@ class CdcLoad:
         return staged_batch(staging, layout.key)
 
     def _checkpoint(self, run: Run, layout: Layout, end: str) -> ControlEntry:
-        control = self.warehouse.control
-        return run.step(layout, "checkpoint", lambda: control.advance_lsn(layout.name, end, run.now))
+        advance = self.warehouse.control.advance_lsn
+        return run.step(layout, "checkpoint", advance, layout.name, end, run.now)
 
 
 class ConvergentLoad(CdcLoad):

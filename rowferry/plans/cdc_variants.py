@@ -12,6 +12,7 @@ from rowferry.functions.times import month_text
 from rowferry.layouts import Layout, parents_first
 from rowferry.operators.changes import DELETE, FLAG, LOG_ORDER, has_op
 from rowferry.operators.constraints import judge_changes
+from rowferry.operators.joins import broadcast_if_small
 from rowferry.operators.merge import CONVERGENT, Batch, merge
 from rowferry.plans.cdc_load import ConvergentLoad, Tables
 from rowferry.plans.run import Figures, Run, RunOptions
@@ -40,9 +41,9 @@ class ValidatedLoad(ConvergentLoad):
             super()._load(run, {layout: tables[layout] for layout in level}, high)
 
     def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
-        judged = run.step(layout, "validate", lambda: self._judge(layout, staged))
+        judged = run.step(layout, "validate", self._judge, layout, staged)
         is_held = F.col("outcome").startswith("held")
-        run.step(layout, "quarantine", lambda: self._hold(layout, judged.rows.where(is_held)))
+        run.step(layout, "quarantine", self._hold, layout, judged.rows.where(is_held))
         super()._apply(run, layout, judged.where(~is_held), end)
 
     def _judge(self, layout: Layout, staged: Batch) -> Batch:
@@ -54,7 +55,7 @@ class ValidatedLoad(ConvergentLoad):
         return staged_batch(outcomes, layout.key)
 
     def _hold(self, layout: Layout, held: DataFrame) -> Figures:
-        """Quarantine the changes that an earlier attempt at the window has not put there already."""
+        """Quarantine the changes that no earlier attempt at the window has put there."""
         quarantine = self.quarantine(layout).create(held.schema)
         new = held.join(quarantine.read(), list(LOG_ORDER), "left_anti")
         return {"rows_held": quarantine.append(new)}
@@ -80,7 +81,7 @@ class SoftDeleteLoad(ConvergentLoad):
                     "cast(NULL AS timestamp_ntz) AS deleted_at",
                     "cast(NULL AS string) AS last_lsn",
                 )
-                run.step(layout, "add_delete_marks", lambda: target.replace(marked))
+                run.step(layout, "add_delete_marks", target.replace, marked)
 
         run.for_each(layouts, add_marks)
 
@@ -124,24 +125,23 @@ class MonthlyLoad(ConvergentLoad):
         rows = target.read()
         if month not in rows.columns:
             # A rebalance splits a large month over many tasks, which a repartition would not.
-            target.replace(self._with_month(rows, layout).hint("rebalance", month), partition_by=month)
+            by_month = self._with_month(rows, layout).hint("rebalance", month)
+            target.replace(by_month, partition_by=month)
 
     def _prepare(self, run: Run, layouts: Iterable[Layout]) -> None:
-        def prepare(layout: Layout) -> None:
-            run.step(layout, "store_by_month", lambda: self.store_by_month(layout))
-
-        run.for_each(self.month_of, prepare)
+        run.step_each(self.month_of, "store_by_month", self.store_by_month)
 
     def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
         if layout in self.month_of:
-            run.step(layout, "merge", lambda: self._merge_months(layout, staged))
+            run.step(layout, "merge", self._merge_months, layout, staged)
         else:
             super()._apply(run, layout, staged, end)
 
     def _merge_months(self, layout: Layout, staged: Batch) -> Figures:
         target, month = self.warehouse.target(layout), self.month_column(layout)
         batch = Batch(self._with_month(staged.rows, layout), layout.key, staged.size)
-        left = target.read().join(batch.rows, layout.key, "left_semi").select(month)
+        keys = broadcast_if_small(batch.rows.select(layout.key), batch.size)
+        left = target.read().join(keys, layout.key, "left_semi").select(month)
         entered = batch.rows.where(~has_op(DELETE)).select(month)
         months = [value for (value,) in left.union(entered).distinct().collect()]
         target.rewrite(

@@ -9,10 +9,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowferry.layouts import Layout
-from rowferry.operators.changes import DELETE, FLAG, has_op
+from rowferry.operators.changes import DELETE, FLAG, has_op, with_flag
 from rowferry.operators.merge import CONVERGENT, Batch
 from rowferry.operators.rows import lookup
 from rowferry.operators.sales_reports import (
@@ -46,18 +45,20 @@ class RevenueSummaryLoad(ConvergentLoad):
 
     def _prepare(self, run: Run, layouts: Iterable[Layout]) -> None:
         if not self.summary.exists():
-            entries = revenue_entries(self.warehouse.target(ORDERS).read())
-            run.step(ORDERS, "build_summary", lambda: self.summary.replace(revenue_summary(entries)))
+            summary = revenue_summary(revenue_entries(self.warehouse.target(ORDERS).read()))
+            run.step(ORDERS, "build_summary", self.summary.replace, summary)
 
     def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
         if layout == ORDERS and self.summary.notes().get("lsn") != end:
-            run.step(ORDERS, "refresh_summary", lambda: self._refresh(staged.rows, end))
+            run.step(ORDERS, "refresh_summary", self._refresh, staged.rows, end)
         super()._apply(run, layout, staged, end)
 
     def _refresh(self, staged: DataFrame, end: str) -> Figures:
         old = self.warehouse.target(ORDERS).read().join(staged, ORDERS.key, "left_semi")
         new = staged.where(~has_op(DELETE))
-        refreshed = revenue_summary(self.summary.read(), revenue_entries(old, -1), revenue_entries(new))
+        refreshed = revenue_summary(
+            self.summary.read(), revenue_entries(old, -1), revenue_entries(new)
+        )
         return {"summary_rows": self.summary.replace(refreshed, notes={"lsn": end})}
 
 
@@ -77,7 +78,7 @@ class SalesViewLoad(ConvergentLoad):
     def _prepare(self, run: Run, layouts: Iterable[Layout]) -> None:
         if not self.view.exists():
             tables = [self._target(layout) for layout in (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS)]
-            run.step(None, "build_view", lambda: self.view.replace(sales_view(*tables)))
+            run.step(None, "build_view", self.view.replace, sales_view(*tables))
 
     def _load(self, run: Run, tables: Tables, high: str) -> None:
         ends = {layout: max(high, entry.open_lsn or high) for layout, entry in tables.items()}
@@ -88,17 +89,19 @@ class SalesViewLoad(ConvergentLoad):
             return staged
 
         if changes := run.for_each(tables, merge_table):
-            run.step(None, "refresh_view", lambda: self._refresh(changes))
+            run.step(None, "refresh_view", self._refresh, changes)
         for layout, end in ends.items():
             self._checkpoint(run, layout, end)
 
     def _refresh(self, changes: Mapping[Layout, Batch]) -> Figures:
         key = ORDER_ITEMS.key
         reached = lines_reached(self.view.read(), changes)
-        lines = materialize(self._target(ORDER_ITEMS).join(reached, key, "left_semi"), "lines-reached")
+        lines = materialize(
+            self._target(ORDER_ITEMS).join(reached, key, "left_semi"), "lines-reached"
+        )
         orders = lookup(self._target(ORDERS), ORDERS, lines, ORDERS.columns[1:])
         rebuilt = sales_view(lines, orders, self._target(CUSTOMERS), self._target(PRODUCTS))
-        batch = [rebuilt.withColumn(FLAG, F.lit("U"))]
+        batch = [with_flag(rebuilt, "U")]
         if ORDER_ITEMS in changes:
             batch.append(changes[ORDER_ITEMS].rows.where(has_op(DELETE)).select(key, FLAG))
         staging = self.warehouse.table("staging", "sales_view")

@@ -39,7 +39,7 @@ def failing_once(options: RunOptions, layout: Layout, step: str) -> RunOptions:
 def stop_before_checkpoint(
     job: Callable[[RunOptions], object], warehouse: Warehouse, layout: Layout, options: RunOptions
 ) -> None:
-    """Run a job table by table until ``layout`` is merged, and confirm that its checkpoints stayed."""
+    """Run a job table by table until ``layout`` is merged, and check that its checkpoints held."""
 
     def checkpoints() -> tuple:
         entry = warehouse.control.entries()[layout.name]
@@ -57,7 +57,10 @@ def rehearse_watermark_recovery(
 ) -> DataFrame:
     """Stop a watermark load after merging ``stop_at``, rerun it, and report on every table."""
     stop_before_checkpoint(
-        lambda stopping: WatermarkLoad(source, warehouse, stopping).run(), warehouse, stop_at, options
+        lambda stopping: WatermarkLoad(source, warehouse, stopping).run(),
+        warehouse,
+        stop_at,
+        options,
     )
     stopped = warehouse.controlled_tables()
     rerun = WatermarkLoad(source, warehouse, options).run()
@@ -95,8 +98,11 @@ def rehearse_cdc_recovery(
     first_end: str,
     options: RunOptions = RunOptions(),
 ) -> None:
-    """Stop a CDC load that ends at ``first_end`` after merging ``stop_at``, then load the whole log."""
+    """Stop a CDC load up to ``first_end`` after it merges ``stop_at``, then load the whole log."""
     stop_before_checkpoint(
-        lambda stopping: CdcLoad(log, warehouse, stopping).run(first_end), warehouse, stop_at, options
+        lambda stopping: CdcLoad(log, warehouse, stopping).run(first_end),
+        warehouse,
+        stop_at,
+        options,
     )
     CdcLoad(log, warehouse, options).run()

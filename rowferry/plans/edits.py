@@ -78,7 +78,10 @@ def merge_staged(
     quarantined = set_aside(quarantine, conflicts, now)
     checked = StoredTable(table.spark, scratch_folder(table.spark, "checked-batch"))
     checked.replace(clean)
-    return {"rows_quarantined": quarantined, **apply_batch(table, staged_batch(checked, layout.key), rule)}
+    return {
+        "rows_quarantined": quarantined,
+        **apply_batch(table, staged_batch(checked, layout.key), rule),
+    }
 
 
 def _reported(rows: int, verb: str, table: StoredTable) -> int:

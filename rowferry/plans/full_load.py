@@ -11,7 +11,7 @@ from rowferry.functions.lsn import ZERO_LSN
 from rowferry.layouts import Layout
 from rowferry.operators.changes import max_lsn
 from rowferry.parallel import in_parallel
-from rowferry.plans.run import Reports, RunOptions, start_run, utc_now
+from rowferry.plans.run import Figures, Reports, RunOptions, start_run, utc_now
 from rowferry.plans.steps import Sink, copy_rows
 from rowferry.sources.control import BASELINE, ControlEntry
 from rowferry.sources.readers import Source
@@ -28,14 +28,12 @@ def full_load(
 
     ``sink_of`` names other sinks than the warehouse's targets, such as tables in a database.
     """
-    sink_of = sink_of or warehouse.target
-    with start_run(warehouse, "full_load", options) as run:
 
-        def copy(layout: Layout) -> None:
-            sink = sink_of(layout)
-            run.step(layout, "copy", lambda: copy_rows(source.read(layout), sink), retry=True)
+    def copy(layout: Layout) -> Figures:
+        return copy_rows(source.read(layout), (sink_of or warehouse.target)(layout))
 
-        run.for_each(warehouse.layouts, copy)
+    with start_run(warehouse, "full_load", options) as run:
+        run.step_each(warehouse.layouts, "copy", copy, retry=True)
     return run.reports
 
 

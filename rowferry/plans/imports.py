@@ -25,7 +25,11 @@ BULK_LOAD = "bulk_load"
 
 
 def bulk_load(
-    folder: str, warehouse: Warehouse, options: RunOptions = RunOptions(), *, multi_line: bool = True
+    folder: str,
+    warehouse: Warehouse,
+    options: RunOptions = RunOptions(),
+    *,
+    multi_line: bool = True,
 ) -> Reports:
     """Replace each source table with the CSV files in ``folder/<table>``.
 
@@ -38,13 +42,9 @@ def bulk_load(
         def load(layout: Layout) -> Figures:
             path = f"{folder}/{layout.folder}"
             records = read_csv_files(warehouse.spark, path, layout.fields, multi_line=multi_line)
-            accepted, rejected, figures = _sort_records(type_table_records(records, layout, run.now), layout.fields)
-            clean, conflicts = split_conflicts(accepted, layout.key)
-            set_aside = union_all([rejected, conflicts.withColumn("reason", F.lit("key_conflict"))])
-            figures["rows_quarantined"] = warehouse.quarantine(BULK_LOAD, layout).replace(set_aside)
-            return {**figures, "rows_loaded": warehouse.source(layout).replace(clean, notes=figures)}
+            return _load_records(type_table_records(records, layout, run.now), layout, warehouse)
 
-        run.for_each(warehouse.layouts, lambda layout: run.step(layout, "load", lambda: load(layout)))
+        run.step_each(warehouse.layouts, "load", load)
     return run.reports
 
 
@@ -75,10 +75,17 @@ def import_table(
 ) -> Figures:
     """Replace ``table`` with those rows of an outside table that fit the declared layout."""
     conformed = conform(rows, layout, now, renames)
-    return {
-        "rows_quarantined": quarantine.replace(conformed.where("failed_column IS NOT NULL")),
-        "rows_loaded": table.replace(conformed.where("failed_column IS NULL").select(layout.columns)),
-    }
+    fit = conformed.where("failed_column IS NULL").select(layout.columns)
+    unfit = conformed.where("failed_column IS NOT NULL")
+    return {"rows_quarantined": quarantine.replace(unfit), "rows_loaded": table.replace(fit)}
+
+
+def _load_records(typed: DataFrame, layout: Layout, warehouse: Warehouse) -> Figures:
+    accepted, rejected, figures = _sort_records(typed, layout.fields)
+    clean, conflicts = split_conflicts(accepted, layout.key)
+    unloadable = union_all([rejected, conflicts.withColumn("reason", F.lit("key_conflict"))])
+    figures["rows_quarantined"] = warehouse.quarantine(BULK_LOAD, layout).replace(unloadable)
+    return {**figures, "rows_loaded": warehouse.source(layout).replace(clean, notes=figures)}
 
 
 def _sort_records(

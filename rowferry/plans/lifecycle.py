@@ -34,7 +34,9 @@ def set_up(folder: str, warehouse: Warehouse, options: RunOptions = RunOptions()
         for layout in warehouse.layouts:
             for pipeline in (WatermarkLoad.pipeline, CdcLoad.pipeline):
                 warehouse.staging(pipeline, layout).create(layout.schema.add(FLAG, "string"))
-        full_load_with_baseline(FolderSource(spark, warehouse.source_path), None, warehouse, options)
+        full_load_with_baseline(
+            FolderSource(spark, warehouse.source_path), None, warehouse, options
+        )
 
     tables = warehouse.controlled_tables()
 
@@ -109,7 +111,9 @@ def cut_over(
         repaired = {name: report.figures["rows_written"] for name, report in reports.items()}
         left = dict.fromkeys(repaired, 0)
         if any(repaired.values()):
-            left.update(reconcile(source, warehouse, options).groupBy("table_name").count().collect())
+            left.update(
+                reconcile(source, warehouse, options).groupBy("table_name").count().collect()
+            )
 
     ready = bool(left) and not any(left.values())
     report = small_frame(

@@ -27,7 +27,12 @@ def history_table(warehouse: Warehouse, layout: Layout) -> StoredTable:
 
 
 def capture_snapshot_changes(
-    earlier: Source, later: Source, layouts: Sequence[Layout], log: StoredTable, lsn: str, now: datetime
+    earlier: Source,
+    later: Source,
+    layouts: Sequence[Layout],
+    log: StoredTable,
+    lsn: str,
+    now: datetime,
 ) -> int:
     """Append what differs between two snapshots to a log, as one transaction at position ``lsn``.
 
@@ -36,25 +41,32 @@ def capture_snapshot_changes(
     """
 
     def changes(layout: Layout) -> DataFrame:
+        pairs = unequal_pairs(later.read(layout), earlier.read(layout), layout)
+
         # Rows are numbered as they come off files, so a repeated task gives them the same numbers.
-        pairs = materialize(unequal_pairs(later.read(layout), earlier.read(layout), layout), "changed-rows")
         seqval = F.monotonically_increasing_id() * len(layouts) + layouts.index(layout)
-        return pair_images(pairs.withColumn("seqval", seqval))
+        return pair_images(materialize(pairs, "changed-rows").withColumn("seqval", seqval))
 
     rows = by_table(layouts, in_parallel(log.spark, changes, layouts).get).withColumns(
-        {"start_lsn": lsn_literal(lsn), "commit_time": time_literal(now), "captured_at": time_literal(now)}
+        {
+            "start_lsn": lsn_literal(lsn),
+            "commit_time": time_literal(now),
+            "captured_at": time_literal(now),
+        }
     )
     return log.create(log_schema(layouts)).append(rows)
 
 
-def build_history(log: DataFrame, warehouse: Warehouse, options: RunOptions = RunOptions()) -> Reports:
+def build_history(
+    log: DataFrame, warehouse: Warehouse, options: RunOptions = RunOptions()
+) -> Reports:
     """Replace each table's history table with all the row versions that the log shows."""
-    with start_run(warehouse, "build_history", options) as run:
 
-        def build(layout: Layout) -> Figures:
-            return {"rows_written": history_table(warehouse, layout).replace(versions(log, layout))}
+    def build(layout: Layout) -> Figures:
+        return {"rows_written": history_table(warehouse, layout).replace(versions(log, layout))}
 
-        run.for_each(warehouse.layouts, lambda layout: run.step(layout, "build", lambda: build(layout)))
+    with start_run(warehouse, "build_history", options) as run:
+        run.step_each(warehouse.layouts, "build", build)
     return run.reports
 
 
@@ -68,7 +80,9 @@ def compact_log(
 
     def shrink() -> Figures:
         tables = warehouse.controlled_tables()
-        kept = by_table(tables, lambda layout: compact(log, layout, tables[layout].last_processed_lsn))
+        kept = by_table(
+            tables, lambda layout: compact(log, layout, tables[layout].last_processed_lsn)
+        )
         rows_kept = compacted.replace(kept.to(log_schema(tables)), partition_by="table_name")
         return {"rows_kept": rows_kept, "rows_dropped": log.count() - rows_kept}
 

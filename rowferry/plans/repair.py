@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.layouts import Layout
-from rowferry.operators.changes import FLAG, is_change, lsn_window, table_rows
+from rowferry.operators.changes import is_change, lsn_window, table_rows, with_flag
 from rowferry.operators.compare import repairs
 from rowferry.operators.constraints import orphans
 from rowferry.operators.history import rewind
@@ -43,10 +43,12 @@ def repair_targets(
 
             def stage() -> Figures:
                 needed = repairs(source.read(layout), target.read(), layout)
-                return {"rows_written": staging.replace(needed.join(under_way, layout.key, "left_anti"))}
+                settled = needed.join(under_way, layout.key, "left_anti")
+                return {"rows_written": staging.replace(settled)}
 
             run.step(layout, "stage", stage, retry=True)
-            run.step(layout, "merge", lambda: apply_batch(target, staged_batch(staging, layout.key), STRICT))
+            staged = staged_batch(staging, layout.key)
+            run.step(layout, "merge", apply_batch, target, staged, STRICT)
 
         run.for_each(tables, repair)
     return run.reports
@@ -60,17 +62,32 @@ def restore_targets(
     options: RunOptions = RunOptions(),
 ) -> Reports:
     """Write the targets as they were just before ``moment`` into another warehouse."""
-    with start_run(destination, "restore", options) as run:
 
-        def restore(layout: Layout) -> None:
-            earlier = rewind(warehouse.target(layout).read(), log, layout, moment)
-            restored = destination.target(layout)
-            run.step(layout, "restore", lambda: {"rows_written": restored.replace(earlier)})
+    def restore(layout: Layout) -> Figures:
+        earlier = rewind(warehouse.target(layout).read(), log, layout, moment)
+        return {"rows_written": destination.target(layout).replace(earlier)}
 
-        run.for_each(warehouse.layouts, restore)
+    with start_run(destination, "restore", options) as run:
+        run.step_each(warehouse.layouts, "restore", restore)
     return run.reports
 
 
+def recluster_targets(warehouse: Warehouse, options: RunOptions = RunOptions()) -> None:
+    """Rewrite each target into files of neighbouring keys, so that later merges touch few of them.
+
+    That pays after a full load from an unordered source, or once merges have left many small files.
+    """
+
+    def recluster(layout: Layout) -> None:
+        warehouse.target(layout).rewrite(
+            lambda rows: rows,
+            lambda rows: rows.repartitionByRange(layout.key).sortWithinPartitions(layout.key),
+        )
+
+    with start_run(warehouse, "recluster", options) as run:
+        run.step_each(warehouse.layouts, "recluster", recluster)
+
+
 def prune_orphans(warehouse: Warehouse, options: RunOptions = RunOptions()) -> DataFrame:
     """Move rows without a parent to quarantine, and the rows that this orphans, until none is left.
 
@@ -85,11 +102,12 @@ def prune_orphans(warehouse: Warehouse, options: RunOptions = RunOptions()) -> D
         def prune(layout: Layout) -> Figures:
             key, target = layout.key, warehouse.target(layout)
             listed = doomed[layout].withColumnRenamed("row_key", key)
-            removed = set_aside(warehouse.quarantine(PRUNE, layout), target.read().join(listed, key), run.now)
-            deletes = listed.to(layout.schema).withColumn(FLAG, F.lit("D"))
+            quarantine = warehouse.quarantine(PRUNE, layout)
+            removed = set_aside(quarantine, target.read().join(listed, key), run.now)
+            deletes = with_flag(listed.to(layout.schema), "D")
             return apply_batch(target, Batch(deletes, key, removed), STRICT)
 
-        run.for_each(children, lambda layout: run.step(layout, "prune", lambda: prune(layout)))
+        run.step_each(children, "prune", prune)
     return by_table(children, doomed.get)
 
 
@@ -111,9 +129,9 @@ def _find_doomed(
 
     suspects = children
     for number in count(1):
-        found = run.for_each(suspects, lambda layout: run.step(layout, "find", lambda: find(layout)))
+        found = run.step_each(suspects, "find", find)
         for layout, keys in found.items():
-            doomed[layout].append(keys.selectExpr("row_key", f"{number} AS round_no", "column_name"))
+            doomed[layout].append(keys.selectExpr("row_key", f"{number} round_no", "column_name"))
             gone = keys.selectExpr(f"row_key AS {layout.key}")
             remaining[layout] = remaining[layout].join(gone, layout.key, "left_anti")
         shrunk = {layout.name for layout, keys in found.items() if not keys.isEmpty()}

@@ -72,9 +72,17 @@ class Run:
         self._step_numbers = count()
 
     def step(
-        self, layout: Layout | None, name: str, action: Callable[[], Result], *, retry: bool = False
+        self,
+        layout: Layout | None,
+        name: str,
+        action: Callable[..., Result],
+        *arguments: object,
+        retry: bool = False,
     ) -> Result:
-        """Carry out one step. If ``action`` returns a mapping, it is recorded as the figures."""
+        """Carry out ``action(*arguments)``. If it returns a mapping, those are the step's figures.
+
+        A step that concerns no single table has no ``layout`` and is reported under its own name.
+        """
         table = layout and layout.name
         last_attempt = 1 + (self._options.retries if retry else 0)
         for attempt in count(1):
@@ -82,7 +90,7 @@ class Run:
                 with self.recorded(table, name, attempt) as record:
                     if self._options.before_step:
                         self._options.before_step(table, name)
-                    result = action()
+                    result = action(*arguments)
                     if isinstance(result, Mapping):
                         record["figures"] = dict(result)
                         self.reports.setdefault(table or name, TableReport()).figures.update(result)
@@ -102,6 +110,17 @@ class Run:
     ) -> dict[Layout, Result]:
         return in_parallel(self._warehouse.spark, work, layouts, self._options.parallel_tables)
 
+    def step_each(
+        self,
+        layouts: Iterable[Layout],
+        name: str,
+        action: Callable[[Layout], Result],
+        *,
+        retry: bool = False,
+    ) -> dict[Layout, Result]:
+        """Carry out ``action(layout)`` as one step for each table."""
+        return self.for_each(layouts, lambda each: self.step(each, name, action, each, retry=retry))
+
     @contextmanager
     def recorded(self, table: str | None, step: str, attempt: int = 1) -> Iterator[dict]:
         """Time a block and write its record, to which the block may add."""

@@ -48,7 +48,9 @@ def apply_batch(target: StoredTable, batch: Batch, rule: MergeRule) -> Figures:
     The actions are counted while the result is written, not in a pass of their own.
     """
     tally = Observation()
-    counts = [F.expr(f"count_if({ACTION} = '{a}') AS {name}") for a, name in _ACTION_FIGURES.items()]
+    counts = [
+        F.expr(f"count_if({ACTION} = '{a}') AS {name}") for a, name in _ACTION_FIGURES.items()
+    ]
 
     def merged(rows: DataFrame) -> DataFrame:
         return resulting_rows(merge_actions(rows, batch, rule).observe(tally, *counts))

@@ -19,7 +19,6 @@ from rowferry.operators.digests import (
     within_ranges,
 )
 from rowferry.operators.stacking import by_table, union_all
-from rowferry.parallel import in_parallel
 from rowferry.plans.run import RunOptions, start_run
 from rowferry.sources.files import materialize
 from rowferry.sources.readers import Source
@@ -28,7 +27,9 @@ from rowferry.sources.warehouse import Warehouse
 DRILL_WIDTHS = (32**4, 32**3, 32**2, 32, 1)
 
 
-def reconcile(source: Source, warehouse: Warehouse, options: RunOptions = RunOptions()) -> DataFrame:
+def reconcile(
+    source: Source, warehouse: Warehouse, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Report every key on which a target differs from its source."""
     found = by_table(
         warehouse.layouts,
@@ -43,7 +44,7 @@ def reconcile(source: Source, warehouse: Warehouse, options: RunOptions = RunOpt
 def reconcile_sample(
     source: Source, warehouse: Warehouse, layout: Layout, one_in: int
 ) -> tuple[int, int]:
-    """Compare a repeatable sample of keys, and return how many it has and how many of them differ."""
+    """Compare a repeatable sample of keys, and return its size and how many of them differ."""
     sides = (source.read(layout), warehouse.target(layout).read())
     sampled = Observation()
     pairs = pair_rows(*(key_sample(rows, layout, one_in) for rows in sides), layout)
@@ -55,12 +56,15 @@ def reconcile_sample(
 
 def compare_ranges(source: Source, warehouse: Warehouse, layout: Layout, width: int) -> DataFrame:
     """Store a list of range digests for each side, and compare the two lists."""
-    lists = []
-    for side, rows in (("source", source.read(layout)), ("target", warehouse.target(layout).read())):
-        digests = warehouse.table(f"digests/{side}", layout.folder)
-        digests.replace(range_digests(row_digests(rows, layout), width))
-        lists.append(digests.read())
-    return compare_digests(*lists)
+
+    def stored_digests(side: str, rows: DataFrame) -> DataFrame:
+        digests = range_digests(row_digests(rows, layout), width)
+        return warehouse.publish_report(f"digests/{side}/{layout.folder}", digests)
+
+    return compare_digests(
+        stored_digests("source", source.read(layout)),
+        stored_digests("target", warehouse.target(layout).read()),
+    )
 
 
 def drill_down(
@@ -80,8 +84,7 @@ def drill_down(
         sides = [within_ranges(hashed, levels[-1], width) for hashed in suspects]
         if number == 1:
             # Each side keeps the hashes of its suspect rows, so the tables are not read again.
-            kept = in_parallel(source.sparkSession, lambda side: materialize(side, "suspects"), sides)
-            sides = suspects = list(kept.values())
+            sides = suspects = [materialize(hashed, "suspects") for hashed in sides]
     return union_all(levels)
 
 

@@ -8,10 +8,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from rowferry.layouts import Layout
-from rowferry.operators.changes import FLAG
+from rowferry.operators.changes import with_flag
 from rowferry.operators.merge import CONVERGENT, UPSERT, Batch
 from rowferry.operators.stacking import union_all
 from rowferry.operators.watermark import EMPTY_TABLE_WATERMARK, watermark_window
@@ -42,35 +40,31 @@ class WatermarkLoad:
         """Load every table of the control table, or only fill the staging tables."""
         with start_run(self.warehouse, self.pipeline, self.options) as run:
             tables = self.warehouse.controlled_tables()
-            control = self.warehouse.control
+            advance = self.warehouse.control.advance_watermark
 
             def load(layout: Layout) -> None:
                 high = self._stage(run, layout, tables[layout].last_watermark)
-                if stage_only:
-                    return
-                self._apply(run, layout, staged_batch(self.staging(layout), layout.key))
-                run.step(
-                    layout, "checkpoint", lambda: control.advance_watermark(layout.name, high, run.now)
-                )
+                if not stage_only:
+                    self._apply(run, layout, staged_batch(self.staging(layout), layout.key))
+                    run.step(layout, "checkpoint", advance, layout.name, high, run.now)
 
             run.for_each(tables, load)
         return run.reports
 
     def _stage(self, run: Run, layout: Layout, low: datetime | None) -> datetime:
         """Replace the staging table with the rows above ``low`` and return the new watermark."""
-        found = run.step(layout, "find_watermark", lambda: self.source.high_watermark(layout), retry=True)
+        found = run.step(layout, "find_watermark", self.source.high_watermark, layout, retry=True)
         high = found or EMPTY_TABLE_WATERMARK
 
         def copy() -> Figures:
             rows = watermark_window(self.source.read(layout), layout, low, high)
-            return copy_rows(rows.withColumn(FLAG, F.lit(None).cast("string")), self.staging(layout))
+            return copy_rows(with_flag(rows, None), self.staging(layout))
 
         run.step(layout, "stage", copy, retry=True)
         return high
 
     def _apply(self, run: Run, layout: Layout, staged: Batch) -> None:
-        target = self.warehouse.target(layout)
-        run.step(layout, "merge", lambda: apply_batch(target, staged, UPSERT))
+        run.step(layout, "merge", apply_batch, self.warehouse.target(layout), staged, UPSERT)
 
 
 class SweepingWatermarkLoad(WatermarkLoad):
@@ -107,6 +101,6 @@ class SweepingWatermarkLoad(WatermarkLoad):
             return {"keys_removed": removed.replace(gone)}
 
         run.step(layout, "sweep", sweep, retry=True)
-        upserts, deletes = staged.rows.withColumn(FLAG, F.lit("U")), removed.read().withColumn(FLAG, F.lit("D"))
-        batch = Batch(union_all([upserts, deletes]), key, staged.size + removed.size())
-        run.step(layout, "merge", lambda: apply_batch(target, batch, CONVERGENT))
+        rows = union_all([with_flag(staged.rows, "U"), with_flag(removed.read(), "D")])
+        batch = Batch(rows, key, staged.size + removed.size())
+        run.step(layout, "merge", apply_batch, target, batch, CONVERGENT)

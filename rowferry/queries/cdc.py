@@ -1,4 +1,4 @@
-"""The CDC load, its parts and its variants."""
+"""The strict CDC load, its recovery and its parts."""
 
 from __future__ import annotations
 
@@ -9,19 +9,13 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.lsn import lsn_text
 from rowferry.functions.times import time_literal
-from rowferry.layouts import Layout
 from rowferry.operators import changes
 from rowferry.operators.changes import FLAG, LOG_ORDER
-from rowferry.operators.rows import lookup
-from rowferry.operators.sales_reports import months_compared
 from rowferry.operators.stacking import stack
-from rowferry.plans.cdc_load import CdcLoad, ConvergentLoad
-from rowferry.plans.cdc_variants import MonthlyLoad, SoftDeleteLoad, ValidatedLoad
-from rowferry.plans.derived_tables import RevenueSummaryLoad, SalesViewLoad
+from rowferry.plans.cdc_load import CdcLoad
 from rowferry.plans.drills import rehearse_cdc_recovery
 from rowferry.queries.data import OPTIONS, SalesData, stacked_targets
 from rowferry.queries.shared_sql import (
-    KEY,
     LINE_COLUMNS,
     LOG_END,
     ORDER_COLUMNS,
@@ -29,7 +23,6 @@ from rowferry.queries.shared_sql import (
     WITH_TABLES,
     net,
     strictly_merged,
-    violations,
 )
 from rowferry.sales import ORDER_ITEMS, ORDERS, SALES
 from rowferry.sources.frames import small_frame
@@ -46,19 +39,8 @@ def cdc_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 CDC_LOAD_SQL = f"{WITH_TABLES} {strictly_merged('target', 'net_pending')}"
 
 
-def cdc_load_convergent(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The targets after each key's last pending change is applied, whatever they held."""
-    data = SalesData(spark, sf_dir)
-    warehouse = data.warehouse()
-    ConvergentLoad(data.log, warehouse, OPTIONS).run()
-    return stacked_targets(warehouse)
-
-
-CDC_LOAD_CONVERGENT_SQL = f"{WITH_TABLES} FROM converged"
-
-
 def cdc_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Orders after a load that saw the log up to 26 March and stopped, and a rerun that saw it all."""
+    """Orders after a load that saw the log up to 26 March and stopped, and a rerun on all of it."""
     data = SalesData(spark, sf_dir)
     warehouse = data.warehouse([ORDERS])
     log_so_far = data.log.where(F.col("commit_time") < time_literal(datetime(2025, 3, 26)))
@@ -68,12 +50,14 @@ def cdc_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CDC_LOAD_RESTART_SQL = f"""{WITH_TABLES},
 first_end AS (
-    SELECT coalesce(max('0x' || hex(start_lsn)), '') FROM change_log WHERE commit_time < '2025-03-26'
+    SELECT coalesce(max('0x' || hex(start_lsn)), '') FROM change_log
+    WHERE commit_time < '2025-03-26'
 ),
 first_batch AS ({net("(FROM pending WHERE start_lsn <= (FROM first_end))")}),
 second_batch AS ({net("(FROM pending WHERE start_lsn > (FROM first_end))")}),
 halfway AS ({strictly_merged("target", "first_batch")})
-SELECT {ORDER_COLUMNS} FROM ({strictly_merged("halfway", "second_batch")}) WHERE table_name = 'Orders'
+SELECT {ORDER_COLUMNS} FROM ({strictly_merged("halfway", "second_batch")})
+WHERE table_name = 'Orders'
 """
 
 
@@ -105,7 +89,9 @@ def cdc_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CDC_CATCH_UP_SQL = f"""{WITH_TABLES},
-day_ends AS (SELECT DISTINCT '0x' || hex(max(start_lsn)) AS to_lsn FROM change_log GROUP BY commit_time::date),
+day_ends AS (
+    SELECT DISTINCT '0x' || hex(max(start_lsn)) AS to_lsn FROM change_log GROUP BY commit_time::date
+),
 runs AS (
     SELECT to_lsn, row_number() OVER (ORDER BY to_lsn)::int AS round_no FROM day_ends
     WHERE to_lsn > (SELECT last_processed_lsn FROM etl_control WHERE table_name = 'Orders')
@@ -113,150 +99,28 @@ runs AS (
 assigned AS (FROM pending ASOF JOIN runs ON start_lsn <= to_lsn WHERE table_name = 'Orders'),
 batches AS (
     SELECT round_no, cdc_operation AS flag, coalesce(
-        last_value(CASE cdc_operation WHEN 'I' THEN true WHEN 'D' THEN false END IGNORE NULLS) OVER (
-            PARTITION BY row_key ORDER BY round_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        last_value(CASE cdc_operation WHEN 'I' THEN true WHEN 'D' THEN false END IGNORE NULLS)
+            OVER (
+            PARTITION BY row_key ORDER BY round_no
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
         row_key IN (SELECT order_id FROM tgt_orders)) AS held
     FROM ({net("assigned", "round_no, row_key")})
 ),
 counts AS (
-    SELECT round_no, to_lsn, count(flag) AS staged, count(*) FILTER (flag = 'I' AND NOT held) AS inserted,
-        count(*) FILTER (flag = 'U' AND held) AS updated, count(*) FILTER (flag = 'D' AND held) AS deleted
+    SELECT round_no, to_lsn, count(flag) AS staged,
+        count(*) FILTER (flag = 'I' AND NOT held) AS inserted,
+        count(*) FILTER (flag = 'U' AND held) AS updated,
+        count(*) FILTER (flag = 'D' AND held) AS deleted
     FROM runs LEFT JOIN batches USING (round_no) GROUP BY ALL
 )
-SELECT round_no, to_lsn, inserted, updated, deleted, staged - inserted - updated - deleted AS ignored,
+SELECT round_no, to_lsn, inserted, updated, deleted,
+    staged - inserted - updated - deleted AS ignored,
     ((SELECT count(*) FROM tgt_orders) + sum(inserted - deleted) OVER (ORDER BY round_no))::bigint
         AS target_rows
 FROM counts
 """
 
 
-def cdc_load_validated(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What became of each changed key in a CDC load that enforces the declared rules."""
-    data = SalesData(spark, sf_dir)
-    warehouse = data.warehouse()
-    load = ValidatedLoad(data.log, warehouse, OPTIONS)
-    reports = load.run()
-
-    def outcomes(layout: Layout) -> DataFrame:
-        if reports[layout.name].skipped:
-            return small_frame(spark, [], "row_key bigint, outcome string, in_target boolean")
-        judged = load.outcomes(layout).read()
-        held = lookup(warehouse.target(layout).read(), layout, judged, []).withColumn("held", F.lit(True))
-        return judged.join(held, layout.key, "left").selectExpr(
-            f"{layout.key} AS row_key", "outcome", "held IS NOT NULL AS in_target"
-        )
-
-    return data.by_table(outcomes)
-
-
-def _validated_sql(name: str, tables: str, parents_present: str) -> str:
-    return f"""
-    {name}_judged AS (
-        SELECT {KEY}, CASE WHEN op_code = 1 THEN 'deleted'
-            WHEN ({KEY}) IN (SELECT ({KEY}) FROM broken) THEN 'held_value'
-            WHEN {parents_present} THEN 'applied' ELSE 'held_parent' END AS outcome
-        FROM last_pending WHERE table_name IN ({tables})
-    ),
-    {name}_keys AS (
-        (SELECT {KEY} FROM target WHERE table_name IN ({tables})
-            EXCEPT SELECT {KEY} FROM {name}_judged WHERE outcome = 'deleted')
-        UNION ALL SELECT {KEY} FROM {name}_judged WHERE outcome = 'applied'
-    )"""
-
-
-_HAS_CUSTOMER = "customer_id IN (SELECT row_key FROM top_keys WHERE table_name = 'Customers')"
-_HAS_PRODUCT = "product_id IN (SELECT row_key FROM top_keys WHERE table_name = 'Products')"
-_HAS_ORDER = "order_id IN (SELECT row_key FROM order_keys)"
-
-CDC_LOAD_VALIDATED_SQL = f"""{WITH_TABLES},
-broken AS ({violations("last_pending")}),
-{_validated_sql("top", "'Customers', 'Products'", "true")},
-{_validated_sql("order", "'Orders'", _HAS_CUSTOMER)},
-{_validated_sql("line", "'OrderItems'", f"{_HAS_ORDER} AND {_HAS_PRODUCT}")}
-SELECT *, ({KEY}) IN (
-    SELECT ({KEY}) FROM (FROM top_keys UNION ALL FROM order_keys UNION ALL FROM line_keys)) AS in_target
-FROM (FROM top_judged UNION ALL FROM order_judged UNION ALL FROM line_judged)
-"""
-
-
-def cdc_load_soft_delete(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Orders after a CDC load that marks deleted orders instead of removing them."""
-    data = SalesData(spark, sf_dir)
-    warehouse = data.warehouse([ORDERS])
-    SoftDeleteLoad(data.log, warehouse, OPTIONS).run()
-    return warehouse.target(ORDERS).read()
-
-
-CDC_LOAD_SOFT_DELETE_SQL = f"""{WITH_TABLES}
-SELECT {ORDER_COLUMNS}, op_code = 1 AS is_deleted, if(op_code = 1, commit_time, NULL) AS deleted_at,
-    start_lsn AS last_lsn
-FROM last_pending WHERE table_name = 'Orders'
-UNION ALL
-SELECT {ORDER_COLUMNS}, false, NULL, NULL
-FROM target ANTI JOIN last_pending USING ({KEY}) WHERE table_name = 'Orders'
-"""
-
-
-def cdc_load_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each month of Orders before and after a CDC load that rewrites only the months it touches."""
-    data = SalesData(spark, sf_dir)
-    warehouse = data.warehouse([ORDERS])
-    load = MonthlyLoad(data.log, warehouse, {ORDERS: "order_date"}, OPTIONS)
-    load.store_by_month(ORDERS)
-    before = warehouse.target(ORDERS).read()
-    load.run()
-    return months_compared(before, warehouse.target(ORDERS).read())
-
-
-_MONTH = "coalesce(strftime(order_date, '%Y-%m'), 'unknown') AS order_month"
-
-CDC_LOAD_BY_MONTH_SQL = f"""{WITH_TABLES},
-states AS (SELECT false AS is_after, * FROM target UNION ALL SELECT true, * FROM converged),
-months AS (
-    SELECT {_MONTH}, count(*) FILTER (NOT is_after) AS rows_before, count(*) FILTER (is_after) AS rows_after,
-        coalesce(sum(total_amount) FILTER (is_after), 0) AS amount_after,
-        bool_or(({KEY}) IN (SELECT ({KEY}) FROM pending)) AS touched
-    FROM states WHERE table_name = 'Orders' GROUP BY ALL
-)
-SELECT * EXCLUDE touched, CASE WHEN rows_before = 0 THEN 'created' WHEN rows_after = 0 THEN 'dropped'
-    WHEN touched THEN 'rewritten' ELSE 'kept' END AS action
-FROM months
-"""
-
-
-def revenue_summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The daily revenue summary after it has been brought up to date from the changed orders."""
-    data = SalesData(spark, sf_dir)
-    load = RevenueSummaryLoad(data.log, data.warehouse([ORDERS]), OPTIONS)
-    load.run()
-    return load.summary.read()
-
-
-REVENUE_SUMMARY_REFRESH_SQL = f"""{WITH_TABLES}
-SELECT order_date::date AS order_day, status, count(*) AS order_count,
-    coalesce(sum(total_amount), 0) AS revenue
-FROM converged WHERE table_name = 'Orders' GROUP BY ALL
-"""
-
-
-def sales_view_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The flat table of order lines after the lines that any pending change reaches are rebuilt."""
-    data = SalesData(spark, sf_dir)
-    load = SalesViewLoad(data.log, data.warehouse(), OPTIONS)
-    load.run()
-    return load.view.read()
-
-
-SALES_VIEW_REFRESH_SQL = f"""{WITH_TABLES}
-SELECT l.order_item_id, l.order_id, l.product_id, l.quantity, l.unit_price,
-    o.order_date, o.status, o.customer_id, c.city, c.state, p.category
-FROM (FROM converged WHERE table_name = 'OrderItems') l
-LEFT JOIN (FROM converged WHERE table_name = 'Orders') o ON o.order_id = l.order_id
-LEFT JOIN (FROM converged WHERE table_name = 'Customers') c ON c.customer_id = o.customer_id
-LEFT JOIN (FROM converged WHERE table_name = 'Products') p ON p.product_id = l.product_id
-"""
-
-
 def net_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staging tables after each table's pending log is folded to one flagged change per key."""
     data = SalesData(spark, sf_dir)
@@ -284,7 +148,8 @@ def lsn_window(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 LSN_WINDOW_SQL = f"""
-SELECT '0x' || hex(start_lsn) AS start_lsn, seqval, op_code, commit_time, captured_at, {ORDER_COLUMNS}
+SELECT '0x' || hex(start_lsn) AS start_lsn, seqval, op_code, commit_time, captured_at,
+    {ORDER_COLUMNS}
 FROM change_log JOIN etl_control USING (table_name)
 WHERE table_name = 'Orders' AND order_id IS NOT NULL AND '0x' || hex(start_lsn) > last_processed_lsn
 """

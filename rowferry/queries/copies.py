@@ -41,6 +41,23 @@ BASELINE_CHECKPOINTS_SQL = " UNION ALL ".join(
 )
 
 
+_ORDERS_PER_CUSTOMER = """
+SELECT customer_id, count(*) AS orders, max(modified_date) AS last_change
+FROM {orders} GROUP BY customer_id
+"""
+
+
+def source_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The landed result of a query that is put to the source at run time: orders per customer."""
+    data = SalesData(spark, sf_dir)
+    extract = data.empty_warehouse().table("extracts", "orders_per_customer")
+    copy_rows(data.source.query(_ORDERS_PER_CUSTOMER, ORDERS), extract)
+    return extract.read()
+
+
+SOURCE_EXTRACT_SQL = _ORDERS_PER_CUSTOMER.format(orders="src_orders")
+
+
 def table_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source's order lines, appended by column name to a sink named by schema and table."""
     data = SalesData(spark, sf_dir)

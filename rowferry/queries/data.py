@@ -46,7 +46,9 @@ class SalesData:
 
     @cached_property
     def control(self) -> dict[str, ControlEntry]:
-        return control_entries(self.spark.read.schema(CONTROL_SCHEMA).parquet(self.path("etl_control")))
+        return control_entries(
+            self.spark.read.schema(CONTROL_SCHEMA).parquet(self.path("etl_control"))
+        )
 
     @property
     def checkpoints(self) -> dict[str, str | None]:
@@ -54,7 +56,9 @@ class SalesData:
 
     @cached_property
     def staged_orders(self) -> DataFrame:
-        return self.spark.read.schema(ORDERS.schema.add(FLAG, "string")).parquet(self.path("stg_orders"))
+        return self.spark.read.schema(ORDERS.schema.add(FLAG, "string")).parquet(
+            self.path("stg_orders")
+        )
 
     def pending(self, layout: Layout) -> DataFrame:
         """The log above a table's checkpoint."""
@@ -86,7 +90,9 @@ class SalesData:
         """A fresh warehouse whose targets start as the tables of one side."""
         warehouse = self.empty_warehouse(layouts)
         in_parallel(
-            self.spark, lambda layout: warehouse.target(layout).adopt(side.path(layout), layout.schema), layouts
+            self.spark,
+            lambda layout: warehouse.target(layout).adopt(side.path(layout), layout.schema),
+            layouts,
         )
         return warehouse
 

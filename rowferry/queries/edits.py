@@ -63,9 +63,12 @@ WITH keys AS (
         order_id IN (SELECT order_id FROM tgt_orders) AS held
     FROM stg_orders GROUP BY order_id
 ),
-flags AS (SELECT order_id, string_agg(cdc_operation, '') AS flag FROM ({_FLAGGED}) GROUP BY order_id)
+flags AS (
+    SELECT order_id, string_agg(cdc_operation, '') AS flag FROM ({_FLAGGED}) GROUP BY order_id
+)
 SELECT order_id, staged_rows, held AS matched,
-    CASE WHEN versions > 1 THEN 'conflict' WHEN held THEN 'update' ELSE 'insert' END AS upsert_action,
+    CASE WHEN versions > 1 THEN 'conflict'
+    WHEN held THEN 'update' ELSE 'insert' END AS upsert_action,
     CASE WHEN length(flag) > 1 THEN 'conflict' WHEN held AND flag = 'D' THEN 'delete'
         WHEN held AND flag = 'U' THEN 'update' WHEN NOT held AND flag = 'I' THEN 'insert'
         ELSE 'ignore' END AS strict_action,
@@ -78,7 +81,9 @@ FROM keys LEFT JOIN flags USING (order_id)
 def key_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """City and stamp of every customer that the staged orders name."""
     data = SalesData(spark, sf_dir)
-    return lookup(data.source.read(CUSTOMERS), CUSTOMERS, data.staged_orders, ["city", "modified_date"])
+    return lookup(
+        data.source.read(CUSTOMERS), CUSTOMERS, data.staged_orders, ["city", "modified_date"]
+    )
 
 
 KEY_LOOKUP_SQL = """
@@ -94,7 +99,9 @@ def update_where(spark: SparkSession, sf_dir: str) -> DataFrame:
         "status": F.expr("if(total_amount > 0, 'Refunded', 'Closed')"),
         "total_amount": F.expr("if(status = 'Cancelled', 0, total_amount)"),
     }
-    edits.update_where(table, ORDERS, F.expr("status IN ('Cancelled', 'Returned')"), assignments, RUN_TIME)
+    edits.update_where(
+        table, ORDERS, F.expr("status IN ('Cancelled', 'Returned')"), assignments, RUN_TIME
+    )
     return table.read()
 
 
@@ -130,7 +137,7 @@ FROM src_orders
 
 
 def insert_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Orders after the staged inserts are added with a default stamp, except for keys that are taken."""
+    """Orders after the staged inserts are added with a default stamp, unless their key is taken."""
     data = SalesData(spark, sf_dir)
     warehouse = data.warehouse_of(data.target, [ORDERS])
     table, quarantine = warehouse.target(ORDERS), warehouse.quarantine("insert", ORDERS)
@@ -158,4 +165,6 @@ def delete_where(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
-DELETE_WHERE_SQL = "FROM src_customers WHERE email IS NULL OR NOT ends_with(email, '@lapsed.example')"
+DELETE_WHERE_SQL = """
+FROM src_customers WHERE email IS NULL OR NOT ends_with(email, '@lapsed.example')
+"""

@@ -29,10 +29,12 @@ _CAPTURE_LSN = "0x00030000000000000001"
 
 
 def capture_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A change log derived from two snapshots: the target as the earlier, the source as the later."""
+    """A change log derived from two snapshots: first the target, then the source."""
     data = SalesData(spark, sf_dir)
     log = data.empty_warehouse().table("logs", "captured")
-    log_upkeep.capture_snapshot_changes(data.target, data.source, SALES, log, _CAPTURE_LSN, RUN_TIME)
+    log_upkeep.capture_snapshot_changes(
+        data.target, data.source, SALES, log, _CAPTURE_LSN, RUN_TIME
+    )
     rows = keyed_rows(log.read(), SALES)
     return rows.select(lsn_text("start_lsn").alias("start_lsn"), "op_code", *stacked_columns(SALES))
 
@@ -42,7 +44,8 @@ changed AS ({differing_keys("target")})
 SELECT '{_CAPTURE_LSN}' AS start_lsn, if(difference = 'extra', 1, 3) AS op_code, {STACKED}
 FROM target JOIN changed USING ({KEY})
 UNION ALL
-SELECT '{_CAPTURE_LSN}', if(difference = 'missing', 2, 4), {STACKED} FROM source JOIN changed USING ({KEY})
+SELECT '{_CAPTURE_LSN}', if(difference = 'missing', 2, 4), {STACKED} FROM source JOIN changed
+    USING ({KEY})
 """
 
 
@@ -54,7 +57,8 @@ def change_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 CHANGE_HISTORY_SQL = f"""
 SELECT row_number() OVER (ORDER BY {NEWEST_FIRST}) AS position, *
 FROM (
-    SELECT DISTINCT '0x' || hex(start_lsn) AS start_lsn, seqval, op_code, {", ".join(CUSTOMERS.columns)}
+    SELECT DISTINCT '0x' || hex(start_lsn) AS start_lsn, seqval, op_code,
+        {", ".join(CUSTOMERS.columns)}
     FROM change_log WHERE table_name = 'Customers'
 )
 """
@@ -69,7 +73,10 @@ def version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 VERSION_HISTORY_SQL = f"""{WITH_TABLES},
-states AS (FROM changes QUALIFY row_number() OVER (PARTITION BY {KEY}, start_lsn ORDER BY {NEWEST_FIRST}) = 1)
+states AS (
+    FROM changes QUALIFY row_number()
+        OVER (PARTITION BY {KEY}, start_lsn ORDER BY {NEWEST_FIRST}) = 1
+)
 SELECT {STACKED}, count(*) FILTER (op_code != 1) OVER past AS version_no, start_lsn AS from_lsn,
     lead(start_lsn) OVER past AS to_lsn, commit_time AS valid_from,
     lead(commit_time) OVER past AS valid_to, to_lsn IS NULL AS is_current
@@ -117,7 +124,8 @@ marked AS (
 )
 SELECT start_lsn, seqval, op_code, commit_time, {STACKED}
 FROM marked WHERE NOT processed OR op_code IN (1, 2, 4)
-QUALIFY NOT processed OR row_number() OVER (PARTITION BY {KEY}, processed ORDER BY {NEWEST_FIRST}) = 1
+QUALIFY NOT processed OR row_number()
+    OVER (PARTITION BY {KEY}, processed ORDER BY {NEWEST_FIRST}) = 1
 """
 
 
@@ -127,9 +135,12 @@ def price_at_order_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 PRICE_AT_ORDER_TIME_SQL = f"""{WITH_TABLES},
-numbered AS (SELECT *, row_number() OVER (ORDER BY start_lsn, seqval, op_code) AS place FROM changes)
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY start_lsn, seqval, op_code) AS place FROM changes
+)
 SELECT l.start_lsn, l.seqval, l.order_item_id, l.product_id, l.unit_price,
-    if(p.op_code != 1, p.price, NULL) AS list_price, if(p.op_code != 1, p.start_lsn, NULL) AS price_lsn,
+    if(p.op_code != 1, p.price, NULL) AS list_price,
+    if(p.op_code != 1, p.start_lsn, NULL) AS price_lsn,
     l.unit_price - list_price AS price_gap
 FROM (FROM numbered WHERE table_name = 'OrderItems' AND op_code = 2) l
 ASOF LEFT JOIN (FROM numbered WHERE table_name = 'Products') p
@@ -140,7 +151,9 @@ ASOF LEFT JOIN (FROM numbered WHERE table_name = 'Products') p
 def key_change_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every key change, with the key at which the row finally ends up."""
     data = SalesData(spark, sf_dir)
-    return data.empty_warehouse().publish_report("key_mapping", follow_moves(key_moves(data.log, SALES)))
+    return data.empty_warehouse().publish_report(
+        "key_mapping", follow_moves(key_moves(data.log, SALES))
+    )
 
 
 KEY_CHANGE_CHAINS_SQL = f"""{WITH_TABLES},
@@ -157,7 +170,8 @@ links AS MATERIALIZED (
 walks AS (
     SELECT place, place AS reached, new_key AS reached_key, 1 AS hops FROM moves
     UNION ALL
-    SELECT walks.place, next_place, next_key, hops + 1 FROM walks JOIN links ON links.place = reached
+    SELECT walks.place, next_place, next_key, hops + 1
+    FROM walks JOIN links ON links.place = reached
 )
 SELECT start_lsn, seqval, table_name, old_key, new_key, arg_max(reached_key, hops) AS final_key,
     max(hops) AS hops

@@ -19,7 +19,14 @@ from rowferry.parallel import in_parallel
 from rowferry.plans.imports import bulk_load, import_table, ingest_change_export
 from rowferry.plans.lifecycle import set_up
 from rowferry.queries.data import OPTIONS, RUN_TIME, SalesData
-from rowferry.queries.shared_sql import KEY, NOW, ORDER_COLUMNS, STACKED, union_by_name, utf16_length
+from rowferry.queries.shared_sql import (
+    KEY,
+    NOW,
+    ORDER_COLUMNS,
+    STACKED,
+    union_by_name,
+    utf16_length,
+)
 from rowferry.sales import ORDERS, SALES
 from rowferry.sources.csv import split_csv_records, write_csv_files
 from rowferry.sources.files import scratch_folder
@@ -154,7 +161,9 @@ def change_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_csv_files(data.records("OrderChanges"), export, change_export_fields(ORDERS))
     log = warehouse.table("ingested_log", ORDERS.folder)
     ingest_change_export(export, ORDERS, log, warehouse.quarantine("log_ingest", ORDERS))
-    return log.read().select(lsn_text("start_lsn").alias("start_lsn"), "seqval", "op_code", *ORDERS.columns)
+    return log.read().select(
+        lsn_text("start_lsn").alias("start_lsn"), "seqval", "op_code", *ORDERS.columns
+    )
 
 
 CHANGE_LOG_INGEST_SQL = f"""{_WITH_RECORDS},
@@ -167,11 +176,13 @@ WHERE fault IS NULL AND op_code BETWEEN 1 AND 4 AND regexp_full_match(digits, '[
 
 
 def conform_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """An outside ``orders`` table in the Orders layout, with ``failed_column`` set on unfit rows."""
+    """An outside ``orders`` table in the Orders layout, with ``failed_column`` on unfit rows."""
     data = SalesData(spark, sf_dir)
     warehouse = data.empty_warehouse()
     table, quarantine = warehouse.source(ORDERS), warehouse.quarantine("import", ORDERS)
-    import_table(spark.read.parquet(data.path("orders")), _OUTSIDE_NAMES, ORDERS, table, quarantine, RUN_TIME)
+    import_table(
+        spark.read.parquet(data.path("orders")), _OUTSIDE_NAMES, ORDERS, table, quarantine, RUN_TIME
+    )
     return union_all([table.read(), quarantine.read().drop("original")])
 
 
@@ -204,13 +215,15 @@ FROM orders
 
 
 def check_primary_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The repeated and missing keys of the CSV feeds and the staged batch, with their row counts."""
+    """The repeated and missing keys of the CSV feeds and the staged batch, with their counts."""
     data = SalesData(spark, sf_dir)
 
     def feed_keys(layout: Layout) -> DataFrame:
         key = layout.fields[0]
         records = split_csv_records(data.records(layout.name), [key])
-        return records.select(F.col("feed").alias("dataset"), parse_value(F.col(key.name), key).alias("row_key"))
+        return records.select(
+            F.col("feed").alias("dataset"), parse_value(F.col(key.name), key).alias("row_key")
+        )
 
     staged_keys = data.staged_orders.selectExpr("'stg_orders' AS dataset", "order_id AS row_key")
     return key_problems(union_all([*map(feed_keys, SALES), staged_keys]))
@@ -223,6 +236,7 @@ keys AS (
     UNION ALL
     SELECT 'stg_orders', order_id FROM stg_orders
 )
-SELECT dataset, row_key, count(*) AS row_count, if(row_key IS NULL, 'null_key', 'duplicate') AS problem
+SELECT dataset, row_key, count(*) AS row_count,
+    if(row_key IS NULL, 'null_key', 'duplicate') AS problem
 FROM keys GROUP BY dataset, row_key HAVING row_key IS NULL OR count(*) > 1
 """

@@ -25,7 +25,7 @@ counts AS (
 
 
 def change_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each table's hourly volume in the fourth week of March 2025, as the first three predict it."""
+    """Each table's hourly volume in week four of March 2025, as the first three predict it."""
     data = SalesData(spark, sf_dir)
     counts = materialize(volumes.hourly_counts(data.log, SALES), "hourly-counts")
     rhythm = data.empty_warehouse().table("models", "volume_rhythm")
@@ -35,7 +35,8 @@ def change_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CHANGE_VOLUME_FORECAST_SQL = f"""{WITH_TABLES}, {_COUNTS},
 hours AS (
-    SELECT table_name, unnest(range(TIMESTAMP '2025-03-01', TIMESTAMP '2025-03-29', INTERVAL 1 HOUR)) AS hour_start
+    SELECT table_name, unnest(range(TIMESTAMP '2025-03-01', TIMESTAMP '2025-03-29',
+        INTERVAL 1 HOUR)) AS hour_start
     FROM names
 ),
 filled AS (
@@ -71,7 +72,8 @@ filled AS (
     LEFT JOIN counts USING (table_name, op_code, hour_start)
 ),
 centred AS (
-    SELECT *, median(changes) OVER (PARTITION BY table_name, op_code, hour(hour_start)) AS usual FROM filled
+    SELECT *, median(changes) OVER (PARTITION BY table_name, op_code, hour(hour_start)) AS usual
+    FROM filled
 )
 SELECT *, greatest(1, median(abs(changes - usual)) OVER (
     PARTITION BY table_name, op_code, hour(hour_start))) AS spread
@@ -91,10 +93,13 @@ def order_change_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     order_changes.train(examples).save(model_path)
 
     orders = order_changes.live_orders(data.log, datetime(2025, 3, 22))
-    scored = warehouse.publish_report("order_changes", order_changes.score(PipelineModel.load(model_path), orders))
+    scored = warehouse.publish_report(
+        "order_changes", order_changes.score(PipelineModel.load(model_path), orders)
+    )
     quality = order_changes.ranking_quality(scored)
     logger.info("area under the ROC curve: %s", quality)
     warehouse.publish_report(
-        "order_change_quality", small_frame(spark, quality.items(), "ranking string, area_under_roc double")
+        "order_change_quality",
+        small_frame(spark, quality.items(), "ranking string, area_under_roc double"),
     )
     return scored.select("order_id", "changed", "probability")

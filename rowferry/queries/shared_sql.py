@@ -32,7 +32,8 @@ def union_by_name(selects: Iterable[str]) -> str:
 def net(changes: str, window: str = KEY) -> str:
     """The net change of each key within each window, flagged in ``cdc_operation``."""
     return f"""
-        SELECT *, CASE WHEN op_code = 1 THEN 'D' WHEN first_op = 2 THEN 'I' ELSE 'U' END AS cdc_operation
+        SELECT *, CASE WHEN op_code = 1 THEN 'D'
+            WHEN first_op = 2 THEN 'I' ELSE 'U' END AS cdc_operation
         FROM (
             SELECT *, first_value(op_code) OVER (
                 PARTITION BY {window} ORDER BY start_lsn, seqval, op_code) AS first_op
@@ -55,7 +56,8 @@ def strictly_merged(target: str, batch: str) -> str:
 
 def _side(prefix: str) -> str:
     tables = union_by_name(
-        f"SELECT '{t.name}' AS table_name, {t.key} AS row_key, * FROM {prefix}_{t.folder}" for t in SALES
+        f"SELECT '{t.name}' AS table_name, {t.key} AS row_key, * FROM {prefix}_{t.folder}"
+        for t in SALES
     )
     return f"SELECT {STACKED} FROM ({tables})"
 
@@ -79,7 +81,9 @@ pending AS (
     SELECT changes.* FROM changes JOIN etl_control USING (table_name)
     WHERE start_lsn > last_processed_lsn
 ),
-last_pending AS (FROM pending QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {NEWEST_FIRST}) = 1),
+last_pending AS (
+    FROM pending QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {NEWEST_FIRST}) = 1
+),
 net_pending AS ({net("pending")}),
 converged AS (
     SELECT {STACKED} FROM target ANTI JOIN last_pending USING ({KEY})
@@ -96,7 +100,7 @@ upserted AS (FROM target ANTI JOIN stamped USING ({KEY}) UNION ALL FROM stamped)
 
 
 def differing_keys(target: str) -> str:
-    """The keys on which the source and some stacked rows disagree, with the kind of ``difference``."""
+    """The keys on which the source and some stacked rows disagree, with the ``difference``."""
     return f"""
         SELECT {KEY}, if(count(*) = 2, 'different', any_value(kind)) AS difference
         FROM (
@@ -112,7 +116,8 @@ def violations(rows: str) -> str:
     selects = []
     for layout in SALES:
         for field in layout.fields:
-            too_long = f"{utf16_length(field.name)} > {field.max_length}" if field.max_length else "false"
+            limit = field.max_length
+            too_long = f"{utf16_length(field.name)} > {limit}" if limit else "false"
             selects.append(f"""
                 SELECT *, '{field.name}' AS column_name,
                     CASE WHEN {field.name} IS NULL AND {field.required} THEN 'not_null'

@@ -5,11 +5,11 @@ The stream is stopped after every delivery and resumed from its checkpoint for t
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowferry.functions.times import time_literal
 from rowferry.parallel import in_parallel
@@ -24,34 +24,33 @@ from rowferry.streaming.period_history import PeriodHistory
 from rowferry.streaming.replicate import LogReplication, NewestRowWins
 from rowferry.streaming.totals import customer_revenue_deltas, hourly_change_counts
 
+_OpenStream = Callable[[SparkSession, str, StructType], DataFrame]
+
 _DELIVERIES = 3
 
 
 def _feed(
-    rows: DataFrame,
-    deliveries: list[Column],
-    absorb: Absorb,
-    prepare: Callable[[Callable[[], DataFrame]], DataFrame] = lambda open_stream: open_stream(),
+    deliveries: Sequence[DataFrame], absorb: Absorb, open_stream: _OpenStream = file_stream
 ) -> None:
-    """Drop each delivery's rows into an inbox and let the stream catch up with it."""
-    spark = rows.sparkSession
+    """Drop the deliveries into an inbox one by one, and let the stream catch up with each."""
+    spark, schema = deliveries[0].sparkSession, deliveries[0].schema
     folder = scratch_folder(spark, "stream")
     numbers = range(len(deliveries))
-    in_parallel(spark, lambda n: rows.where(deliveries[n]).write.parquet(f"{folder}/outbox/{n}"), numbers)
+    in_parallel(spark, lambda n: deliveries[n].write.parquet(f"{folder}/outbox/{n}"), numbers)
     for number in numbers:
         move(spark, f"{folder}/outbox/{number}", f"{folder}/inbox/{number}")
-        stream = prepare(lambda: file_stream(spark, f"{folder}/inbox", rows.schema))
+        stream = open_stream(spark, f"{folder}/inbox", schema)
         start_stream(stream, absorb, f"{folder}/checkpoint").awaitTermination()
 
 
-def _by_capture_time(log: DataFrame) -> list[Column]:
-    """Equal spans of the time of capture, so that rows which were captured late arrive late."""
+def _by_capture_time(log: DataFrame) -> list[DataFrame]:
+    """The log in equal spans of capture time, so that rows which were captured late arrive late."""
     first, last = log.agg(F.min("captured_at"), F.max("captured_at")).first()
     if first is None:
-        return [F.lit(True)]
+        return [log]
     cuts = [first + (last - first) * n / _DELIVERIES for n in range(1, _DELIVERIES)]
-    reached = [F.lit(True), *(F.col("captured_at") >= time_literal(cut) for cut in cuts), F.lit(False)]
-    return [this & ~following for this, following in pairwise(reached)]
+    span = sum((F.col("captured_at") >= time_literal(cut)).cast("int") for cut in cuts)
+    return [log.where(span == number) for number in range(_DELIVERIES)]
 
 
 def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,14 +59,15 @@ def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse, rows = data.warehouse_of(data.target, [ORDERS]), data.staged_orders
     job = NewestRowWins(warehouse, ORDERS, ["total_amount", "order_date", "customer_id", "status"])
     lot = F.pmod(F.hash(*rows.columns), F.lit(_DELIVERIES))
-    _feed(rows, [lot == n for n in range(_DELIVERIES)], job.absorb)
+    _feed([rows.where(lot == number) for number in range(_DELIVERIES)], job.absorb)
     return warehouse.target(ORDERS).read()
 
 
 STREAM_UPSERT_SQL = f"""
 FROM (FROM tgt_orders UNION ALL SELECT {ORDER_COLUMNS} FROM stg_orders)
 QUALIFY row_number() OVER (PARTITION BY order_id
-    ORDER BY modified_date DESC, total_amount DESC, order_date DESC, customer_id DESC, status DESC) = 1
+    ORDER BY modified_date DESC, total_amount DESC, order_date DESC, customer_id DESC,
+        status DESC) = 1
 """
 
 
@@ -75,7 +75,7 @@ def stream_cdc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four targets after the change log has streamed into them."""
     data = SalesData(spark, sf_dir)
     warehouse = data.warehouse()
-    _feed(data.log, _by_capture_time(data.log), LogReplication(warehouse).absorb)
+    _feed(_by_capture_time(data.log), LogReplication(warehouse).absorb)
     return stacked_targets(warehouse)
 
 
@@ -86,7 +86,7 @@ def stream_log_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archive that the streamed log leaves, with each usable row once."""
     log, folder = SalesData(spark, sf_dir).log, scratch_folder(spark, "archive")
     archive = LogArchive(spark, f"{folder}/rows", f"{folder}/quarantine", SALES)
-    _feed(log, _by_capture_time(log), archive.absorb)
+    _feed(_by_capture_time(log), archive.absorb)
     return archive.read()
 
 
@@ -101,7 +101,7 @@ def stream_change_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly changes and late captures per table, as kept current while the log streams in."""
     data = SalesData(spark, sf_dir)
     counts = hourly_change_counts(data.empty_warehouse())
-    _feed(data.log, _by_capture_time(data.log), counts.absorb)
+    _feed(_by_capture_time(data.log), counts.absorb)
     return counts.table.read()
 
 
@@ -118,7 +118,7 @@ def stream_revenue_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's running change in number and value of orders over the streamed log."""
     data = SalesData(spark, sf_dir)
     deltas = customer_revenue_deltas(data.empty_warehouse())
-    _feed(data.log, _by_capture_time(data.log), deltas.absorb)
+    _feed(_by_capture_time(data.log), deltas.absorb)
     return deltas.table.read()
 
 
@@ -134,8 +134,10 @@ def stream_address_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The periods in which each customer had one city and state, kept from the streamed log."""
     data = SalesData(spark, sf_dir)
     history = PeriodHistory(data.empty_warehouse(), "addresses", CUSTOMERS, ["city", "state"])
-    _feed(data.log, _by_capture_time(data.log), history.absorb)
-    return history.table.read().select("customer_id", "from_lsn", "city", "state", "valid_from", "valid_to")
+    _feed(_by_capture_time(data.log), history.absorb)
+    return history.table.read().select(
+        "customer_id", "from_lsn", "city", "state", "valid_from", "valid_to"
+    )
 
 
 STREAM_ADDRESS_HISTORY_SQL = f"""{WITH_TABLES},
@@ -155,15 +157,14 @@ FROM turns QUALIFY op_code != 1
 
 
 def stream_order_line_match(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every new order line with the new order of the hour before it, or with nulls if there is none."""
+    """Every new order line with its order's insert in the hour before, or with nulls."""
     data = SalesData(spark, sf_dir)
     matcher = OrderLineMatcher(data.empty_warehouse())
-    _feed(
-        data.log,
-        _by_capture_time(data.log),
-        matcher.absorb,
-        lambda open_stream: matcher.inserts(open_stream(), open_stream()),
-    )
+
+    def two_streams(*inbox) -> DataFrame:
+        return matcher.inserts(file_stream(*inbox), file_stream(*inbox))
+
+    _feed(_by_capture_time(data.log), matcher.absorb, two_streams)
     return matcher.read()
 
 

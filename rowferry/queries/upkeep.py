@@ -49,19 +49,22 @@ def run_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     CdcLoad(data.log, warehouse, options).run()
     figures = ("rows_read", "rows_written", "rows_inserted", "rows_updated", "rows_deleted")
-    return read_run_log(warehouse).withColumns({n: F.col("figures")[n] for n in figures}).drop("figures")
+    as_columns = {name: F.col("figures")[name] for name in figures}
+    return read_run_log(warehouse).withColumns(as_columns).drop("figures")
 
 
 def repair_target(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The targets after all drift without a pending change is repaired, with each row's ``repair``."""
+    """The targets after all drift without a pending change is repaired, with each row's repair."""
     data = SalesData(spark, sf_dir)
     warehouse = data.warehouse()
     repair_targets(data.source, data.log, warehouse, OPTIONS)
 
     def labelled(layout: Layout) -> DataFrame:
         flags = warehouse.staging(REPAIR, layout).read().select(layout.key, FLAG)
-        repair = f"CASE {FLAG} WHEN 'I' THEN 'inserted' WHEN 'U' THEN 'updated' ELSE 'none' END AS repair"
-        return warehouse.target(layout).read().join(flags, layout.key, "left").selectExpr(*layout.columns, repair)
+        repair = f"decode({FLAG}, 'I', 'inserted', 'U', 'updated', 'none') AS repair"
+        return warehouse.target(layout).read().join(flags, layout.key, "left").selectExpr(
+            *layout.columns, repair
+        )
 
     return stack(SALES, labelled)
 
@@ -69,7 +72,8 @@ def repair_target(spark: SparkSession, sf_dir: str) -> DataFrame:
 REPAIR_TARGET_SQL = f"""{WITH_TABLES}
 SELECT *, 'none' AS repair FROM target SEMI JOIN pending USING ({KEY})
 UNION ALL
-SELECT {STACKED}, CASE difference WHEN 'missing' THEN 'inserted' WHEN 'different' THEN 'updated' ELSE 'none' END
+SELECT {STACKED}, CASE difference WHEN 'missing' THEN 'inserted'
+    WHEN 'different' THEN 'updated' ELSE 'none' END
 FROM source ANTI JOIN pending USING ({KEY}) LEFT JOIN ({differing_keys("target")}) USING ({KEY})
 """
 
@@ -78,7 +82,9 @@ def point_in_time_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The targets rewound to the start of 15 March 2025, from the log's old images."""
     data = SalesData(spark, sf_dir)
     restored = data.empty_warehouse()
-    restore_targets(data.log, data.warehouse_of(data.target), datetime(2025, 3, 15), restored, OPTIONS)
+    restore_targets(
+        data.log, data.warehouse_of(data.target), datetime(2025, 3, 15), restored, OPTIONS
+    )
     return stacked_targets(restored)
 
 
@@ -129,13 +135,15 @@ def delete_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
 DELETE_IMPACT_SQL = f"""{WITH_TABLES},
 states AS (SELECT true AS is_now, * FROM target UNION ALL SELECT false, * FROM converged),
 children AS (
-    SELECT is_now, 'Customers' AS table_name, customer_id AS row_key FROM states WHERE states.table_name = 'Orders'
+    SELECT is_now, 'Customers' AS table_name, customer_id AS row_key FROM states
+    WHERE states.table_name = 'Orders'
     UNION ALL
     SELECT is_now, 'Orders', order_id FROM states WHERE table_name = 'OrderItems'
     UNION ALL
     SELECT is_now, 'Products', product_id FROM states WHERE table_name = 'OrderItems'
 )
-SELECT {KEY}, count(*) FILTER (is_now) AS children_now, count(*) FILTER (NOT is_now) AS children_left
+SELECT {KEY}, count(*) FILTER (is_now) AS children_now,
+    count(*) FILTER (NOT is_now) AS children_left
 FROM last_pending LEFT JOIN children USING ({KEY})
 WHERE op_code = 1 AND table_name != 'OrderItems' GROUP BY ALL
 """

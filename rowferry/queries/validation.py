@@ -1,44 +1,25 @@
-"""Checks of each side on its own, and of the target against the source."""
+"""Checks of the target against the source."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StringType, TimestampNTZType
 
-from rowferry.layouts import Field, Layout
-from rowferry.operators import compare, constraints, profile, sales_reports
-from rowferry.operators.stacking import union_all
+from rowferry.layouts import Layout
+from rowferry.operators import compare, sales_reports
 from rowferry.parallel import in_parallel
 from rowferry.plans import validation
 from rowferry.queries.data import OPTIONS, SalesData
-from rowferry.queries.shared_sql import (
-    KEY,
-    WITH_TABLES,
-    differing_keys,
-    union_by_name,
-    utf16_length,
-    violations,
-)
+from rowferry.queries.shared_sql import KEY, WITH_TABLES, differing_keys, union_by_name
 from rowferry.sales import ORDER_ITEMS, ORDERS, SALES
 from rowferry.sources.frames import small_frame
-from rowferry.sources.readers import Source
-
-
-def _on_both_sides(
-    data: SalesData, check: Callable[[Source, Layout], DataFrame], layouts: Sequence[Layout] = SALES
-) -> DataFrame:
-    def checked(name: str, side: Source) -> DataFrame:
-        return data.by_table(lambda layout: check(side, layout), layouts).selectExpr(f"'{name}' AS side", "*")
-
-    return union_all([checked("source", data.source), checked("target", data.target)])
 
 
 def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of every table on both sides, as a first check after a load."""
     data = SalesData(spark, sf_dir)
-    return data.by_table(lambda layout: compare.row_counts(data.source.read(layout), data.target.read(layout)))
+    return data.by_table(
+        lambda layout: compare.row_counts(data.source.read(layout), data.target.read(layout))
+    )
 
 
 ROW_COUNTS_SQL = f"""{WITH_TABLES}
@@ -48,86 +29,6 @@ FROM names LEFT JOIN sides USING (table_name) GROUP BY table_name
 """
 
 
-def check_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every value on either side that breaks a declared length, check or required column."""
-    data = SalesData(spark, sf_dir)
-    return _on_both_sides(data, lambda side, layout: constraints.violations(side.read(layout), layout))
-
-
-CHECK_CONSTRAINTS_SQL = f"{WITH_TABLES} SELECT side, {KEY}, column_name, rule FROM ({violations('sides')})"
-
-
-def check_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every foreign key that finds no parent on its own side."""
-    data = SalesData(spark, sf_dir)
-    children = [layout for layout in SALES if layout.foreign_keys]
-    return _on_both_sides(data, lambda side, child: constraints.orphans(side.read, SALES, child), children)
-
-
-CHECK_FOREIGN_KEYS_SQL = f"""{WITH_TABLES},
-links AS (
-    SELECT side, {KEY}, 'customer_id' AS column_name, customer_id AS parent_key, 'Customers' AS parent
-    FROM sides WHERE table_name = 'Orders'
-    UNION ALL
-    SELECT side, {KEY}, 'order_id', order_id, 'Orders' FROM sides WHERE table_name = 'OrderItems'
-    UNION ALL
-    SELECT side, {KEY}, 'product_id', product_id, 'Products' FROM sides WHERE table_name = 'OrderItems'
-)
-SELECT * EXCLUDE parent FROM links
-ANTI JOIN (SELECT side, table_name AS parent, row_key AS parent_key FROM sides) USING (side, parent, parent_key)
-"""
-
-
-def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nulls, lengths and extremes of every column on both sides, to size types and spot cut values."""
-    data = SalesData(spark, sf_dir)
-    return _on_both_sides(data, lambda side, layout: profile.column_profile(side.read(layout), layout))
-
-
-def _profile_sql(side: str, layout: Layout, field: Field) -> str:
-    name = field.name
-    text, number, time = (
-        name if isinstance(field.type, kind) else "NULL" for kind in (StringType, NumericType, TimestampNTZType)
-    )
-    empty = f"count(*) FILTER ({name} = '')" if text == name else "NULL"
-    return f"""
-        SELECT '{side}' AS side, '{layout.name}' AS table_name, '{name}' AS column_name,
-            count(*) AS row_count, count(*) - count({name}) AS null_count,
-            ({empty})::bigint AS empty_count, max({utf16_length(f"{text}::varchar")})::int AS max_length,
-            min({number}::decimal(38, 2)) AS min_number, max({number}::decimal(38, 2)) AS max_number,
-            min({time}::timestamp) AS min_time, max({time}::timestamp) AS max_time
-        FROM {side} WHERE table_name = '{layout.name}'"""
-
-
-COLUMN_PROFILE_SQL = WITH_TABLES + union_by_name(
-    _profile_sql(side, layout, field) for side in ("source", "target") for layout in SALES for field in layout.fields
-)
-
-
-def approx_column_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """An estimate of the distinct values of every column on both sides."""
-    data = SalesData(spark, sf_dir)
-    return _on_both_sides(data, lambda side, layout: profile.column_cardinality(side.read(layout), layout))
-
-
-def order_total_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Target orders that disagree with their lines, a sign of tables loaded to different points."""
-    target = SalesData(spark, sf_dir).target
-    return sales_reports.orders_at_odds_with_lines(target.read(ORDERS), target.read(ORDER_ITEMS))
-
-
-ORDER_TOTAL_CHECK_SQL = """
-WITH totals AS (
-    SELECT order_id, total_amount, count(order_item_id) AS line_count,
-        coalesce(sum(quantity::decimal(20, 0) * unit_price), 0) AS line_total
-    FROM tgt_orders LEFT JOIN tgt_order_items USING (order_id) GROUP BY ALL
-)
-SELECT order_id, if(line_count = 0, 'no_lines', 'total_differs') AS problem, line_count, total_amount,
-    line_total, total_amount - line_total AS gap
-FROM totals WHERE line_count = 0 OR total_amount != line_total
-"""
-
-
 def control_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order counts and money of both sides by month and status, with subtotals, for sign-off."""
     data = SalesData(spark, sf_dir)
@@ -135,9 +36,11 @@ def control_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CONTROL_TOTALS_SQL = f"""{WITH_TABLES}
-SELECT CASE grouping(order_month, status) WHEN 0 THEN 'detail' WHEN 1 THEN 'month' ELSE 'total' END AS level,
+SELECT CASE grouping(order_month, status) WHEN 0 THEN 'detail'
+    WHEN 1 THEN 'month' ELSE 'total' END AS level,
     order_month, status,
-    count(*) FILTER (side = 'source') AS source_orders, count(*) FILTER (side = 'target') AS target_orders,
+    count(*) FILTER (side = 'source') AS source_orders,
+    count(*) FILTER (side = 'target') AS target_orders,
     coalesce(sum(total_amount) FILTER (side = 'source'), 0) AS source_amount,
     coalesce(sum(total_amount) FILTER (side = 'target'), 0) AS target_amount,
     source_amount - target_amount AS amount_gap
@@ -167,10 +70,12 @@ RECONCILE_ROWS_SQL = union_by_name(
 
 
 def reconcile_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mismatches per column and kind, to tell spacing, case and null faults from real differences."""
+    """Mismatches per column and kind, to tell spacing, case and null faults from real ones."""
     data = SalesData(spark, sf_dir)
     return data.by_table(
-        lambda layout: compare.column_mismatches(data.source.read(layout), data.target.read(layout), layout)
+        lambda layout: compare.column_mismatches(
+            data.source.read(layout), data.target.read(layout), layout
+        )
     )
 
 
@@ -183,9 +88,11 @@ def _mismatches_sql(layout: Layout, column: str) -> str:
             count(*) FILTER (kind = 3) AS space_rows, count(*) FILTER (kind = 4) AS case_rows,
             count(*) FILTER (kind = 5) AS other_rows
         FROM (
-            SELECT CASE WHEN {a} IS NOT DISTINCT FROM {b} THEN 1 WHEN {a} IS NULL OR {b} IS NULL THEN 2
+            SELECT CASE WHEN {a} IS NOT DISTINCT
+            FROM {b} THEN 1 WHEN {a} IS NULL OR {b} IS NULL THEN 2
                 WHEN trim({a}, ' ') = trim({b}, ' ') THEN 3
-                WHEN translate(trim({a}, ' '), {letters}) = translate(trim({b}, ' '), {letters}) THEN 4
+                WHEN translate(trim({a}, ' '), {letters}) = translate(trim({b}, ' '), {letters})
+                    THEN 4
                 ELSE 5 END AS kind
             FROM src_{layout.folder} s JOIN tgt_{layout.folder} t USING ({layout.key})
         )"""
@@ -224,13 +131,17 @@ def range_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both sides compared by one stored digest per range of 100 keys."""
     data = SalesData(spark, sf_dir)
     warehouse = data.warehouse_of(data.target)
-    return data.by_table(lambda layout: validation.compare_ranges(data.source, warehouse, layout, 100))
+    return data.by_table(
+        lambda layout: validation.compare_ranges(data.source, warehouse, layout, 100)
+    )
 
 
 def checksum_drilldown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranges of order lines that disagree, from a million keys wide down to single keys."""
     data = SalesData(spark, sf_dir)
-    return validation.drill_down(data.source.read(ORDER_ITEMS), data.target.read(ORDER_ITEMS), ORDER_ITEMS)
+    return validation.drill_down(
+        data.source.read(ORDER_ITEMS), data.target.read(ORDER_ITEMS), ORDER_ITEMS
+    )
 
 
 CHECKSUM_DRILLDOWN_SQL = f"""{WITH_TABLES},
@@ -241,7 +152,8 @@ lines AS (
 )
 SELECT round_no, ((line - (line % width + width) % width) // width)::bigint AS range_no,
     width::bigint AS width,
-    count(*) FILTER (side = 'source') AS source_rows, count(*) FILTER (side = 'target') AS target_rows
+    count(*) FILTER (side = 'source') AS source_rows,
+    count(*) FILTER (side = 'target') AS target_rows
 FROM lines GROUP BY ALL HAVING count(difference) > 0
 """
 
@@ -251,12 +163,18 @@ def sampled_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     data, one_in = SalesData(spark, sf_dir), 10
     warehouse = data.warehouse_of(data.target)
     samples = in_parallel(
-        spark, lambda layout: validation.reconcile_sample(data.source, warehouse, layout, one_in), SALES
+        spark,
+        lambda layout: validation.reconcile_sample(data.source, warehouse, layout, one_in),
+        SALES,
     )
     return small_frame(
         spark,
-        [(layout.name, keys, differing, one_in * differing) for layout, (keys, differing) in samples.items()],
-        "table_name string, sampled_keys bigint, sampled_mismatches bigint, estimated_mismatches bigint",
+        [
+            (layout.name, keys, differing, one_in * differing)
+            for layout, (keys, differing) in samples.items()
+        ],
+        "table_name string, sampled_keys bigint, sampled_mismatches bigint, "
+        "estimated_mismatches bigint",
     )
 
 

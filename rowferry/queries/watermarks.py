@@ -46,7 +46,7 @@ FROM target ANTI JOIN reread USING ({KEY}) SEMI JOIN source USING ({KEY}) UNION
 
 
 def incremental_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per table, the outcome of stopping a watermark load after the Orders merge and rerunning it."""
+    """Per table, the outcome of a watermark load that stops after the Orders merge and is rerun."""
     data = SalesData(spark, sf_dir)
     return rehearse_watermark_recovery(data.source, data.warehouse(), ORDERS, OPTIONS)
 
@@ -71,7 +71,7 @@ FROM figures
 
 
 def load_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run a watermark load and report from its run log what it read, wrote, inserted and updated."""
+    """Run a watermark load and report from its run log what it read, wrote and changed."""
     data = SalesData(spark, sf_dir)
     warehouse = data.warehouse()
     WatermarkLoad(data.source, warehouse, OPTIONS).run()
@@ -99,17 +99,23 @@ def watermark_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source's orders between the stored watermark, excluded, and the present one."""
     data = SalesData(spark, sf_dir)
     high = data.source.high_watermark(ORDERS) or watermark.EMPTY_TABLE_WATERMARK
-    return watermark.watermark_window(data.source.read(ORDERS), ORDERS, data.watermark(ORDERS), high)
+    return watermark.watermark_window(
+        data.source.read(ORDERS), ORDERS, data.watermark(ORDERS), high
+    )
 
 
-WATERMARK_WINDOW_SQL = f"{WITH_TABLES} SELECT {ORDER_COLUMNS} FROM stamped WHERE table_name = 'Orders'"
+WATERMARK_WINDOW_SQL = f"""{WITH_TABLES}
+SELECT {ORDER_COLUMNS} FROM stamped WHERE table_name = 'Orders'
+"""
 
 
 def high_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The watermark that a load would store for each source table now."""
     data = SalesData(spark, sf_dir)
     return data.by_table(
-        lambda layout: data.source.read(layout).agg(watermark.next_watermark(layout).alias("watermark"))
+        lambda layout: data.source.read(layout).agg(
+            watermark.next_watermark(layout).alias("watermark")
+        )
     )
 
 
@@ -123,7 +129,9 @@ def watermark_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each source table's watermark beside the stored one, and the rows that wait between them."""
     data = SalesData(spark, sf_dir)
     return data.by_table(
-        lambda layout: watermark.watermark_status(data.source.read(layout), layout, data.watermark(layout)),
+        lambda layout: watermark.watermark_status(
+            data.source.read(layout), layout, data.watermark(layout)
+        ),
     )
 
 
@@ -141,7 +149,9 @@ def watermark_blind_spots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The deletes, late commits and backdated rows that the next watermark load will miss."""
     data = SalesData(spark, sf_dir)
     return data.by_table(
-        lambda layout: watermark.blind_spots(data.log, data.target.read(layout), layout, data.watermark(layout)),
+        lambda layout: watermark.blind_spots(
+            data.log, data.target.read(layout), layout, data.watermark(layout)
+        ),
     )
 
 

@@ -41,6 +41,11 @@ class Source(ABC):
         """The table's greatest stamp, or None if it is empty."""
         return self.read(layout).agg(F.max(layout.stamp)).first()[0]
 
+    def query(self, sql: str, *layouts: Layout) -> DataFrame:
+        """The result of Spark SQL over some tables, each named in braces: ``{order_items}``."""
+        tables = {layout.folder: self.read(layout) for layout in layouts}
+        return tables[layouts[0].folder].sparkSession.sql(sql, **tables)
+
 
 class FolderSource(Source):
     """Plain Parquet datasets or stored tables.

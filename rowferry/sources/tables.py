@@ -102,8 +102,12 @@ class StoredTable:
         version = self._current()
         touched = set(version.files)
         if len(touched) > _FEW_FILES or (touched and version.partition_by):
-            located = self._scan(version, version.files).selectExpr("*", f"_metadata.file_path {FILE}")
-            touched = {_plain_path(uri) for (uri,) in affected(located).select(FILE).distinct().collect()}
+            located = self._scan(version, version.files).selectExpr(
+                "*", f"_metadata.file_path {FILE}"
+            )
+            touched = {
+                _plain_path(uri) for (uri,) in affected(located).select(FILE).distinct().collect()
+            }
             if not touched.issubset(version.files):
                 raise RuntimeError(f"files were read that the table at {self.path} does not list")
         spared = [file for file in version.files if file not in touched]

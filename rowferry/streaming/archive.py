@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,14 @@ from pyspark.sql.types import StructType
 
 from rowferry.functions.lsn import lsn_text
 from rowferry.layouts import Layout
-from rowferry.operators.changes import FLAG, LOG_ORDER, is_known_op, keyed_rows, operation_flag, row_key
+from rowferry.operators.changes import (
+    FLAG,
+    LOG_ORDER,
+    is_known_op,
+    keyed_rows,
+    operation_flag,
+    row_key,
+)
 from rowferry.operators.stacking import stacked_columns
 from rowferry.parallel import in_parallel
 from rowferry.sources.files import matching_paths
@@ -35,8 +43,8 @@ class DistinctLogRows:
 
     def read(self, schema: StructType, dates: str = "*") -> DataFrame:
         """The rows of the dates that match a glob pattern."""
-        levels = ["*"] * (len(self._folders) - 1)
-        folders = matching_paths(self._spark, "/".join([self._path, *levels, f"commit_date={dates}"]))
+        outer = "*/" * (len(self._folders) - 1)
+        folders = matching_paths(self._spark, f"{self._path}/{outer}commit_date={dates}")
         reader = self._spark.read.schema(schema)
         if folders:
             reader = reader.option("basePath", self._path)
@@ -44,9 +52,8 @@ class DistinctLogRows:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct ``rows`` that are not stored yet."""
-        dates, low, high = rows.agg(
-            F.collect_set("commit_date"), F.min("start_lsn"), F.max("start_lsn")
-        ).first()
+        extent = rows.agg(F.collect_set("commit_date"), F.min("start_lsn"), F.max("start_lsn"))
+        dates, low, high = extent.first()
         if not dates:
             return rows
         stored = self.read(rows.schema, "{" + ",".join(map(str, dates)) + "}")
@@ -56,7 +63,11 @@ class DistinctLogRows:
     def add(self, unseen: DataFrame) -> None:
         # A rebalance gathers small folders' rows and splits large ones over many tasks.
         balanced = unseen.hint("rebalance", *self._folders)
-        balanced.write.parquet(self._path, mode="append", partitionBy=self._folders)
+
+        # Hadoop commits all task output that it finds under an attempt number, even if a killed
+        # job left it there. So every append takes a number of its own.
+        writer = balanced.write.option("mapreduce.job.application.attempt.id", randbelow(2**31))
+        writer.parquet(self._path, mode="append", partitionBy=self._folders)
 
 
 class LogArchive:
@@ -94,5 +105,6 @@ class LogArchive:
         )
 
     def _unusable(self, log: DataFrame) -> DataFrame:
-        reason = F.when(row_key(self._layouts).isNull(), "no_key").when(~is_known_op(), "unknown_op")
-        return log.select("*", F.expr(COMMIT_DATE), reason.alias("reason")).where("reason IS NOT NULL")
+        lacks_key = row_key(self._layouts).isNull()
+        reason = F.when(lacks_key, "no_key").when(~is_known_op(), "unknown_op").alias("reason")
+        return log.select("*", F.expr(COMMIT_DATE), reason).where("reason IS NOT NULL")

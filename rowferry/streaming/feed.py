@@ -15,7 +15,7 @@ Absorb = Callable[[DataFrame, str], None]
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, *, batch_bytes: int = 256 << 30
 ) -> DataFrame:
-    """The Parquet files that arrive below a folder. A backlog is cut into batches of ``batch_bytes``."""
+    """The Parquet files that arrive below a folder, in batches of at most ``batch_bytes``."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
 
     # By default Spark ignores a file that is a week older than the newest one it has seen.

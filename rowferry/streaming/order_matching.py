@@ -18,6 +18,7 @@ from rowferry.functions.numbers import floor_div
 from rowferry.functions.times import EPOCH, millis_between, time_literal
 from rowferry.operators.changes import INSERT, has_op, table_rows
 from rowferry.operators.joins import broadcast_if_small, join_spread
+from rowferry.operators.stacking import union_all
 from rowferry.sales import ORDER_ITEMS, ORDERS
 from rowferry.sources.warehouse import Warehouse
 from rowferry.streaming.feed import cached
@@ -31,7 +32,8 @@ _ORDERS_SCHEMA = (
 )
 _MATCHES_SCHEMA = (
     "line_lsn string, line_seqval bigint, order_lsn string, order_seqval bigint, "
-    "order_item_id bigint, order_id bigint, customer_id bigint, line_time timestamp_ntz, slot bigint"
+    "order_item_id bigint, order_id bigint, customer_id bigint, "
+    "line_time timestamp_ntz, slot bigint"
 )
 
 
@@ -55,8 +57,12 @@ class OrderLineMatcher:
         orders = table_rows(order_log, ORDERS).where(has_op(INSERT))
         lines = table_rows(line_log, ORDER_ITEMS).where(has_op(INSERT))
         slot = self._slot()
-        return self._labelled(orders, "order", F.explode(F.array(slot, slot + 1)), _ORDER).unionByName(
-            self._labelled(lines, "line", slot, _LINE), allowMissingColumns=True
+        both_slots = F.explode(F.array(slot, slot + 1))
+        return union_all(
+            [
+                _labelled(orders, "order", both_slots).select(*_ORDER),
+                _labelled(lines, "line", slot).select(*_LINE),
+            ]
         )
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
@@ -67,10 +73,10 @@ class OrderLineMatcher:
         return self._matches.read().drop("line_time", "slot")
 
     def _match(self, batch: DataFrame) -> None:
-        low, high = batch.agg(F.min("slot"), F.max("slot")).first()
-        if low is None:
+        slots = [str(slot) for (slot,) in batch.select("slot").distinct().collect()]
+        if not slots:
             return
-        nearby, on = F.col("slot").between(low, high), ["order_id", "slot"]
+        nearby, on = f"slot IN ({', '.join(slots)})", ["order_id", "slot"]
         new_orders = batch.where("order_lsn IS NOT NULL").select(*_ORDER).distinct()
         new_lines = batch.where("line_lsn IS NOT NULL").select(*_LINE)
         order_count = self._orders.append(new_orders)
@@ -94,12 +100,12 @@ class OrderLineMatcher:
         elapsed = millis_between(time_literal(EPOCH), F.col("commit_time"))
         return floor_div(elapsed, self._patience // timedelta(milliseconds=1))
 
-    @staticmethod
-    def _labelled(inserts: DataFrame, side: str, slot: Column, columns: tuple[str, ...]) -> DataFrame:
-        return inserts.select(
-            "*",
-            lsn_text("start_lsn").alias(f"{side}_lsn"),
-            F.col("seqval").alias(f"{side}_seqval"),
-            F.col("commit_time").alias(f"{side}_time"),
-            slot.alias("slot"),
-        ).select(*columns)
+
+def _labelled(inserts: DataFrame, side: str, slot: Column) -> DataFrame:
+    return inserts.select(
+        "*",
+        lsn_text("start_lsn").alias(f"{side}_lsn"),
+        F.col("seqval").alias(f"{side}_seqval"),
+        F.col("commit_time").alias(f"{side}_time"),
+        slot.alias("slot"),
+    )

@@ -25,7 +25,9 @@ from rowferry.parallel import in_parallel
 from rowferry.plans.steps import apply_batch, staged_batch
 from rowferry.sources.warehouse import Warehouse
 
-_POSITIONS_SCHEMA = "table_name string, row_key bigint, start_lsn binary, seqval bigint, op_code int"
+_POSITIONS_SCHEMA = (
+    "table_name string, row_key bigint, start_lsn binary, seqval bigint, op_code int"
+)
 
 
 class NewestRowWins:
@@ -44,8 +46,9 @@ class NewestRowWins:
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
         key, rank = self._layout.key, F.struct(*self._ranking)
         offers = batch.groupBy(key).agg(F.max(rank).alias("offered"))
-        held = lookup(self._target.read(), self._layout, batch, self._ranking).select(key, rank.alias("held"))
-        news = offers.join(held, key, "left").where("held IS NULL OR offered > held")
+        current = lookup(self._target.read(), self._layout, batch, self._ranking)
+        rivals = offers.join(current.select(key, rank.alias("held")), key, "left")
+        news = rivals.where("held IS NULL OR offered > held")
         self._staging.replace(news.select(key, "offered.*"))
         apply_batch(self._target, staged_batch(self._staging, key), UPSERT)
 
@@ -73,8 +76,9 @@ class LogReplication:
         staged = self._staging.read()
 
         def apply(layout: Layout) -> None:
-            own = Batch(staged.where(f"table_name = '{layout.name}'"), layout.key, tally.get[layout.name])
-            apply_batch(self._warehouse.target(layout), own, CONVERGENT)
+            own = staged.where(f"table_name = '{layout.name}'")
+            target = self._warehouse.target(layout)
+            apply_batch(target, Batch(own, layout.key, tally.get[layout.name]), CONVERGENT)
 
         changed = [layout for layout in self._tables if tally.get[layout.name]]
         in_parallel(self._warehouse.spark, apply, changed)
@@ -82,7 +86,7 @@ class LogReplication:
 
     def _news(self, batch: DataFrame) -> DataFrame:
         """Each key's last change in the batch, unless that or a later one has been applied."""
-        checkpoints = {entry.table_name: entry.last_processed_lsn for entry in self._tables.values()}
+        checkpoints = {t.name: entry.last_processed_lsn for t, entry in self._tables.items()}
         pending = batch.where(is_pending(checkpoints))
         last = last_changes(keyed_rows(pending, list(self._tables)).drop(*LOG_TIMES), TABLE_AND_KEY)
 

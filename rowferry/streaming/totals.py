@@ -46,7 +46,9 @@ class RunningTotals:
         self._contributions = contributions
         self._seen = DistinctLogRows(warehouse.spark, f"{warehouse.root}/state/{name}_seen")
         no_rows = empty_log(warehouse.spark, warehouse.layouts)
-        self.table = warehouse.table("derived", name).create(self._summed(contributions(no_rows)).schema)
+        self.table = warehouse.table("derived", name).create(
+            self._summed(contributions(no_rows)).schema
+        )
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
         with cached(self._seen.unseen(self._contributions(batch))) as unseen:

@@ -27,11 +27,37 @@ MONEY = ["0.00", "0.50", "-0.01", "19.99", "9999999999.99"]
 SPELLINGS = {
     LongType: ["1", "2", "007", "7", "-3", "9223372036854775807", "9223372036854775808", "+4", "５"],
     IntegerType: ["1", "2", "3", "4", "0", "-1", "2147483648", "1.0", " 1", '"1\n"'],
-    DecimalType: ["1", "1.5", "1.50", "-0.25", "00.10", "9999999999999.99", "1.", ".5", "1.005", "1e2"],
-    StringType: ["a", " a ", "NULL", "a\\", '"a,b"', '"say ""hi"""', '"a\r\nb"', "😀" * 16, "x" * 151],
+    DecimalType: [
+        "1",
+        "1.5",
+        "1.50",
+        "-0.25",
+        "00.10",
+        "9999999999999.99",
+        "1.",
+        ".5",
+        "1.005",
+        "1e2",
+    ],
+    StringType: [
+        "a",
+        " a ",
+        "NULL",
+        "a\\",
+        '"a,b"',
+        '"say ""hi"""',
+        '"a\r\nb"',
+        "😀" * 16,
+        "x" * 151,
+    ],
 }
 TIME_SPELLINGS = ["2025-03-09 02:30:00", "2024-02-29 23:59:59.999", "1500-01-01 00:00:00.010"]
-TIME_SPELLINGS += ["2025-02-29 00:00:00", "2025-01-01 24:00:00", "2025-01-01 00:00:00.5", "2025-01-01"]
+TIME_SPELLINGS += [
+    "2025-02-29 00:00:00",
+    "2025-01-01 24:00:00",
+    "2025-01-01 00:00:00.5",
+    "2025-01-01",
+]
 LSN_SPELLINGS = ["0x1f", "0X1F", " 1F ", "0", "f" * 20, "0x", "0x0x1", "1" * 21, "0xg"]
 
 
@@ -41,7 +67,9 @@ def write_awkward_tables(folder: Path, seed: int, *, empty: bool = False) -> Non
     log = draw.log()
     tables = {
         "change_log": (log, to_arrow_schema(log_schema(SALES))),
-        "stg_orders": (draw.staged(), to_arrow_schema(ORDERS.schema.add("cdc_operation", "string"))),
+        "stg_orders": (
+            draw.staged(), to_arrow_schema(ORDERS.schema.add("cdc_operation", "string"))
+        ),
         "csv_records": (draw.records(), None),
         "orders": (draw.outside_orders(), None),
         "etl_control": (draw.control(log), None),
@@ -51,14 +79,18 @@ def write_awkward_tables(folder: Path, seed: int, *, empty: bool = False) -> Non
             tables[f"{prefix}_{layout.folder}"] = (rows, to_arrow_schema(layout.schema))
     for name, (rows, schema) in tables.items():
         table = pa.Table.from_pylist(rows, schema)
-        pq.write_table(table[:0] if empty and name != "etl_control" else table, folder / f"{name}.parquet")
+        pq.write_table(
+            table[:0] if empty and name != "etl_control" else table, folder / f"{name}.parquet"
+        )
 
 
 class _Draw(Random):
     def time(self) -> datetime:
-        """Times in few hours of March 2025, among them one that daylight saving skips in America."""
+        """Times in a few hours of March 2025, among them one that daylight saving skips."""
         day = datetime(2025, 3, self.choice([1, 9, 14, 15, 21, 22, 25, 26, 28]))
-        return day + timedelta(hours=self.choice([0, 1, 2, 3]), milliseconds=self.choice([0, 0, 1, 500]))
+        return day + timedelta(
+            hours=self.choice([0, 1, 2, 3]), milliseconds=self.choice([0, 0, 1, 500])
+        )
 
     def value(self, field: Field, nulls: float):
         if self.random() < (nulls if field.required else 0.2) and field.name != "modified_date":
@@ -72,7 +104,9 @@ class _Draw(Random):
                 return Decimal(self.choice(MONEY))
             case StringType():
                 return self.choice(TEXTS)
-        return self.time() - timedelta(days=self.randrange(400) if field.name == "order_date" else 0)
+        return self.time() - timedelta(
+            days=self.randrange(400) if field.name == "order_date" else 0
+        )
 
     def row(self, fields, nulls: float = 0.0) -> dict:
         return {field.name: self.value(field, nulls) for field in fields}
@@ -92,16 +126,28 @@ class _Draw(Random):
             for seqval in range(self.choice([1, 1, 2, 12])):
                 layout, key = self.choice(SALES), self.choice([*KEYS[::2], 1, 1, 1, None])
                 table = self.choice([layout.name] * 30 + [layout.name.lower()])
-                for op_code in self.choice([[1], [2], [2], [3, 4], [3, 4], [1, 2], [3], [4], [5], [0]]):
+                for op_code in self.choice(
+                    [[1], [2], [2], [3, 4], [3, 4], [1, 2], [3], [4], [5], [0]]
+                ):
                     image = latest.get((table, key)) or self.row(layout.fields, nulls=0.05)
                     if op_code == 2 and self.random() < 0.5:
                         key = self.choice(KEYS[::2])
                     if op_code in (2, 4):
                         image = latest[table, key] = self.altered(image, layout)
                     stray = self.row(self.sample(stacked_fields(SALES), 2))
-                    lag = timedelta(microseconds=self.choice([-1500, 0, 3_600_000_000, 3_600_001_000]))
-                    place = {"start_lsn": lsn, "seqval": seqval, "op_code": op_code, "table_name": table}
-                    times = {"commit_time": committed, "captured_at": self.choice([committed + lag, self.time()])}
+                    lag = timedelta(
+                        microseconds=self.choice([-1500, 0, 3_600_000_000, 3_600_001_000])
+                    )
+                    place = {
+                        "start_lsn": lsn,
+                        "seqval": seqval,
+                        "op_code": op_code,
+                        "table_name": table,
+                    }
+                    times = {
+                        "commit_time": committed,
+                        "captured_at": self.choice([committed + lag, self.time()]),
+                    }
                     rows.append({**stray, **image, layout.key: key, **place, **times})
         rows += self.sample(rows, 60)
         return self.sample(rows, len(rows))
@@ -126,11 +172,15 @@ class _Draw(Random):
     def staged(self) -> list[dict]:
         flags = ["I", "U", "D", "I", "U", "D", None, "u", " "]
         rows = [{**self.row(ORDERS.fields), "cdc_operation": self.choice(flags)} for _ in range(30)]
-        variants = [{**self.altered(row, ORDERS), "cdc_operation": self.choice(flags)} for row in rows[:8]]
+        variants = [
+            {**self.altered(row, ORDERS), "cdc_operation": self.choice(flags)} for row in rows[:8]
+        ]
         return rows + variants + rows[5:15]
 
     def spelled(self, field: Field) -> str:
-        known = LSN_SPELLINGS if field.name == "start_lsn" else SPELLINGS.get(type(field.type), TIME_SPELLINGS)
+        known = LSN_SPELLINGS if field.name == "start_lsn" else SPELLINGS.get(
+            type(field.type), TIME_SPELLINGS
+        )
         return self.choice([*known, "", '""'] if self.random() < 0.3 else known[:3])
 
     def records(self) -> list[dict]:
@@ -153,8 +203,22 @@ class _Draw(Random):
         return rows
 
     def outside_orders(self) -> list[dict]:
-        amounts = [1.005, -1.005, 2.675, 1e-7, 999999999999.995, 1e300, float("nan"), float("-inf"), None]
-        times = [datetime(1969, 12, 31, 23, 59, 59, 999500), datetime(2025, 3, 9, 2, 30, 0, 499), None]
+        amounts = [
+            1.005,
+            -1.005,
+            2.675,
+            1e-7,
+            999999999999.995,
+            1e300,
+            float("nan"),
+            float("-inf"),
+            None,
+        ]
+        times = [
+            datetime(1969, 12, 31, 23, 59, 59, 999500),
+            datetime(2025, 3, 9, 2, 30, 0, 499),
+            None,
+        ]
         return [
             {
                 "o_orderkey": key,

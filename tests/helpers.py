@@ -27,23 +27,52 @@ OPTIONS = RunOptions(now=datetime(2025, 4, 1), retry_wait=0)
 
 
 def customer(key: int, **values) -> dict:
-    return {"customer_id": key, "customer_name": f"name {key}", "email": None, "city": "Ashford", "state": None, **values}
+    return {
+        "customer_id": key,
+        "customer_name": f"name {key}",
+        "email": None,
+        "city": "Ashford",
+        "state": None,
+        **values,
+    }
 
 
 def product(key: int, **values) -> dict:
-    return {"product_id": key, "product_name": f"item {key}", "category": "Tools", "price": Decimal(5), **values}
+    return {
+        "product_id": key,
+        "product_name": f"item {key}",
+        "category": "Tools",
+        "price": Decimal(5),
+        **values,
+    }
 
 
 def order(key: int, **values) -> dict:
-    return {"order_id": key, "customer_id": 1, "order_date": START, "status": "Placed", "total_amount": Decimal(10), **values}
+    return {
+        "order_id": key,
+        "customer_id": 1,
+        "order_date": START,
+        "status": "Placed",
+        "total_amount": Decimal(10),
+        **values,
+    }
 
 
 def line(key: int, **values) -> dict:
-    return {"order_item_id": key, "order_id": 1, "product_id": 1, "quantity": 2, "unit_price": Decimal(5), **values}
+    return {
+        "order_item_id": key,
+        "order_id": 1,
+        "product_id": 1,
+        "quantity": 2,
+        "unit_price": Decimal(5),
+        **values,
+    }
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
-    return small_frame(spark, [[row.get(name) for name in schema.names] for row in rows], schema.toDDL())
+    return small_frame(
+        spark, [[row.get(name) for name in schema.names] for row in rows], schema.toDDL()
+    )
 
 
 def by_key(rows: DataFrame) -> dict[int, dict]:
@@ -114,7 +143,8 @@ class Shop(Source):
         return frame(self.spark, self.tables[layout].values(), layout.schema).coalesce(1)
 
     def log(self, rows: Iterable[dict] | None = None) -> DataFrame:
-        return frame(self.spark, self.log_rows if rows is None else rows, log_schema(SALES)).coalesce(2)
+        chosen = self.log_rows if rows is None else rows
+        return frame(self.spark, chosen, log_schema(SALES)).coalesce(2)
 
     def copied_to(self, root: Path, *layouts: Layout) -> Warehouse:
         """A warehouse with a full copy of some tables, and checkpoints at the present moment."""
@@ -124,7 +154,8 @@ class Shop(Source):
 
     def assert_copied(self, warehouse: Warehouse) -> None:
         for layout in warehouse.layouts:
-            assert by_key(warehouse.target(layout).read().select(layout.columns)) == self.tables[layout]
+            copy = warehouse.target(layout).read().select(layout.columns)
+            assert by_key(copy) == self.tables[layout]
 
     def _begin(self) -> None:
         self._position += 1

@@ -41,9 +41,15 @@ def test_net_changes_depend_on_the_first_and_the_last_change(shop):
     shop.delete(CUSTOMERS, 5)
     log = shop.log(shop.log_rows[::-1] * 2)
 
-    changes = net_changes(lsn_window(log, start), CUSTOMERS).select("customer_id", "cdc_operation", "city")
+    changes = net_changes(lsn_window(log, start), CUSTOMERS).select(
+        "customer_id", "cdc_operation", "city"
+    )
 
-    assert sorted(map(tuple, changes.collect())) == [(1, "D", "Bexley"), (2, "U", "Crewe"), (4, "I", "Derby")]
+    assert sorted(map(tuple, changes.collect())) == [
+        (1, "D", "Bexley"),
+        (2, "U", "Crewe"),
+        (4, "I", "Derby"),
+    ]
 
 
 def test_the_window_and_the_columns_reach_the_parquet_scan(spark, folders):
@@ -63,7 +69,9 @@ def test_an_update_an_insert_and_a_delete_each_arrive(shop, warehouse):
         statement()
         CdcLoad(shop.log(), warehouse, OPTIONS).run()
         shop.assert_copied(warehouse)
-        assert entry(warehouse) == replace(before, last_processed_lsn=shop.lsn, last_run_status="SUCCESS")
+        assert entry(warehouse) == replace(
+            before, last_processed_lsn=shop.lsn, last_run_status="SUCCESS"
+        )
 
 
 @pytest.mark.parametrize("reason", ["up_to_date", "no_baseline", "ahead_of_log"])
@@ -76,7 +84,9 @@ def test_a_table_with_nothing_to_load_is_reported_and_left_alone(shop, warehouse
 
 
 def test_only_listed_columns_are_copied(shop, warehouse):
-    warehouse.control.replace([replace(entry(warehouse), column_list="customer_id, customer_name, modified_date")])
+    warehouse.control.replace(
+        [replace(entry(warehouse), column_list="customer_id, customer_name, modified_date")]
+    )
     shop.insert(CUSTOMERS, customer(4, city="Bexley"))
     CdcLoad(shop.log(), warehouse, OPTIONS).run()
     assert by_key(warehouse.target(CUSTOMERS).read())[4]["city"] is None
@@ -119,7 +129,9 @@ def test_every_history_survives_a_failure_while_the_log_grows(spark, tmp_path, l
     assert (entry(warehouse).last_processed_lsn, entry(warehouse).open_lsn) == (shop.lsn, None)
 
 
-def test_the_convergent_load_removes_a_row_that_the_watermark_load_copied_in_passing(shop, warehouse):
+def test_the_convergent_load_removes_a_row_that_the_watermark_load_copied_in_passing(
+    shop, warehouse
+):
     shop.insert(CUSTOMERS, customer(4))
     WatermarkLoad(shop, warehouse, OPTIONS).run()
     shop.delete(CUSTOMERS, 4)
@@ -138,8 +150,9 @@ def test_a_stopped_catch_up_resumes_at_the_unfinished_day(shop, warehouse):
         if step == "checkpoint" and entry(warehouse).open_lsn == day_ends[1]:
             raise PlannedFailure
 
+    stopping = replace(OPTIONS, before_step=stop_on_the_second_day)
     with pytest.raises(PlannedFailure):
-        CdcLoad(shop.log(), warehouse, replace(OPTIONS, before_step=stop_on_the_second_day)).catch_up()
+        CdcLoad(shop.log(), warehouse, stopping).catch_up()
     assert list(CdcLoad(shop.log(), warehouse, OPTIONS).catch_up()) == day_ends[1:]
     shop.assert_copied(warehouse)
 
@@ -148,7 +161,9 @@ def test_changes_captured_from_snapshots_can_be_loaded(spark, shop, warehouse):
     shop.update(CUSTOMERS, 1, city="")
     shop.delete(CUSTOMERS, 2)
     shop.insert(CUSTOMERS, customer(4))
-    log, earlier = warehouse.table("logs", "captured"), FolderSource(spark, f"{warehouse.root}/target")
+    log, earlier = warehouse.table("logs", "captured"), FolderSource(
+        spark, f"{warehouse.root}/target"
+    )
 
     assert capture_snapshot_changes(earlier, shop, [CUSTOMERS], log, shop.lsn, shop.clock) == 4
     assert log.read().select("seqval").distinct().count() == 3
@@ -162,7 +177,10 @@ def test_a_compacted_log_still_loads_and_shrinks_no_further(shop, tmp_path):
     shop.update(CUSTOMERS, 1, city="Crewe")
     compacted = warehouse.table("logs", "compacted")
 
-    assert compact_log(shop.log(), compacted, warehouse, OPTIONS) == {"rows_kept": 5, "rows_dropped": 2}
+    assert compact_log(shop.log(), compacted, warehouse, OPTIONS) == {
+        "rows_kept": 5,
+        "rows_dropped": 2,
+    }
     assert compact_log(compacted.read(), compacted, warehouse, OPTIONS)["rows_dropped"] == 0
     CdcLoad(compacted.read(), warehouse, OPTIONS).run()
     shop.assert_copied(warehouse)

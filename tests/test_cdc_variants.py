@@ -16,8 +16,13 @@ def shop(spark):
     source = Shop(spark)
     source.insert(CUSTOMERS, customer(1), customer(2))
     source.insert(PRODUCTS, product(1), product(2))
-    source.insert(ORDERS, *(order(n, customer_id=min(n, 2), order_date=datetime(2025, n, 5)) for n in (1, 2, 3)))
-    source.insert(ORDER_ITEMS, line(1), line(2, order_id=2), line(3, order_id=3, product_id=2), line(4))
+    source.insert(
+        ORDERS,
+        *(order(n, customer_id=min(n, 2), order_date=datetime(2025, n, 5)) for n in (1, 2, 3)),
+    )
+    source.insert(
+        ORDER_ITEMS, line(1), line(2, order_id=2), line(3, order_id=3, product_id=2), line(4)
+    )
     return source
 
 
@@ -36,7 +41,10 @@ def test_changes_that_break_a_rule_are_held_once_with_their_reason(shop, tmp_pat
     orders = by_key(warehouse.target(ORDERS).read())
     assert sorted(orders) == [1, 2, 3, 4] and orders[1] == untouched
     held = load.quarantine(ORDERS).read().select("order_id", "outcome", "column_name")
-    assert sorted(map(tuple, held.collect())) == [(1, "held_value", "total_amount"), (5, "held_parent", "customer_id")]
+    assert sorted(map(tuple, held.collect())) == [
+        (1, "held_value", "total_amount"),
+        (5, "held_parent", "customer_id"),
+    ]
 
 
 def test_a_soft_deleted_row_stays_and_can_come_back(shop, tmp_path):
@@ -58,13 +66,17 @@ def test_only_touched_months_are_rewritten_even_after_a_stop(shop, tmp_path, mer
     MonthlyLoad(shop.log(), warehouse, month_of, OPTIONS).run()
 
     def files_by_month():
-        return {file.split("order_month=")[1][:7]: file for file in warehouse.target(ORDERS).read().inputFiles()}
+        return {
+            file.split("order_month=")[1][:7]: file
+            for file in warehouse.target(ORDERS).read().inputFiles()
+        }
 
     before = files_by_month()
     shop.update(ORDERS, 1, order_date=datetime(2025, 2, 9))
     shop.insert(ORDERS, order(4, order_date=None))
+    stopping = failing_once(OPTIONS, ORDERS, "checkpoint")
     with pytest.raises(PlannedFailure):
-        MonthlyLoad(shop.log(), warehouse, month_of, failing_once(OPTIONS, ORDERS, "checkpoint")).run()
+        MonthlyLoad(shop.log(), warehouse, month_of, stopping).run()
     MonthlyLoad(shop.log(), warehouse, month_of, OPTIONS).run()
 
     shop.assert_copied(warehouse)
@@ -102,6 +114,8 @@ def test_the_sales_view_rebuilds_only_the_lines_that_a_change_reaches(shop, tmp_
     load = SalesViewLoad(shop.log(), warehouse, OPTIONS)
     figures = load.run()["refresh_view"].figures
 
-    afresh = sales_view(*(shop.read(layout) for layout in (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS)))
+    afresh = sales_view(
+        *(shop.read(layout) for layout in (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS))
+    )
     assert by_key(load.view.read()) == by_key(afresh)
     assert (figures["rows_updated"], figures["rows_deleted"]) == (2, 1)

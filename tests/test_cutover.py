@@ -49,11 +49,11 @@ def test_the_log_alone_closes_the_gap_that_writes_open_during_the_copy(shop, war
 
 
 def test_a_change_that_the_log_lost_is_repaired(shop, warehouse):
-    def stop_after_an_unlogged_write():
+    def write_unlogged_and_stop():
         shop.stop_writes()
         shop.tables[CUSTOMERS].popitem()
 
-    [report] = cut_over(shop, shop.read_log, stop_after_an_unlogged_write, warehouse, OPTIONS).collect()
+    report = cut_over(shop, shop.read_log, write_unlogged_and_stop, warehouse, OPTIONS).first()
     shop.assert_copied(warehouse)
     assert (report.ready, report.rows_repaired, report.differences_left) == (True, 1, 0)
 

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.merge import UPSERT
 from rowferry.plans import edits
-from rowferry.plans.repair import PRUNE, prune_orphans, repair_targets, restore_targets
+from rowferry.plans.repair import (
+    PRUNE,
+    prune_orphans,
+    recluster_targets,
+    repair_targets,
+    restore_targets,
+)
 from rowferry.sales import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SALES
 from rowferry.sources.warehouse import Warehouse
-from tests.helpers import OPTIONS, Shop, by_key, customer, frame, line, order, product
+from tests.helpers import OPTIONS, Shop, by_key, customer, frame, line, order, product, settings
 
 NOW = OPTIONS.now
 
@@ -41,10 +47,14 @@ def test_a_delete_keeps_rows_for_which_its_condition_is_unknown(warehouse):
 def test_an_insert_fills_defaults_and_says_why_it_refuses_a_row(spark, warehouse):
     table, quarantine = warehouse.target(CUSTOMERS), warehouse.quarantine("insert", CUSTOMERS)
     offered = spark.sql(
-        "SELECT * FROM VALUES (1, 'taken'), (4, 'new'), (4, 'new'), (5, 'a'), (5, 'b'), (NULL, 'c') "
+        "SELECT * FROM VALUES "
+        "(1, 'taken'), (4, 'new'), (4, 'new'), (5, 'a'), (5, 'b'), (NULL, 'c') "
         "AS t(customer_id, customer_name)"
     )
-    assert edits.insert(table, CUSTOMERS, offered, quarantine, NOW) == {"rows_quarantined": 4, "rows_inserted": 1}
+    assert edits.insert(table, CUSTOMERS, offered, quarantine, NOW) == {
+        "rows_quarantined": 4,
+        "rows_inserted": 1,
+    }
     assert by_key(table.read())[4] == customer(4, customer_name="new", city=None, modified_date=NOW)
     reasons = {row.customer_id: row.reason for row in quarantine.read().collect()}
     assert reasons == {1: "key_exists", 5: "conflicting_rows", None: "null_key"}
@@ -66,7 +76,9 @@ def test_a_repair_fixes_drift_and_leaves_pending_changes_to_the_load(shop, wareh
     rows[4] = {**rows.pop(2), "customer_id": 4}
     shop.update(CUSTOMERS, 3, city="still in the log")
 
-    runs = [repair_targets(shop, shop.log(), warehouse, OPTIONS)["Customers"].figures for _ in range(2)]
+    runs = [
+        repair_targets(shop, shop.log(), warehouse, OPTIONS)["Customers"].figures for _ in range(2)
+    ]
 
     assert [figures["rows_written"] for figures in runs] == [3, 0]
     assert by_key(warehouse.target(CUSTOMERS).read()) == {**rows, 3: as_loaded}
@@ -79,7 +91,9 @@ def test_a_restore_undoes_everything_since_the_moment(spark, shop, tmp_path):
     shop.update(CUSTOMERS, 1, city="Crewe")
     shop.delete(CUSTOMERS, 2)
     shop.insert(CUSTOMERS, customer(4))
-    warehouse, restored = shop.copied_to(tmp_path / "now", CUSTOMERS), Warehouse(spark, str(tmp_path / "then"), [CUSTOMERS])
+    warehouse, restored = shop.copied_to(tmp_path / "now", CUSTOMERS), Warehouse(
+        spark, str(tmp_path / "then"), [CUSTOMERS]
+    )
 
     restore_targets(shop.log(), warehouse, moment, restored, OPTIONS)
 
@@ -95,6 +109,24 @@ def test_pruning_follows_foreign_keys_down_and_keeps_what_it_removes(shop, tmp_p
 
     removed = prune_orphans(warehouse, OPTIONS).collect()
 
-    assert sorted(map(tuple, removed)) == [("OrderItems", 2, 2, "order_id"), ("OrderItems", 3, 1, "order_id"), ("Orders", 2, 1, "customer_id")]
-    assert [list(by_key(warehouse.target(layout).read())) for layout in (ORDERS, ORDER_ITEMS)] == [[1], [1]]
+    assert sorted(map(tuple, removed)) == [
+        ("OrderItems", 2, 2, "order_id"),
+        ("OrderItems", 3, 1, "order_id"),
+        ("Orders", 2, 1, "customer_id"),
+    ]
+    for layout in (ORDERS, ORDER_ITEMS):
+        assert list(by_key(warehouse.target(layout).read())) == [1]
     assert by_key(warehouse.quarantine(PRUNE, ORDERS).read())[2]["customer_id"] == 99
+
+
+def test_reclustering_puts_neighbouring_keys_into_the_same_file(spark, warehouse):
+    target = warehouse.target(CUSTOMERS)
+    target.replace(frame(spark, map(customer, range(400)), CUSTOMERS.schema).repartition(8))
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        recluster_targets(warehouse, OPTIONS)
+
+    files = target.read().groupBy("_metadata.file_path").agg(F.collect_list("customer_id"))
+    keys_by_file = sorted(keys for _, keys in files.collect())
+    assert len(keys_by_file) == 8
+    assert [key for keys in keys_by_file for key in keys] == list(range(400))

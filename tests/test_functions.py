@@ -7,7 +7,13 @@ from pyspark.sql.types import LongType, StringType
 
 from rowferry.functions.lsn import lsn_bytes, lsn_text, normalize_lsn
 from rowferry.functions.numbers import floor_div, row_hash
-from rowferry.functions.times import hour_start, millis_between, round_to_millis, time_literal, time_text
+from rowferry.functions.times import (
+    hour_start,
+    millis_between,
+    round_to_millis,
+    time_literal,
+    time_text,
+)
 from rowferry.functions.values import convert_value, parse_value, utf16_length
 from rowferry.layouts import Field, Layout, parents_first, stacked_fields
 from rowferry.sales import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SALES
@@ -29,7 +35,14 @@ def check(spark):
 
 def test_positions_are_normalized_and_never_cut(check):
     padded = "0x" + "1F".rjust(20, "0")
-    cases = {"0x1f": padded, " 0X1F ": padded, "1f": padded, "0x": None, "1" * 21: None, "1f\n": None}
+    cases = {
+        "0x1f": padded,
+        " 0X1F ": padded,
+        "1f": padded,
+        "0x": None,
+        "1" * 21: None,
+        "1f\n": None,
+    }
     check(normalize_lsn, "string", cases)
 
 
@@ -61,8 +74,16 @@ def test_only_well_formed_text_is_parsed(check):
     def parser(column):
         return lambda text: parse_value(text, ORDER_ITEMS.field(column))
 
-    check(parser("quantity"), "string", {"007": 7, "-1": -1, " 1": None, "+1": None, "2147483648": None})
-    check(parser("unit_price"), "string", {"1.5": Decimal("1.50"), "1.005": None, "1e2": None, "1.": None})
+    check(
+        parser("quantity"),
+        "string",
+        {"007": 7, "-1": -1, " 1": None, "+1": None, "2147483648": None},
+    )
+    check(
+        parser("unit_price"),
+        "string",
+        {"1.5": Decimal("1.50"), "1.005": None, "1e2": None, "1.": None},
+    )
     times = {"2025-03-09 02:30:00": SKIPPED, "2025-02-29 00:00:00": None, "2025-03-09": None}
     check(parser("modified_date"), "string", times)
 
@@ -78,7 +99,9 @@ def test_floor_division_is_exact_for_all_longs(check):
 
 
 def test_row_hash_sees_which_column_holds_a_value(spark):
-    rows = small_frame(spark, [("a", None), (None, "a"), ("a", ""), ("", "a")], "x string, y string")
+    rows = small_frame(
+        spark, [("a", None), (None, "a"), ("a", ""), ("", "a")], "x string, y string"
+    )
     assert rows.select(row_hash(["x", "y"], 1)).distinct().count() == 4
 
 
@@ -94,6 +117,8 @@ def test_a_layout_that_the_jobs_cannot_serve_is_refused(key):
 
 
 def test_a_shared_column_must_have_one_type():
-    notes = Layout("Notes", (Field("note_id", LongType()), Field("order_id", StringType()), ORDERS.fields[-1]))
+    notes = Layout(
+        "Notes", (Field("note_id", LongType()), Field("order_id", StringType()), ORDERS.fields[-1])
+    )
     with pytest.raises(ValueError, match="order_id"):
         stacked_fields([ORDERS, notes])

@@ -39,14 +39,28 @@ def write_files(tmp_path, records, line_end="\n"):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_bulk_load_keeps_text_as_it_is_and_quarantines_the_rest(warehouse, tmp_path, line_end):
-    figures = bulk_load(write_files(tmp_path, RECORDS, line_end), warehouse, OPTIONS)["Products"].figures
+    files = write_files(tmp_path, RECORDS, line_end)
+    figures = bulk_load(files, warehouse, OPTIONS)["Products"].figures
 
     rows = by_key(warehouse.source(PRODUCTS).read())
-    assert {key: row["product_name"] for key, row in rows.items()} == {1: 'two\nlines, "quoted" \\', 2: " spaced "}
+    assert {key: row["product_name"] for key, row in rows.items()} == {
+        1: 'two\nlines, "quoted" \\',
+        2: " spaced ",
+    }
     assert (rows[2]["category"], rows[2]["modified_date"]) == (None, OPTIONS.now)
-    assert figures == {"records_read": 7, "records_rejected": 2, "rows_quarantined": 4, "rows_loaded": 2}
+    assert figures == {
+        "records_read": 7,
+        "records_rejected": 2,
+        "rows_quarantined": 4,
+        "rows_loaded": 2,
+    }
     quarantine = warehouse.quarantine(BULK_LOAD, PRODUCTS).read()
-    assert set(map(tuple, quarantine.select("reason", "column_name", "record_text", "product_name").collect())) == {
+    assert set(
+        map(
+            tuple,
+            quarantine.select("reason", "column_name", "record_text", "product_name").collect(),
+        )
+    ) == {
         ("bad_value", "price", '4,"a, b",,cheap,', None),
         ("field_count", None, "5,too few", None),
         ("key_conflict", None, None, "first"),
@@ -77,7 +91,17 @@ def test_an_ingested_export_is_a_log_that_the_cdc_load_reads(warehouse, tmp_path
     set_up(write_files(tmp_path, RECORDS), warehouse, OPTIONS)
     image = "7,new,,2.00,2025-02-01 00:00:00"
     export = tmp_path / "changes.csv"
-    export.write_text("\n".join(["header", f"0x1f,1,2,{image}", f" 1F ,1,2,{image}", f"0x20,1,9,{image}", f"0xZ,1,1,{image}"]))
+    export.write_text(
+        "\n".join(
+            [
+                "header",
+                f"0x1f,1,2,{image}",
+                f" 1F ,1,2,{image}",
+                f"0x20,1,9,{image}",
+                f"0xZ,1,1,{image}",
+            ]
+        )
+    )
     log, quarantine = warehouse.table("logs", "ingested"), warehouse.quarantine("ingest", PRODUCTS)
 
     assert ingest_change_export(str(export), PRODUCTS, log, quarantine)["rows_loaded"] == 1
@@ -89,7 +113,9 @@ def test_an_ingested_export_is_a_log_that_the_cdc_load_reads(warehouse, tmp_path
 
 
 def test_an_unfit_outside_row_is_quarantined_with_its_original_values(spark, warehouse):
-    rows = spark.sql("SELECT * FROM VALUES (1, 'fits', 1D), (2, 'too dear', 1e30D) AS t(id, product_name, price)")
+    rows = spark.sql(
+        "SELECT * FROM VALUES (1, 'fits', 1D), (2, 'too dear', 1e30D) AS t(id, product_name, price)"
+    )
     table, quarantine = warehouse.source(PRODUCTS), warehouse.quarantine("import", PRODUCTS)
     import_table(rows, {"id": "product_id"}, PRODUCTS, table, quarantine, OPTIONS.now)
     [held] = quarantine.read().collect()

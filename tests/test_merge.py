@@ -31,7 +31,9 @@ OUTCOMES = [
 def test_every_flag_with_and_without_a_match(spark, merge_strategy, rule, column):
     held = [(key, "old") for key, case in enumerate(OUTCOMES) if case[1]]
     target = small_frame(spark, [*held, (99, "untouched")], "id bigint, value string")
-    staged = small_frame(spark, [(key, "new", case[0]) for key, case in enumerate(OUTCOMES)], STAGED)
+    staged = small_frame(
+        spark, [(key, "new", case[0]) for key, case in enumerate(OUTCOMES)], STAGED
+    )
     batch = Batch(staged, "id", len(OUTCOMES))
     expected = [(key, case[column]) for key, case in enumerate(OUTCOMES) if case[column]]
 
@@ -48,7 +50,13 @@ def test_a_stored_merge_counts_its_actions_and_spares_other_files(spark, tmp_pat
 
     figures = apply_batch(target, Batch(small_frame(spark, rows, STAGED), "id", 4), STRICT)
 
-    assert figures == {"rows_inserted": 1, "rows_updated": 1, "rows_deleted": 1, "rows_ignored": 1, "target_rows": 800}
+    assert figures == {
+        "rows_inserted": 1,
+        "rows_updated": 1,
+        "rows_deleted": 1,
+        "rows_ignored": 1,
+        "target_rows": 800,
+    }
     assert len(before & set(target.read().inputFiles())) == 7
     assert target.read().where("id = 10000").first().value is None
 

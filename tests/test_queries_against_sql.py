@@ -17,7 +17,9 @@ def results(request, spark, folders):
     def run(folder, name):
         return QUERIES[name](spark, folders[folder]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
     yield {(case["folder"], case["name"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -6,7 +6,7 @@ from math import sqrt
 
 import pytest
 
-from rowferry.queries import copies, log_health, models, upkeep, validation, watermarks
+from rowferry.queries import copies, log_health, models, quality, upkeep, validation, watermarks
 from rowferry.queries.catalog import all_queries, sql_of
 from rowferry.queries.shared_sql import KEY, WITH_TABLES, differing_keys
 from rowferry.sales import SALES
@@ -27,14 +27,21 @@ def is_close(estimate, truth):
 
 
 def test_every_query_is_tested():
-    untested = [name for name, query in all_queries().items() if not sql_of(query) and f"test_{name}" not in globals()]
+    untested = [
+        name
+        for name, query in all_queries().items()
+        if not sql_of(query) and f"test_{name}" not in globals()
+    ]
     assert untested == []
 
 
 def test_extract_key_ranges(spark, folder):
     ranges = copies.extract_key_ranges(spark, folder).orderBy("range_no").collect()
     for layout in SALES:
-        keys = [key for (key,) in exact(folder, f"SELECT {layout.key} FROM src_{layout.folder} ORDER BY 1")]
+        keys = [
+            key
+            for (key,) in exact(folder, f"SELECT {layout.key} FROM src_{layout.folder} ORDER BY 1")
+        ]
         own = [row for row in ranges if row.table_name == layout.name]
         assert [row.range_no for row in own] == list(range(1, min(16, len(keys)) + 1))
         start = 0
@@ -46,10 +53,11 @@ def test_extract_key_ranges(spark, folder):
 
 
 def test_approx_column_cardinality(spark, folder):
-    rows, sql = validation.approx_column_cardinality(spark, folder).collect(), sql_over(folder)
+    rows, sql = quality.approx_column_cardinality(spark, folder).collect(), sql_over(folder)
     assert len(rows) == 46
     for side, table, column, filled, estimate in rows:
-        counts = f"SELECT count({column}), count(DISTINCT {column}) FROM {side} WHERE table_name = '{table}'"
+        own = f"{side} WHERE table_name = '{table}'"
+        counts = f"SELECT count({column}), count(DISTINCT {column}) FROM {own}"
         [(values, distinct)] = sql.sql(f"{WITH_TABLES} {counts}").fetchall()
         assert filled == values
         assert is_close(estimate, distinct) and (estimate == 0) == (values == 0)
@@ -57,7 +65,10 @@ def test_approx_column_cardinality(spark, folder):
 
 def test_capture_lag_quantiles(spark, folder):
     lag = "floor((epoch_us(captured_at) - epoch_us(commit_time)) / 1000)::bigint"
-    days = exact(folder, f"SELECT table_name, commit_time::date, list_sort(list({lag})) FROM changes GROUP BY ALL")
+    days = exact(
+        folder,
+        f"SELECT table_name, commit_time::date, list_sort(list({lag})) FROM changes GROUP BY ALL",
+    )
     rows = {row[:2]: row for row in log_health.capture_lag_quantiles(spark, folder).collect()}
     assert len(rows) == len(days)
     for table, day, lags in days:
@@ -69,11 +80,15 @@ def test_capture_lag_quantiles(spark, folder):
 
 
 def test_changed_keys_rolling(spark, folder):
-    days = exact(folder, "SELECT table_name, commit_time::date, list(row_key) FROM changes GROUP BY ALL")
+    days = exact(
+        folder, "SELECT table_name, commit_time::date, list(row_key) FROM changes GROUP BY ALL"
+    )
     rows = {row[:2]: row for row in log_health.changed_keys_rolling(spark, folder).collect()}
     assert len(rows) == len(days)
     for table, day, keys in days:
-        week = {key for t, d, others in days if t == table and 0 <= (day - d).days < 7 for key in others}
+        week = {
+            key for t, d, others in days if t == table and 0 <= (day - d).days < 7 for key in others
+        }
         row = rows[table, day]
         assert row.changes == len(keys)
         assert is_close(row.keys_day, len(set(keys))) and is_close(row.keys_week, len(week))
@@ -91,7 +106,9 @@ def test_sampled_reconciliation(spark, folder):
 
 
 def test_deleted_key_screen(spark, folder):
-    deleted = set(exact(folder, f"SELECT {KEY}, modified_date FROM target ANTI JOIN source USING ({KEY})"))
+    deleted = set(
+        exact(folder, f"SELECT {KEY}, modified_date FROM target ANTI JOIN source USING ({KEY})")
+    )
     reported = set(map(tuple, validation.deleted_key_screen(spark, folder).collect()))
     assert reported <= deleted
     absent = Counter(table for table, *_ in deleted)
@@ -100,12 +117,17 @@ def test_deleted_key_screen(spark, folder):
 
 
 def test_range_checksums(spark, folder):
-    sizes = Counter((side, table, key // 100) for side, table, key in exact(folder, f"SELECT side, {KEY} FROM sides"))
+    sizes = Counter(
+        (side, table, key // 100)
+        for side, table, key in exact(folder, f"SELECT side, {KEY} FROM sides")
+    )
     differing = {(table, key // 100) for table, key, _ in exact(folder, differing_keys("target"))}
     rows = validation.range_checksums(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted({place[1:] for place in sizes})
     for row in rows:
-        assert (row.source_rows, row.target_rows) == (sizes["source", *row[:2]], sizes["target", *row[:2]])
+        assert (row.source_rows, row.target_rows) == (
+            sizes["source", *row[:2]], sizes["target", *row[:2]]
+        )
         assert row.in_sync == (row[:2] not in differing) == (row.source_digest == row.target_digest)
         assert (row.source_digest is None) == (row.source_rows == 0)
 
@@ -127,8 +149,16 @@ def test_load_metrics(spark, folder):
 def test_run_history(spark, folders):
     rows = upkeep.run_history(spark, folders["sample"]).orderBy("run_id", "step_no").collect()
     runs = [(row.pipeline, row.outcome) for row in rows if row.step == "run"]
-    assert runs == [("watermark_load", "succeeded"), ("cdc_load", "failed"), ("cdc_load", "succeeded")]
-    retried = [row for row in rows if (row.pipeline, row.table_name, row.step) == ("watermark_load", "Products", "stage")]
+    assert runs == [
+        ("watermark_load", "succeeded"),
+        ("cdc_load", "failed"),
+        ("cdc_load", "succeeded"),
+    ]
+    retried = [
+        row
+        for row in rows
+        if (row.pipeline, row.table_name, row.step) == ("watermark_load", "Products", "stage")
+    ]
     assert [(row.attempt, row.outcome) for row in retried] == [(1, "failed"), (2, "succeeded")]
     assert all("PlannedFailure" in row.detail for row in rows if row.outcome == "failed")
 
@@ -136,7 +166,9 @@ def test_run_history(spark, folders):
 def area_under_roc(labelled_scores):
     negatives = sorted(score for label, score in labelled_scores if not label)
     positives = [score for label, score in labelled_scores if label]
-    wins = sum(bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives)
+    wins = sum(
+        bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives
+    )
     return wins / (2 * len(positives) * len(negatives))
 
 
@@ -145,7 +177,8 @@ def test_order_change_likelihood(spark, folder):
         folder,
         """
         SELECT row_key, bool_or(commit_time >= '2025-03-22' AND commit_time < '2025-03-29'),
-            max((start_lsn, seqval, op_code, commit_time)) FILTER (commit_time < '2025-03-22') AS last
+            max((start_lsn, seqval, op_code, commit_time)) FILTER (commit_time < '2025-03-22')
+                AS last
         FROM changes WHERE table_name = 'Orders' GROUP BY row_key HAVING last[3] != 1""",
     )
     rows = models.order_change_likelihood(spark, folder).collect()

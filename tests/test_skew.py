@@ -15,7 +15,10 @@ ROWS = 60_000
 @pytest.fixture(autouse=True)
 def as_on_a_cluster(spark):
     """Keep Spark from broadcasting or coalescing the small test data."""
-    values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with settings(spark, values):
         yield
 
@@ -27,7 +30,9 @@ def skewed(spark, hot="7"):
 
 
 def largest_share(rows):
-    whole_rows = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
+    whole_rows = rows.groupBy(F.spark_partition_id()).agg(
+        F.count("*"), F.max(F.hash(*rows.columns))
+    )
     return max(size for _, size, _ in whole_rows.collect()) / ROWS
 
 
@@ -37,7 +42,9 @@ def same_rows(left, right):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_the_plain_one(spark, how):
-    left, right = skewed(spark), spark.range(1, 2000, 2).selectExpr("int(id) AS key", "id * 2 AS value")
+    left, right = skewed(spark), spark.range(1, 2000, 2).selectExpr(
+        "int(id) AS key", "id * 2 AS value"
+    )
     assert len(hot_keys(left, ["key"])) == 1
     assert same_rows(join_spread(left, right, ["key"], how), left.join(right, "key", how))
 
@@ -64,11 +71,17 @@ def test_scans_equal_plain_windows_and_split_the_hot_group(spark, hot):
         up=RunningCount(even),
         down=RunningCount(even, backwards=True),
     )
-    forwards, backwards = (Window.partitionBy("key").orderBy(order("id")) for order in (F.asc, F.desc))
+    forwards, backwards = (
+        Window.partitionBy("key").orderBy(order("id")) for order in (F.asc, F.desc)
+    )
     plain = rows.withColumns(
         {
-            "before": F.last("rare", True).over(forwards.rowsBetween(Window.unboundedPreceding, -1)),
-            "after": F.last("rare", True).over(backwards.rowsBetween(Window.unboundedPreceding, -1)),
+            "before": F.last("rare", True).over(
+                forwards.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            "after": F.last("rare", True).over(
+                backwards.rowsBetween(Window.unboundedPreceding, -1)
+            ),
             "up": F.count_if(even).over(forwards),
             "down": F.count_if(even).over(backwards),
         }

@@ -40,7 +40,9 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(table):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
-    failing = spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("disk full")).alias("id"))
+    failing = spark.range(8).select(
+        F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("disk full")).alias("id")
+    )
     with pytest.raises(Exception, match="disk full"):
         table.replace(failing, notes={"batch": 2})
     assert table.count() == 80

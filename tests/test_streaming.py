@@ -50,7 +50,13 @@ def test_an_older_row_never_replaces_a_newer_one(spark, shop, tmp_path):
     newest = customer(1, city="Crewe", modified_date=later)
     job = NewestRowWins(warehouse, CUSTOMERS, ["city"])
 
-    for rows in ([newest], [customer(1, city="Bexley", modified_date=later), customer(2, city="Derby", modified_date=START)]):
+    for rows in (
+        [newest],
+        [
+            customer(1, city="Bexley", modified_date=later),
+            customer(2, city="Derby", modified_date=START),
+        ],
+    ):
         job.absorb(frame(spark, rows, CUSTOMERS.schema), "any")
 
     assert by_key(warehouse.target(CUSTOMERS).read()) == {**shop.tables[CUSTOMERS], 1: newest}
@@ -65,11 +71,23 @@ def test_the_archive_and_its_quarantine_hold_each_row_once(spark, shop, tmp_path
         archive.absorb(shop.log(rows), str(number))
 
     assert sorted(row.row_key for row in archive.read().collect()) == [1, 2]
-    assert sorted(row.reason for row in archive.read_quarantine().collect()) == ["no_key", "unknown_op"]
+    reasons = [row.reason for row in archive.read_quarantine().collect()]
+    assert sorted(reasons) == ["no_key", "unknown_op"]
     assert (tmp_path / "rows" / "table_name=Customers" / "commit_date=2025-03-01").is_dir()
 
 
-def test_a_stream_that_fails_within_a_batch_resumes_without_counting_twice(spark, shop, warehouse, tmp_path, monkeypatch):
+def test_files_that_a_killed_append_left_behind_are_not_published(spark, shop, tmp_path):
+    # Where Hadoop's committer keeps the output of finished tasks until their job commits.
+    leftover = tmp_path / "rows" / "_temporary" / "0" / "task_202503010000_0001_m_000000"
+    for path in (leftover, tmp_path / "rows"):
+        archive = LogArchive(spark, str(path), str(tmp_path / "quarantine"), SALES)
+        archive.absorb(shop.log(), "0")
+    assert archive.read().count() == len(shop.log_rows)
+
+
+def test_a_stream_that_fails_within_a_batch_resumes_without_counting_twice(
+    spark, shop, warehouse, tmp_path, monkeypatch
+):
     inbox = str(tmp_path / "inbox")
 
     def run_stream():
@@ -100,7 +118,9 @@ def test_a_late_change_splits_or_joins_periods(shop, warehouse, merge_strategy):
 
     def periods_after(rows):
         history.absorb(shop.log(rows), "any")
-        minutes = history.table.read().selectExpr("customer_id", "minute(valid_from)", "minute(valid_to)", "city")
+        minutes = history.table.read().selectExpr(
+            "customer_id", "minute(valid_from)", "minute(valid_to)", "city"
+        )
         return sorted(map(tuple, minutes.collect()))
 
     assert periods_after([row for row in shop.log_rows if row not in late]) == [

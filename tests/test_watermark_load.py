@@ -47,7 +47,12 @@ def test_a_failed_copy_is_retried_once_after_30_seconds(shop, warehouse, monkeyp
 def test_no_baseline_is_stored_unless_the_copy_succeeds(spark, shop, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), [CUSTOMERS])
     with pytest.raises(PlannedFailure):
-        full_load_with_baseline(shop, shop.log(), warehouse, failing_once(replace(OPTIONS, retries=0), CUSTOMERS, "copy"))
+        full_load_with_baseline(
+            shop,
+            shop.log(),
+            warehouse,
+            failing_once(replace(OPTIONS, retries=0), CUSTOMERS, "copy"),
+        )
     assert not warehouse.control.exists()
     assert {row.outcome for row in read_run_log(warehouse).collect()} == {"failed"}
 
