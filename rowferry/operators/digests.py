@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.numbers import floor_div, row_hash
 from rowferry.layouts import Layout
+from rowferry.operators.joins import join_spread
 
 _HALVES = ("first_half", "second_half")
 
@@ -45,10 +46,12 @@ def compare_digests(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def within_ranges(hashed: DataFrame, ranges: DataFrame, width: int) -> DataFrame:
+def within_ranges(hashed: DataFrame, ranges: DataFrame, range_count: int, width: int) -> DataFrame:
     """The row digests whose key lies in one of the given ranges of ``width`` keys."""
-    inside = floor_div(F.col("row_key"), width) == F.col("range_no")
-    return hashed.join(ranges.select("range_no"), inside, "left_semi")
+    placed = hashed.withColumn("range_no", floor_div(F.col("row_key"), width))
+    wanted = ranges.select("range_no")
+    inside = join_spread(placed, wanted, ["range_no"], "left_semi", right_size=range_count)
+    return inside.drop("range_no")
 
 
 def key_filter(rows: DataFrame, layout: Layout) -> DataFrame:

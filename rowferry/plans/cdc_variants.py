@@ -124,8 +124,8 @@ class MonthlyLoad(ConvergentLoad):
         target, month = self.warehouse.target(layout), self.month_column(layout)
         rows = target.read()
         if month not in rows.columns:
-            # A rebalance splits a large month over many tasks, which a repartition would not.
-            by_month = self._with_month(rows, layout).hint("rebalance", month)
+            # Ranges of keys spread a large month over many tasks.
+            by_month = self._with_month(rows, layout).repartitionByRange(month, layout.key)
             target.replace(by_month, partition_by=month)
 
     def _prepare(self, run: Run, layouts: Iterable[Layout]) -> None:

@@ -19,8 +19,7 @@ from rowferry.operators.rows import (
 )
 from rowferry.plans.run import Figures
 from rowferry.plans.steps import apply_batch, set_aside, staged_batch
-from rowferry.sources.files import scratch_folder
-from rowferry.sources.tables import FILE, StoredTable
+from rowferry.sources.tables import FILE, StoredTable, scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -76,12 +75,8 @@ def merge_staged(
     """Merge a batch that may repeat keys. Keys with differing rows are quarantined, not applied."""
     clean, conflicts = split_conflicts(rule.considered(staged), layout.key)
     quarantined = set_aside(quarantine, conflicts, now)
-    checked = StoredTable(table.spark, scratch_folder(table.spark, "checked-batch"))
-    checked.replace(clean)
-    return {
-        "rows_quarantined": quarantined,
-        **apply_batch(table, staged_batch(checked, layout.key), rule),
-    }
+    checked = staged_batch(scratch_table(clean, "checked-batch"), layout.key)
+    return {"rows_quarantined": quarantined, **apply_batch(table, checked, rule)}
 
 
 def _reported(rows: int, verb: str, table: StoredTable) -> int:

@@ -22,6 +22,7 @@ from rowferry.operators.stacking import by_table, union_all
 from rowferry.plans.run import RunOptions, start_run
 from rowferry.sources.files import materialize
 from rowferry.sources.readers import Source
+from rowferry.sources.tables import scratch_table
 from rowferry.sources.warehouse import Warehouse
 
 DRILL_WIDTHS = (32**4, 32**3, 32**2, 32, 1)
@@ -80,8 +81,9 @@ def drill_down(
         disagreeing = compared.where("NOT in_sync").selectExpr(
             f"{number} AS round_no", "range_no", f"{width}L AS width", "source_rows", "target_rows"
         )
-        levels.append(materialize(disagreeing, "disagreeing-ranges"))
-        sides = [within_ranges(hashed, levels[-1], width) for hashed in suspects]
+        stored = scratch_table(disagreeing, "disagreeing-ranges")
+        levels.append(stored.read())
+        sides = [within_ranges(hashed, levels[-1], stored.size(), width) for hashed in suspects]
         if number == 1:
             # Each side keeps the hashes of its suspect rows, so the tables are not read again.
             sides = suspects = [materialize(hashed, "suspects") for hashed in sides]

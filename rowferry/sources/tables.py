@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.sources.files import Revisions
+from rowferry.sources.files import Revisions, scratch_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, str | int]
@@ -160,6 +160,13 @@ class StoredTable:
         self._versions.write(version.number, json.dumps(stored))
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> StoredTable:
+    """Store rows in the shared scratch folder, for a job that needs to know their number."""
+    table = StoredTable(rows.sparkSession, scratch_folder(rows.sparkSession, purpose))
+    table.replace(rows)
+    return table
+
+
 def _plain_path(uri: str) -> str:
     """Spark reports files as escaped URIs in several spellings, but reads them by plain path."""
     parts = urlparse(uri)

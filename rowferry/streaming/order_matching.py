@@ -21,7 +21,6 @@ from rowferry.operators.joins import broadcast_if_small, join_spread
 from rowferry.operators.stacking import union_all
 from rowferry.sales import ORDER_ITEMS, ORDERS
 from rowferry.sources.warehouse import Warehouse
-from rowferry.streaming.feed import cached
 
 _LINE = ("line_lsn", "line_seqval", "order_item_id", "order_id", "line_time", "slot")
 _ORDER = ("order_lsn", "order_seqval", "order_id", "customer_id", "order_time", "slot")
@@ -66,8 +65,10 @@ class OrderLineMatcher:
         )
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
-        with cached(batch):
-            self._match(batch)
+        try:
+            self._match(batch.persist())
+        finally:
+            batch.unpersist()
 
     def read(self) -> DataFrame:
         return self._matches.read().drop("line_time", "slot")

@@ -12,10 +12,10 @@ from rowferry.layouts import Layout
 from rowferry.operators.changes import INSERT, LOG_ORDER, last_changes, table_rows
 from rowferry.operators.history import periods
 from rowferry.operators.joins import join_spread
+from rowferry.sources.files import materialize
 from rowferry.sources.readers import empty_log
 from rowferry.sources.tables import FILE
 from rowferry.sources.warehouse import Warehouse
-from rowferry.streaming.feed import cached
 
 
 class PeriodHistory:
@@ -38,9 +38,10 @@ class PeriodHistory:
             self.table.create(periods(no_changes, layout.key, tracked).schema)
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
-        with cached(self._own_changes(batch)) as changes:
-            if size := self._changes.append(changes):
-                self._redo(changes, size)
+        if size := self._staging.replace(self._own_changes(batch)):
+            changes = self._staging.read()
+            self._changes.append(changes)
+            self._redo(changes, size)
 
     def _redo(self, changes: DataFrame, size: int) -> None:
         key, earliest = self._layout.key, lsn_text(F.min("start_lsn")).alias("since")
@@ -53,9 +54,9 @@ class PeriodHistory:
         in_force = matching(self.table.read(), is_outdated & F.expr("from_lsn < since"))
         recent = self._changes.read().where(F.col("start_lsn") >= lsn_literal(lowest))
         later = matching(recent, lsn_text("start_lsn") >= F.col("since"))
-        self._staging.replace(later.unionByName(self._as_changes(in_force)))
+        replayed = materialize(later.unionByName(self._as_changes(in_force)), "replayed-changes")
 
-        redone = periods(self._staging.read(), key, self._tracked)
+        redone = periods(replayed, key, self._tracked)
         self.table.rewrite(
             lambda old: matching(old.select(key, "to_lsn", FILE), is_outdated),
             lambda old: matching(old, is_outdated, "left_anti").unionByName(redone),

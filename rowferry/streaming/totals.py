@@ -24,7 +24,6 @@ from rowferry.sales import ORDERS
 from rowferry.sources.readers import empty_log
 from rowferry.sources.warehouse import Warehouse
 from rowferry.streaming.archive import COMMIT_DATE, DistinctLogRows
-from rowferry.streaming.feed import cached
 
 
 class RunningTotals:
@@ -45,16 +44,19 @@ class RunningTotals:
         self._group = list(group)
         self._contributions = contributions
         self._seen = DistinctLogRows(warehouse.spark, f"{warehouse.root}/state/{name}_seen")
+        self._staging = warehouse.table("staging", name)
         no_rows = empty_log(warehouse.spark, warehouse.layouts)
         self.table = warehouse.table("derived", name).create(
             self._summed(contributions(no_rows)).schema
         )
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
-        with cached(self._seen.unseen(self._contributions(batch))) as unseen:
-            if self.table.notes().get("batch") != batch_name:
-                self._add(self._summed(unseen), batch_name)
-            self._seen.add(unseen.select(*LOG_ORDER, "commit_date"))
+        if not self._staging.replace(self._seen.unseen(self._contributions(batch))):
+            return
+        unseen = self._staging.read()
+        if self.table.notes().get("batch") != batch_name:
+            self._add(self._summed(unseen), batch_name)
+        self._seen.add(unseen.select(*LOG_ORDER, "commit_date"))
 
     def _add(self, sums: DataFrame, batch_name: str) -> None:
         # As a struct, a group with a null in it is equal to itself.
