@@ -6,6 +6,8 @@ reports carry it as text, ``0x`` and 20 upper-case hex digits. Both forms sort i
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,13 @@ LSN_DIGITS = 20
 ZERO_LSN = "0x" + "0" * LSN_DIGITS
 
 
+def checked_lsn(text: str) -> str:
+    """Refuse a position that is not in text form, as it would sort wrongly among the others."""
+    if not re.fullmatch(rf"0x[0-9A-F]{{{LSN_DIGITS}}}", text):
+        raise ValueError(f"{text!r} is not 0x followed by {LSN_DIGITS} upper-case hex digits")
+    return text
+
+
 def lsn_text(position: Column | str) -> Column:
     """The text form of a binary position."""
     return F.concat(F.lit("0x"), F.hex(position))
@@ -25,7 +34,9 @@ def lsn_bytes(text: Column) -> Column:
 
 def lsn_literal(text: str | None) -> Column:
     """A position as a binary literal, which Parquet can compare with its row-group statistics."""
-    return F.lit(None).cast("binary") if text is None else F.lit(bytes.fromhex(text[2:]))
+    if text is None:
+        return F.lit(None).cast("binary")
+    return F.lit(bytes.fromhex(checked_lsn(text)[2:]))
 
 
 def normalize_lsn(text: Column) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.lsn import lsn_literal, lsn_text
+from rowferry.functions.lsn import checked_lsn, lsn_literal, lsn_text
 from rowferry.layouts import Layout
 from rowferry.operators.changes import final_changes, keep_listed, lsn_window, max_lsn, net_changes
 from rowferry.operators.merge import CONVERGENT, STRICT, Batch
@@ -72,7 +72,7 @@ class CdcLoad:
         """Load every table of the control table to ``up_to`` or the log's end, or only stage it."""
         with start_run(self.warehouse, self.pipeline, self.options) as run:
             tables = self.warehouse.controlled_tables()
-            high = up_to or find_log_end(run, self.log, tables)
+            high = checked_lsn(up_to) if up_to else find_log_end(run, self.log, tables)
             if stage_only:
                 run.for_each(tables, lambda layout: self._stage(run, layout, tables[layout], high))
             else:
@@ -80,6 +80,15 @@ class CdcLoad:
                 self._load(run, due_tables(run, tables, high), high)
         return run.reports
 
+    def require_log_since(self, expired_through: str) -> None:
+        """Fail if a cleanup that removed the log up to a position may have taken unread changes.
+
+        The log cannot show that by itself, because gaps between its positions are normal.
+        """
+        lowest = _lowest_checkpoint(self.warehouse.controlled_tables())
+        if lowest is not None and lowest < checked_lsn(expired_through):
+            raise RuntimeError(f"the log after {lowest} has expired; take a baseline and repair")
+
     def catch_up(self) -> dict[str, Reports]:
         """Work off a backlog with one run per day of the log, and return the reports by run's end.
 

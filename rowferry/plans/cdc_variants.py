@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from rowferry.functions.lsn import lsn_text
 from rowferry.functions.times import month_text
 from rowferry.layouts import Layout, parents_first
-from rowferry.operators.changes import DELETE, FLAG, LOG_ORDER, has_op
+from rowferry.operators.changes import DELETE, FLAG, has_op
 from rowferry.operators.constraints import judge_changes
 from rowferry.operators.joins import broadcast_if_small
 from rowferry.operators.merge import CONVERGENT, Batch, merge
+from rowferry.operators.stacking import union_all
 from rowferry.plans.cdc_load import ConvergentLoad, Tables
 from rowferry.plans.run import Figures, Run, RunOptions
 from rowferry.plans.steps import staged_batch
@@ -25,6 +26,8 @@ class ValidatedLoad(ConvergentLoad):
     """Enforce the declared rules: a change that breaks one is held in quarantine, not applied.
 
     Parents are loaded before their children, so a child is judged against its parents' new state.
+    Held changes are judged again in every run. One leaves the quarantine when its parent has
+    arrived, or when a later change to its key takes its place.
     """
 
     pipeline = "validated_cdc_load"
@@ -34,17 +37,27 @@ class ValidatedLoad(ConvergentLoad):
         return self.warehouse.table("reports/validated_changes", layout.folder)
 
     def quarantine(self, layout: Layout) -> StoredTable:
+        """The held changes with their values, their ``outcome`` and the column at fault."""
         return self.warehouse.quarantine(self.pipeline, layout)
 
     def _load(self, run: Run, tables: Tables, high: str) -> None:
         for level in parents_first(tables):
             super()._load(run, {layout: tables[layout] for layout in level}, high)
 
+    def _changes(self, window: DataFrame, layout: Layout) -> DataFrame:
+        if self.quarantine(layout).exists():
+            held = self.quarantine(layout).read().withColumn("table_name", F.lit(layout.name))
+            window = union_all([window, held])
+        return super()._changes(window, layout)
+
     def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
         judged = run.step(layout, "validate", self._judge, layout, staged)
         is_held = F.col("outcome").startswith("held")
-        run.step(layout, "quarantine", self._hold, layout, judged.rows.where(is_held))
+
+        # The merge comes first, so that a released change is never in neither place.
         super()._apply(run, layout, judged.where(~is_held), end)
+        quarantine, held = self.quarantine(layout), judged.rows.where(is_held)
+        run.step(layout, "quarantine", lambda: {"rows_held": quarantine.replace(held)})
 
     def _judge(self, layout: Layout, staged: Batch) -> Batch:
         def target_of(parent: Layout) -> DataFrame:
@@ -54,12 +67,6 @@ class ValidatedLoad(ConvergentLoad):
         outcomes.replace(judge_changes(staged, layout, target_of, self.warehouse.layouts))
         return staged_batch(outcomes, layout.key)
 
-    def _hold(self, layout: Layout, held: DataFrame) -> Figures:
-        """Quarantine the changes that no earlier attempt at the window has put there."""
-        quarantine = self.quarantine(layout).create(held.schema)
-        new = held.join(quarantine.read(), list(LOG_ORDER), "left_anti")
-        return {"rows_held": quarantine.append(new)}
-
 
 class SoftDeleteLoad(ConvergentLoad):
     """Keep deleted rows with their last values, marked by ``is_deleted`` and ``deleted_at``.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowferry.functions.times import time_literal
+from rowferry.operators.constraints import key_problems
 from rowferry.operators.merge import ACTION, Batch, MergeRule, merge_actions, resulting_rows
 from rowferry.plans.run import Figures
 from rowferry.sources.tables import FILE, StoredTable
@@ -38,6 +39,13 @@ def copy_rows(rows: DataFrame, sink: Sink) -> Figures:
     return {"rows_read": rows_read, "rows_written": rows_written}
 
 
+def require_unique_keys(batch: Batch) -> None:
+    """Refuse a batch with a null or repeated key, which a merge would pass on to the target."""
+    problem = key_problems(batch.rows.selectExpr(f"{batch.key} AS row_key")).first()
+    if problem:
+        raise ValueError(f"{problem.row_count} staged rows have {batch.key} = {problem.row_key}")
+
+
 def staged_batch(staging: StoredTable, key: str) -> Batch:
     return Batch(staging.read(), key, staging.size())
 

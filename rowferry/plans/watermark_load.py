@@ -14,7 +14,7 @@ from rowferry.operators.merge import CONVERGENT, UPSERT, Batch
 from rowferry.operators.stacking import union_all
 from rowferry.operators.watermark import EMPTY_TABLE_WATERMARK, watermark_window
 from rowferry.plans.run import Figures, Reports, Run, RunOptions, start_run
-from rowferry.plans.steps import apply_batch, copy_rows, staged_batch
+from rowferry.plans.steps import apply_batch, copy_rows, require_unique_keys, staged_batch
 from rowferry.sources.readers import Source
 from rowferry.sources.tables import StoredTable
 from rowferry.sources.warehouse import Warehouse
@@ -45,7 +45,9 @@ class WatermarkLoad:
             def load(layout: Layout) -> None:
                 high = self._stage(run, layout, tables[layout].last_watermark)
                 if not stage_only:
-                    self._apply(run, layout, staged_batch(self.staging(layout), layout.key))
+                    staged = staged_batch(self.staging(layout), layout.key)
+                    run.step(layout, "check_keys", require_unique_keys, staged)
+                    self._apply(run, layout, staged)
                     run.step(layout, "checkpoint", advance, layout.name, high, run.now)
 
             run.for_each(tables, load)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from posixpath import dirname
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
@@ -34,10 +35,16 @@ class _Version:
     number: int
     schema: StructType
     files: list[str] = field(default_factory=list)
+    whole_folders: list[str] = field(default_factory=list)
     rows: int | None = 0
     partition_by: str | None = None
     notes: Notes = field(default_factory=dict)
 
+    def paths(self) -> list[str]:
+        """The files, named by folder where all in a folder are current, which is far faster."""
+        whole = set(self.whole_folders)
+        return self.whole_folders + [file for file in self.files if dirname(file) not in whole]
+
 
 class StoredTable:
     """A Parquet table with one writer at a time.
@@ -57,14 +64,14 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the DataFrame."""
         version = self._current()
-        return self._scan(version, version.files)
+        return self._scan(version, version.paths())
 
     def count(self) -> int:
         """The number of rows, as the files give it."""
         return self.read().count()
 
     def size(self) -> int:
-        """The number of rows, without a Spark job where the last write has told it."""
+        """The number of rows, which takes a Spark job only while adopted files are among them."""
         rows = self._current().rows
         return self.count() if rows is None else rows
 
@@ -100,19 +107,16 @@ class StoredTable:
         the columns that it looks at are read from the files that stay.
         """
         version = self._current()
-        touched = set(version.files)
-        if len(touched) > _FEW_FILES or (touched and version.partition_by):
-            located = self._scan(version, version.files).selectExpr(
-                "*", f"_metadata.file_path {FILE}"
-            )
-            touched = {
-                _plain_path(uri) for (uri,) in affected(located).select(FILE).distinct().collect()
-            }
-            if not touched.issubset(version.files):
-                raise RuntimeError(f"files were read that the table at {self.path} does not list")
+        touched = self._touched_files(version, affected)
         spared = [file for file in version.files if file not in touched]
-        rest = replace(version, files=spared, rows=None if spared else 0)
-        self._extend(rest, change(self._scan(version, sorted(touched))), notes)
+        old = self._scan(version, sorted(touched) if spared else version.paths())
+        rest = replace(
+            version,
+            files=spared,
+            whole_folders=sorted(set(version.whole_folders).difference(map(dirname, touched))),
+            rows=(version.rows and version.rows - old.count()) if spared else 0,
+        )
+        self._extend(rest, change(old), notes)
 
     def superseded_files(self) -> list[str]:
         """Files of older versions and stopped writes, which can go once no job uses the table."""
@@ -120,6 +124,15 @@ class StoredTable:
         present = self._files_in(self.path, version.schema)
         return sorted(set(present).difference(version.files))
 
+    def _touched_files(self, version: _Version, affected: Transform) -> set[str]:
+        if len(version.files) <= (0 if version.partition_by else _FEW_FILES):
+            return set(version.files)
+        rows = self._scan(version, version.paths()).withColumn(FILE, F.col("_metadata.file_path"))
+        touched = {_plain_path(uri) for (uri,) in affected(rows).select(FILE).distinct().collect()}
+        if not touched.issubset(version.files):
+            raise RuntimeError(f"files were read that the table at {self.path} does not list")
+        return touched
+
     def _extend(self, base: _Version, rows: DataFrame, notes: Notes | None) -> int:
         """Publish the next version, made of the files of ``base`` and new ones for ``rows``."""
         number, written = base.number + 1, Observation()
@@ -127,11 +140,13 @@ class StoredTable:
         counted = rows.select(base.schema.names).observe(written, F.expr("count(*) AS rows"))
         counted.write.parquet(folder, partitionBy=base.partition_by)
         count = written.get["rows"]
+        added = self._files_in(folder, base.schema) if count else []
         self._publish(
             replace(
                 base,
                 number=number,
-                files=base.files + (self._files_in(folder, base.schema) if count else []),
+                files=base.files + added,
+                whole_folders=base.whole_folders + sorted(set(map(dirname, added))),
                 rows=None if base.rows is None else base.rows + count,
                 notes={**base.notes, **(notes or {})},
             )

@@ -83,6 +83,19 @@ def test_a_table_with_nothing_to_load_is_reported_and_left_alone(shop, warehouse
     assert entry(warehouse) == before
 
 
+def test_a_log_that_expired_beyond_a_checkpoint_is_refused(shop, warehouse):
+    load = CdcLoad(shop.log(), warehouse, OPTIONS)
+    load.require_log_since(shop.lsn)
+    shop.delete(CUSTOMERS, 1)
+    with pytest.raises(RuntimeError, match="expired"):
+        load.require_log_since(shop.lsn)
+
+
+def test_a_misspelled_position_never_becomes_a_checkpoint(shop, warehouse):
+    with pytest.raises(ValueError, match="hex digits"):
+        CdcLoad(shop.log(), warehouse, OPTIONS).run("0xff")
+
+
 def test_only_listed_columns_are_copied(shop, warehouse):
     warehouse.control.replace(
         [replace(entry(warehouse), column_list="customer_id, customer_name, modified_date")]

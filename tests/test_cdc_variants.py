@@ -47,6 +47,23 @@ def test_changes_that_break_a_rule_are_held_once_with_their_reason(shop, tmp_pat
     ]
 
 
+@pytest.mark.parametrize("step", ["merge", "quarantine"])
+def test_a_held_change_leaves_when_its_parent_arrives_or_a_later_change_does(shop, tmp_path, step):
+    warehouse = shop.copied_to(tmp_path, CUSTOMERS, ORDERS)
+    shop.insert(ORDERS, order(4, customer_id=3), order(5, total_amount=Decimal(-1)))
+    ValidatedLoad(shop.log(), warehouse, OPTIONS).run()
+    shop.insert(CUSTOMERS, customer(3))
+    shop.delete(ORDERS, 5)
+
+    with pytest.raises(PlannedFailure):
+        ValidatedLoad(shop.log(), warehouse, failing_once(OPTIONS, ORDERS, step)).run()
+    load = ValidatedLoad(shop.log(), warehouse, OPTIONS)
+    load.run()
+
+    shop.assert_copied(warehouse)
+    assert load.quarantine(ORDERS).count() == 0
+
+
 def test_a_soft_deleted_row_stays_and_can_come_back(shop, tmp_path):
     warehouse = shop.copied_to(tmp_path, ORDERS)
 

@@ -122,6 +122,16 @@ def test_a_rerun_after_a_failure_loses_and_duplicates_nothing(shop, warehouse, s
     shop.assert_copied(warehouse)
 
 
+def test_a_source_that_repeats_a_key_is_refused_before_the_merge(shop, warehouse):
+    before = entry(warehouse)
+    shop.insert(CUSTOMERS, customer(4))
+    shop.tables[CUSTOMERS]["again"] = shop.tables[CUSTOMERS][4]
+    with pytest.raises(ValueError, match="2 staged rows have customer_id = 4"):
+        WatermarkLoad(shop, warehouse, OPTIONS).run()
+    assert warehouse.target(CUSTOMERS).count() == 3
+    assert entry(warehouse) == before
+
+
 def test_an_emptied_source_gives_the_watermark_of_1900(shop, warehouse):
     shop.tables[CUSTOMERS].clear()
     WatermarkLoad(shop, warehouse, OPTIONS).run()
