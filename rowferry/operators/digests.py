@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.numbers import floor_div, row_hash
 from rowferry.layouts import Layout
 from rowferry.operators.joins import join_spread
+from rowferry.sources.tables import StoredTable
 
 _HALVES = ("first_half", "second_half")
 
@@ -46,11 +47,17 @@ def compare_digests(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def within_ranges(hashed: DataFrame, ranges: DataFrame, range_count: int, width: int) -> DataFrame:
-    """The row digests whose key lies in one of the given ranges of ``width`` keys."""
-    placed = hashed.withColumn("range_no", floor_div(F.col("row_key"), width))
-    wanted = ranges.select("range_no")
-    inside = join_spread(placed, wanted, ["range_no"], "left_semi", right_size=range_count)
+def disagreeing_ranges(source: DataFrame, target: DataFrame, width: int) -> DataFrame:
+    """The ranges of ``width`` keys in which two sides' row digests are not the same."""
+    compared = compare_digests(range_digests(source, width), range_digests(target, width))
+    return compared.where("NOT in_sync")
+
+
+def within_ranges(rows: DataFrame, key: str, ranges: StoredTable, width: int) -> DataFrame:
+    """The rows whose key lies in one of the given ranges of ``width`` keys."""
+    placed = rows.withColumn("range_no", floor_div(F.col(key), width))
+    wanted = ranges.read().select("range_no")
+    inside = join_spread(placed, wanted, ["range_no"], "left_semi", right_size=ranges.size())
     return inside.drop("range_no")
 
 

@@ -1,18 +1,15 @@
-"""CDC loads that also keep a reporting table current, at the cost of the changes alone.
-
-Each builds its table from the targets on the first run. From then on it must be the only job
-that changes those targets, because it learns of changes only through its own batches.
-"""
+"""CDC loads that also keep a reporting table current, at the cost of the changes alone."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from rowferry.layouts import Layout
 from rowferry.operators.changes import DELETE, FLAG, has_op, with_flag
-from rowferry.operators.merge import CONVERGENT, Batch
+from rowferry.operators.merge import Batch
 from rowferry.operators.rows import lookup
 from rowferry.operators.sales_reports import (
     lines_reached,
@@ -29,7 +26,47 @@ from rowferry.sources.files import materialize
 from rowferry.sources.tables import StoredTable
 
 
-class RevenueSummaryLoad(ConvergentLoad):
+class DerivingLoad(ConvergentLoad, ABC):
+    """A load that keeps the table ``name``, which is derived from the targets ``inputs``.
+
+    It learns of changes only through its own batches. So it builds the table afresh on its first
+    run, and whenever another job has changed one of those targets.
+    """
+
+    name: str
+    inputs: tuple[Layout, ...]
+
+    @property
+    def table(self) -> StoredTable:
+        return self.warehouse.table("derived", self.name)
+
+    @abstractmethod
+    def _derive(self, *targets: DataFrame) -> DataFrame:
+        """The whole table, from the rows of its inputs."""
+
+    def _prepare(self, run: Run, layouts: Iterable[Layout]) -> None:
+        if self.table.exists() and all(map(self._is_reflected, self.inputs)):
+            return
+        versions = {layout.name: self.warehouse.target(layout).version() for layout in self.inputs}
+        rows = self._derive(*map(self._target, self.inputs))
+        run.step(None, "build", lambda: {"rows_written": self.table.replace(rows, notes=versions)})
+
+    def _is_reflected(self, layout: Layout) -> bool:
+        """Whether a target is as it was at the build, or as a merge of this load left it."""
+        target = self.warehouse.target(layout)
+        known = (self.table.notes().get(layout.name), target.notes().get(self.pipeline))
+        return target.version() in known
+
+    def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
+        target = self.warehouse.target(layout)
+        signature = {self.pipeline: target.version() + 1}
+        run.step(layout, "merge", apply_batch, target, staged, self.rule, signature)
+
+    def _target(self, layout: Layout) -> DataFrame:
+        return self.warehouse.target(layout).read()
+
+
+class RevenueSummaryLoad(DerivingLoad):
     """Keep the count and revenue of orders by day and status.
 
     A batch takes the old rows of its orders out of the summary and puts the new ones in. That
@@ -38,31 +75,26 @@ class RevenueSummaryLoad(ConvergentLoad):
     """
 
     pipeline = "revenue_summary_load"
+    name = "daily_revenue"
+    inputs = (ORDERS,)
 
-    @property
-    def summary(self) -> StoredTable:
-        return self.warehouse.table("derived", "daily_revenue")
-
-    def _prepare(self, run: Run, layouts: Iterable[Layout]) -> None:
-        if not self.summary.exists():
-            summary = revenue_summary(revenue_entries(self.warehouse.target(ORDERS).read()))
-            run.step(ORDERS, "build_summary", self.summary.replace, summary)
+    def _derive(self, *targets: DataFrame) -> DataFrame:
+        return revenue_summary(revenue_entries(*targets))
 
     def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
-        if layout == ORDERS and self.summary.notes().get("lsn") != end:
-            run.step(ORDERS, "refresh_summary", self._refresh, staged.rows, end)
+        if layout == ORDERS and self.table.notes().get("lsn") != end:
+            run.step(ORDERS, "refresh", self._refresh, staged.rows, end)
         super()._apply(run, layout, staged, end)
 
-    def _refresh(self, staged: DataFrame, end: str) -> Figures:
-        old = self.warehouse.target(ORDERS).read().join(staged, ORDERS.key, "left_semi")
-        new = staged.where(~has_op(DELETE))
-        refreshed = revenue_summary(
-            self.summary.read(), revenue_entries(old, -1), revenue_entries(new)
-        )
-        return {"summary_rows": self.summary.replace(refreshed, notes={"lsn": end})}
+    def _refresh(self, changes: DataFrame, end: str) -> Figures:
+        old = revenue_entries(self._target(ORDERS).join(changes, ORDERS.key, "left_semi"), -1)
+        new = revenue_entries(changes.where(~has_op(DELETE)))
+        summary = revenue_summary(self.table.read(), old, new)
+        notes = {**self.table.notes(), "lsn": end}
+        return {"summary_rows": self.table.replace(summary, notes=notes)}
 
 
-class SalesViewLoad(ConvergentLoad):
+class SalesViewLoad(DerivingLoad):
     """Keep a flat table of order lines with their order, customer and product.
 
     All targets are merged, then the lines that a change reaches are rebuilt, and only then do the
@@ -70,15 +102,11 @@ class SalesViewLoad(ConvergentLoad):
     """
 
     pipeline = "sales_view_load"
+    name = "sales_view"
+    inputs = (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
 
-    @property
-    def view(self) -> StoredTable:
-        return self.warehouse.table("derived", "sales_view")
-
-    def _prepare(self, run: Run, layouts: Iterable[Layout]) -> None:
-        if not self.view.exists():
-            tables = [self._target(layout) for layout in (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS)]
-            run.step(None, "build_view", self.view.replace, sales_view(*tables))
+    def _derive(self, *targets: DataFrame) -> DataFrame:
+        return sales_view(*targets)
 
     def _load(self, run: Run, tables: Tables, high: str) -> None:
         ends = {layout: max(high, entry.open_lsn or high) for layout, entry in tables.items()}
@@ -89,24 +117,19 @@ class SalesViewLoad(ConvergentLoad):
             return staged
 
         if changes := run.for_each(tables, merge_table):
-            run.step(None, "refresh_view", self._refresh, changes)
+            run.step(None, "refresh", self._refresh, changes)
         for layout, end in ends.items():
             self._checkpoint(run, layout, end)
 
     def _refresh(self, changes: Mapping[Layout, Batch]) -> Figures:
         key = ORDER_ITEMS.key
-        reached = lines_reached(self.view.read(), changes)
-        lines = materialize(
-            self._target(ORDER_ITEMS).join(reached, key, "left_semi"), "lines-reached"
-        )
-        orders = lookup(self._target(ORDERS), ORDERS, lines, ORDERS.columns[1:])
-        rebuilt = sales_view(lines, orders, self._target(CUSTOMERS), self._target(PRODUCTS))
-        batch = [with_flag(rebuilt, "U")]
+        all_lines, all_orders, customers, products = map(self._target, self.inputs)
+        reached = lines_reached(self.table.read(), changes)
+        lines = materialize(all_lines.join(reached, key, "left_semi"), "lines-reached")
+        orders = lookup(all_orders, ORDERS, lines, ORDERS.columns[1:])
+        batch = [with_flag(sales_view(lines, orders, customers, products), "U")]
         if ORDER_ITEMS in changes:
             batch.append(changes[ORDER_ITEMS].rows.where(has_op(DELETE)).select(key, FLAG))
-        staging = self.warehouse.table("staging", "sales_view")
+        staging = self.warehouse.table("staging", self.name)
         staging.replace(union_all(batch))
-        return apply_batch(self.view, staged_batch(staging, key), CONVERGENT)
-
-    def _target(self, layout: Layout) -> DataFrame:
-        return self.warehouse.target(layout).read()
+        return apply_batch(self.table, staged_batch(staging, key), self.rule)

@@ -111,9 +111,8 @@ def cut_over(
         repaired = {name: report.figures["rows_written"] for name, report in reports.items()}
         left = dict.fromkeys(repaired, 0)
         if any(repaired.values()):
-            left.update(
-                reconcile(source, warehouse, options).groupBy("table_name").count().collect()
-            )
+            found = reconcile(source, warehouse, options, digests_first=True)
+            left.update(found.groupBy("table_name").count().collect())
 
     ready = bool(left) and not any(left.values())
     report = small_frame(

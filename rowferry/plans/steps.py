@@ -12,7 +12,7 @@ from rowferry.functions.times import time_literal
 from rowferry.operators.constraints import key_problems
 from rowferry.operators.merge import ACTION, Batch, MergeRule, merge_actions, resulting_rows
 from rowferry.plans.run import Figures
-from rowferry.sources.tables import FILE, StoredTable
+from rowferry.sources.tables import FILE, Notes, StoredTable
 
 _ACTION_FIGURES = {
     "insert": "rows_inserted",
@@ -50,7 +50,9 @@ def staged_batch(staging: StoredTable, key: str) -> Batch:
     return Batch(staging.read(), key, staging.size())
 
 
-def apply_batch(target: StoredTable, batch: Batch, rule: MergeRule) -> Figures:
+def apply_batch(
+    target: StoredTable, batch: Batch, rule: MergeRule, notes: Notes | None = None
+) -> Figures:
     """Merge a batch into the files of a stored table that hold its keys.
 
     The actions are counted while the result is written, not in a pass of their own.
@@ -65,7 +67,7 @@ def apply_batch(target: StoredTable, batch: Batch, rule: MergeRule) -> Figures:
 
     figures = dict.fromkeys(_ACTION_FIGURES.values(), 0)
     if batch.size:
-        target.rewrite(lambda rows: batch.reaches(rows, FILE), merged)
+        target.rewrite(lambda rows: batch.reaches(rows, FILE), merged, notes)
         figures.update(tally.get)
     return {**figures, "target_rows": target.size()}
 

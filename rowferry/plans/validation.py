@@ -13,13 +13,14 @@ from rowferry.operators.compare import differences, key_sample, pair_rows
 from rowferry.operators.digests import (
     absent_from_filter,
     compare_digests,
+    disagreeing_ranges,
     key_filter,
     range_digests,
     row_digests,
     within_ranges,
 )
 from rowferry.operators.stacking import by_table, union_all
-from rowferry.plans.run import RunOptions, start_run
+from rowferry.plans.run import Figures, RunOptions, start_run
 from rowferry.sources.files import materialize
 from rowferry.sources.readers import Source
 from rowferry.sources.tables import scratch_table
@@ -27,18 +28,38 @@ from rowferry.sources.warehouse import Warehouse
 
 DRILL_WIDTHS = (32**4, 32**3, 32**2, 32, 1)
 
+_SCREEN_WIDTH = 4096
+
 
 def reconcile(
-    source: Source, warehouse: Warehouse, options: RunOptions = RunOptions()
+    source: Source,
+    warehouse: Warehouse,
+    options: RunOptions = RunOptions(),
+    *,
+    digests_first: bool = False,
 ) -> DataFrame:
-    """Report every key on which a target differs from its source."""
-    found = by_table(
-        warehouse.layouts,
-        lambda layout: differences(source.read(layout), warehouse.target(layout).read(), layout),
-    )
+    """Report every key on which a target differs from its source.
+
+    With ``digests_first``, only the rows of key ranges whose digests disagree are joined. That
+    takes a second scan but spares nearly all of the shuffle where few rows differ.
+    """
     report = warehouse.report("differences")
+
+    def differences_of(layout: Layout) -> DataFrame:
+        sides = [source.read(layout), warehouse.target(layout).read()]
+        if digests_first:
+            hashed = [row_digests(rows, layout) for rows in sides]
+            ranges = scratch_table(disagreeing_ranges(*hashed, _SCREEN_WIDTH), "disagreeing-ranges")
+            sides = [within_ranges(rows, layout.key, ranges, _SCREEN_WIDTH) for rows in sides]
+        return differences(*sides, layout)
+
     with start_run(warehouse, "reconcile", options) as run:
-        run.step(None, "compare", lambda: {"differences": report.replace(found)})
+
+        def compare() -> Figures:
+            found = run.for_each(warehouse.layouts, differences_of)
+            return {"differences": report.replace(by_table(found, found.get))}
+
+        run.step(None, "compare", compare)
     return report.read()
 
 
@@ -77,13 +98,12 @@ def drill_down(
     sides = suspects = [row_digests(rows, layout) for rows in (source, target)]
     levels = []
     for number, width in enumerate(widths, start=1):
-        compared = compare_digests(*(range_digests(hashed, width) for hashed in sides))
-        disagreeing = compared.where("NOT in_sync").selectExpr(
+        disagreeing = disagreeing_ranges(*sides, width).selectExpr(
             f"{number} AS round_no", "range_no", f"{width}L AS width", "source_rows", "target_rows"
         )
-        stored = scratch_table(disagreeing, "disagreeing-ranges")
-        levels.append(stored.read())
-        sides = [within_ranges(hashed, levels[-1], stored.size(), width) for hashed in suspects]
+        ranges = scratch_table(disagreeing, "disagreeing-ranges")
+        levels.append(ranges.read())
+        sides = [within_ranges(hashed, "row_key", ranges, width) for hashed in suspects]
         if number == 1:
             # Each side keeps the hashes of its suspect rows, so the tables are not read again.
             sides = suspects = [materialize(hashed, "suspects") for hashed in sides]

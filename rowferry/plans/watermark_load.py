@@ -55,14 +55,10 @@ class WatermarkLoad:
 
     def _stage(self, run: Run, layout: Layout, low: datetime | None) -> datetime:
         """Replace the staging table with the rows above ``low`` and return the new watermark."""
-        found = run.step(layout, "find_watermark", self.source.high_watermark, layout, retry=True)
-        high = found or EMPTY_TABLE_WATERMARK
-
-        def copy() -> Figures:
-            rows = watermark_window(self.source.read(layout), layout, low, high)
-            return copy_rows(with_flag(rows, None), self.staging(layout))
-
-        run.step(layout, "stage", copy, retry=True)
+        recent = run.step(layout, "find_watermark", self.source.recent, layout, low, retry=True)
+        high = recent.high_watermark or EMPTY_TABLE_WATERMARK
+        rows = with_flag(watermark_window(recent.rows, layout, low, high), None)
+        run.step(layout, "stage", copy_rows, rows, self.staging(layout), retry=True)
         return high
 
     def _apply(self, run: Run, layout: Layout, staged: Batch) -> None:

@@ -131,7 +131,7 @@ def revenue_summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = SalesData(spark, sf_dir)
     load = RevenueSummaryLoad(data.log, data.warehouse([ORDERS]), OPTIONS)
     load.run()
-    return load.summary.read()
+    return load.table.read()
 
 
 REVENUE_SUMMARY_REFRESH_SQL = f"""{WITH_TABLES}
@@ -146,7 +146,7 @@ def sales_view_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = SalesData(spark, sf_dir)
     load = SalesViewLoad(data.log, data.warehouse(), OPTIONS)
     load.run()
-    return load.view.read()
+    return load.table.read()
 
 
 SALES_VIEW_REFRESH_SQL = f"""{WITH_TABLES}

@@ -98,10 +98,9 @@ WATERMARK_EXTRACT_SQL = f"{WITH_TABLES} SELECT *, NULL::varchar AS cdc_operation
 def watermark_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source's orders between the stored watermark, excluded, and the present one."""
     data = SalesData(spark, sf_dir)
-    high = data.source.high_watermark(ORDERS) or watermark.EMPTY_TABLE_WATERMARK
-    return watermark.watermark_window(
-        data.source.read(ORDERS), ORDERS, data.watermark(ORDERS), high
-    )
+    low = data.watermark(ORDERS)
+    high, rows = data.source.recent(ORDERS, low)
+    return watermark.watermark_window(rows, ORDERS, low, high or watermark.EMPTY_TABLE_WATERMARK)
 
 
 WATERMARK_WINDOW_SQL = f"""{WITH_TABLES}

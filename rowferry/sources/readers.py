@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,16 @@ LOG_FIELDS = (
     Field("captured_at", TimestampNTZType()),
 )
 
+# A list of files travels with every task. If more files than this are needed, all are read.
+_MOST_NAMED_FILES = 20_000
+
+
+class Recent(NamedTuple):
+    """A table's greatest stamp, and at least those of its rows that lie above some watermark."""
+
+    high_watermark: datetime | None
+    rows: DataFrame
+
 
 class Source(ABC):
     """A set of tables that can be read in their declared layouts."""
@@ -41,6 +52,10 @@ class Source(ABC):
         """The table's greatest stamp, or None if it is empty."""
         return self.read(layout).agg(F.max(layout.stamp)).first()[0]
 
+    def recent(self, layout: Layout, watermark: datetime | None) -> Recent:
+        """What a watermark load needs. Sources override this to read less than the whole table."""
+        return Recent(self.high_watermark(layout), self.read(layout))
+
     def query(self, sql: str, *layouts: Layout) -> DataFrame:
         """The result of Spark SQL over some tables, each named in braces: ``{order_items}``."""
         tables = {layout.folder: self.read(layout) for layout in layouts}
@@ -63,6 +78,20 @@ class FolderSource(Source):
     def read(self, layout: Layout) -> DataFrame:
         return _read(self._spark, self.path(layout), layout.schema)
 
+    def recent(self, layout: Layout, watermark: datetime | None) -> Recent:
+        """Leave out the files without a newer stamp.
+
+        Spark does not use Parquet's statistics for times without a zone. But the scan of the stamp
+        column that finds the greatest stamp can just as well find that of each file.
+        """
+        rows, file = self.read(layout), F.col("_metadata.file_path")
+        files = rows.groupBy(file).agg(F.max(layout.stamp).alias("stamp")).dropna()
+        newest = dict(files.orderBy(F.desc("stamp")).take(_MOST_NAMED_FILES))
+        needed = [path for path, stamp in newest.items() if watermark is None or stamp > watermark]
+        if len(needed) < len(newest):
+            rows = rows.where(file.isin(needed))
+        return Recent(max(newest.values(), default=None), rows)
+
 
 class CatalogSource(Source):
     """Tables in Spark's catalog. In ``names``, ``{table}`` stands for the table."""

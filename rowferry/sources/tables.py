@@ -58,8 +58,12 @@ class StoredTable:
         self.path = path
         self._versions = Revisions(spark, f"{path}/_versions")
 
+    def version(self) -> int:
+        """A number that rises by one with every change, from 0 before the table exists."""
+        return self._versions.latest()
+
     def exists(self) -> bool:
-        return self._versions.latest() > 0
+        return self.version() > 0
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the DataFrame."""
@@ -93,7 +97,7 @@ class StoredTable:
         self, rows: DataFrame, *, partition_by: str | None = None, notes: Notes | None = None
     ) -> int:
         """Make ``rows`` the whole content and return their number."""
-        empty = _Version(self._versions.latest(), rows.schema, partition_by=partition_by)
+        empty = _Version(self.version(), rows.schema, partition_by=partition_by)
         return self._extend(empty, rows, notes)
 
     def append(self, rows: DataFrame) -> int:
@@ -164,7 +168,7 @@ class StoredTable:
         return sorted(_plain_path(uri) for uri in found)
 
     def _current(self) -> _Version:
-        number = self._versions.latest()
+        number = self.version()
         if not number:
             raise FileNotFoundError(f"there is no table at {self.path}")
         stored = json.loads(self._versions.read(number))

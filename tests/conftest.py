@@ -42,9 +42,8 @@ def folders(tmp_path_factory) -> dict[str, str]:
     return found
 
 
-@pytest.fixture(params=["broadcast", "sorted"])
-def merge_strategy(request, monkeypatch):
+@pytest.fixture(params=["small", "large"])
+def small_and_large(request, monkeypatch):
     """Run a test once as for a small batch and once as for one too large to broadcast."""
-    if request.param == "sorted":
+    if request.param == "large":
         monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 0)
-    return request.param

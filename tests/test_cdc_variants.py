@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from rowferry.operators.sales_reports import revenue_entries, revenue_summary, sales_view
+from rowferry.plans.cdc_load import CdcLoad
 from rowferry.plans.cdc_variants import MonthlyLoad, SoftDeleteLoad, ValidatedLoad
 from rowferry.plans.derived_tables import RevenueSummaryLoad, SalesViewLoad
 from rowferry.plans.drills import PlannedFailure, failing_once
@@ -78,7 +79,7 @@ def test_a_soft_deleted_row_stays_and_can_come_back(shop, tmp_path):
     assert marks() == (False, None, shop.lsn)
 
 
-def test_only_touched_months_are_rewritten_even_after_a_stop(shop, tmp_path, merge_strategy):
+def test_only_touched_months_are_rewritten_even_after_a_stop(shop, tmp_path, small_and_large):
     warehouse, month_of = shop.copied_to(tmp_path, ORDERS), {ORDERS: "order_date"}
     MonthlyLoad(shop.log(), warehouse, month_of, OPTIONS).run()
 
@@ -102,7 +103,7 @@ def test_only_touched_months_are_rewritten_even_after_a_stop(shop, tmp_path, mer
     assert after["2025-03"] == before["2025-03"] and after["2025-02"] != before["2025-02"]
 
 
-@pytest.mark.parametrize("step", ["refresh_summary", "merge", "checkpoint"])
+@pytest.mark.parametrize("step", ["refresh", "merge", "checkpoint"])
 def test_a_repeated_batch_counts_no_revenue_twice(shop, tmp_path, step):
     warehouse = shop.copied_to(tmp_path, ORDERS)
     shop.update(ORDERS, 1, status="Paid", total_amount=Decimal("12.50"))
@@ -112,10 +113,22 @@ def test_a_repeated_batch_counts_no_revenue_twice(shop, tmp_path, step):
 
     shop.update(ORDERS, 1, status=None, total_amount=None)
     load = RevenueSummaryLoad(shop.log(), warehouse, OPTIONS)
-    load.run()
+    assert "build" not in load.run()
 
     afresh = revenue_summary(revenue_entries(shop.read(ORDERS)))
-    assert sorted(load.summary.read().collect()) == sorted(afresh.collect())
+    assert sorted(load.table.read().collect()) == sorted(afresh.collect())
+
+
+def test_a_derived_table_is_built_afresh_after_another_job_changed_its_input(shop, tmp_path):
+    warehouse = shop.copied_to(tmp_path, ORDERS)
+    shop.delete(ORDERS, 1)
+    RevenueSummaryLoad(shop.log(), warehouse, OPTIONS).run()
+    shop.delete(ORDERS, 2)
+    CdcLoad(shop.log(), warehouse, OPTIONS).run()
+
+    load = RevenueSummaryLoad(shop.log(), warehouse, OPTIONS)
+    assert "build" in load.run()
+    assert [row.order_day.month for row in load.table.read().collect()] == [3]
 
 
 def test_the_sales_view_rebuilds_only_the_lines_that_a_change_reaches(shop, tmp_path):
@@ -129,10 +142,10 @@ def test_the_sales_view_rebuilds_only_the_lines_that_a_change_reaches(shop, tmp_
     assert warehouse.control.entries() == baseline
 
     load = SalesViewLoad(shop.log(), warehouse, OPTIONS)
-    figures = load.run()["refresh_view"].figures
+    figures = load.run()["refresh"].figures
 
     afresh = sales_view(
         *(shop.read(layout) for layout in (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS))
     )
-    assert by_key(load.view.read()) == by_key(afresh)
+    assert by_key(load.table.read()) == by_key(afresh)
     assert (figures["rows_updated"], figures["rows_deleted"]) == (2, 1)

@@ -12,6 +12,8 @@ from rowferry.plans.repair import (
     repair_targets,
     restore_targets,
 )
+from rowferry.plans.validation import reconcile
+from rowferry.queries.data import SalesData
 from rowferry.sales import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SALES
 from rowferry.sources.warehouse import Warehouse
 from tests.helpers import OPTIONS, Shop, by_key, customer, frame, line, order, product, settings
@@ -69,6 +71,14 @@ def test_conflicting_staged_rows_are_quarantined_and_leave_their_key_alone(spark
     assert sorted(row.city for row in quarantine.read().collect()) == ["Bexley", "Crewe"]
 
 
+def test_screening_by_digests_finds_the_same_differences(spark, folders, small_and_large):
+    data = SalesData(spark, folders["awkward"])
+    warehouse = data.warehouse_of(data.target)
+    plain = reconcile(data.source, warehouse, OPTIONS).collect()
+    screened = reconcile(data.source, warehouse, OPTIONS, digests_first=True).collect()
+    assert plain and sorted(screened) == sorted(plain)
+
+
 def test_a_repair_fixes_drift_and_leaves_pending_changes_to_the_load(shop, warehouse):
     control, rows = warehouse.control.entries(), shop.tables[CUSTOMERS]
     as_loaded = rows[3]

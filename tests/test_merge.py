@@ -28,7 +28,7 @@ OUTCOMES = [
 
 
 @pytest.mark.parametrize("rule, column", [(UPSERT, 2), (STRICT, 3), (CONVERGENT, 4)])
-def test_every_flag_with_and_without_a_match(spark, merge_strategy, rule, column):
+def test_every_flag_with_and_without_a_match(spark, small_and_large, rule, column):
     held = [(key, "old") for key, case in enumerate(OUTCOMES) if case[1]]
     target = small_frame(spark, [*held, (99, "untouched")], "id bigint, value string")
     staged = small_frame(
@@ -42,7 +42,7 @@ def test_every_flag_with_and_without_a_match(spark, merge_strategy, rule, column
     assert sorted(merge(once, batch, rule).collect()) == sorted(once.collect())
 
 
-def test_a_stored_merge_counts_its_actions_and_spares_other_files(spark, tmp_path, merge_strategy):
+def test_a_stored_merge_counts_its_actions_and_spares_other_files(spark, tmp_path, small_and_large):
     target = StoredTable(spark, str(tmp_path))
     target.replace(spark.range(0, 800_000, 1000, 8).withColumn("value", F.lit("old")))
     before = set(target.read().inputFiles())

@@ -110,7 +110,7 @@ def test_a_stream_that_fails_within_a_batch_resumes_without_counting_twice(
     assert run_stream() == [(1, 1, Decimal(10)), (2, 1, Decimal(25))]
 
 
-def test_a_late_change_splits_or_joins_periods(shop, warehouse, merge_strategy):
+def test_a_late_change_splits_or_joins_periods(shop, warehouse, small_and_large):
     for key, city in [(1, "Bexley"), (1, "Ashford"), (2, "Crewe"), (2, "Crewe")]:
         shop.update(CUSTOMERS, key, city=city)
     late = [row for row in shop.log_rows if row["commit_time"].minute in (2, 4)]

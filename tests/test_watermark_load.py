@@ -10,8 +10,11 @@ from rowferry.plans.run import RunOptions, read_run_log, start_run
 from rowferry.plans.steps import copy_rows
 from rowferry.plans.watermark_load import SweepingWatermarkLoad, WatermarkLoad
 from rowferry.sales import CUSTOMERS
+from rowferry.sources import readers
+from rowferry.sources.readers import FolderSource
+from rowferry.sources.tables import StoredTable
 from rowferry.sources.warehouse import Warehouse
-from tests.helpers import OPTIONS, Shop, by_key, customer
+from tests.helpers import OPTIONS, Shop, by_key, customer, frame
 
 
 @pytest.fixture
@@ -122,6 +125,36 @@ def test_a_rerun_after_a_failure_loses_and_duplicates_nothing(shop, warehouse, s
     shop.assert_copied(warehouse)
 
 
+def one_file_per_day(spark):
+    rows = [customer(day, modified_date=datetime(2025, 3, day)) for day in range(1, 5)]
+    return frame(spark, rows, CUSTOMERS.schema).repartitionByRange(4, "customer_id")
+
+
+@pytest.mark.parametrize("kind", ["plain", "stored"])
+def test_files_without_a_new_stamp_are_not_read_again(spark, tmp_path, kind):
+    by_day, path = one_file_per_day(spark), str(tmp_path / "my source" / "customers")
+    if kind == "stored":
+        StoredTable(spark, path).replace(by_day)
+    else:
+        by_day.write.parquet(path)
+
+    recent = FolderSource(spark, str(tmp_path / "my source")).recent(
+        CUSTOMERS, datetime(2025, 3, 2)
+    )
+
+    # The oldest file is corrupted on purpose, so that reading it would fail.
+    next(tmp_path.rglob("part-00000-*.parquet")).write_bytes(b"unreadable")
+    assert recent.high_watermark == datetime(2025, 3, 4)
+    assert sorted(by_key(recent.rows)) == [3, 4]
+
+
+def test_no_row_is_missed_when_too_many_files_are_needed_to_list(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(readers, "_MOST_NAMED_FILES", 2)
+    one_file_per_day(spark).write.parquet(str(tmp_path / "customers"))
+    recent = FolderSource(spark, str(tmp_path)).recent(CUSTOMERS, datetime(2025, 3, 1))
+    assert by_key(recent.rows).keys() >= {2, 3, 4}
+
+
 def test_a_source_that_repeats_a_key_is_refused_before_the_merge(shop, warehouse):
     before = entry(warehouse)
     shop.insert(CUSTOMERS, customer(4))
@@ -138,7 +171,7 @@ def test_an_emptied_source_gives_the_watermark_of_1900(shop, warehouse):
     assert entry(warehouse).last_watermark == datetime(1900, 1, 1)
 
 
-def test_the_sweep_finds_deletes_and_late_commits(shop, warehouse, merge_strategy):
+def test_the_sweep_finds_deletes_and_late_commits(shop, warehouse, small_and_large):
     shop.delete(CUSTOMERS, 2)
     shop.insert(CUSTOMERS, customer(4, modified_date=shop.clock - timedelta(hours=23)))
     load = SweepingWatermarkLoad(shop, warehouse, OPTIONS)
