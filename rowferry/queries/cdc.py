@@ -98,13 +98,13 @@ runs AS (
 ),
 assigned AS (FROM pending ASOF JOIN runs ON start_lsn <= to_lsn WHERE table_name = 'Orders'),
 batches AS (
-    SELECT round_no, cdc_operation AS flag, coalesce(
-        last_value(CASE cdc_operation WHEN 'I' THEN true WHEN 'D' THEN false END IGNORE NULLS)
-            OVER (
-            PARTITION BY row_key ORDER BY round_no
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-        row_key IN (SELECT order_id FROM tgt_orders)) AS held
+    SELECT round_no, cdc_operation AS flag,
+        coalesce(
+            last_value(if(flag = 'U', NULL, flag = 'I') IGNORE NULLS) OVER earlier,
+            row_key IN (SELECT order_id FROM tgt_orders)) AS held
     FROM ({net("assigned", "round_no, row_key")})
+    WINDOW earlier AS (
+        PARTITION BY row_key ORDER BY round_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 counts AS (
     SELECT round_no, to_lsn, count(flag) AS staged,

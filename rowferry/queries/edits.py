@@ -67,8 +67,8 @@ flags AS (
     SELECT order_id, string_agg(cdc_operation, '') AS flag FROM ({_FLAGGED}) GROUP BY order_id
 )
 SELECT order_id, staged_rows, held AS matched,
-    CASE WHEN versions > 1 THEN 'conflict'
-    WHEN held THEN 'update' ELSE 'insert' END AS upsert_action,
+    CASE WHEN versions > 1 THEN 'conflict' WHEN held THEN 'update'
+        ELSE 'insert' END AS upsert_action,
     CASE WHEN length(flag) > 1 THEN 'conflict' WHEN held AND flag = 'D' THEN 'delete'
         WHEN held AND flag = 'U' THEN 'update' WHEN NOT held AND flag = 'I' THEN 'insert'
         ELSE 'ignore' END AS strict_action,

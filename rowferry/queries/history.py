@@ -20,6 +20,7 @@ from rowferry.queries.shared_sql import (
     STACKED,
     WITH_TABLES,
     differing_keys,
+    latest,
     time_text,
     union_by_name,
 )
@@ -44,8 +45,8 @@ changed AS ({differing_keys("target")})
 SELECT '{_CAPTURE_LSN}' AS start_lsn, if(difference = 'extra', 1, 3) AS op_code, {STACKED}
 FROM target JOIN changed USING ({KEY})
 UNION ALL
-SELECT '{_CAPTURE_LSN}', if(difference = 'missing', 2, 4), {STACKED} FROM source JOIN changed
-    USING ({KEY})
+SELECT '{_CAPTURE_LSN}', if(difference = 'missing', 2, 4), {STACKED}
+FROM source JOIN changed USING ({KEY})
 """
 
 
@@ -73,10 +74,7 @@ def version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 VERSION_HISTORY_SQL = f"""{WITH_TABLES},
-states AS (
-    FROM changes QUALIFY row_number()
-        OVER (PARTITION BY {KEY}, start_lsn ORDER BY {NEWEST_FIRST}) = 1
-)
+states AS ({latest("changes", f"{KEY}, start_lsn")})
 SELECT {STACKED}, count(*) FILTER (op_code != 1) OVER past AS version_no, start_lsn AS from_lsn,
     lead(start_lsn) OVER past AS to_lsn, commit_time AS valid_from,
     lead(commit_time) OVER past AS valid_to, to_lsn IS NULL AS is_current
@@ -123,9 +121,11 @@ marked AS (
     FROM keyed JOIN etl_control USING (table_name)
 )
 SELECT start_lsn, seqval, op_code, commit_time, {STACKED}
-FROM marked WHERE NOT processed OR op_code IN (1, 2, 4)
-QUALIFY NOT processed OR row_number()
-    OVER (PARTITION BY {KEY}, processed ORDER BY {NEWEST_FIRST}) = 1
+FROM (
+    FROM marked WHERE NOT processed
+    UNION ALL
+    {latest("marked WHERE processed AND op_code IN (1, 2, 4)")}
+)
 """
 
 
@@ -151,9 +151,8 @@ ASOF LEFT JOIN (FROM numbered WHERE table_name = 'Products') p
 def key_change_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every key change, with the key at which the row finally ends up."""
     data = SalesData(spark, sf_dir)
-    return data.empty_warehouse().publish_report(
-        "key_mapping", follow_moves(key_moves(data.log, SALES))
-    )
+    mapping = follow_moves(key_moves(data.log, SALES))
+    return data.empty_warehouse().publish_report("key_mapping", mapping)
 
 
 KEY_CHANGE_CHAINS_SQL = f"""{WITH_TABLES},

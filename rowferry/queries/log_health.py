@@ -22,8 +22,7 @@ WITH log AS (
     FROM change_log
 )
 SELECT table_name, min(lsn) AS first_lsn, max(lsn) AS last_lsn, {LOG_END} AS max_lsn,
-    last_processed_lsn,
-    last_processed_lsn IS DISTINCT FROM {LOG_END} AS has_changes,
+    last_processed_lsn, last_processed_lsn IS DISTINCT FROM {LOG_END} AS has_changes,
     count(*) FILTER (lsn > last_processed_lsn) AS pending_rows,
     min(commit_time) FILTER (lsn > last_processed_lsn) AS oldest_pending
 FROM etl_control LEFT JOIN log USING (table_name) GROUP BY table_name, last_processed_lsn
@@ -96,8 +95,8 @@ def hot_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 HOT_ROWS_SQL = f"""{WITH_TABLES}
-SELECT table_name, row_number() OVER (PARTITION BY table_name ORDER BY count(*) DESC, row_key)::int
-    AS place,
+SELECT table_name,
+    row_number() OVER (PARTITION BY table_name ORDER BY count(*) DESC, row_key)::int AS place,
     row_key, count(*) AS changes, count(DISTINCT start_lsn) AS transactions,
     count(*) / sum(count(*)) OVER (PARTITION BY table_name) AS share
 FROM changes GROUP BY {KEY} QUALIFY place <= 20

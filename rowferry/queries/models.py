@@ -35,8 +35,8 @@ def change_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CHANGE_VOLUME_FORECAST_SQL = f"""{WITH_TABLES}, {_COUNTS},
 hours AS (
-    SELECT table_name, unnest(range(TIMESTAMP '2025-03-01', TIMESTAMP '2025-03-29',
-        INTERVAL 1 HOUR)) AS hour_start
+    SELECT table_name,
+        unnest(range(TIMESTAMP '2025-03-01', TIMESTAMP '2025-03-29', INTERVAL 1 HOUR)) AS hour_start
     FROM names
 ),
 filled AS (

@@ -20,9 +20,8 @@ def _on_both_sides(
     data: SalesData, check: Callable[[Source, Layout], DataFrame], layouts: Sequence[Layout] = SALES
 ) -> DataFrame:
     def checked(name: str, side: Source) -> DataFrame:
-        return data.by_table(lambda layout: check(side, layout), layouts).selectExpr(
-            f"'{name}' AS side", "*"
-        )
+        findings = data.by_table(lambda layout: check(side, layout), layouts)
+        return findings.selectExpr(f"'{name}' AS side", "*")
 
     return union_all([checked("source", data.source), checked("target", data.target)])
 
@@ -121,7 +120,6 @@ WITH totals AS (
     FROM tgt_orders LEFT JOIN tgt_order_items USING (order_id) GROUP BY ALL
 )
 SELECT order_id, if(line_count = 0, 'no_lines', 'total_differs') AS problem, line_count,
-    total_amount,
-    line_total, total_amount - line_total AS gap
+    total_amount, line_total, total_amount - line_total AS gap
 FROM totals WHERE line_count = 0 OR total_amount != line_total
 """

@@ -29,16 +29,21 @@ def union_by_name(selects: Iterable[str]) -> str:
     return "\nUNION ALL BY NAME\n".join(selects)
 
 
+def latest(rows: str, group: str = KEY) -> str:
+    """The last of some log rows in each group."""
+    newest = f"row_number() OVER (PARTITION BY {group} ORDER BY {NEWEST_FIRST}) = 1"
+    return f"FROM {rows} QUALIFY {newest}"
+
+
 def net(changes: str, window: str = KEY) -> str:
     """The net change of each key within each window, flagged in ``cdc_operation``."""
     return f"""
-        SELECT *, CASE WHEN op_code = 1 THEN 'D'
-            WHEN first_op = 2 THEN 'I' ELSE 'U' END AS cdc_operation
+        SELECT *,
+            CASE WHEN op_code = 1 THEN 'D' WHEN first_op = 2 THEN 'I' ELSE 'U' END AS cdc_operation
         FROM (
             SELECT *, first_value(op_code) OVER (
                 PARTITION BY {window} ORDER BY start_lsn, seqval, op_code) AS first_op
-            FROM {changes}
-            QUALIFY row_number() OVER (PARTITION BY {window} ORDER BY {NEWEST_FIRST}) = 1
+            {latest(changes, window)}
         )
         WHERE NOT (first_op = 2 AND op_code = 1)"""
 
@@ -81,9 +86,7 @@ pending AS (
     SELECT changes.* FROM changes JOIN etl_control USING (table_name)
     WHERE start_lsn > last_processed_lsn
 ),
-last_pending AS (
-    FROM pending QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {NEWEST_FIRST}) = 1
-),
+last_pending AS ({latest("pending")}),
 net_pending AS ({net("pending")}),
 converged AS (
     SELECT {STACKED} FROM target ANTI JOIN last_pending USING ({KEY})

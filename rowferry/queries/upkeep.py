@@ -62,9 +62,8 @@ def repair_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     def labelled(layout: Layout) -> DataFrame:
         flags = warehouse.staging(REPAIR, layout).read().select(layout.key, FLAG)
         repair = f"decode({FLAG}, 'I', 'inserted', 'U', 'updated', 'none') AS repair"
-        return warehouse.target(layout).read().join(flags, layout.key, "left").selectExpr(
-            *layout.columns, repair
-        )
+        repaired = warehouse.target(layout).read()
+        return repaired.join(flags, layout.key, "left").selectExpr(*layout.columns, repair)
 
     return stack(SALES, labelled)
 
@@ -72,8 +71,8 @@ def repair_target(spark: SparkSession, sf_dir: str) -> DataFrame:
 REPAIR_TARGET_SQL = f"""{WITH_TABLES}
 SELECT *, 'none' AS repair FROM target SEMI JOIN pending USING ({KEY})
 UNION ALL
-SELECT {STACKED}, CASE difference WHEN 'missing' THEN 'inserted'
-    WHEN 'different' THEN 'updated' ELSE 'none' END
+SELECT {STACKED},
+    CASE difference WHEN 'missing' THEN 'inserted' WHEN 'different' THEN 'updated' ELSE 'none' END
 FROM source ANTI JOIN pending USING ({KEY}) LEFT JOIN ({differing_keys("target")}) USING ({KEY})
 """
 

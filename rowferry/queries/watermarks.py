@@ -11,7 +11,7 @@ from rowferry.plans.drills import rehearse_watermark_recovery
 from rowferry.plans.run import read_run_log
 from rowferry.plans.watermark_load import SweepingWatermarkLoad, WatermarkLoad
 from rowferry.queries.data import OPTIONS, SalesData, stacked_targets
-from rowferry.queries.shared_sql import KEY, NEWEST_FIRST, ORDER_COLUMNS, WITH_TABLES, time_text
+from rowferry.queries.shared_sql import KEY, ORDER_COLUMNS, WITH_TABLES, latest, time_text
 from rowferry.sales import ORDERS, SALES
 
 _NO_ROWS = "TIMESTAMP '1900-01-01'"
@@ -154,10 +154,9 @@ def watermark_blind_spots(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-WATERMARK_BLIND_SPOTS_SQL = f"""{WITH_TABLES},
-latest AS (FROM changes QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {NEWEST_FIRST}) = 1)
+WATERMARK_BLIND_SPOTS_SQL = f"""{WITH_TABLES}
 SELECT {KEY}, if(op_code = 1, 'deleted', 'stale_stamp') AS reason, commit_time, modified_date
-FROM latest JOIN etl_control USING (table_name)
+FROM ({latest("changes")}) JOIN etl_control USING (table_name)
     LEFT JOIN (SELECT {KEY}, true AS held FROM target) USING ({KEY})
 WHERE (last_watermark IS NULL OR commit_time > last_watermark)
     AND if(op_code = 1, held, modified_date <= last_watermark)
