@@ -31,38 +31,45 @@ class Nearest:
     value: Column
     backwards: bool = False
 
-    def over_rows(self, passed: WindowSpec) -> Column:
-        return F.last(self.value, ignorenulls=True).over(passed)
+    def over_rows(self, name: str, group: Sequence[str], order: Sequence[str]) -> Column:
+        # Both directions use the same order, so that one sort serves all scans.
+        offset = F.expr(f"{'lead' if self.backwards else 'lag'}({name}) IGNORE NULLS")
+        return offset.over(Window.partitionBy(*group).orderBy(*order))
 
-    def of_slice(self) -> Column:
+    def of_slice(self, name: str) -> Column:
         outermost = F.min_by if self.backwards else F.max_by
-        return outermost(self.value, F.when(F.isnotnull(self.value), F.col("_place")))
+        return outermost(name, F.expr(f"if({name} IS NULL, NULL, _place)"))
 
-    def over_slices(self, summary: str, passed: WindowSpec) -> Column:
-        return F.last(summary, ignorenulls=True).over(passed)
+    def over_slices(self, name: str) -> Column:
+        return self.over_rows(name, ["_group"], ["_slice"])
 
-    def combine(self, within: Column, carried: str) -> Column:
+    def combine(self, within: str, carried: str) -> Column:
         return F.coalesce(within, carried)
 
 
 @dataclass(frozen=True)
 class RunningCount:
-    """How many rows meet ``condition`` up to and including a row; from the end if ``backwards``."""
+    """The rows with a true ``value`` up to and including a row; from the end if ``backwards``."""
 
-    condition: Column
+    value: Column
     backwards: bool = False
 
-    def over_rows(self, passed: WindowSpec) -> Column:
-        return F.count_if(self.condition).over(passed) + F.when(self.condition, 1).otherwise(0)
+    def over_rows(self, name: str, group: Sequence[str], order: Sequence[str]) -> Column:
+        return F.count_if(name).over(self._passed(group, order, Window.currentRow))
+
+    def of_slice(self, name: str) -> Column:
+        return F.count_if(name)
 
-    def of_slice(self) -> Column:
-        return F.count_if(self.condition)
+    def over_slices(self, name: str) -> Column:
+        return F.sum(name).over(self._passed(["_group"], ["_slice"], -1))
 
-    def over_slices(self, summary: str, passed: WindowSpec) -> Column:
-        return F.sum(summary).over(passed)
+    def combine(self, within: str, carried: str) -> Column:
+        return F.expr(f"{within} + coalesce({carried}, 0)")
 
-    def combine(self, within: Column, carried: str) -> Column:
-        return within + F.zeroifnull(carried)
+    def _passed(self, group: Sequence[str], order: Sequence[str], end: int) -> WindowSpec:
+        direction = F.desc if self.backwards else F.asc
+        window = Window.partitionBy(*group).orderBy(*map(direction, order))
+        return window.rowsBetween(Window.unboundedPreceding, end)
 
 
 class OrderedGroups:
@@ -88,31 +95,32 @@ class OrderedGroups:
 
     def scan(self, rows: DataFrame, **scans: Nearest | RunningCount) -> DataFrame:
         """Add one column per scan."""
+        valued = rows.withColumns({name: scan.value for name, scan in scans.items()})
+
+        def windows(*group: str) -> dict[str, Column]:
+            return {name: scan.over_rows(name, group, self._order) for name, scan in scans.items()}
+
         if not self._cuts:
-            return rows.withColumns(
-                {
-                    name: scan.over_rows(_passed(self._group, self._order, scan.backwards))
-                    for name, scan in scans.items()
-                }
-            )
+            return valued.withColumns(windows(*self._group))
 
         cuts = F.broadcast(rows.sparkSession.createDataFrame(self._cuts))
-        placed = self._placed(rows)
-        summaries = (
+        placed = self._placed(valued)
+        carried = (
             self._sliced(placed.join(cuts, "_group", "left_semi"), cuts)
             .groupBy("_group", "_slice")
-            .agg(*(scan.of_slice().alias(name) for name, scan in scans.items()))
+            .agg(*(scan.of_slice(name).alias(name) for name, scan in scans.items()))
+            .withColumns({f"_carried_{name}": scans[name].over_slices(name) for name in scans})
+            .drop(*scans)
         )
-        carried, results = {}, []
-        for name, scan in scans.items():
-            carried[name] = scan.over_slices(name, _passed(["_group"], ["_slice"], scan.backwards))
-            within = scan.over_rows(_passed([*self._group, "_slice"], self._order, scan.backwards))
-            results.append(scan.combine(within, name).alias(name))
-        sliced = self._sliced(placed, cuts)
-        joined = sliced.join(
-            F.broadcast(summaries.withColumns(carried)), ["_group", "_slice"], "left"
+        within_slices = self._sliced(placed, cuts).withColumns(windows(*self._group, "_slice"))
+
+        # Packing the group again after the window keeps that copy of it out of the shuffle.
+        return (
+            self._placed(within_slices)
+            .join(F.broadcast(carried), ["_group", "_slice"], "left")
+            .withColumns({name: scans[name].combine(name, f"_carried_{name}") for name in scans})
+            .select(valued.columns)
         )
-        return joined.select(*rows.columns, *results)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(

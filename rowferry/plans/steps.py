@@ -41,9 +41,9 @@ def copy_rows(rows: DataFrame, sink: Sink) -> Figures:
 
 def require_unique_keys(batch: Batch) -> None:
     """Refuse a batch with a null or repeated key, which a merge would pass on to the target."""
-    problem = key_problems(batch.rows.selectExpr(f"{batch.key} AS row_key")).first()
-    if problem:
-        raise ValueError(f"{problem.row_count} staged rows have {batch.key} = {problem.row_key}")
+    problems = key_problems(batch.rows.selectExpr(f"{batch.key} AS row_key"))
+    if worst := problems.orderBy(F.desc("row_count")).first():
+        raise ValueError(f"{worst.row_count} staged rows have {batch.key} = {worst.row_key}")
 
 
 def staged_batch(staging: StoredTable, key: str) -> Batch:

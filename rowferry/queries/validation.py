@@ -36,8 +36,9 @@ def control_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CONTROL_TOTALS_SQL = f"""{WITH_TABLES}
-SELECT CASE grouping(order_month, status) WHEN 0 THEN 'detail'
-    WHEN 1 THEN 'month' ELSE 'total' END AS level,
+SELECT
+    CASE grouping(order_month, status)
+        WHEN 0 THEN 'detail' WHEN 1 THEN 'month' ELSE 'total' END AS level,
     order_month, status,
     count(*) FILTER (side = 'source') AS source_orders,
     count(*) FILTER (side = 'target') AS target_orders,
@@ -88,8 +89,8 @@ def _mismatches_sql(layout: Layout, column: str) -> str:
             count(*) FILTER (kind = 3) AS space_rows, count(*) FILTER (kind = 4) AS case_rows,
             count(*) FILTER (kind = 5) AS other_rows
         FROM (
-            SELECT CASE WHEN {a} IS NOT DISTINCT
-            FROM {b} THEN 1 WHEN {a} IS NULL OR {b} IS NULL THEN 2
+            SELECT CASE WHEN {a} IS NOT DISTINCT FROM {b} THEN 1
+                WHEN {a} IS NULL OR {b} IS NULL THEN 2
                 WHEN trim({a}, ' ') = trim({b}, ' ') THEN 3
                 WHEN translate(trim({a}, ' '), {letters}) = translate(trim({b}, ' '), {letters})
                     THEN 4
