@@ -17,7 +17,7 @@ from rowferry.functions.lsn import normalize_lsn
 from rowferry.functions.times import time_literal
 from rowferry.functions.values import parse_value
 from rowferry.layouts import Field, Layout
-from rowferry.operators.changes import is_known_op
+from rowferry.operators.changes import DELETE, UPDATE
 from rowferry.sources.csv import MISSHAPEN
 
 
@@ -75,17 +75,14 @@ def change_export_fields(layout: Layout) -> tuple[Field, ...]:
 
 
 def type_change_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """Type exported changes, giving all spellings of a position one form."""
+    """Type exported changes. Positions get one spelling; an unknown operation is a bad value."""
     fields = change_export_fields(layout)
-    position = normalize_lsn(F.col("start_lsn"))
-    typed = type_records(records, fields, parsers={"start_lsn": position})
-    unknown_op = F.isnull("reason") & ~is_known_op()
-    return typed.withColumns(
-        {
-            "reason": F.when(unknown_op, "unknown_op").otherwise(F.col("reason")),
-            "column_name": F.when(unknown_op, "op_code").otherwise(F.col("column_name")),
-        }
-    )
+    op_code = parse_value(F.col("op_code"), next(f for f in fields if f.name == "op_code"))
+    parsers = {
+        "start_lsn": normalize_lsn(F.col("start_lsn")),
+        "op_code": F.when(op_code.between(DELETE, UPDATE), op_code),
+    }
+    return type_records(records, fields, parsers=parsers)
 
 
 def _fault(reason: str, column: str | None = None) -> str:

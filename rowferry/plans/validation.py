@@ -20,10 +20,11 @@ from rowferry.operators.digests import (
     within_ranges,
 )
 from rowferry.operators.stacking import by_table, union_all
+from rowferry.parallel import in_parallel
 from rowferry.plans.run import Figures, RunOptions, start_run
 from rowferry.sources.files import materialize
 from rowferry.sources.readers import Source
-from rowferry.sources.tables import scratch_table
+from rowferry.sources.tables import StoredTable, scratch_table
 from rowferry.sources.warehouse import Warehouse
 
 DRILL_WIDTHS = (32**4, 32**3, 32**2, 32, 1)
@@ -95,19 +96,29 @@ def drill_down(
     """The key ranges that disagree at each width, looking only inside those of the width before."""
     if any(wider % narrower for wider, narrower in pairwise(widths)):
         raise ValueError("each width must divide the one before it")
-    sides = suspects = [row_digests(rows, layout) for rows in (source, target)]
-    levels = []
-    for number, width in enumerate(widths, start=1):
-        disagreeing = disagreeing_ranges(*sides, width).selectExpr(
-            f"{number} AS round_no", "range_no", f"{width}L AS width", "source_rows", "target_rows"
+
+    def level(sides: Sequence[DataFrame], width: int) -> StoredTable:
+        ranges = disagreeing_ranges(*sides, width).selectExpr(
+            f"{widths.index(width) + 1} AS round_no",
+            "range_no",
+            f"{width}L AS width",
+            "source_rows",
+            "target_rows",
         )
-        ranges = scratch_table(disagreeing, "disagreeing-ranges")
-        levels.append(ranges.read())
-        sides = [within_ranges(hashed, "row_key", ranges, width) for hashed in suspects]
-        if number == 1:
-            # Each side keeps the hashes of its suspect rows, so the tables are not read again.
-            sides = suspects = [materialize(hashed, "suspects") for hashed in sides]
-    return union_all(levels)
+        return scratch_table(ranges, "disagreeing-ranges")
+
+    hashed = [row_digests(rows, layout) for rows in (source, target)]
+    levels = [level(hashed, widths[0])]
+
+    # Each side keeps the hashes of its suspect rows, so the tables are not read again.
+    def keep_suspects(side: DataFrame) -> DataFrame:
+        return materialize(within_ranges(side, "row_key", levels[0], widths[0]), "suspects")
+
+    suspects = in_parallel(source.sparkSession, keep_suspects, hashed).values()
+    for wider, width in pairwise(widths):
+        inside = [within_ranges(side, "row_key", levels[-1], wider) for side in suspects]
+        levels.append(level(inside, width))
+    return union_all(ranges.read() for ranges in levels)
 
 
 def screen_deleted_keys(source: Source, warehouse: Warehouse, layout: Layout) -> DataFrame:

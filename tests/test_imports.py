@@ -108,8 +108,11 @@ def test_an_ingested_export_is_a_log_that_the_cdc_load_reads(warehouse, tmp_path
     CdcLoad(log.read(), warehouse, OPTIONS).run()
 
     assert sorted(by_key(warehouse.target(PRODUCTS).read())) == [1, 2, 7]
-    faults = quarantine.read().select("reason", "column_name").collect()
-    assert sorted(map(tuple, faults)) == [("bad_value", "start_lsn"), ("unknown_op", "op_code")]
+    faults = quarantine.read().select("reason", "column_name", "record_text").collect()
+    assert sorted(map(tuple, faults)) == [
+        ("bad_value", "op_code", f"0x20,1,9,{image}"),
+        ("bad_value", "start_lsn", f"0xZ,1,1,{image}"),
+    ]
 
 
 def test_an_unfit_outside_row_is_quarantined_with_its_original_values(spark, warehouse):
