@@ -1,5 +1,9 @@
 """Keep copies of database tables in step with their source, on Spark."""
 
+import logging
+
 from rowferry.layouts import Field, Layout
 
 __all__ = ["Field", "Layout"]
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())
