@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 MOST_BROADCAST_ROWS = 1_000_000
 
 # The heaviest keys are salted. Lesser skew is left to Spark's adaptive splitting of partitions.
-_MOST_HOT_KEYS = 100
 _LEAST_HOT_ROWS = 1000
 
+# The counters that the sketch keeps per key it is asked for, and the most that Spark allows it.
+_COUNTERS_PER_KEY = 16
+_MOST_COUNTERS = 1_000_000
+
 
 def can_broadcast(size: int | None) -> bool:
     """Whether a number of narrow rows is known, and low enough to send to every executor."""
@@ -33,9 +36,11 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
 
     A frequent-items sketch finds them in one scan of the key columns, without a shuffle of rows.
     """
-    sketch = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(_MOST_HOT_KEYS))
+    most = min(2 * shuffle_partitions(rows), _MOST_COUNTERS // _COUNTERS_PER_KEY)
+    counters = max(most * _COUNTERS_PER_KEY, 10_000)
+    sketch = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(most), F.lit(counters))
     total, heaviest = rows.agg(F.count("*"), sketch).first()
-    threshold = max(_LEAST_HOT_ROWS, total // (2 * shuffle_partitions(rows)))
+    threshold = max(_LEAST_HOT_ROWS, total // most)
     return [key for key, count in heaviest if count > threshold]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from rowferry.layouts import Layout
 from rowferry.parallel import PARALLEL_TABLES, Result, in_parallel
-from rowferry.sources.files import write_new_text
+from rowferry.sources.files import write_new_file
 from rowferry.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -150,7 +150,8 @@ class Run:
         line = json.dumps(record)
         logger.log(logging.WARNING if record["outcome"] == "failed" else logging.INFO, line)
         name = f"{self.run_id}-{record['step_no']:04d}-{record['outcome']}.json"
-        write_new_text(self._warehouse.spark, f"{self._warehouse.run_log_path}/{name}", line)
+        path = f"{self._warehouse.run_log_path}/{name}"
+        write_new_file(self._warehouse.spark, path, line.encode())
 
 
 @contextmanager

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from contextlib import closing
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +21,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowferry-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/rowferry/{purpose}-{uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write rows to the shared scratch folder and read them back.
 
     That cuts their lineage in a way that outlives any executor, and tells Spark their real size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -48,12 +49,12 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
         raise FileExistsError(f"{destination} exists already; is another job writing there?")
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, which readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
     system, file = _resolve(spark, draft)
     with closing(system.create(file, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     move(spark, draft, path)
 
 
@@ -82,7 +83,7 @@ class Revisions:
             return bytes(stream.readAllBytes()).decode()
 
     def write(self, number: int, text: str) -> None:
-        write_new_text(self._spark, self.path(number), text)
+        write_new_file(self._spark, self.path(number), text.encode())
 
 
 def java_class(spark: SparkSession, name: str):
@@ -90,6 +91,11 @@ def java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
 
 
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="rowferry-")).as_uri()
+
+
 def _glob(spark: SparkSession, pattern: str):
     system, path = _resolve(spark, pattern)
     return system.globStatus(path) or []
