@@ -12,11 +12,11 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import find_sorted
-from rowferry.llm.runtime import annotate, flat_map, valid_text
+from rowferry.llm.runtime import Kernel, annotate, flat_map, unused_name, valid_text
 from rowferry.llm.text import fold_letters
 
 UNDETERMINED = "und"
@@ -65,14 +65,33 @@ def identify_language(
     Ties go to the language that sorts first. ``lang_pred`` is ``und`` below ``least_score``, and
     with a score of 0 if the text is null or has no letter, or if there are no profiles.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_RankTable(profiles))
+    kernel = _identifier(docs.sparkSession, profiles, least_score)
+    return annotate(docs, kernel, "lang_pred string, score double", valid_text())
+
+
+def drop_undetermined(
+    docs: DataFrame, profiles: Mapping[str, Sequence[str]], *, least_score: float = 0.0
+) -> DataFrame:
+    """The rows, unchanged, whose language is identified. Without profiles, those with a letter."""
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    language, score = unused_name(docs, "language"), unused_name(docs, "score")
+    kernel = _identifier(docs.sparkSession, profiles, least_score)
+    found = annotate(docs, kernel, f"{language} string, {score} double", valid_text())
+    return found.where(F.col(language) != UNDETERMINED).drop(language, score)
+
+
+def _identifier(
+    spark: SparkSession, profiles: Mapping[str, Sequence[str]], least_score: float
+) -> Kernel:
+    shared = spark.sparkContext.broadcast(_RankTable(profiles))
 
     def kernel(texts: pa.Array):
         found = [shared.value.closest(text) for text in texts.to_pylist()]
         languages = [name if score >= least_score else UNDETERMINED for name, score in found]
         return languages, [score for _, score in found]
 
-    return annotate(docs, kernel, "lang_pred string, score double", valid_text())
+    return kernel
 
 
 class _RankTable:

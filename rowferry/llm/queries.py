@@ -10,15 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.llm.embedding_dedup import embedding_duplicates
 from rowferry.llm.exact_dedup import exact_duplicates
+from rowferry.llm.jaccard_join import JaccardJoin
 from rowferry.llm.language import identify_language, learn_profiles
 from rowferry.llm.license_templates import STANDARD_TEMPLATES
 from rowferry.llm.licenses import scan_licenses
 from rowferry.llm.packing import cut_pieces, place_pieces
+from rowferry.llm.sentence_pieces import encode_pieces
+from rowferry.llm.substring_dedup import remove_repeats
 from rowferry.llm.token_automata import Template
 from rowferry.llm.tokenizing import tokenizer_path
+from rowferry.llm.toxicity import fit_toxicity, score_toxicity
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+TOXIC_FROM = 0.3
 
 # Short phrases that name a license wherever they stand.
 BASE_PHRASES = (
@@ -59,6 +66,34 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and its evidence, by the labels that are not held out."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, for_training(read_table(spark, sf_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", _held_out(), "score", predicted, "evidence")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document loses to repeated windows, and a hash of those it keeps."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " ")
+    kept_hash = F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", kept_hash)
+
+
+def sentence_piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL), verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "round_trips")
+
+
+def embedding_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and component under a cosine of 0.9."""
+    return embedding_duplicates(read_table(spark, sf_dir, "embeddings"))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with its ids' CRC."""
     pieces = cut_pieces(read_table(spark, sf_dir, "documents"), tokenizer_path(PACKING_TOKENIZER))
@@ -66,6 +101,12 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.75 on five-word shingles."""
+    found = JaccardJoin(read_table(spark, sf_dir, "documents")).components()
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by profiles learned from the documents that are not held out."""
     docs = read_table(spark, sf_dir, "documents")
