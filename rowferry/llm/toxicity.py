@@ -1,48 +1,34 @@
 """Toxicity scores from the votes of the nearest labelled examples.
 
-The terms of a text are its words and their first five letters, which stand in for stems in any
-language. Abuse is a few words in a long text, so a cosine over all terms would measure the topic.
-The vocabulary is therefore the terms that the examples show to go with a label. Over it, a
-block-max index finds the exact nearest examples by TF-IDF cosine. They vote with weights that fall
-with their distance, and a logistic curve, fitted on examples that were left out of the vocabulary
-and the index, turns the vote into a probability.
+Abuse is a few words in a long text, so a cosine over all terms would measure the topic. A vector
+therefore has one component for each term that the examples show to be telling, and one for all the
+text's words together, which makes the density of those terms count. A block-max index finds the
+exact nearest examples by the cosine of these TF-IDF vectors. They vote with weights that fall with
+their distance. A logistic curve turns the vote into a probability; it is fitted on examples that
+were, fold by fold, left out of both the vocabulary and the index.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
 from itertools import pairwise
-from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.arrays import (
-    find_sorted,
-    from_lists,
-    offsets_of,
-    owners_of,
-    starts_run,
-    to_lists,
-)
+from rowferry.llm.arrays import from_lists, offsets_of, owners_of, starts_run, to_lists
 from rowferry.llm.block_max import BlockMaxIndex
 from rowferry.llm.runtime import annotate, stage, valid_text
-from rowferry.llm.text import find_letter_words
+from rowferry.llm.telling_terms import FOLDS, candidate_terms, count_terms, select_terms
 from rowferry.operators.joins import broadcast_if_small
 
-_STEM_LETTERS = 5
-_FOLDS = 5
-
-# A term is telling if a G-test puts its link with the label beyond this (p < 0.001), and it changes
-# the odds of the label by at least this factor.
-_LEAST_G = 10.83
-_LEAST_ODDS_RATIO = 10
+# What stands for the inverse document frequency of all words together.
+_ALL_WORDS_WEIGHT = 0.5
 
 # A neighbour's weight is 1 / (cosine distance + this), so that an identical one is not infinite.
-_SOFTENING = 0.25
+_SOFTENING = 0.05
 
 # The curve's intercept and slope before there is any evidence, and how firmly they are held.
 _PRIOR_CURVE = (-3.0, 6.0)
@@ -69,11 +55,10 @@ def fit_toxicity(
     which is toxic if any of its labels says so. Without examples, every score is the prior of 0.05.
     """
     examples = stage(_sample(docs, labels, most_examples), "examples")
-    terms = _telling_terms(examples, most_terms)
-    vocabulary = terms["term"].to_numpy()
+    vocabulary = candidate_terms(examples, most_terms)
 
     def kernel(texts: pa.Array):
-        known, counts, offsets = _count_terms(texts, vocabulary)
+        known, counts, offsets = count_terms(texts, vocabulary)
         return to_lists(known, offsets), to_lists(counts, offsets)
 
     counted = annotate(examples, kernel, "terms array<int>, counts array<int>", "text")
@@ -83,11 +68,10 @@ def fit_toxicity(
     table = counted.toArrow().sort_by("doc_id")
 
     folds, votes = table["fold"].to_numpy(), np.zeros(len(table))
-    for fold in range(_FOLDS):
-        in_use = np.asarray(terms[f"without_{fold}"])
-        voters = Voters(table.filter(folds != fold), in_use, neighbours)
+    for fold in range(FOLDS):
+        voters = Voters(table.filter(folds != fold), len(vocabulary), neighbours)
         votes[folds == fold] = voters.poll(*_term_counts(table.filter(folds == fold)))[0]
-    voters = Voters(table, np.asarray(terms["overall"]), neighbours)
+    voters = Voters(table, len(vocabulary), neighbours)
     return ToxicityModel(vocabulary, voters, _fit_curve(votes, table["toxic"].to_numpy()))
 
 
@@ -95,8 +79,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that a row's whole text is toxic, and its ``evidence``.
 
     The evidence lists the ``doc_id``, label and ``cosine`` of each example that voted, nearest
-    first. A text without a known term, also a null or empty one, has no evidence and gets the score
-    that such texts earned among the examples. Every row is scored on its own, whatever its id.
+    first. A text without a telling term, also a null or empty one, has no evidence and gets the
+    score that such texts earned among the examples. Every row is scored alone, whatever its id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -107,22 +91,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class Voters:
-    """Labelled examples as unit TF-IDF vectors over the terms that are marked as in use."""
+    """Labelled examples as unit TF-IDF vectors, with the square root of a count for its TF."""
 
-    def __init__(self, examples: pa.Table, in_use: np.ndarray, neighbours: int):
+    def __init__(self, examples: pa.Table, candidates: int, neighbours: int):
         terms, counts, offsets = _term_counts(examples)
-        frequencies = np.bincount(terms, minlength=len(in_use))
-        self._idf = in_use * (1 + np.log((1 + len(examples)) / (1 + frequencies)))
+        labels = examples["toxic"].to_numpy()
+        is_telling = select_terms(owners_of(offsets), terms, labels, candidates + 1)
+        frequencies = np.bincount(terms, minlength=candidates + 1)
+        self._idf = is_telling * (1 + np.log((1 + len(examples)) / (1 + frequencies)))
+        self._idf[candidates] = _ALL_WORDS_WEIGHT
         self._neighbours = neighbours
 
         # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
         rows, terms, weights = self.weigh(terms, counts, offsets)
-        heaviest = np.full(len(examples), len(in_use))
-        by_weight = np.argsort(weights, kind="stable")
+        heaviest = np.full(len(examples), candidates)
+        by_weight = np.argsort(weights * (terms < candidates), kind="stable")
         heaviest[rows[by_weight]] = terms[by_weight]
         order = np.argsort(heaviest, kind="stable")
         self._index = BlockMaxIndex(np.argsort(order)[rows], terms, weights)
-        self._ids, self._labels = (examples[name].to_numpy()[order] for name in ("doc_id", "toxic"))
+        self._ids, self._labels = examples["doc_id"].to_numpy()[order], labels[order]
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray):
         """The row, term and weight of each non-zero component of the texts' vectors."""
@@ -137,9 +124,11 @@ class Voters:
         voters = np.zeros((len(offsets) - 1, self._neighbours), np.int32)
         cosines = np.zeros(voters.shape)
         for start, end in pairwise([*np.flatnonzero(starts_run(rows)), len(rows)]):
-            row, own = rows[start], slice(start, end)
-            found, near = self._index.nearest(terms[own], weights[own], self._neighbours)
-            voters[row, : len(found)], cosines[row, : len(found)] = found, near
+            # All texts without a telling term have one vector, so no example is nearer than others.
+            if end - start > 1:
+                row, own = rows[start], slice(start, end)
+                found, near = self._index.nearest(terms[own], weights[own], self._neighbours)
+                voters[row, : len(found)], cosines[row, : len(found)] = found, near
 
         taken, ballots = cosines > 0, np.zeros(voters.shape)
         ballots[taken] = labels = self._labels[voters[taken]]
@@ -156,7 +145,7 @@ class ToxicityModel:
     curve: np.ndarray
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        votes, evidence = self.voters.poll(*_count_terms(texts, self.vocabulary))
+        votes, evidence = self.voters.poll(*count_terms(texts, self.vocabulary))
         return _logistic(self.curve[0] + self.curve[1] * votes), evidence
 
 
@@ -175,86 +164,10 @@ def _sample(docs: DataFrame, labels: DataFrame, most_examples: int) -> DataFrame
         .agg(F.max("text").alias("text"))
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
-    )
-
-
-def _telling_terms(examples: DataFrame, most_terms: int) -> pa.Table:
-    """The terms, in order, that are telling ``overall`` or ``without_`` one of the folds."""
-
-    def kernel(texts: pa.Array):
-        hashes, offsets = _term_hashes(texts)
-        for start, end in pairwise(offsets.tolist()):
-            hashes[start:end].sort()
-        is_new = starts_run(owners_of(offsets), hashes)
-        return (to_lists(hashes[is_new], offsets_of(is_new)[offsets]),)
-
-    cells = [(fold, label) for fold in range(_FOLDS) for label in (0, 1)]
-    tallies = [
-        F.count_if((F.col("fold") == fold) & (F.col("toxic") == label)).alias(f"n_{fold}_{label}")
-        for fold, label in cells
-    ]
-    totals = examples.agg(*tallies).first()
-
-    def strength(left_out: int | None) -> Column:
-        names = [[f"n_{f}_{label}" for f in range(_FOLDS) if f != left_out] for label in (0, 1)]
-        having = [sum(map(F.col, own)) for own in names]
-        return _association(having, [sum(totals[name] for name in own) for own in names])
-
-    choices = {f"without_{fold}": strength(fold) >= _LEAST_G for fold in range(_FOLDS)}
-    choices["overall"] = strength(None) >= _LEAST_G
-    return (
-        annotate(examples, kernel, "terms array<long>", "text")
-        .select("fold", "toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(*tallies)
-        .withColumns({**choices, "strength": strength(None)})
-        .where(reduce(or_, map(F.col, choices)))
-        .orderBy(F.desc("strength"), "term")
-        .limit(most_terms)
-        .select("term", *choices)
-        .toArrow()
-        .sort_by("term")
+        .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
     )
 
 
-def _association(having: list[Column], totals: list[int]) -> Column:
-    """The G statistic of a term that so many examples of each label have, or 0 if it is weak."""
-
-    def entropy(*counts: Column) -> Column:
-        def spread(count: Column) -> Column:
-            return count * F.log(F.greatest(count, F.lit(1)))
-
-        return spread(sum(counts)) - sum(map(spread, counts))
-
-    lacking = [total - count for total, count in zip(totals, having, strict=True)]
-    g = 2 * (entropy(*map(F.lit, totals)) - entropy(*having) - entropy(*lacking))
-    for_toxic, against = having[1] * lacking[0], having[0] * lacking[1]
-    is_strong = F.greatest(for_toxic, against) >= _LEAST_ODDS_RATIO * F.least(for_toxic, against)
-    return F.when(is_strong, g).otherwise(0.0)
-
-
-def _term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word and of each stem that is shorter than its word, and their offsets."""
-    words = find_letter_words(texts)
-    is_long = words.lengths > 4 * _STEM_LETTERS
-    starts = words.starts[is_long]
-    stems = replace(words, starts=starts, ends=starts + 4 * _STEM_LETTERS)
-    places = offsets_of(1 + is_long)
-    hashes = np.empty(places[-1], np.uint64)
-    hashes[places[:-1]], hashes[places[:-1][is_long] + 1] = words.hashes(), stems.hashes()
-    return hashes.view(np.int64), places[words.offsets]
-
-
-def _count_terms(texts: pa.Array, vocabulary: np.ndarray):
-    """The numbers of the known terms in each text, their counts, and the offsets of both."""
-    hashes, offsets = _term_hashes(texts)
-    numbers = find_sorted(vocabulary, hashes)
-    pairs = owners_of(offsets)[numbers >= 0] << 32 | numbers[numbers >= 0]
-    pairs, counts = np.unique(pairs, return_counts=True)
-    return pairs & 0xFFFFFFFF, counts, np.searchsorted(pairs >> 32, np.arange(len(offsets)))
-
-
 def _term_counts(examples: pa.Table):
     terms, offsets = from_lists(examples["terms"])
     return terms, from_lists(examples["counts"])[0], offsets

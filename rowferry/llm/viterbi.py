@@ -40,7 +40,7 @@ class MergeRule:
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
-        self.step = lru_cache(maxsize=1 << 17)(self._step)
+        self.step = lru_cache(maxsize=1 << 18)(self._step)
 
     def _step(self, previous: str, piece: str) -> float:
         priority, never = self._scores.get, -math.inf
