@@ -142,8 +142,9 @@ MAX_LSN_SQL = f"SELECT {LOG_END} AS max_lsn"
 
 
 def lsn_window(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The raw log rows of Orders that lie above its checkpoint and have a key."""
-    rows = changes.table_rows(SalesData(spark, sf_dir).pending(ORDERS), ORDERS)
+    """The raw log rows of Orders that lie above its checkpoint, with or without a key."""
+    own = SalesData(spark, sf_dir).pending(ORDERS).where(F.col("table_name") == ORDERS.name)
+    rows = own.select(*LOG_ORDER, *changes.LOG_TIMES, *ORDERS.columns)
     return rows.withColumn("start_lsn", lsn_text("start_lsn"))
 
 
@@ -151,7 +152,7 @@ LSN_WINDOW_SQL = f"""
 SELECT '0x' || hex(start_lsn) AS start_lsn, seqval, op_code, commit_time, captured_at,
     {ORDER_COLUMNS}
 FROM change_log JOIN etl_control USING (table_name)
-WHERE table_name = 'Orders' AND order_id IS NOT NULL AND '0x' || hex(start_lsn) > last_processed_lsn
+WHERE table_name = 'Orders' AND '0x' || hex(start_lsn) > last_processed_lsn
 """
 
 

@@ -28,7 +28,7 @@ from rowferry.queries.shared_sql import (
     utf16_length,
 )
 from rowferry.sales import ORDERS, SALES
-from rowferry.sources.csv import split_csv_records, write_csv_files
+from rowferry.sources.csv import first_field, split_csv_records, write_csv_files
 from rowferry.sources.files import scratch_folder
 
 _OUTSIDE_NAMES = {
@@ -219,11 +219,9 @@ def check_primary_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = SalesData(spark, sf_dir)
 
     def feed_keys(layout: Layout) -> DataFrame:
-        key = layout.fields[0]
-        records = split_csv_records(data.records(layout.name), [key])
-        return records.select(
-            F.col("feed").alias("dataset"), parse_value(F.col(key.name), key).alias("row_key")
-        )
+        records = data.records(layout.name).withColumn("first", first_field(F.col("record_text")))
+        key = parse_value(F.col("first"), layout.fields[0])
+        return records.select(F.col("feed").alias("dataset"), key.alias("row_key"))
 
     staged_keys = data.staged_orders.selectExpr("'stg_orders' AS dataset", "order_id AS row_key")
     return key_problems(union_all([*map(feed_keys, SALES), staged_keys]))

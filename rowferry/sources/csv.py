@@ -18,6 +18,9 @@ MISSHAPEN = "misshapen"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _READ_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISSHAPEN}
 
+# A field as it is written: in quotes, or up to the next comma.
+_FIELD = '"(?:[^"]++|"")*+"|[^,]*+'
+
 # Readers skip blank lines, so a record without any text is spelled as one quoted empty field.
 _EMPTY_RECORD = '""'
 
@@ -40,11 +43,24 @@ def read_csv_files(
 
 
 def split_csv_records(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add the fields to records that are held one per row, in the column ``record_text``."""
-    # Behind a generator, a later filter cannot make Spark parse the record again for every field.
-    parsed = F.inline(F.array(F.from_csv("record_text", _text_schema(fields), _READ_OPTIONS)))
-    misshapen = F.when(F.col("record_text") != "", F.col(MISSHAPEN)).otherwise("")
-    return records.select("*", parsed).withColumn(MISSHAPEN, misshapen)
+    """Add the fields to records that are held one per row, in the column ``record_text``.
+
+    A pattern does the splitting, because ``from_csv`` takes U+FFFF for the end of its input.
+    """
+    text = F.col("record_text")
+
+    # Behind a generator, a later filter cannot make Spark split the record again for every field.
+    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
+    split, written = records.withColumn("_written", F.explode(F.array(found))), F.col("_written")
+    values = {field.name: _unquoted(F.get(written, n)) for n, field in enumerate(fields)}
+    misshapen = F.when(text != "", F.when(F.size(written) != len(fields), text)).otherwise("")
+    named = F.struct(*(value.alias(name) for name, value in values.items()))
+    return split.select(*records.columns, F.inline(F.array(named)), misshapen.alias(MISSHAPEN))
+
+
+def first_field(record: Column) -> Column:
+    """A record's first field, whatever follows it."""
+    return _unquoted(F.regexp_extract(record, rf"\A({_FIELD})", 1))
 
 
 def record_text(original: str, fields: Sequence[Field]) -> Column:
@@ -62,5 +78,12 @@ def write_csv_files(records: DataFrame, path: str, fields: Sequence[Field]) -> N
     lines.write.option("maxRecordsPerFile", 0).text(path)
 
 
+def _unquoted(written: Column) -> Column:
+    """A field's value. An empty one is null, quoted or not, as it is for the file reader."""
+    inside = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
+    value = F.when(written.startswith('"'), inside).otherwise(written)
+    return F.when(~written.isin("", '""'), value)
+
+
 def _text_schema(fields: Sequence[Field]) -> str:
     return ", ".join(f"{name} string" for name in (*(field.name for field in fields), MISSHAPEN))
