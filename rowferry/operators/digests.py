@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.numbers import floor_div, row_hash
@@ -12,10 +12,6 @@ from rowferry.sources.tables import StoredTable
 
 _HALVES = ("first_half", "second_half")
 
-# With 16 bits of filter per key, of which a key sets 6, about 1 absent key in 250 is overlooked.
-_KEYS_PER_WORD = 4
-_BITS_SET_PER_KEY = 6
-
 
 def row_digests(rows: DataFrame, layout: Layout) -> DataFrame:
     """``row_key`` and the two halves of a 128-bit hash of each row."""
@@ -61,33 +57,15 @@ def within_ranges(rows: DataFrame, key: str, ranges: StoredTable, width: int) ->
     return inside.drop("range_no")
 
 
-def key_filter(rows: DataFrame, layout: Layout) -> DataFrame:
-    """A blocked Bloom filter of a table's keys, as a table of 64-bit words.
-
-    All bits of a key lie in one word. So the filter is built by an aggregation and probed by a
-    join, and never has to fit into one machine's memory.
-    """
-    word_count = max(1, rows.count() // _KEYS_PER_WORD)
-    words = rows.groupBy(_word_no(layout.key, word_count).alias("word_no"))
-    filled = words.agg(F.bit_or(_key_bits(layout.key)).alias("bits"))
-    return filled.withColumn("word_count", F.lit(word_count).cast("long"))
-
-
-def absent_from_filter(rows: DataFrame, layout: Layout, words: DataFrame) -> DataFrame:
-    """The rows whose key is certainly not in the filter. A few absent keys may go unnoticed."""
-    any_word = words.select("word_count").first()
-    if any_word is None:
-        return rows
-    own_word = _word_no(layout.key, any_word.word_count) == F.col("word_no")
-    needed = _key_bits(layout.key)
-    probed = rows.join(words.select("word_no", "bits"), own_word, "left")
-    return probed.where(F.zeroifnull("bits").bitwiseAND(needed) != needed).select(rows.columns)
-
-
-def _word_no(key: str, word_count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(word_count))
+def key_bitmaps(rows: DataFrame, key: str) -> DataFrame:
+    """A table's keys as one 64-bit word for each ``block`` of 64 neighbouring keys."""
+    blocks = rows.groupBy(F.shiftright(key, 6).alias("block"))
+    return blocks.agg(F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS bits"))
 
 
-def _key_bits(key: str) -> Column:
-    bits = [f"shiftleft(1L, int(xxhash64({key}, {n}) & 63))" for n in range(_BITS_SET_PER_KEY)]
-    return F.expr(" | ".join(bits))
+def absent_keys(rows: DataFrame, key: str, bitmaps: DataFrame) -> DataFrame:
+    """Exactly those keys of some rows that the bitmaps lack. Only blocks are shuffled."""
+    own = key_bitmaps(rows, key).join(bitmaps.toDF("block", "known"), "block", "left")
+    lacking = own.selectExpr("block", "bits & ~coalesce(known, 0) AS bits").where("bits != 0")
+    places = "explode(filter(sequence(0, 63), place -> getbit(bits, place) = 1)) AS place"
+    return lacking.selectExpr("block", places).selectExpr(f"shiftleft(block, 6) | place AS {key}")

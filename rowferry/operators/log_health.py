@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.functions.lsn import lsn_text
+from rowferry.functions.lsn import ZERO_LSN, lsn_text
 from rowferry.functions.numbers import row_hash
 from rowferry.functions.times import millis_between
 from rowferry.layouts import Layout, stacked_fields
@@ -28,7 +28,6 @@ from rowferry.operators.changes import (
     is_known_op,
     is_pending,
     keyed_rows,
-    max_lsn,
 )
 from rowferry.operators.ordered import Nearest, OrderedGroups
 from rowferry.operators.profile import DISTINCT_SKETCH_BITS
@@ -40,10 +39,13 @@ OPERATION_COUNTS = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
 def capture_status(log: DataFrame, checkpoints: Mapping[str, str | None]) -> DataFrame:
     """Per table, the span of its log rows, whether a CDC run is due, and what waits for it."""
     pending = is_pending(checkpoints)
-    spans = log.groupBy("table_name").agg(
+    listed = F.when(F.col("table_name").isin(*checkpoints), F.col("table_name"))
+    spans = log.groupBy(listed.alias("table_name")).agg(
         lsn_text(F.min("start_lsn")).alias("first_lsn"),
         lsn_text(F.max("start_lsn")).alias("last_lsn"),
     )
+    found = spans.collect()
+    spans = small_frame(log.sparkSession, found, spans.schema.toDDL())
     waiting = log.where(pending).select("table_name", *LOG_ORDER, "commit_time").distinct()
     backlog = waiting.groupBy("table_name").agg(
         F.count("*").alias("pending_rows"), F.min("commit_time").alias("oldest_pending")
@@ -54,7 +56,7 @@ def capture_status(log: DataFrame, checkpoints: Mapping[str, str | None]) -> Dat
     return (
         tables.join(spans, "table_name", "left")
         .join(backlog, "table_name", "left")
-        .withColumn("max_lsn", F.lit(max_lsn(log)))
+        .withColumn("max_lsn", F.lit(max((row.last_lsn for row in found), default=ZERO_LSN)))
         .selectExpr(
             "table_name",
             "first_lsn",

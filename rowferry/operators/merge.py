@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rowferry.operators.changes import FLAG
 from rowferry.operators.joins import can_broadcast, join_spread
+from rowferry.sources.files import materialize
 
 ACTION = "action"
 
@@ -86,7 +87,11 @@ def merge(target: DataFrame, batch: Batch, rule: MergeRule) -> DataFrame:
 
 
 def merge_actions(target: DataFrame, batch: Batch, rule: MergeRule) -> DataFrame:
-    """The target rows that stay (action ``keep``) and every staged row with its action."""
+    """The target rows that stay (action ``keep``) and every staged row with its action.
+
+    Whatever the batch's size, a staged row displaces all target rows with its key, and a null key
+    matches nothing.
+    """
     strategy = _actions_by_broadcast if can_broadcast(batch.size) else _actions_by_sorting
     return strategy(target, batch.rows, batch.key, rule)
 
@@ -95,12 +100,13 @@ def _actions_by_broadcast(
     target: DataFrame, staged: DataFrame, key: str, rule: MergeRule
 ) -> DataFrame:
     """Stream the target past the batch's keys, so that nothing is shuffled."""
-    found = _found(target, F.broadcast(staged.select(key)), key)
-    judged = staged.join(F.broadcast(found), key, "left").withColumn(ACTION, rule.action(_MATCHED))
+    found = F.broadcast(target.select(key).join(F.broadcast(staged.select(key)), key, "left_semi"))
+    matched = staged.join(found, key, "left_semi").withColumn(ACTION, rule.action("true"))
+    unmatched = staged.join(found, key, "left_anti").withColumn(ACTION, rule.action("false"))
     displacing = staged.withColumn(ACTION, rule.action("true")).where(f"{ACTION} != 'ignore'")
     kept = target.join(F.broadcast(displacing.select(key)), key, "left_anti")
     labelled = kept.select(*target.columns, F.lit("keep").alias(ACTION))
-    return labelled.union(judged.select(labelled.columns))
+    return labelled.union(matched.union(unmatched).select(labelled.columns))
 
 
 def _actions_by_sorting(
@@ -115,8 +121,8 @@ def _actions_by_sorting(
     both = target.unionByName(new, allowMissingColumns=True).repartitionByRange(key)
 
     same_key, is_old = Window.partitionBy(key), F.isnull("_if_matched")
-    matched = F.bool_or(is_old).over(same_key)
-    displaced = F.count_if(F.col("_if_matched") != "ignore").over(same_key) > 0
+    matched = F.isnotnull(key) & F.bool_or(is_old).over(same_key)
+    displaced = matched & (F.count_if(F.col("_if_matched") != "ignore").over(same_key) > 0)
     action = (
         F.when(is_old, F.when(~displaced, "keep"))
         .when(matched, F.col("_if_matched"))
@@ -139,17 +145,19 @@ def key_versions(rows: DataFrame, key: str) -> DataFrame:
     return ends.selectExpr(key, "least.*", "least != greatest AS is_conflict")
 
 
-def split_conflicts(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_conflicts(rows: DataFrame, key: str) -> tuple[Batch, DataFrame]:
     """Split a batch into one row per unambiguous key, and the distinct rows of all other keys.
 
     Repeats of one row are harmless. Differing rows for one key are a conflict, because nothing
     says which should win. So are rows without a key.
     """
-    versions = key_versions(rows.where(F.isnotnull(key)), key)
-    clean = versions.where("NOT is_conflict").select(rows.columns)
+    tally, versions = Observation(), key_versions(rows.where(F.isnotnull(key)), key)
+    counts = (F.count("*").alias("keys"), F.count_if("is_conflict").alias("disputed"))
+    versions = materialize(versions.observe(tally, *counts), "key-versions")
+    clean = Batch(versions.where("NOT is_conflict").select(rows.columns), key, tally.get["keys"])
     disputed = versions.where("is_conflict").select(key)
-    conflicts = join_spread(rows.distinct(), disputed, [key], "left_semi", skewed_like=rows)
-    return clean, conflicts.unionByName(rows.where(F.isnull(key)).distinct())
+    conflicts = join_spread(rows, disputed, [key], "left_semi", right_size=tally.get["disputed"])
+    return clean, conflicts.unionByName(rows.where(F.isnull(key))).distinct()
 
 
 def preview(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:

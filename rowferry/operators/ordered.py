@@ -137,10 +137,3 @@ class OrderedGroups:
             step = f"if(try_element_at(_cuts, {further}) <= _place, {further}, _slice)"
             sliced = sliced.withColumn("_slice", F.expr(step))
         return sliced.drop("_cuts")
-
-
-def _passed(group: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
-    """The rows that a scan in the given direction has passed before it reaches the current one."""
-    direction = F.desc if backwards else F.asc
-    window = Window.partitionBy(*group).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -81,9 +81,9 @@ def screen_inserts(
     taken = lookup(table, layout, complete, [])
     conflict_reason = F.when(F.isnull(key), "null_key").otherwise("conflicting_rows")
     refused = conflicts.withColumn("reason", conflict_reason).unionByName(
-        clean.join(taken, key, "left_semi").withColumn("reason", F.lit("key_exists"))
+        clean.rows.join(taken, key, "left_semi").withColumn("reason", F.lit("key_exists"))
     )
-    return clean.join(taken, key, "left_anti"), refused
+    return clean.rows.join(taken, key, "left_anti"), refused
 
 
 def conform(

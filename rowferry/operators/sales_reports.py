@@ -15,7 +15,7 @@ from rowferry.operators.history import as_of
 from rowferry.operators.joins import join_spread
 from rowferry.operators.merge import Batch
 from rowferry.operators.stacking import union_all
-from rowferry.sales import ORDER_ITEMS, PRODUCTS
+from rowferry.sales import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -128,19 +128,30 @@ def revenue_summary(*entries: DataFrame) -> DataFrame:
 
 
 def sales_view(
-    lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
+    lines: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    sizes: Mapping[Layout, int] | None = None,
 ) -> DataFrame:
-    """Order lines with their order, customer and product. A line without a parent stays."""
+    """Order lines with their order, customer and product. A line without a parent stays.
+
+    ``sizes`` bounds the rows of the parents, which spares a search for the hot keys of small ones.
+    """
+    size = (sizes or {}).get
     placed = join_spread(
         orders.select("order_id", "order_date", "status", "customer_id"),
         customers.select("customer_id", "city", "state"),
         ["customer_id"],
         "left",
+        right_size=size(CUSTOMERS),
     )
     own = lines.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
-    with_order = join_spread(own, placed, ["order_id"], "left")
+    with_order = join_spread(own, placed, ["order_id"], "left", right_size=size(ORDERS))
     categories = products.select("product_id", "category")
-    return join_spread(with_order, categories, ["product_id"], "left", skewed_like=lines)
+    return join_spread(
+        with_order, categories, ["product_id"], "left", right_size=size(PRODUCTS), skewed_like=lines
+    )
 
 
 def lines_reached(view: DataFrame, changes: Mapping[Layout, Batch]) -> DataFrame:

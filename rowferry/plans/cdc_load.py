@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.lsn import checked_lsn, lsn_literal, lsn_text
 from rowferry.layouts import Layout
 from rowferry.operators.changes import final_changes, keep_listed, lsn_window, max_lsn, net_changes
-from rowferry.operators.merge import CONVERGENT, STRICT, Batch
+from rowferry.operators.merge import CONVERGENT, STRICT, Batch, MergeRule
 from rowferry.plans.run import Figures, Reports, Run, RunOptions, start_run
 from rowferry.plans.steps import apply_batch, staged_batch
 from rowferry.sources.control import ControlEntry
@@ -54,16 +54,19 @@ class CdcLoad:
     over a longer window would fold that insert and a later update into an insert, and ignore it.
     So the end of a window is recorded before the merge, and a rerun finishes that window first.
 
+    For the same reason, a target that its control row marks as possibly ahead of the checkpoint is
+    merged as :class:`ConvergentLoad` would. Where it is not ahead, that gives the same rows.
+
     Subclasses change what is staged (``_changes``) and how it reaches the target (``_apply``).
     """
 
     pipeline = "cdc_load"
-    rule = STRICT
 
     def __init__(self, log: DataFrame, warehouse: Warehouse, options: RunOptions = RunOptions()):
         self.log = log
         self.warehouse = warehouse
         self.options = options
+        self._tables: Tables = {}
 
     def staging(self, layout: Layout) -> StoredTable:
         return self.warehouse.staging(self.pipeline, layout)
@@ -71,13 +74,13 @@ class CdcLoad:
     def run(self, up_to: str | None = None, *, stage_only: bool = False) -> Reports:
         """Load every table of the control table to ``up_to`` or the log's end, or only stage it."""
         with start_run(self.warehouse, self.pipeline, self.options) as run:
-            tables = self.warehouse.controlled_tables()
+            tables = self._tables = self.warehouse.controlled_tables()
             high = checked_lsn(up_to) if up_to else find_log_end(run, self.log, tables)
             if stage_only:
                 run.for_each(tables, lambda layout: self._stage(run, layout, tables[layout], high))
             else:
                 self._prepare(run, tables)
-                self._load(run, due_tables(run, tables, high), high)
+                self._load(run, self._due(run, tables, high), high)
         return run.reports
 
     def require_log_since(self, expired_through: str) -> None:
@@ -98,14 +101,22 @@ class CdcLoad:
         days = backlog.groupBy(F.expr("date(commit_time)")).agg(lsn_text(F.max("start_lsn")))
         return {end: self.run(end) for end in sorted({end for _, end in days.collect()})}
 
+    def _due(self, run: Run, tables: Tables, high: str) -> Tables:
+        return due_tables(run, tables, high)
+
+    def _rule(self, layout: Layout) -> MergeRule:
+        return CONVERGENT if self._tables[layout].may_be_ahead else STRICT
+
     def _prepare(self, run: Run, layouts: Iterable[Layout]) -> None:
         """Set up whatever has to exist before the first merge."""
 
     def _changes(self, window: DataFrame, layout: Layout) -> DataFrame:
-        return net_changes(window, layout)
+        fold = net_changes if self._rule(layout) is STRICT else final_changes
+        return fold(window, layout)
 
     def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
-        run.step(layout, "merge", apply_batch, self.warehouse.target(layout), staged, self.rule)
+        target = self.warehouse.target(layout)
+        run.step(layout, "merge", apply_batch, target, staged, self._rule(layout))
 
     def _load(self, run: Run, tables: Tables, high: str) -> None:
         run.for_each(tables, lambda layout: self._load_table(run, layout, tables[layout], high))
@@ -141,7 +152,6 @@ class ConvergentLoad(CdcLoad):
     """
 
     pipeline = "convergent_cdc_load"
-    rule = CONVERGENT
 
-    def _changes(self, window: DataFrame, layout: Layout) -> DataFrame:
-        return final_changes(window, layout)
+    def _rule(self, layout: Layout) -> MergeRule:
+        return CONVERGENT

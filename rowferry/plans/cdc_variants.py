@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.lsn import lsn_text
-from rowferry.functions.times import month_text
+from rowferry.functions.lsn import ZERO_LSN, lsn_text
 from rowferry.layouts import Layout, parents_first
-from rowferry.operators.changes import DELETE, FLAG, has_op
+from rowferry.operators.changes import DELETE, FLAG, has_op, is_change, lsn_window, table_rows
 from rowferry.operators.constraints import judge_changes
 from rowferry.operators.joins import broadcast_if_small
 from rowferry.operators.merge import CONVERGENT, Batch, merge
@@ -19,7 +20,14 @@ from rowferry.plans.cdc_load import ConvergentLoad, Tables
 from rowferry.plans.run import Figures, Run, RunOptions
 from rowferry.plans.steps import staged_batch
 from rowferry.sources.tables import StoredTable
-from rowferry.sources.warehouse import Warehouse
+from rowferry.sources.warehouse import IS_DELETED, Warehouse
+
+# What the marks of a soft delete are for a row that another kind of load writes.
+_LIVE_MARKS = {
+    IS_DELETED: "false",
+    "deleted_at": "cast(NULL AS timestamp_ntz)",
+    "last_lsn": "cast(NULL AS string)",
+}
 
 
 class ValidatedLoad(ConvergentLoad):
@@ -40,31 +48,46 @@ class ValidatedLoad(ConvergentLoad):
         """The held changes with their values, their ``outcome`` and the column at fault."""
         return self.warehouse.quarantine(self.pipeline, layout)
 
+    def _due(self, run: Run, tables: Tables, high: str) -> Tables:
+        """A table with held changes is due even without new ones, as if a window were open."""
+        tables = dict(tables)
+        for layout, entry in tables.items():
+            quarantine, low = self.quarantine(layout), entry.last_processed_lsn
+            if low and not entry.open_lsn and quarantine.exists() and quarantine.size():
+                tables[layout] = replace(entry, open_lsn=max(low, high))
+        return super()._due(run, tables, high)
+
     def _load(self, run: Run, tables: Tables, high: str) -> None:
         for level in parents_first(tables):
             super()._load(run, {layout: tables[layout] for layout in level}, high)
 
     def _changes(self, window: DataFrame, layout: Layout) -> DataFrame:
         if self.quarantine(layout).exists():
-            held = self.quarantine(layout).read().withColumn("table_name", F.lit(layout.name))
+            held = self._still_held(layout).withColumn("table_name", F.lit(layout.name))
             window = union_all([window, held])
         return super()._changes(window, layout)
 
+    def _still_held(self, layout: Layout) -> DataFrame:
+        """The held changes, less those whose key has changed in a window that another load took."""
+        quarantine, checkpoint = self.quarantine(layout), self._tables[layout].last_processed_lsn
+        judged_to = quarantine.notes().get("lsn", ZERO_LSN)
+        if judged_to >= checkpoint:
+            return quarantine.read()
+        missed = table_rows(lsn_window(self.log, judged_to, checkpoint), layout).where(is_change())
+        return quarantine.read().join(missed.select(layout.key).distinct(), layout.key, "left_anti")
+
     def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
         judged = run.step(layout, "validate", self._judge, layout, staged)
         is_held = F.col("outcome").startswith("held")
 
         # The merge comes first, so that a released change is never in neither place.
         super()._apply(run, layout, judged.where(~is_held), end)
-        quarantine, held = self.quarantine(layout), judged.rows.where(is_held)
-        run.step(layout, "quarantine", lambda: {"rows_held": quarantine.replace(held)})
+        hold = partial(self.quarantine(layout).replace, notes={"lsn": end})
+        run.step(layout, "quarantine", lambda: {"rows_held": hold(judged.rows.where(is_held))})
 
     def _judge(self, layout: Layout, staged: Batch) -> Batch:
-        def target_of(parent: Layout) -> DataFrame:
-            return self.warehouse.target(parent).read()
-
-        outcomes = self.outcomes(layout)
-        outcomes.replace(judge_changes(staged, layout, target_of, self.warehouse.layouts))
+        warehouse, outcomes = self.warehouse, self.outcomes(layout)
+        outcomes.replace(judge_changes(staged, layout, warehouse.live_rows, warehouse.layouts))
         return staged_batch(outcomes, layout.key)
 
 
@@ -81,14 +104,11 @@ class SoftDeleteLoad(ConvergentLoad):
         def add_marks(layout: Layout) -> None:
             target = self.warehouse.target(layout)
             rows = target.read()
-            if "is_deleted" not in rows.columns:
-                marked = rows.selectExpr(
-                    "*",
-                    "false AS is_deleted",
-                    "cast(NULL AS timestamp_ntz) AS deleted_at",
-                    "cast(NULL AS string) AS last_lsn",
-                )
-                run.step(layout, "add_delete_marks", target.replace, marked)
+            if IS_DELETED not in rows.columns:
+                # A strict merge would take a marked row for a match, and ignore its new insert.
+                self.warehouse.control.mark_ahead(layout.name)
+                mark = partial(target.reshape, derived=_LIVE_MARKS)
+                run.step(layout, "add_delete_marks", mark, rows)
 
         run.for_each(layouts, add_marks)
 
@@ -131,9 +151,8 @@ class MonthlyLoad(ConvergentLoad):
         target, month = self.warehouse.target(layout), self.month_column(layout)
         rows = target.read()
         if month not in rows.columns:
-            # Ranges of keys spread a large month over many tasks.
-            by_month = self._with_month(rows, layout).repartitionByRange(month, layout.key)
-            target.replace(by_month, partition_by=month)
+            text = f"coalesce(left(string({self.month_of[layout]}), 7), 'unknown')"
+            target.reshape(rows, derived={month: text}, partition_by=month)
 
     def _prepare(self, run: Run, layouts: Iterable[Layout]) -> None:
         run.step_each(self.month_of, "store_by_month", self.store_by_month)
@@ -146,7 +165,7 @@ class MonthlyLoad(ConvergentLoad):
 
     def _merge_months(self, layout: Layout, staged: Batch) -> Figures:
         target, month = self.warehouse.target(layout), self.month_column(layout)
-        batch = Batch(self._with_month(staged.rows, layout), layout.key, staged.size)
+        batch = Batch(target.with_derived(staged.rows), layout.key, staged.size)
         keys = broadcast_if_small(batch.rows.select(layout.key), batch.size)
         left = target.read().join(keys, layout.key, "left_semi").select(month)
         entered = batch.rows.where(~has_op(DELETE)).select(month)
@@ -156,7 +175,3 @@ class MonthlyLoad(ConvergentLoad):
             lambda rows: merge(rows, batch, CONVERGENT),
         )
         return {"months_rewritten": len(months)}
-
-    def _with_month(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        month = F.coalesce(month_text(F.col(self.month_of[layout])), F.lit("unknown"))
-        return rows.withColumn(self.month_column(layout), month)

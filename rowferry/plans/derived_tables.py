@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rowferry.layouts import Layout
 from rowferry.operators.changes import DELETE, FLAG, has_op, with_flag
-from rowferry.operators.merge import Batch
+from rowferry.operators.merge import CONVERGENT, Batch
 from rowferry.operators.rows import lookup
 from rowferry.operators.sales_reports import (
     lines_reached,
@@ -35,10 +35,11 @@ class DerivingLoad(ConvergentLoad, ABC):
 
     name: str
     inputs: tuple[Layout, ...]
+    key: str | None = None
 
     @property
     def table(self) -> StoredTable:
-        return self.warehouse.table("derived", self.name)
+        return self.warehouse.table("derived", self.name, self.key)
 
     @abstractmethod
     def _derive(self, *targets: DataFrame) -> DataFrame:
@@ -60,10 +61,10 @@ class DerivingLoad(ConvergentLoad, ABC):
     def _apply(self, run: Run, layout: Layout, staged: Batch, end: str) -> None:
         target = self.warehouse.target(layout)
         signature = {self.pipeline: target.version() + 1}
-        run.step(layout, "merge", apply_batch, target, staged, self.rule, signature)
+        run.step(layout, "merge", apply_batch, target, staged, CONVERGENT, signature)
 
     def _target(self, layout: Layout) -> DataFrame:
-        return self.warehouse.target(layout).read()
+        return self.warehouse.live_rows(layout)
 
 
 class RevenueSummaryLoad(DerivingLoad):
@@ -104,9 +105,11 @@ class SalesViewLoad(DerivingLoad):
     pipeline = "sales_view_load"
     name = "sales_view"
     inputs = (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
+    key = ORDER_ITEMS.key
 
     def _derive(self, *targets: DataFrame) -> DataFrame:
-        return sales_view(*targets)
+        sizes = {layout: self.warehouse.target(layout).size() for layout in self.inputs[1:]}
+        return sales_view(*targets, sizes=sizes)
 
     def _load(self, run: Run, tables: Tables, high: str) -> None:
         ends = {layout: max(high, entry.open_lsn or high) for layout, entry in tables.items()}
@@ -127,9 +130,9 @@ class SalesViewLoad(DerivingLoad):
         reached = lines_reached(self.table.read(), changes)
         lines = materialize(all_lines.join(reached, key, "left_semi"), "lines-reached")
         orders = lookup(all_orders, ORDERS, lines, ORDERS.columns[1:])
-        batch = [with_flag(sales_view(lines, orders, customers, products), "U")]
+        batch = [with_flag(self._derive(lines, orders, customers, products), "U")]
         if ORDER_ITEMS in changes:
             batch.append(changes[ORDER_ITEMS].rows.where(has_op(DELETE)).select(key, FLAG))
         staging = self.warehouse.table("staging", self.name)
         staging.replace(union_all(batch))
-        return apply_batch(self.table, staged_batch(staging, key), self.rule)
+        return apply_batch(self.table, staged_batch(staging, key), CONVERGENT)

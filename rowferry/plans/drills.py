@@ -13,7 +13,7 @@ from rowferry.layouts import Layout
 from rowferry.operators.compare import pair_rows
 from rowferry.parallel import in_parallel
 from rowferry.plans.cdc_load import CdcLoad
-from rowferry.plans.run import RunOptions
+from rowferry.plans.run import Reports, RunOptions
 from rowferry.plans.watermark_load import WatermarkLoad
 from rowferry.sources.frames import small_frame
 from rowferry.sources.readers import Source
@@ -37,7 +37,7 @@ def failing_once(options: RunOptions, layout: Layout, step: str) -> RunOptions:
 
 
 def stop_before_checkpoint(
-    job: Callable[[RunOptions], object], warehouse: Warehouse, layout: Layout, options: RunOptions
+    job: Callable[[RunOptions], Reports], warehouse: Warehouse, layout: Layout, options: RunOptions
 ) -> None:
     """Run a job table by table until ``layout`` is merged, and check that its checkpoints held."""
 
@@ -47,7 +47,9 @@ def stop_before_checkpoint(
 
     before = checkpoints()
     with suppress(PlannedFailure):
-        job(failing_once(replace(options, parallel_tables=1), layout, "checkpoint"))
+        reports = job(failing_once(replace(options, parallel_tables=1), layout, "checkpoint"))
+        if layout.name not in reports or not reports[layout.name].skipped:
+            raise RuntimeError(f"{layout.name} was due, but never reached the planned stop")
     if checkpoints() != before:
         raise RuntimeError(f"a checkpoint of {layout.name} moved although its load was stopped")
 

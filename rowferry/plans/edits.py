@@ -18,8 +18,8 @@ from rowferry.operators.rows import (
     update_rows,
 )
 from rowferry.plans.run import Figures
-from rowferry.plans.steps import apply_batch, set_aside, staged_batch
-from rowferry.sources.tables import FILE, StoredTable, scratch_table
+from rowferry.plans.steps import apply_batch, set_aside
+from rowferry.sources.tables import FILE, StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -75,8 +75,7 @@ def merge_staged(
     """Merge a batch that may repeat keys. Keys with differing rows are quarantined, not applied."""
     clean, conflicts = split_conflicts(rule.considered(staged), layout.key)
     quarantined = set_aside(quarantine, conflicts, now)
-    checked = staged_batch(scratch_table(clean, "checked-batch"), layout.key)
-    return {"rows_quarantined": quarantined, **apply_batch(table, checked, rule)}
+    return {"rows_quarantined": quarantined, **apply_batch(table, clean, rule)}
 
 
 def _reported(rows: int, verb: str, table: StoredTable) -> int:

@@ -24,7 +24,7 @@ def full_load(
     options: RunOptions = RunOptions(),
     sink_of: Callable[[Layout], Sink] | None = None,
 ) -> Reports:
-    """Replace every target with a copy of its source: one scan per table, without a shuffle.
+    """Replace every target with a copy of its source, laid out in ranges of keys.
 
     ``sink_of`` names other sinks than the warehouse's targets, such as tables in a database.
     """
@@ -38,26 +38,35 @@ def full_load(
 
 
 def take_baseline(
-    source: Source, log: DataFrame | None, warehouse: Warehouse, now: datetime
+    source: Source, log: DataFrame | None, warehouse: Warehouse, now: datetime, still: bool = False
 ) -> list[ControlEntry]:
-    """Control rows for the source as it is now: its own watermark and one shared log position."""
+    """Control rows for the source as it is now: its own watermark and one shared log position.
+
+    Unless the source is ``still``, a copy made afterwards may hold changes above that position.
+    """
     lsn = ZERO_LSN if log is None else max_lsn(log)
     watermarks = in_parallel(warehouse.spark, source.high_watermark, warehouse.layouts)
     return [
-        ControlEntry(layout.name, watermark, lsn, BASELINE, now, ", ".join(layout.columns))
-        for layout, watermark in watermarks.items()
+        ControlEntry(t.name, mark, lsn, BASELINE, now, ", ".join(t.columns), may_be_ahead=not still)
+        for t, mark in watermarks.items()
     ]
 
 
 def full_load_with_baseline(
-    source: Source, log: DataFrame | None, warehouse: Warehouse, options: RunOptions = RunOptions()
+    source: Source,
+    log: DataFrame | None,
+    warehouse: Warehouse,
+    options: RunOptions = RunOptions(),
+    *,
+    still: bool = False,
 ) -> Reports:
     """Copy every table and start the control table.
 
     The checkpoints are read before the copy, so that a change made during it is loaded again
     rather than missed. They are stored after it, so that no load starts from a partial copy.
+    ``still`` promises that the source takes no writes meanwhile and that its log is complete.
     """
-    baseline = take_baseline(source, log, warehouse, options.now or utc_now())
+    baseline = take_baseline(source, log, warehouse, options.now or utc_now(), still)
     reports = full_load(source, warehouse, options)
     warehouse.control.replace(baseline)
     return reports

@@ -85,7 +85,7 @@ def _load_records(typed: DataFrame, layout: Layout, warehouse: Warehouse) -> Fig
     clean, conflicts = split_conflicts(accepted, layout.key)
     unloadable = union_all([rejected, conflicts.withColumn("reason", F.lit("key_conflict"))])
     figures["rows_quarantined"] = warehouse.quarantine(BULK_LOAD, layout).replace(unloadable)
-    return {**figures, "rows_loaded": warehouse.source(layout).replace(clean, notes=figures)}
+    return {**figures, "rows_loaded": warehouse.source(layout).replace(clean.rows, notes=figures)}
 
 
 def _sort_records(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
+from datetime import timedelta
+from math import inf
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +16,7 @@ from rowferry.plans.cdc_load import CdcLoad, ConvergentLoad
 from rowferry.plans.full_load import full_load_with_baseline
 from rowferry.plans.imports import bulk_load
 from rowferry.plans.repair import repair_targets
-from rowferry.plans.run import RunOptions
+from rowferry.plans.run import Reports, RunOptions, utc_now
 from rowferry.plans.validation import reconcile
 from rowferry.plans.watermark_load import WatermarkLoad
 from rowferry.sources.frames import small_frame
@@ -22,7 +24,13 @@ from rowferry.sources.readers import FolderSource, Source
 from rowferry.sources.warehouse import Warehouse
 
 
-def set_up(folder: str, warehouse: Warehouse, options: RunOptions = RunOptions()) -> DataFrame:
+def set_up(
+    folder: str,
+    warehouse: Warehouse,
+    options: RunOptions = RunOptions(),
+    *,
+    multi_line: bool = True,
+) -> DataFrame:
     """Go from CSV files to source, target, staging and control tables, and report on each table.
 
     The control table is written last. Until it exists a rerun starts over, which is safe because
@@ -30,12 +38,12 @@ def set_up(folder: str, warehouse: Warehouse, options: RunOptions = RunOptions()
     """
     spark = warehouse.spark
     if not warehouse.control.exists():
-        bulk_load(folder, warehouse, options)
+        bulk_load(folder, warehouse, options, multi_line=multi_line)
         for layout in warehouse.layouts:
             for pipeline in (WatermarkLoad.pipeline, CdcLoad.pipeline):
                 warehouse.staging(pipeline, layout).create(layout.schema.add(FLAG, "string"))
         full_load_with_baseline(
-            FolderSource(spark, warehouse.source_path), None, warehouse, options
+            FolderSource(spark, warehouse.source_path), None, warehouse, options, still=True
         )
 
     tables = warehouse.controlled_tables()
@@ -64,12 +72,21 @@ def set_up(folder: str, warehouse: Warehouse, options: RunOptions = RunOptions()
 
 
 def synchronize(
-    source: Source, log: DataFrame, warehouse: Warehouse, options: RunOptions = RunOptions()
+    source: Source,
+    log: DataFrame,
+    warehouse: Warehouse,
+    options: RunOptions = RunOptions(),
+    *,
+    load: type[CdcLoad] = ConvergentLoad,
+    digests_first: bool = False,
 ) -> DataFrame:
-    """Run the watermark load, then the CDC load, and report the keys that still differ."""
+    """Run the watermark load, then a CDC load, and report the keys that still differ.
+
+    The watermark load puts the targets ahead of the log, so only a convergent load leaves none.
+    """
     WatermarkLoad(source, warehouse, options).run()
-    CdcLoad(log, warehouse, options).run()
-    return reconcile(source, warehouse, options)
+    load(log, warehouse, options).run()
+    return reconcile(source, warehouse, options, digests_first=digests_first)
 
 
 def cut_over(
@@ -79,18 +96,18 @@ def cut_over(
     warehouse: Warehouse,
     options: RunOptions = RunOptions(),
     *,
-    small_backlog: int = 100_000,
-    most_passes: int = 20,
+    allowed_downtime: timedelta = timedelta.max,
 ) -> DataFrame:
     """Copy a source that keeps taking writes, and say per table whether the target can take over.
 
     The log position is noted before the copy, so the catch-up overlaps the copy and leaves no gap.
-    Catch-up passes repeat until one changes at most ``small_backlog`` keys. Only then is
-    ``stop_writes`` called; it must return once the source is still and its log is complete. A last
-    pass follows, whatever the log did not carry is repaired, and both sides are compared.
+    Catch-up passes repeat for as long as the backlog shrinks, and whatever the log did not carry is
+    repaired while writes go on. Then ``stop_writes`` is called; it must return once the source is
+    still and its log is complete. What remains is one pass and a comparison of range digests, after
+    which only the rows of ranges that differ are joined.
 
-    If the backlog is still large after ``most_passes``, writes go on and no table is ``ready``.
-    Calling again resumes from the checkpoints without another copy.
+    If the last pass and the repair took longer than ``allowed_downtime``, writes go on and no table
+    is ``ready``. Calling again resumes from the checkpoints without another copy.
     """
     if not warehouse.control.exists():
         full_load_with_baseline(source, read_log(), warehouse, options)
@@ -98,19 +115,26 @@ def cut_over(
     passes: list[Counter] = []
 
     def catch_up(log: DataFrame) -> int:
-        reports = ConvergentLoad(log, warehouse, options).run()
-        passes.append(Counter({name: r.figures["rows_written"] for name, r in reports.items()}))
+        passes.append(_rows_written(ConvergentLoad(log, warehouse, options).run()))
         return passes[-1].total()
 
-    repaired, left = {}, {}
-    if any(catch_up(read_log()) <= small_backlog for _ in range(most_passes)):
+    def repair(log: DataFrame) -> Counter:
+        return _rows_written(repair_targets(source, log, warehouse, options, digests_first=True))
+
+    backlog = inf
+    while 0 < (changed := catch_up(read_log())) < backlog:
+        backlog = changed
+    rehearsed_from = utc_now()
+    repaired, left = repair(read_log()), {}
+    catch_up(read_log())
+
+    if utc_now() - rehearsed_from <= allowed_downtime:
         stop_writes()
         whole_log = read_log()
         catch_up(whole_log)
-        reports = repair_targets(source, whole_log, warehouse, options)
-        repaired = {name: report.figures["rows_written"] for name, report in reports.items()}
-        left = dict.fromkeys(repaired, 0)
-        if any(repaired.values()):
+        last_repairs = repair(whole_log)
+        repaired, left = repaired + last_repairs, dict.fromkeys(start, 0)
+        if last_repairs.total():
             found = reconcile(source, warehouse, options, digests_first=True)
             left.update(found.groupBy("table_name").count().collect())
 
@@ -124,7 +148,7 @@ def cut_over(
                 entry.last_processed_lsn,
                 len(passes),
                 sum(changed[name] for changed in passes),
-                repaired.get(name),
+                repaired[name],
                 left.get(name),
                 ready,
             )
@@ -134,3 +158,7 @@ def cut_over(
         "rows_repaired bigint, differences_left bigint, ready boolean",
     )
     return warehouse.publish_report("cutover", report)
+
+
+def _rows_written(reports: Reports) -> Counter:
+    return Counter({name: report.figures["rows_written"] for name, report in reports.items()})

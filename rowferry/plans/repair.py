@@ -14,10 +14,11 @@ from rowferry.operators.changes import is_change, lsn_window, table_rows, with_f
 from rowferry.operators.compare import repairs
 from rowferry.operators.constraints import orphans
 from rowferry.operators.history import rewind
-from rowferry.operators.merge import STRICT, Batch
+from rowferry.operators.merge import CONVERGENT, STRICT, Batch
 from rowferry.operators.stacking import by_table, union_all
 from rowferry.plans.run import Figures, Reports, Run, RunOptions, start_run
 from rowferry.plans.steps import apply_batch, set_aside, staged_batch
+from rowferry.plans.validation import sides_to_compare
 from rowferry.sources.files import materialize
 from rowferry.sources.readers import Source
 from rowferry.sources.warehouse import Warehouse
@@ -27,33 +28,40 @@ PRUNE = "prune_orphans"
 
 
 def repair_targets(
-    source: Source, log: DataFrame, warehouse: Warehouse, options: RunOptions = RunOptions()
+    source: Source,
+    log: DataFrame,
+    warehouse: Warehouse,
+    options: RunOptions = RunOptions(),
+    *,
+    digests_first: bool = False,
 ) -> Reports:
     """Make every key match the source, except those with a change that the CDC load still owes.
 
-    The repairs are staged as a flagged batch, which remains as the record of what was wrong.
+    With ``digests_first``, only the rows of key ranges whose digests disagree are joined.
     """
     with start_run(warehouse, REPAIR, options) as run:
         tables = warehouse.controlled_tables()
 
         def repair(layout: Layout) -> None:
-            target, staging = warehouse.target(layout), warehouse.staging(REPAIR, layout)
             pending = table_rows(lsn_window(log, tables[layout].last_processed_lsn), layout)
             under_way = pending.where(is_change()).select(layout.key).distinct()
-
-            def stage() -> Figures:
-                needed = repairs(source.read(layout), target.read(), layout)
-                settled = needed.join(under_way, layout.key, "left_anti")
-                return {"rows_written": staging.replace(settled)}
-
-            run.step(layout, "stage", stage, retry=True)
-            staged = staged_batch(staging, layout.key)
-            run.step(layout, "merge", apply_batch, target, staged, STRICT)
+            needed = repairs(*sides_to_compare(source, warehouse, layout, digests_first), layout)
+            apply_repairs(run, warehouse, layout, needed.join(under_way, layout.key, "left_anti"))
 
         run.for_each(tables, repair)
     return run.reports
 
 
+def apply_repairs(run: Run, warehouse: Warehouse, layout: Layout, needed: DataFrame) -> None:
+    """Stage a flagged batch, which remains as the record of what was wrong, and merge it."""
+    staging = warehouse.staging(REPAIR, layout)
+    run.step(layout, "stage", lambda: {"rows_written": staging.replace(needed)}, retry=True)
+    staged = staged_batch(staging, layout.key)
+    if staged.size:
+        warehouse.control.mark_ahead(layout.name)
+    run.step(layout, "merge", apply_batch, warehouse.target(layout), staged, CONVERGENT)
+
+
 def restore_targets(
     log: DataFrame,
     warehouse: Warehouse,
@@ -73,16 +81,11 @@ def restore_targets(
 
 
 def recluster_targets(warehouse: Warehouse, options: RunOptions = RunOptions()) -> None:
-    """Rewrite each target into files of neighbouring keys, so that later merges touch few of them.
-
-    That pays after a full load from an unordered source, or once merges have left many small files.
-    """
+    """Write each target anew in even ranges of keys, as pays after many appends or deletes."""
 
     def recluster(layout: Layout) -> None:
-        warehouse.target(layout).rewrite(
-            lambda rows: rows,
-            lambda rows: rows.repartitionByRange(layout.key).sortWithinPartitions(layout.key),
-        )
+        target = warehouse.target(layout)
+        target.reshape(target.read())
 
     with start_run(warehouse, "recluster", options) as run:
         run.step_each(warehouse.layouts, "recluster", recluster)
@@ -103,9 +106,9 @@ def prune_orphans(warehouse: Warehouse, options: RunOptions = RunOptions()) -> D
             key, target = layout.key, warehouse.target(layout)
             listed = doomed[layout].withColumnRenamed("row_key", key)
             quarantine = warehouse.quarantine(PRUNE, layout)
-            removed = set_aside(quarantine, target.read().join(listed, key), run.now)
+            set_aside(quarantine, target.read().join(listed, key), run.now)
             deletes = with_flag(listed.to(layout.schema), "D")
-            return apply_batch(target, Batch(deletes, key, removed), STRICT)
+            return apply_batch(target, Batch(deletes, key, listed.count()), STRICT)
 
         run.step_each(children, "prune", prune)
     return by_table(children, doomed.get)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation
@@ -62,17 +64,26 @@ def apply_batch(
         F.expr(f"count_if({ACTION} = '{a}') AS {name}") for a, name in _ACTION_FIGURES.items()
     ]
 
-    def merged(rows: DataFrame) -> DataFrame:
-        return resulting_rows(merge_actions(rows, batch, rule).observe(tally, *counts))
+    def counted(actions: DataFrame) -> DataFrame:
+        return resulting_rows(actions.observe(tally, *counts))
 
     figures = dict.fromkeys(_ACTION_FIGURES.values(), 0)
     if batch.size:
-        target.rewrite(lambda rows: batch.reaches(rows, FILE), merged, notes)
+        batch = replace(batch, rows=target.with_derived(batch.rows))
+        judged = partial(merge_actions, batch=batch, rule=rule)
+        if target.uses_key_ranges():
+            target.rewrite_ranges(batch.rows, judged, notes, finish=counted)
+        else:
+            target.rewrite(
+                lambda rows: batch.reaches(rows, FILE), lambda rows: counted(judged(rows)), notes
+            )
         figures.update(tally.get)
     return {**figures, "target_rows": target.size()}
 
 
 def set_aside(quarantine: StoredTable, rows: DataFrame, now: datetime) -> int:
-    """Add rows to a quarantine, with the time at which they were set aside."""
-    dated = rows.withColumn("quarantined_at", time_literal(now))
-    return quarantine.append(dated) if quarantine.exists() else quarantine.replace(dated)
+    """Add rows to a quarantine with the time, and count them. A rerun adds none a second time."""
+    if not quarantine.exists():
+        return quarantine.replace(rows.withColumn("quarantined_at", time_literal(now)))
+    new = rows.subtract(quarantine.read().select(rows.columns))
+    return quarantine.append(new.withColumn("quarantined_at", time_literal(now)))

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from rowferry.layouts import Layout
 from rowferry.operators.compare import differences, key_sample, pair_rows
 from rowferry.operators.digests import (
-    absent_from_filter,
+    absent_keys,
     compare_digests,
     disagreeing_ranges,
-    key_filter,
+    key_bitmaps,
     range_digests,
     row_digests,
     within_ranges,
 )
+from rowferry.operators.joins import broadcast_if_small
 from rowferry.operators.stacking import by_table, union_all
 from rowferry.parallel import in_parallel
 from rowferry.plans.run import Figures, RunOptions, start_run
@@ -47,12 +48,7 @@ def reconcile(
     report = warehouse.report("differences")
 
     def differences_of(layout: Layout) -> DataFrame:
-        sides = [source.read(layout), warehouse.target(layout).read()]
-        if digests_first:
-            hashed = [row_digests(rows, layout) for rows in sides]
-            ranges = scratch_table(disagreeing_ranges(*hashed, _SCREEN_WIDTH), "disagreeing-ranges")
-            sides = [within_ranges(rows, layout.key, ranges, _SCREEN_WIDTH) for rows in sides]
-        return differences(*sides, layout)
+        return differences(*sides_to_compare(source, warehouse, layout, digests_first), layout)
 
     with start_run(warehouse, "reconcile", options) as run:
 
@@ -64,11 +60,23 @@ def reconcile(
     return report.read()
 
 
+def sides_to_compare(
+    source: Source, warehouse: Warehouse, layout: Layout, digests_first: bool
+) -> list[DataFrame]:
+    """A table's source and target rows: all, or those of the key ranges whose digests disagree."""
+    sides = [source.read(layout), warehouse.live_rows(layout)]
+    if not digests_first:
+        return sides
+    hashed = [row_digests(rows, layout) for rows in sides]
+    ranges = scratch_table(disagreeing_ranges(*hashed, _SCREEN_WIDTH), "disagreeing-ranges")
+    return [within_ranges(rows, layout.key, ranges, _SCREEN_WIDTH) for rows in sides]
+
+
 def reconcile_sample(
     source: Source, warehouse: Warehouse, layout: Layout, one_in: int
 ) -> tuple[int, int]:
     """Compare a repeatable sample of keys, and return its size and how many of them differ."""
-    sides = (source.read(layout), warehouse.target(layout).read())
+    sides = (source.read(layout), warehouse.live_rows(layout))
     sampled = Observation()
     pairs = pair_rows(*(key_sample(rows, layout, one_in) for rows in sides), layout)
     verdicts = pairs.select("row_key", "difference").observe(sampled, F.count("*").alias("keys"))
@@ -86,7 +94,7 @@ def compare_ranges(source: Source, warehouse: Warehouse, layout: Layout, width:
 
     return compare_digests(
         stored_digests("source", source.read(layout)),
-        stored_digests("target", warehouse.target(layout).read()),
+        stored_digests("target", warehouse.live_rows(layout)),
     )
 
 
@@ -122,7 +130,8 @@ def drill_down(
 
 
 def screen_deleted_keys(source: Source, warehouse: Warehouse, layout: Layout) -> DataFrame:
-    """Store a filter of the source's keys, and return the target rows that it rules out."""
-    stored = warehouse.table("key_filters", layout.folder)
-    stored.replace(key_filter(source.read(layout), layout))
-    return absent_from_filter(warehouse.target(layout).read(), layout, stored.read())
+    """Store bitmaps of the source's keys, and return the target rows whose keys they lack."""
+    stored, rows = warehouse.table("key_bitmaps", layout.folder), warehouse.live_rows(layout)
+    stored.replace(key_bitmaps(source.read(layout), layout.key).sortWithinPartitions("block"))
+    gone = scratch_table(absent_keys(rows, layout.key, stored.read()), "deleted-keys")
+    return rows.join(broadcast_if_small(gone.read(), gone.size()), layout.key, "left_semi")

@@ -95,7 +95,8 @@ class SweepingWatermarkLoad(WatermarkLoad):
         key, target, removed = layout.key, self.warehouse.target(layout), self.removed_keys(layout)
 
         def sweep() -> Figures:
-            gone = target.read().select(key).join(self.source.read(layout), key, "left_anti")
+            held = self.warehouse.live_rows(layout).select(key)
+            gone = held.join(self.source.read(layout), key, "left_anti")
             return {"keys_removed": removed.replace(gone)}
 
         run.step(layout, "sweep", sweep, retry=True)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.functions.times import time_literal
 from rowferry.layouts import Layout
+from rowferry.operators.changes import max_lsn
 from rowferry.operators.rows import lookup
 from rowferry.operators.sales_reports import months_compared
 from rowferry.plans.cdc_load import ConvergentLoad
 from rowferry.plans.cdc_variants import MonthlyLoad, SoftDeleteLoad, ValidatedLoad
 from rowferry.plans.derived_tables import RevenueSummaryLoad, SalesViewLoad
 from rowferry.queries.data import OPTIONS, SalesData, stacked_targets
-from rowferry.queries.shared_sql import KEY, ORDER_COLUMNS, WITH_TABLES, violations
-from rowferry.sales import ORDERS
+from rowferry.queries.shared_sql import KEY, ORDER_COLUMNS, WITH_TABLES, latest, violations
+from rowferry.sales import ORDERS, SALES
 from rowferry.sources.frames import small_frame
 
 
@@ -48,34 +52,93 @@ def cdc_load_validated(spark: SparkSession, sf_dir: str) -> DataFrame:
     return data.by_table(outcomes)
 
 
-def _validated_sql(name: str, tables: str, parents_present: str) -> str:
-    return f"""
-    {name}_judged AS (
-        SELECT {KEY}, CASE WHEN op_code = 1 THEN 'deleted'
-            WHEN ({KEY}) IN (SELECT ({KEY}) FROM broken) THEN 'held_value'
-            WHEN {parents_present} THEN 'applied' ELSE 'held_parent' END AS outcome
-        FROM last_pending WHERE table_name IN ({tables})
-    ),
-    {name}_keys AS (
-        (SELECT {KEY} FROM target WHERE table_name IN ({tables})
-            EXCEPT SELECT {KEY} FROM {name}_judged WHERE outcome = 'deleted')
-        UNION ALL SELECT {KEY} FROM {name}_judged WHERE outcome = 'applied'
-    )"""
-
-
-_HAS_CUSTOMER = "customer_id IN (SELECT row_key FROM top_keys WHERE table_name = 'Customers')"
-_HAS_PRODUCT = "product_id IN (SELECT row_key FROM top_keys WHERE table_name = 'Products')"
-_HAS_ORDER = "order_id IN (SELECT row_key FROM order_keys)"
-
-CDC_LOAD_VALIDATED_SQL = f"""{WITH_TABLES},
-broken AS ({violations("last_pending")}),
-{_validated_sql("top", "'Customers', 'Products'", "true")},
-{_validated_sql("order", "'Orders'", _HAS_CUSTOMER)},
-{_validated_sql("line", "'OrderItems'", f"{_HAS_ORDER} AND {_HAS_PRODUCT}")}
-SELECT *, ({KEY}) IN (
-    SELECT ({KEY}) FROM (FROM top_keys UNION ALL FROM order_keys UNION ALL FROM line_keys))
-        AS in_target
-FROM (FROM top_judged UNION ALL FROM order_judged UNION ALL FROM line_judged)
+def _validated_run(run: str, changes: str, before: str) -> str:
+    """Names ``<run>_judged`` for some last changes, and ``<run>_after`` for the targets' stamps."""
+    steps = [f"{run}_broken AS ({violations(changes)})"]
+    for layout in SALES:
+        own, name = f"table_name = '{layout.name}'", f"{run}_{layout.name}"
+        parents = [
+            f"{field.name} IN (SELECT row_key FROM {run}_{field.parent}_after)"
+            for field in layout.foreign_keys
+        ]
+        steps.append(f"""
+            {name}_judged AS (
+                SELECT {KEY}, start_lsn, modified_date, CASE WHEN op_code = 1 THEN 'deleted'
+                    WHEN ({KEY}) IN (SELECT ({KEY}) FROM {run}_broken) THEN 'held_value'
+                    WHEN {" AND ".join(parents) or "true"} THEN 'applied'
+                    ELSE 'held_parent' END AS outcome
+                FROM {changes} WHERE {own}
+            ),
+            {name}_after AS (
+                SELECT {KEY}, modified_date FROM {before} WHERE {own} AND row_key NOT IN (
+                    SELECT row_key FROM {name}_judged WHERE outcome IN ('deleted', 'applied'))
+                UNION ALL
+                SELECT {KEY}, modified_date FROM {name}_judged WHERE outcome = 'applied'
+            )""")
+    for part in ("judged", "after"):
+        tables = " UNION ALL ".join(f"FROM {run}_{layout.name}_{part}" for layout in SALES)
+        steps.append(f"{run}_{part} AS ({tables})")
+    return ",".join(steps)
+
+
+CDC_LOAD_VALIDATED_SQL = f"""{WITH_TABLES}, {_validated_run("run", "last_pending", "target")}
+SELECT {KEY}, outcome, ({KEY}) IN (SELECT ({KEY}) FROM run_after) AS in_target FROM run_judged
+"""
+
+
+def held_change_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each changed key's fate in two validated loads: up to 26 March, and then to the log's end.
+
+    A change is ``released`` if the first load held it and the second applied that very change.
+    """
+    data = SalesData(spark, sf_dir)
+    warehouse = data.warehouse()
+    load = ValidatedLoad(data.log, warehouse, OPTIONS)
+
+    def judge(run: str, up_to: str | None) -> dict[Layout, DataFrame]:
+        reports, judged = load.run(up_to), {}
+        for layout in SALES:
+            if reports[layout.name].skipped:
+                rows = small_frame(spark, [], "row_key bigint, outcome string, start_lsn binary")
+            else:
+                rows = load.outcomes(layout).read().select(layout.key, "outcome", "start_lsn")
+            judged[layout] = rows.toDF(layout.key, f"{run}_outcome", f"{run}_lsn")
+        return judged
+
+    early = data.log.where(F.col("commit_time") < time_literal(datetime(2025, 3, 26)))
+    first, second = judge("first", max_lsn(early)), judge("second", None)
+
+    def fates(layout: Layout) -> DataFrame:
+        both = first[layout].join(second[layout], layout.key, "full")
+        held = warehouse.target(layout).read().selectExpr(layout.key, layout.stamp, "true AS held")
+        return both.join(held, layout.key, "left").selectExpr(
+            f"{layout.key} AS row_key",
+            "first_outcome",
+            "second_outcome",
+            "second_outcome <=> 'applied' AND first_lsn <=> second_lsn AS released",
+            "held IS NOT NULL AS in_target",
+            layout.stamp,
+        )
+
+    return data.by_table(fates)
+
+
+HELD_CHANGE_RELEASE_SQL = f"""{WITH_TABLES},
+first_end AS (
+    SELECT coalesce(max('0x' || hex(start_lsn)), '') FROM change_log
+    WHERE commit_time < '2025-03-26'
+),
+first_changes AS ({latest("(FROM pending WHERE start_lsn <= (FROM first_end))")}),
+{_validated_run("one", "first_changes", "target")},
+second_changes AS (
+    FROM last_pending WHERE start_lsn > (FROM first_end)
+        OR ({KEY}) IN (SELECT ({KEY}) FROM one_judged WHERE outcome LIKE 'held%')
+),
+{_validated_run("two", "second_changes", "one_after")}
+SELECT {KEY}, a.outcome AS first_outcome, b.outcome AS second_outcome,
+    coalesce(b.outcome = 'applied' AND a.start_lsn = b.start_lsn, false) AS released,
+    t.row_key IS NOT NULL AS in_target, t.modified_date
+FROM one_judged a FULL JOIN two_judged b USING ({KEY}) LEFT JOIN two_after t USING ({KEY})
 """
 
 

@@ -28,7 +28,8 @@ class SalesData:
     """A folder with one Parquet dataset ``<name>.parquet`` per table.
 
     It holds the source (``src_*``), the target as earlier loads left it (``tgt_*``), their
-    ``etl_control`` table, the ``change_log``, a staged batch (``stg_orders``) and ``csv_records``.
+    ``etl_control`` table, the ``change_log`` and how far cleanups have cut it (``log_floor``), a
+    staged batch (``stg_orders``) and ``csv_records``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

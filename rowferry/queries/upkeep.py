@@ -26,7 +26,8 @@ from rowferry.sales import CUSTOMERS, ORDERS, PRODUCTS, SALES
 def sync_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys that still differ from the source after a watermark load and then a CDC load."""
     data = SalesData(spark, sf_dir)
-    return synchronize(data.source, data.log, data.warehouse(), OPTIONS).drop("differing_columns")
+    left = synchronize(data.source, data.log, data.warehouse(), OPTIONS, load=CdcLoad)
+    return left.drop("differing_columns")
 
 
 SYNC_CYCLE_SQL = f"""{WITH_TABLES},

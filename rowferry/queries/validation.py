@@ -180,7 +180,7 @@ def sampled_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deleted_key_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Target rows that a stored Bloom filter of the source's keys proves to be deleted."""
+    """Target rows that stored bitmaps of the source's keys prove to be deleted."""
     data = SalesData(spark, sf_dir)
     warehouse = data.warehouse_of(data.target)
 

@@ -28,6 +28,9 @@ class ControlEntry:
     ``last_watermark`` belongs to the watermark load and ``last_processed_lsn`` to the CDC load;
     neither load touches the other's. ``column_list`` names the columns that the CDC load copies.
     ``open_lsn`` is the end of a CDC window that was begun and has no checkpoint yet.
+    ``may_be_ahead`` says that a stream or a copy of a live source has written the target, which may
+    therefore hold changes from above the checkpoint. It stays set, since nothing tells how far the
+    log lagged behind that copy.
     """
 
     table_name: str
@@ -37,6 +40,7 @@ class ControlEntry:
     last_run_time: datetime | None
     column_list: str
     open_lsn: str | None = None
+    may_be_ahead: bool = False
 
 
 def control_entries(control: DataFrame) -> dict[str, ControlEntry]:
@@ -66,6 +70,19 @@ class ControlTable:
         with self._lock:
             self._store(self._revisions.latest() + 1, entries)
 
+    def put(self, entry: ControlEntry) -> None:
+        """Add or replace one table's row."""
+        with self._lock:
+            number = self._revisions.latest()
+            entries = self._load(number) if number else {}
+            self._store(number + 1, {**entries, entry.table_name: entry}.values())
+
+    def mark_ahead(self, table: str) -> None:
+        self._update(table, may_be_ahead=True)
+
+    def list_columns(self, table: str, column_list: str) -> None:
+        self._update(table, column_list=column_list)
+
     def open_window(self, table: str, lsn: str) -> None:
         """Record where the CDC window that is about to be merged ends."""
         self._update(table, open_lsn=lsn)
@@ -84,9 +101,10 @@ class ControlTable:
             entries = self._load(number)
             if table not in entries:
                 raise ValueError(f"the control table has no row for {table!r}")
-            entries[table] = replace(entries[table], **changes)
-            self._store(number + 1, entries.values())
-            return entries[table]
+            changed = replace(entries[table], **changes)
+            if changed != entries[table]:
+                self._store(number + 1, {**entries, table: changed}.values())
+            return changed
 
     def _number(self) -> int:
         number = self._revisions.latest()

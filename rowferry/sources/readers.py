@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -18,7 +18,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from rowferry.functions.lsn import lsn_text
 from rowferry.layouts import Field, Layout, schema_of, stacked_fields
+from rowferry.operators.stacking import by_table
 from rowferry.sources.tables import StoredTable
 
 LOG_FIELDS = (
@@ -30,6 +32,15 @@ LOG_FIELDS = (
     Field("captured_at", TimestampNTZType()),
 )
 
+# What a source's change tables call a row's position, its order there and its operation.
+CHANGE_TABLE_COLUMNS = {
+    "__$start_lsn": "start_lsn",
+    "__$seqval": "seqval",
+    "__$operation": "op_code",
+}
+
+CATALOG_PREFIX = "catalog:"
+
 # A list of files travels with every task. If more files than this are needed, all are read.
 _MOST_NAMED_FILES = 20_000
 
@@ -118,6 +129,31 @@ def read_log(spark: SparkSession, path: str, layouts: Iterable[Layout]) -> DataF
     return _read(spark, path, log_schema(layouts))
 
 
+def read_change_tables(spark: SparkSession, locations: Mapping[Layout, str]) -> DataFrame:
+    """A log over one change table per source table, each a Parquet path or ``catalog:<name>``.
+
+    A change table has the three ``CHANGE_TABLE_COLUMNS`` and its table's own, and no times. Each
+    part of the union carries its table's name as a constant, so a job that asks for one table's
+    window reads that table alone, with the window pushed into its scan.
+    """
+
+    def changes(layout: Layout) -> DataFrame:
+        if locations[layout].startswith(CATALOG_PREFIX):
+            rows = spark.table(locations[layout].removeprefix(CATALOG_PREFIX))
+        else:
+            rows = spark.read.parquet(locations[layout])
+        named = rows.withColumnsRenamed(CHANGE_TABLE_COLUMNS)
+        return named.select(*CHANGE_TABLE_COLUMNS.values(), *layout.columns)
+
+    return by_table(locations, changes).to(log_schema(locations))
+
+
+def read_floors(spark: SparkSession, path: str) -> dict[str, str]:
+    """From a table of ``table_name`` and ``min_lsn``, the position from which each log is whole."""
+    floors = spark.read.schema("table_name string, min_lsn binary").parquet(path).dropna()
+    return dict(floors.groupBy("table_name").agg(lsn_text(F.max("min_lsn"))).collect())
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     stored = StoredTable(spark, path)
     if stored.exists():

@@ -4,14 +4,17 @@ Spark cannot merge into plain Parquet, and overwriting a folder that the same jo
 it. So a change writes new files into a new folder and then publishes the list of files that make
 up the table. A job that stops before that leaves the table as it was, readers keep the version
 they opened, and files without changed rows are never copied.
+
+A table with a key lies in one folder per range of keys. A batch then tells from its own keys which
+folders it concerns, and opens no others.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
-from posixpath import dirname
+from posixpath import basename, dirname
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.sources.files import Revisions, scratch_folder
+from rowferry.sources.key_ranges import FIRST_CUT, RANGE, draw_cuts, range_of, range_rows
 
 Transform = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, str | int]
@@ -29,6 +33,9 @@ FILE = "_file"
 # A table of this many files is rewritten whole, as looking for the files to spare costs as much.
 _FEW_FILES = 4
 
+# A range is cut again when a batch finds it this many times as large as it should be.
+_OVERGROWN = 3
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -39,6 +46,15 @@ class _Version:
     rows: int | None = 0
     partition_by: str | None = None
     notes: Notes = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
+    key: str | None = None
+    cuts: list[int] = field(default_factory=lambda: [FIRST_CUT])
+
+    def only(self, files: Collection[str]) -> _Version:
+        """The part of the table that lies in some of its files."""
+        broken = {dirname(file) for file in self.files if file not in files}
+        whole = [folder for folder in self.whole_folders if folder not in broken]
+        return replace(self, files=sorted(files), whole_folders=whole)
 
     def paths(self) -> list[str]:
         """The files, named by folder where all in a folder are current, which is far faster."""
@@ -50,12 +66,21 @@ class StoredTable:
     """A Parquet table with one writer at a time.
 
     A change can carry ``notes``, small values that are published together with the rows. A job
-    uses them to remember which batch a table already includes.
+    uses them to remember which batch a table already includes. ``key`` is the integer column by
+    whose ranges the table is laid out, and ``on_change`` is called after every published change.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str | None = None,
+        on_change: Callable[[], None] | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self._key = key
+        self._on_change = on_change
         self._versions = Revisions(spark, f"{path}/_versions")
 
     def version(self) -> int:
@@ -67,8 +92,22 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the DataFrame."""
-        version = self._current()
-        return self._scan(version, version.paths())
+        return self._scan(self._current())
+
+    def read_ranges(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the ranges into which the keys of a batch fall."""
+        return self._scan(self._part_for(self._current(), keys))
+
+    def paths(self) -> list[str]:
+        """The files and whole folders that hold the current rows."""
+        return self._current().paths()
+
+    def uses_key_ranges(self) -> bool:
+        return self._key is not None and not self._current().partition_by
+
+    def with_derived(self, rows: DataFrame) -> DataFrame:
+        """Rows with those of the table's derived columns that they lack."""
+        return _with_derived(rows, self._current().derived)
 
     def count(self) -> int:
         """The number of rows, as the files give it."""
@@ -98,7 +137,29 @@ class StoredTable:
     ) -> int:
         """Make ``rows`` the whole content and return their number."""
         empty = _Version(self.version(), rows.schema, partition_by=partition_by)
-        return self._extend(empty, rows, notes)
+        return self._fill(empty, rows, notes)
+
+    def reshape(
+        self,
+        rows: DataFrame,
+        *,
+        derived: Mapping[str, str] | None = None,
+        partition_by: str | None = None,
+        notes: Notes | None = None,
+    ) -> int:
+        """Write the table anew from ``rows``, keeping its notes and what it has declared.
+
+        ``derived`` declares further columns, each with the SQL expression that fills it in for any
+        rows that come without it. ``partition_by`` names a column to store by instead of the key.
+        """
+        old = self._current()
+        derived, partition_by = {**old.derived, **(derived or {})}, partition_by or old.partition_by
+        rows = _with_derived(rows, derived)
+        if partition_by:
+            # Ranges of keys spread a large folder over many tasks.
+            rows = rows.repartitionByRange(*filter(None, (partition_by, self._key)))
+        empty = _Version(old.number, rows.schema, partition_by=partition_by, derived=derived)
+        return self._fill(empty, rows, {**old.notes, **(notes or {})})
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, matching columns by name, and return their number."""
@@ -112,15 +173,36 @@ class StoredTable:
         """
         version = self._current()
         touched = self._touched_files(version, affected)
-        spared = [file for file in version.files if file not in touched]
-        old = self._scan(version, sorted(touched) if spared else version.paths())
-        rest = replace(
-            version,
-            files=spared,
-            whole_folders=sorted(set(version.whole_folders).difference(map(dirname, touched))),
-            rows=(version.rows and version.rows - old.count()) if spared else 0,
-        )
-        self._extend(rest, change(old), notes)
+        old, rest = self._scan(version.only(touched)), version.only(set(version.files) - touched)
+        rows = (version.rows and version.rows - old.count()) if rest.files else 0
+        self._extend(replace(rest, rows=rows), change(old), notes)
+
+    def rewrite_ranges(
+        self,
+        keys: DataFrame,
+        change: Transform,
+        notes: Notes | None = None,
+        finish: Transform | None = None,
+    ) -> None:
+        """Replace the ranges into which the keys of a batch fall with ``change(all their rows)``.
+
+        Ranges that have grown too large are cut on the way, and so is a table that has none yet.
+        ``finish`` is applied after the last shuffle, where each row passes exactly once.
+        """
+        version, key = self._current(), self._key
+        part = self._part_for(version, keys)
+        old, rest = self._scan(part), version.only(set(version.files).difference(part.files))
+
+        own_range = range_of(key, version.cuts)
+        both = old.selectExpr(key, "true AS is_old").union(keys.selectExpr(key, "false"))
+        sizes = both.groupBy(own_range).agg(F.count_if("is_old"), F.count("*")).collect()
+        spared = (version.rows or 0) - sum(held for _, held, _ in sizes) if rest.files else 0
+
+        wanted = range_rows(spared + sum(rows for _, _, rows in sizes))
+        overgrown = {cut: rows for cut, _, rows in sizes if rows > _OVERGROWN * wanted}
+        crowded = both.where(own_range.isin(*overgrown)).select(key)
+        cuts = sorted({*version.cuts, *draw_cuts(crowded, sum(overgrown.values()), wanted)})
+        self._extend(replace(rest, rows=spared, key=key, cuts=cuts), change(old), notes, finish)
 
     def superseded_files(self) -> list[str]:
         """Files of older versions and stopped writes, which can go once no job uses the table."""
@@ -128,21 +210,45 @@ class StoredTable:
         present = self._files_in(self.path, version.schema)
         return sorted(set(present).difference(version.files))
 
+    def _part_for(self, version: _Version, keys: DataFrame) -> _Version:
+        if len(version.cuts) == 1:
+            return version
+        cuts = keys.select(range_of(version.key, version.cuts)).distinct().collect()
+        folders = {f"{RANGE}={cut}" for (cut,) in cuts}
+        return version.only({file for file in version.files if basename(dirname(file)) in folders})
+
     def _touched_files(self, version: _Version, affected: Transform) -> set[str]:
         if len(version.files) <= (0 if version.partition_by else _FEW_FILES):
             return set(version.files)
-        rows = self._scan(version, version.paths()).withColumn(FILE, F.col("_metadata.file_path"))
+        rows = self._scan(version).withColumn(FILE, F.col("_metadata.file_path"))
         touched = {_plain_path(uri) for (uri,) in affected(rows).select(FILE).distinct().collect()}
         if not touched.issubset(version.files):
             raise RuntimeError(f"files were read that the table at {self.path} does not list")
         return touched
 
-    def _extend(self, base: _Version, rows: DataFrame, notes: Notes | None) -> int:
+    def _fill(self, empty: _Version, rows: DataFrame, notes: Notes | None) -> int:
+        if self._key and not empty.partition_by:
+            keys = rows.select(self._key)
+            size = keys.count()
+            cuts = sorted({FIRST_CUT, *draw_cuts(keys, size, range_rows(size))})
+            empty = replace(empty, key=self._key, cuts=cuts)
+        return self._extend(empty, rows, notes)
+
+    def _extend(
+        self, base: _Version, rows: DataFrame, notes: Notes | None, finish: Transform | None = None
+    ) -> int:
         """Publish the next version, made of the files of ``base`` and new ones for ``rows``."""
         number, written = base.number + 1, Observation()
         folder = f"{self.path}/write=v{number}-{uuid4().hex[:8]}"
-        counted = rows.select(base.schema.names).observe(written, F.expr("count(*) AS rows"))
-        counted.write.parquet(folder, partitionBy=base.partition_by)
+        rows, columns = _with_derived(rows, base.derived), base.schema.names
+        if base.key and len(base.cuts) > 1:
+            rows = rows.withColumn(RANGE, range_of(base.key, base.cuts)).hint("rebalance", RANGE)
+            columns = [*columns, RANGE]
+        elif base.key:
+            folder = f"{folder}/{RANGE}={FIRST_CUT}"
+        rows = (finish(rows) if finish else rows).select(columns)
+        counted = rows.observe(written, F.expr("count(*) AS rows"))
+        counted.write.parquet(folder, partitionBy=RANGE if RANGE in columns else base.partition_by)
         count = written.get["rows"]
         added = self._files_in(folder, base.schema) if count else []
         self._publish(
@@ -157,8 +263,8 @@ class StoredTable:
         )
         return count
 
-    def _scan(self, version: _Version, files: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(version.schema)
+    def _scan(self, version: _Version) -> DataFrame:
+        reader, files = self.spark.read.schema(version.schema), version.paths()
         if not version.partition_by:
             return reader.parquet(*files)
         return reader.option("basePath", self.path).parquet(*files).select(version.schema.names)
@@ -177,6 +283,8 @@ class StoredTable:
     def _publish(self, version: _Version) -> None:
         stored = {**vars(version), "schema": version.schema.jsonValue()}
         self._versions.write(version.number, json.dumps(stored))
+        if self._on_change:
+            self._on_change()
 
 
 def scratch_table(rows: DataFrame, purpose: str) -> StoredTable:
@@ -186,6 +294,11 @@ def scratch_table(rows: DataFrame, purpose: str) -> StoredTable:
     return table
 
 
+def _with_derived(rows: DataFrame, derived: Mapping[str, str]) -> DataFrame:
+    lacking = {name: F.expr(sql) for name, sql in derived.items() if name not in rows.columns}
+    return rows.withColumns(lacking) if lacking else rows
+
+
 def _plain_path(uri: str) -> str:
     """Spark reports files as escaped URIs in several spellings, but reads them by plain path."""
     parts = urlparse(uri)

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterable
+from copy import copy
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.layouts import Layout, layout_named
+from rowferry.layouts import Layout, layout_named, schema_of
 from rowferry.sources.control import ControlEntry, ControlTable
+from rowferry.sources.files import Revisions
+from rowferry.sources.serving import show_as_view
 from rowferry.sources.tables import StoredTable
 
+# The column that marks the rows which a target keeps although the source has deleted them.
+IS_DELETED = "is_deleted"
+
 
 class Warehouse:
     """Stored tables under one root, each named by a schema and a table: ``root/schema/table``."""
@@ -27,6 +36,25 @@ class Warehouse:
         self.control = ControlTable(spark, control_path or f"{self.root}/control")
         self.source_path = f"{self.root}/source"
         self.run_log_path = f"{self.root}/runs"
+        self._served_schema = Revisions(spark, f"{self.root}/served_schema")
+
+    def limited_to(self, *layouts: Layout) -> Warehouse:
+        """The same warehouse, for a job that is to see only some of its tables."""
+        limited = copy(self)
+        limited.layouts = layouts
+        return limited
+
+    def serve(self, schema: str) -> None:
+        """Name each target ``schema.<table>`` in the session's catalog.
+
+        From then on every job that changes a target updates its name, before any checkpoint moves.
+        """
+        if not re.fullmatch(r"\w+(\.\w+)?", schema, re.ASCII):
+            raise ValueError(f"{schema!r} is not a plain schema name")
+        self._served_schema.write(self._served_schema.latest() + 1, json.dumps(schema))
+        for layout in self.layouts:
+            if self.target(layout).exists():
+                self._update_name(layout)
 
     def layout(self, name: str) -> Layout:
         return layout_named(self.layouts, name)
@@ -36,15 +64,21 @@ class Warehouse:
         listed = {self.layout(name): entry for name, entry in self.control.entries().items()}
         return {layout: listed[layout] for layout in self.layouts if layout in listed}
 
-    def table(self, schema: str, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{schema}/{name}")
+    def table(self, schema: str, name: str, key: str | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{schema}/{name}", key)
 
     def source(self, layout: Layout) -> StoredTable:
         """The table that a bulk load fills."""
         return StoredTable(self.spark, f"{self.source_path}/{layout.folder}")
 
     def target(self, layout: Layout) -> StoredTable:
-        return self.table("target", layout.folder)
+        path = f"{self.root}/target/{layout.folder}"
+        return StoredTable(self.spark, path, layout.key, partial(self._update_name, layout))
+
+    def live_rows(self, layout: Layout) -> DataFrame:
+        """A target's rows without those that are only marked as deleted."""
+        rows = self.target(layout).read()
+        return rows.where(_is_live(rows))
 
     def staging(self, pipeline: str, layout: Layout) -> StoredTable:
         """Each pipeline stages in a place of its own, so none can merge another's rows."""
@@ -61,3 +95,14 @@ class Warehouse:
         report = self.report(name)
         report.replace(rows)
         return report.read()
+
+    def _update_name(self, layout: Layout) -> None:
+        if number := self._served_schema.latest():
+            target, schema = self.target(layout), json.loads(self._served_schema.read(number))
+            rows = target.read()
+            columns = schema_of(field for field in layout.fields if field.name in rows.columns)
+            show_as_view(target, f"{schema}.{layout.name}", columns, _is_live(rows))
+
+
+def _is_live(rows: DataFrame) -> str:
+    return f"NOT {IS_DELETED}" if IS_DELETED in rows.columns else "true"

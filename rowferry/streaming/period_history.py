@@ -14,7 +14,6 @@ from rowferry.operators.history import periods
 from rowferry.operators.joins import join_spread
 from rowferry.sources.files import materialize
 from rowferry.sources.readers import empty_log
-from rowferry.sources.tables import FILE
 from rowferry.sources.warehouse import Warehouse
 
 
@@ -33,7 +32,7 @@ class PeriodHistory:
         no_changes = self._own_changes(empty_log(warehouse.spark, [layout]))
         self._changes = warehouse.table("state", f"{name}_changes").create(no_changes.schema)
         self._staging = warehouse.table("staging", name)
-        self.table = warehouse.table("history", name)
+        self.table = warehouse.table("history", name, layout.key)
         if not self.table.exists():
             self.table.create(periods(no_changes, layout.key, tracked).schema)
 
@@ -50,16 +49,16 @@ class PeriodHistory:
         def matching(rows: DataFrame, condition: Column, how: str = "left_semi") -> DataFrame:
             return join_spread(rows, starts, [key], how, condition=condition, right_size=size)
 
+        stored = self.table.read_ranges(changes)
         is_outdated = F.expr("to_lsn IS NULL OR to_lsn >= since")
-        in_force = matching(self.table.read(), is_outdated & F.expr("from_lsn < since"))
+        in_force = matching(stored, is_outdated & F.expr("from_lsn < since"))
         recent = self._changes.read().where(F.col("start_lsn") >= lsn_literal(lowest))
         later = matching(recent, lsn_text("start_lsn") >= F.col("since"))
         replayed = materialize(later.unionByName(self._as_changes(in_force)), "replayed-changes")
 
         redone = periods(replayed, key, self._tracked)
-        self.table.rewrite(
-            lambda old: matching(old.select(key, "to_lsn", FILE), is_outdated),
-            lambda old: matching(old, is_outdated, "left_anti").unionByName(redone),
+        self.table.rewrite_ranges(
+            changes, lambda old: matching(old, is_outdated, "left_anti").unionByName(redone)
         )
 
     def _own_changes(self, log: DataFrame) -> DataFrame:

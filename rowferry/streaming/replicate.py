@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,14 +21,15 @@ from rowferry.operators.changes import (
     last_changes,
     operation_flag,
 )
+from rowferry.operators.joins import broadcast_if_small
 from rowferry.operators.merge import CONVERGENT, UPSERT, Batch
 from rowferry.operators.rows import lookup
-from rowferry.parallel import in_parallel
+from rowferry.parallel import PARALLEL_TABLES, in_parallel
 from rowferry.plans.steps import apply_batch, staged_batch
 from rowferry.sources.warehouse import Warehouse
 
 _POSITIONS_SCHEMA = (
-    "table_name string, row_key bigint, start_lsn binary, seqval bigint, op_code int"
+    "table_name string, row_key bigint, start_lsn binary, seqval bigint, op_code int, batch string"
 )
 
 
@@ -46,7 +49,7 @@ class NewestRowWins:
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
         key, rank = self._layout.key, F.struct(*self._ranking)
         offers = batch.groupBy(key).agg(F.max(rank).alias("offered"))
-        current = lookup(self._target.read(), self._layout, batch, self._ranking)
+        current = lookup(self._target.read_ranges(batch), self._layout, batch, self._ranking)
         rivals = offers.join(current.select(key, rank.alias("held")), key, "left")
         news = rivals.where("held IS NULL OR offered > held")
         self._staging.replace(news.select(key, "offered.*"))
@@ -56,22 +59,26 @@ class NewestRowWins:
 class LogReplication:
     """Apply the change log to all targets, starting above the checkpoints in the control table.
 
-    The position of every applied change is kept, deletes included. A late or repeated row is
-    dropped if its key has seen that position or a later one, so it never undoes anything. Since
-    rows may come late, no single position marks what is done, and the control table stays as it is.
+    The position of each key's last applied change is kept, deletes included, in ranges of keys like
+    the targets. A late or repeated row is dropped if its key has seen that position or a later one,
+    so it never undoes anything. Since rows may come late, no single position marks what is done.
+    The checkpoints stay, and the control table notes that the targets are ahead of them.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._tables = warehouse.controlled_tables()
         self._staging = warehouse.table("staging", "log_replication")
-        self._positions = warehouse.table("state", "applied_positions")
-        self._positions.create(StructType.fromDDL(_POSITIONS_SCHEMA))
+        self.positions = warehouse.table("state", "applied_positions", "row_key")
+        self.positions.create(StructType.fromDDL(_POSITIONS_SCHEMA))
+        for layout in self._tables:
+            warehouse.control.mark_ahead(layout.name)
 
     def absorb(self, batch: DataFrame, batch_name: str) -> None:
         tally = Observation()
         per_table = [F.count_if(F.col("table_name") == t.name).alias(t.name) for t in self._tables]
-        if not self._staging.replace(self._news(batch).observe(tally, *per_table)):
+        size = self._staging.replace(self._news(batch, batch_name).observe(tally, *per_table))
+        if not size:
             return
         staged = self._staging.read()
 
@@ -80,22 +87,29 @@ class LogReplication:
             target = self._warehouse.target(layout)
             apply_batch(target, Batch(own, layout.key, tally.get[layout.name]), CONVERGENT)
 
-        changed = [layout for layout in self._tables if tally.get[layout.name]]
-        in_parallel(self._warehouse.spark, apply, changed)
-        self._positions.append(staged)
+        def advanced(old: DataFrame) -> DataFrame:
+            keys = broadcast_if_small(staged.select(*TABLE_AND_KEY), size)
+            return old.join(keys, keys.columns, "left_anti").union(staged.select(old.columns))
 
-    def _news(self, batch: DataFrame) -> DataFrame:
-        """Each key's last change in the batch, unless that or a later one has been applied."""
+        writes = [partial(self.positions.rewrite_ranges, staged, advanced)]
+        writes += [partial(apply, layout) for layout in self._tables if tally.get[layout.name]]
+        in_parallel(self._warehouse.spark, call, writes, PARALLEL_TABLES + 1)
+
+    def _news(self, batch: DataFrame, batch_name: str) -> DataFrame:
+        """Each key's last change in the batch, unless that or a later one has been applied.
+
+        A position that this very batch left proves nothing, as the batch may have stopped halfway.
+        """
         checkpoints = {t.name: entry.last_processed_lsn for t, entry in self._tables.items()}
-        pending = batch.where(is_pending(checkpoints))
-        last = last_changes(keyed_rows(pending, list(self._tables)).drop(*LOG_TIMES), TABLE_AND_KEY)
-
-        # Only positions from the batch's lowest on can outrank it, so Parquet skips older files.
-        lowest = pending.agg(F.min("start_lsn")).first()[0]
-        applied = self._positions.read().where(F.col("start_lsn") >= F.lit(lowest).cast("binary"))
-        place = F.struct(*LOG_ORDER)
-        latest = applied.groupBy(*TABLE_AND_KEY).agg(F.max(place).alias("applied"))
-        news = last.join(latest, list(TABLE_AND_KEY), "left").where(
-            F.isnull("applied") | (place > F.col("applied"))
+        pending = keyed_rows(batch.where(is_pending(checkpoints)), list(self._tables))
+        last = last_changes(pending.drop(*LOG_TIMES), TABLE_AND_KEY)
+
+        place, applied = F.struct(*LOG_ORDER), F.col("applied")
+        known = self.positions.read_ranges(pending)
+        known = known.select(*TABLE_AND_KEY, place.alias("applied"), "batch")
+        is_retry = (place == applied) & (F.col("batch") == batch_name)
+        news = last.join(known, list(TABLE_AND_KEY), "left").where(
+            applied.isNull() | (place > applied) | is_retry
         )
-        return news.drop("applied").withColumn(FLAG, operation_flag())
+        labels = {FLAG: operation_flag(), "batch": F.lit(batch_name)}
+        return news.drop("applied").withColumns(labels)

@@ -32,6 +32,7 @@ class RunningTotals:
     ``contributions`` maps log rows to their position, ``commit_date``, the group columns and the
     amounts to add up. A batch first updates the totals, which note its name, and then records its
     rows as seen. If it comes again, the totals are left alone and only the record is completed.
+    Totals that grow with the data need a ``key``, an integer group column by which to store them.
     """
 
     def __init__(
@@ -40,13 +41,14 @@ class RunningTotals:
         name: str,
         group: Sequence[str],
         contributions: Callable[[DataFrame], DataFrame],
+        key: str | None = None,
     ):
         self._group = list(group)
         self._contributions = contributions
         self._seen = DistinctLogRows(warehouse.spark, f"{warehouse.root}/state/{name}_seen")
         self._staging = warehouse.table("staging", name)
         no_rows = empty_log(warehouse.spark, warehouse.layouts)
-        self.table = warehouse.table("derived", name).create(
+        self.table = warehouse.table("derived", name, key).create(
             self._summed(contributions(no_rows)).schema
         )
 
@@ -59,14 +61,13 @@ class RunningTotals:
         self._seen.add(unseen.select(*LOG_ORDER, "commit_date"))
 
     def _add(self, sums: DataFrame, batch_name: str) -> None:
-        # As a struct, a group with a null in it is equal to itself.
-        group = F.struct(*self._group)
-        groups = sums.select(group.alias("_group"))
-        self.table.rewrite(
-            lambda totals: totals.withColumn("_group", group).join(groups, "_group", "left_semi"),
-            lambda totals: self._summed(totals.unionByName(sums)),
-            notes={"batch": batch_name},
-        )
+        def added(totals: DataFrame) -> DataFrame:
+            return self._summed(totals.unionByName(sums))
+
+        if self.table.uses_key_ranges():
+            self.table.rewrite_ranges(sums, added, {"batch": batch_name})
+        else:
+            self.table.replace(added(self.table.read()), notes={"batch": batch_name})
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         amounts = rows.drop(*LOG_ORDER, "commit_date", *self._group).columns
@@ -108,4 +109,5 @@ def customer_revenue_deltas(warehouse: Warehouse) -> RunningTotals:
             (sign * F.zeroifnull("total_amount")).cast(MONEY_TOTAL).alias("amount_delta"),
         )
 
-    return RunningTotals(warehouse, "customer_deltas", ["customer_id"], contributions)
+    key = "customer_id"
+    return RunningTotals(warehouse, "customer_deltas", [key], contributions, key)

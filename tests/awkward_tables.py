@@ -62,7 +62,7 @@ LSN_SPELLINGS = ["0x1f", "0X1F", " 1F ", "0", "f" * 20, "0x", "0x0x1", "1" * 21,
 
 
 def write_awkward_tables(folder: Path, seed: int, *, empty: bool = False) -> None:
-    """Write all tables. With ``empty``, only the control table has rows."""
+    """Write all tables. With ``empty``, only the control table and the floors have rows."""
     draw = _Draw(seed)
     log = draw.log()
     tables = {
@@ -77,11 +77,22 @@ def write_awkward_tables(folder: Path, seed: int, *, empty: bool = False) -> Non
     for layout in SALES:
         for prefix, rows in zip(("src", "tgt"), draw.sides(layout)):
             tables[f"{prefix}_{layout.folder}"] = (rows, to_arrow_schema(layout.schema))
+    tables["log_floor"] = (_floors(tables["etl_control"][0]), None)
     for name, (rows, schema) in tables.items():
         table = pa.Table.from_pylist(rows, schema)
-        pq.write_table(
-            table[:0] if empty and name != "etl_control" else table, folder / f"{name}.parquet"
-        )
+        is_emptied = empty and name not in ("etl_control", "log_floor")
+        pq.write_table(table[:0] if is_emptied else table, folder / f"{name}.parquet")
+
+
+def _floors(control: list[dict]) -> list[dict]:
+    """Floors that lie, in turns, at the position after a checkpoint and just beyond it."""
+    return [
+        {
+            "table_name": row["table_name"],
+            "min_lsn": (int(row["last_processed_lsn"] or "0", 16) + 1 + turn % 2).to_bytes(10),
+        }
+        for turn, row in enumerate(control)
+    ]
 
 
 class _Draw(Random):

@@ -10,6 +10,7 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -97,6 +98,20 @@ def sql_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def assert_equals_sql(result: pa.Table, statement: str, folder: str) -> None:
+    """Check that a result has the columns and rows that DuckDB computes over a folder's tables."""
+    sql = sql_over(folder)
+    sql.execute(f"CREATE TABLE expected AS {statement}")
+    sql.register("actual", result)
+
+    def columns(table):
+        return [row[:2] for row in sql.sql(f"DESCRIBE {table}").fetchall()]
+
+    assert columns("actual") == columns("expected")
+    assert sql.sql("FROM actual EXCEPT ALL FROM expected").fetchall() == []
+    assert sql.sql("FROM expected EXCEPT ALL FROM actual").fetchall() == []
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     for name, value in values.items():
@@ -149,12 +164,12 @@ class Shop(Source):
     def copied_to(self, root: Path, *layouts: Layout) -> Warehouse:
         """A warehouse with a full copy of some tables, and checkpoints at the present moment."""
         warehouse = Warehouse(self.spark, str(root), layouts)
-        full_load_with_baseline(self, self.log(), warehouse, OPTIONS)
+        full_load_with_baseline(self, self.log(), warehouse, OPTIONS, still=True)
         return warehouse
 
     def assert_copied(self, warehouse: Warehouse) -> None:
         for layout in warehouse.layouts:
-            copy = warehouse.target(layout).read().select(layout.columns)
+            copy = warehouse.live_rows(layout).select(layout.columns)
             assert by_key(copy) == self.tables[layout]
 
     def _begin(self) -> None:

@@ -27,7 +27,7 @@ def shop(spark):
     return source
 
 
-def test_changes_that_break_a_rule_are_held_once_with_their_reason(shop, tmp_path):
+def test_changes_that_break_a_rule_are_held_once_with_a_reason(shop, tmp_path, small_and_large):
     warehouse = shop.copied_to(tmp_path, CUSTOMERS, ORDERS)
     untouched = shop.tables[ORDERS][1]
     shop.insert(ORDERS, order(4, customer_id=3), order(5, customer_id=99))
@@ -131,7 +131,7 @@ def test_a_derived_table_is_built_afresh_after_another_job_changed_its_input(sho
     assert [row.order_day.month for row in load.table.read().collect()] == [3]
 
 
-def test_the_sales_view_rebuilds_only_the_lines_that_a_change_reaches(shop, tmp_path):
+def test_the_sales_view_rebuilds_only_the_lines_a_change_reaches(shop, tmp_path, small_and_large):
     warehouse = shop.copied_to(tmp_path, *SALES)
     baseline = warehouse.control.entries()
     shop.update(CUSTOMERS, 1, city="Bexley")

@@ -1,9 +1,17 @@
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
+from rowferry.functions.times import time_literal
+from rowferry.operators.changes import UPDATE
+from rowferry.operators.stacking import union_all
 from rowferry.plans.lifecycle import cut_over
+from rowferry.plans.validation import sides_to_compare
 from rowferry.sales import CUSTOMERS
+from rowferry.sources.readers import Source, log_schema
 from rowferry.sources.warehouse import Warehouse
-from tests.helpers import OPTIONS, Shop, customer
+from tests.helpers import OPTIONS, START, Shop, customer
 
 
 class BusyShop(Shop):
@@ -58,8 +66,38 @@ def test_a_change_that_the_log_lost_is_repaired(shop, warehouse):
     assert (report.ready, report.rows_repaired, report.differences_left) == (True, 1, 0)
 
 
-def test_writes_are_not_stopped_while_the_backlog_is_large(shop, warehouse):
+def test_writes_are_not_stopped_if_the_downtime_would_be_too_long(shop, warehouse):
     arguments = (shop, shop.read_log, shop.stop_writes, warehouse, OPTIONS)
-    assert not cut_over(*arguments, small_backlog=1, most_passes=2).first().ready
+    assert not cut_over(*arguments, allowed_downtime=timedelta(0)).first().ready
     assert not shop.is_stopped
     assert cut_over(*arguments).first().ready
+
+
+def test_a_large_steady_backlog_ends_ready_and_the_freeze_joins_no_rows(spark, warehouse):
+    size, looks = 120_000, []
+
+    class Churning(Source):
+        """Changes every row between any two looks at its log, until it is stopped."""
+
+        is_stopped = False
+
+        def read(self, layout, look=None):
+            name = F.lit(f"look {len(looks) if look is None else look}").alias("customer_name")
+            rows = spark.range(size).select(F.col("id").alias("customer_id"), name)
+            return rows.withColumn("modified_date", time_literal(START)).to(layout.schema)
+
+        def read_log(self):
+            if not self.is_stopped:
+                place = {"start_lsn": (len(looks) + 1).to_bytes(10), "op_code": UPDATE}
+                columns = {k: F.lit(v) for k, v in {**place, "table_name": "Customers"}.items()}
+                changes = self.read(CUSTOMERS, len(looks) + 1).withColumns(columns)
+                looks.append(changes.withColumn("seqval", F.col("customer_id")))
+            return union_all(looks).to(log_schema([CUSTOMERS]))
+
+        def stop_writes(self):
+            self.is_stopped = True
+
+    source = Churning()
+    report = cut_over(source, source.read_log, source.stop_writes, warehouse, OPTIONS).first()
+    assert report.ready and report.changes_applied >= 2 * size and report.rows_repaired == 0
+    assert all(side.isEmpty() for side in sides_to_compare(source, warehouse, CUSTOMERS, True))

@@ -42,6 +42,13 @@ def test_every_flag_with_and_without_a_match(spark, small_and_large, rule, colum
     assert sorted(merge(once, batch, rule).collect()) == sorted(once.collect())
 
 
+def test_repeated_and_null_keys_merge_alike_at_any_size(spark, small_and_large):
+    target = small_frame(spark, [(1, "a"), (1, "b"), (None, "c")], "id bigint, value string")
+    staged = small_frame(spark, [(1, "new", None), (None, "d", None)], STAGED)
+    merged = merge(target, Batch(staged, "id", 2), UPSERT).collect()
+    assert sorted(map(tuple, merged), key=str) == [(1, "new"), (None, "c"), (None, "d")]
+
+
 def test_a_stored_merge_counts_its_actions_and_spares_other_files(spark, tmp_path, small_and_large):
     target = StoredTable(spark, str(tmp_path))
     target.replace(spark.range(0, 800_000, 1000, 8).withColumn("value", F.lit("old")))
@@ -83,5 +90,5 @@ def test_a_large_batch_is_not_broadcast_and_leaves_the_keys_in_ranges(spark):
 def test_repeats_are_harmless_and_differing_rows_conflict(spark):
     rows = [(1, "a"), (1, "a"), (2, "a"), (2, None), (2, None), (3, None), (None, "a")]
     clean, conflicts = split_conflicts(small_frame(spark, rows, "id bigint, value string"), "id")
-    assert sorted(map(tuple, clean.collect())) == [(1, "a"), (3, None)]
+    assert sorted(map(tuple, clean.rows.collect())) == [(1, "a"), (3, None)]
     assert sorted(map(tuple, conflicts.collect()), key=str) == [(2, "a"), (2, None), (None, "a")]

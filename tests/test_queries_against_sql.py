@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rowferry.queries.catalog import all_queries, sql_of
-from tests.helpers import sql_over
+from tests.helpers import assert_equals_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
@@ -28,13 +28,4 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
 def test_query_equals_its_sql(results, folders, folder, name):
-    sql = sql_over(folders[folder])
-    sql.execute(f"CREATE TABLE expected AS {sql_of(QUERIES[name])}")
-    sql.register("actual", results[folder, name].result())
-
-    def columns(table):
-        return [row[:2] for row in sql.sql(f"DESCRIBE {table}").fetchall()]
-
-    assert columns("actual") == columns("expected")
-    assert sql.sql("FROM actual EXCEPT ALL FROM expected").fetchall() == []
-    assert sql.sql("FROM expected EXCEPT ALL FROM actual").fetchall() == []
+    assert_equals_sql(results[folder, name].result(), sql_of(QUERIES[name]), folders[folder])

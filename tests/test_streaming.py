@@ -31,7 +31,7 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), SALES)
 
 
-def test_a_late_or_repeated_log_row_undoes_nothing(shop, tmp_path):
+def test_a_late_or_repeated_log_row_undoes_nothing(shop, tmp_path, small_and_large):
     warehouse = shop.copied_to(tmp_path, CUSTOMERS)
     shop.update(CUSTOMERS, 1, city="Bexley")
     shop.insert(CUSTOMERS, customer(3), customer(4))
@@ -137,7 +137,7 @@ def test_a_late_change_splits_or_joins_periods(shop, warehouse, small_and_large)
     ]
 
 
-def test_a_line_is_matched_when_its_order_arrives_later(shop, warehouse):
+def test_a_line_is_matched_when_its_order_arrives_later(shop, warehouse, small_and_large):
     shop.insert(ORDERS, order(1, customer_id=2))
     shop.clock += timedelta(minutes=59)
     shop.insert(ORDER_ITEMS, line(1))
