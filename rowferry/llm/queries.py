@@ -3,10 +3,14 @@
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic) and ``embeddings``
 (vec_id, embedding). Models never learn from the held-out quarter of the documents, so a report also
 shows how well they do on unseen ones.
+
+Where SQL can state a result, a constant beside the function does so in DuckDB's dialect.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +38,8 @@ BASE_PHRASES = (
     Template("cc-by-nc-phrase", "cc-by-nc", "cc by nc"),
 )
 
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -66,6 +72,28 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+BASE_LICENSE_PHRASES_SQL = rf"""
+WITH split AS (
+    SELECT doc_id,
+        regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+),
+places AS (
+    SELECT doc_id, generate_subscripts(words, 1) - 1 AS place,
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, len(words) + 1)]) AS ahead
+    FROM split
+),
+found AS (
+    FROM places JOIN (VALUES {", ".join(str((p.markup, p.label)) for p in BASE_PHRASES)})
+        phrases(phrase, label) ON starts_with(ahead || ' ', phrase || ' ')
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
+    min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN found USING (doc_id) GROUP BY ALL
+"""
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity and its evidence, by the labels that are not held out."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -82,6 +110,26 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeats(docs).select("doc_id", "n_words", "n_removed", kept_hash)
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+),
+windows AS (
+    SELECT *, count(*) OVER ahead = 35 AS is_whole, md5(string_agg(word, ' ') OVER ahead) AS wording
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+),
+judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes
+    FROM (SELECT *, is_whole AND count(*) OVER (PARTITION BY wording) > 1 AS repeats FROM windows)
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def sentence_piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -107,6 +155,31 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents
+),
+sets AS (
+    SELECT doc_id, list_distinct([array_to_string(words[i:i + 4], ' ')
+        FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]) AS shingles
+    FROM split
+),
+held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM held a JOIN held b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+),
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION SELECT doc_id, reached FROM links JOIN reach r(other, reached) USING (other)
+)
+SELECT doc_id, len(shingles) AS n_shingles, min(reached) AS component_id,
+    doc_id = component_id AS kept
+FROM sets JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by profiles learned from the documents that are not held out."""
     docs = read_table(spark, sf_dir, "documents")
@@ -120,6 +193,13 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_duplicates(docs, keep="largest").drop("document_key")
 
 
+EXACT_DUPLICATE_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
+
 def _fold() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4
 
