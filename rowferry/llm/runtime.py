@@ -70,12 +70,13 @@ def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared scratch folder, and free the shuffle files that led to them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    was_off = settings.get(_SHUFFLE_CLEANUP).lower() == "false"
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows, purpose, compression="zstd")
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 def valid_text() -> Column:

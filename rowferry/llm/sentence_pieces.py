@@ -30,7 +30,7 @@ _SPACE_SYMBOL = "▁"
 _BREAK = "\ud800"
 
 # Maps the stand-ins of the "surrogateescape" error handler to one replacement character a byte.
-_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode_pieces(docs: DataFrame, model_path: str, *, verify: bool = False) -> DataFrame:

@@ -14,21 +14,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.arrays import from_lists, mix, starts_run
+from rowferry.llm.arrays import from_lists, mix, owners_of, starts_run
 from rowferry.llm.runtime import annotate, flat_map
 from rowferry.llm.text import Spans, find_letter_words
 
 FOLDS = 5
 
+# The numbers of the terms in some texts, their counts, and where each text's share of both starts.
+TermCounts = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _STEM_LETTERS = range(3, 9)
 
-# The G statistics for p < 0.01, which makes a term a candidate, and p < 0.001, which selects it.
-_CANDIDATE_G = 6.63
-_TELLING_G = 10.83
+# The G statistic from which a term counts as going with the label (p < 0.01).
+_TELLING_G = 6.63
 
 # A term must also raise the odds of the label by this factor, however certain its effect is.
 _LEAST_ODDS_RATIO = 4
 
+# A term is fully present in a text that has it about once in this many words.
+_DENSE_WORDS = 100
+
 # How much of a toxic example's weight a selected term explains, if no harmless example has it.
 _EXPLAINED_SHARE = 0.3
 
@@ -59,15 +64,12 @@ def candidate_terms(examples: DataFrame, most_terms: int) -> pa.Array:
     counted = flat_map(examples.select("text", cell), tally, schema)
     terms = counted.groupBy("term").agg(F.array(*map(F.sum, names)).alias("tallies"))
     rated = annotate(terms, strongest, "strength double", "tallies")
-    best = rated.where(F.col("strength") >= _CANDIDATE_G).orderBy(F.desc("strength"), "term")
+    best = rated.where(F.col("strength") >= _TELLING_G).orderBy(F.desc("strength"), "term")
     return best.limit(most_terms).select("term").toArrow()["term"].combine_chunks()
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of the known terms in each text, their counts, and the offsets of both.
-
-    The number after the vocabulary's last stands for all of a text's words together.
-    """
+def count_terms(texts: pa.Array, vocabulary: pa.Array) -> TermCounts:
+    """Count the known terms. The number after the last stands for all words together."""
     words = find_letter_words(texts)
     found = [np.repeat(np.arange(len(texts)) << 32 | len(vocabulary), words.counts)]
     for rows, hashes in _terms(words):
@@ -77,28 +79,35 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.n
     return pairs & 0xFFFFFFFF, counts, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
 
-def select_terms(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` candidates to use, given each term that each labelled row has.
+def select_terms(counted: TermCounts, labels: np.ndarray, candidates: int) -> np.ndarray:
+    """Which candidates to use, given their counts in the labelled texts.
 
-    The strongest is taken first, and the toxic examples that it explains then weigh less. So a rare
-    word is not taken just because it happens to stand beside insults.
+    A text has a term only in part if the term is a tiny share of it. The strongest term is taken
+    first, and the toxic examples that it explains then weigh less. So a rare word is not taken just
+    because it happens to stand beside insults.
     """
-    is_toxic = labels[rows] == 1
-    harmless, harmless_total = np.bincount(terms[~is_toxic], minlength=size), np.sum(labels == 0)
-    rows, terms = rows[is_toxic], terms[is_toxic]
+    terms, counts, offsets = counted
+    rows, is_term = owners_of(offsets), terms < candidates
+    words = np.bincount(rows[~is_term], counts[~is_term], len(labels))
+    shares = np.minimum(_DENSE_WORDS * counts / (words[rows] + _DENSE_WORDS), 1) * is_term
+
+    is_toxic, size = labels[rows] == 1, candidates + 1
+    harmless = np.bincount(terms[~is_toxic], shares[~is_toxic], size)
+    rows, terms, shares = rows[is_toxic], terms[is_toxic].astype(np.intp), shares[is_toxic]
     weights, chosen = labels.astype(float), np.zeros(size, bool)
     while True:
-        toxic = np.bincount(terms, weights[rows], size)
-        strengths = _association(harmless, toxic, harmless_total, weights.sum()) * ~chosen
+        toxic = np.bincount(terms, weights[rows] * shares, size)
+        strengths = _association(harmless, toxic, np.sum(labels == 0), weights.sum()) * ~chosen
         if strengths[best := strengths.argmax()] < _TELLING_G:
             return chosen
-        chosen[best], explained = True, rows[terms == best]
-        weights[explained] *= 1 - _EXPLAINED_SHARE / (1 + harmless[best] / len(explained))
+        chosen[best], own = True, terms == best
+        purity = shares[own].sum() / (shares[own].sum() + harmless[best])
+        weights[rows[own]] *= 1 - _EXPLAINED_SHARE * purity * shares[own]
 
 
 def _terms(words: Spans) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row and the hash of all words, and then of their proper beginnings of each length."""
-    rows = np.repeat(np.arange(len(words.counts)), words.counts)
+    rows = owners_of(words.offsets)
     yield rows, words.hashes().view(np.int64)
 
     letters, stems = np.frombuffer(words.data, "<u4"), np.zeros(len(words), np.uint64)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rowferry.llm.arrays import from_lists, offsets_of, owners_of, starts_run, to_lists
 from rowferry.llm.block_max import BlockMaxIndex
 from rowferry.llm.runtime import annotate, stage, valid_text
-from rowferry.llm.telling_terms import FOLDS, candidate_terms, count_terms, select_terms
+from rowferry.llm.telling_terms import FOLDS, TermCounts, candidate_terms, count_terms, select_terms
 from rowferry.operators.joins import broadcast_if_small
 
 # What stands for the inverse document frequency of all words together.
@@ -34,9 +34,6 @@ _SOFTENING = 0.05
 _PRIOR_CURVE = (-3.0, 6.0)
 _PRIOR_STRENGTH = 0.05
 
-# An index of this many postings takes about 100 MB.
-MOST_POSTINGS = 4_000_000
-
 _EVIDENCE = "array<struct<doc_id long, toxic int, cosine double>>"
 
 
@@ -47,12 +44,16 @@ def fit_toxicity(
     neighbours: int = 15,
     most_examples: int = 50_000,
     most_terms: int = 20_000,
+    most_postings: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from the documents to which ``labels`` gives a ``toxic`` of 0 or 1.
 
-    The model holds a sample of up to ``most_examples`` of them, chosen by a hash of the id, over up
-    to ``most_terms`` terms. Null ids and labels are ignored. A repeated id or text is one example,
-    which is toxic if any of its labels says so. Without examples, every score is the prior of 0.05.
+    The model holds a sample of them, chosen by a hash of the id, over up to ``most_terms`` terms.
+    The sample ends at ``most_examples``, or when their terms add up to ``most_postings``, which by
+    default keeps the model under 100 MB.
+
+    Null ids and labels are ignored. A repeated id or text is one example, which is toxic if any of
+    its labels says so. Without examples, every score is the prior of 0.05.
     """
     examples = stage(_sample(docs, labels, most_examples), "examples")
     vocabulary = candidate_terms(examples, most_terms)
@@ -63,9 +64,7 @@ def fit_toxicity(
 
     counted = annotate(examples, kernel, "terms array<int>, counts array<int>", "text")
     counted = stage(counted.drop("text"), "example-terms")
-    if (counted.agg(F.sum(F.size("terms"))).first()[0] or 0) > MOST_POSTINGS:
-        raise ValueError("the index is too large to broadcast; lower most_examples or most_terms")
-    table = counted.toArrow().sort_by("doc_id")
+    table = _first_examples(counted, most_postings).toArrow().sort_by("doc_id")
 
     folds, votes = table["fold"].to_numpy(), np.zeros(len(table))
     for fold in range(FOLDS):
@@ -96,7 +95,7 @@ class Voters:
     def __init__(self, examples: pa.Table, candidates: int, neighbours: int):
         terms, counts, offsets = _term_counts(examples)
         labels = examples["toxic"].to_numpy()
-        is_telling = select_terms(owners_of(offsets), terms, labels, candidates + 1)
+        is_telling = select_terms((terms, counts, offsets), labels, candidates)
         frequencies = np.bincount(terms, minlength=candidates + 1)
         self._idf = is_telling * (1 + np.log((1 + len(examples)) / (1 + frequencies)))
         self._idf[candidates] = _ALL_WORDS_WEIGHT
@@ -168,7 +167,14 @@ def _sample(docs: DataFrame, labels: DataFrame, most_examples: int) -> DataFrame
     )
 
 
-def _term_counts(examples: pa.Table):
+def _first_examples(counted: DataFrame, most_postings: int) -> DataFrame:
+    turn = F.xxhash64("doc_id")
+    sizes = counted.select(turn, F.size("terms")).toDF("turn", "size").toArrow().sort_by("turn")
+    beyond = sizes["turn"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > most_postings]
+    return counted.where(turn < int(beyond[0])) if len(beyond) else counted
+
+
+def _term_counts(examples: pa.Table) -> TermCounts:
     terms, offsets = from_lists(examples["terms"])
     return terms, from_lists(examples["counts"])[0], offsets
 

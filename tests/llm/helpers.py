@@ -16,7 +16,7 @@ from rowferry.sources.frames import small_frame
 CLASHING = ("key", "result", "score", "node", "row", "spans", "n_words", "kept", "start", "place")
 
 # Characters at which tokenizers and word splitters tend to disagree.
-TRICKY = [*"ab Z'sdl.,!<|>0\n\t\x0b\x1c\x00éßİΣ語😀▁́ \u0085 　￿"]
+TRICKY = [*"ab Z'sdl.,!<|>0\n\t\x0b\x1c\x00éßİΣ語😀▁\u0301\u00a0\u0085\u2003\u3000\uffff"]
 TRICKY += ["  ", " the", "ing", "'ll", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=40).map("".join)
 
@@ -38,7 +38,7 @@ ODD_ROWS = [
     (-2, ""),
     (-3, " \n\t "),
     (-4, "12 34 !?"),
-    (-5, "É é 語 😀 a\x00b\x0bc\x1cd"),
+    (-5, "É\u00a0é 語 😀 a\x00b\x0bc\x1cd"),
     (-6, prose(-6, 100_000, 10**7)),
     (-7, "z" * 3000),
     (-8, prose(1008, 60)),

@@ -101,7 +101,8 @@ def test_packed_pieces_have_the_right_ids_and_little_padding(ask):
     for text, start, length, checksum in ask(queries.packed_pieces, rows):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
         assert checksum == crc32(ids[start : start + length])
-    sizes = np.array(ask(queries.packed_pieces, "SELECT sum(length) FROM result GROUP BY sequence_id"))
+    filled = "SELECT sum(length) FROM result GROUP BY sequence_id"
+    sizes = np.array(ask(queries.packed_pieces, filled))
     assert sizes.max() <= 4096 and sizes.mean() > 0.99 * 4096
 
 
@@ -132,9 +133,9 @@ def test_each_stage_of_the_pipeline_takes_effect_and_leaves_the_rest_alone(spark
         before = after
 
     assert dropped == [
-        Counter([-1, -2, -3, -4, -5, -7, None]),
+        Counter([-1, -2, -3, -4, -5, -7, None, 2**63 - 1, -(2**63)]),
         Counter([2, -8, None]),
-        Counter([5, 2**63 - 1]),
+        Counter([5]),
         Counter([7]),
     ]
     texts = {row.doc_id: row.text for row in kept}
