@@ -39,13 +39,13 @@ OPERATION_COUNTS = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
 def capture_status(log: DataFrame, checkpoints: Mapping[str, str | None]) -> DataFrame:
     """Per table, the span of its log rows, whether a CDC run is due, and what waits for it."""
     pending = is_pending(checkpoints)
+
+    # All unlisted tables share one span, so the log's end is the maximum of a handful of rows.
     listed = F.when(F.col("table_name").isin(*checkpoints), F.col("table_name"))
     spans = log.groupBy(listed.alias("table_name")).agg(
         lsn_text(F.min("start_lsn")).alias("first_lsn"),
         lsn_text(F.max("start_lsn")).alias("last_lsn"),
     )
-    found = spans.collect()
-    spans = small_frame(log.sparkSession, found, spans.schema.toDDL())
     waiting = log.where(pending).select("table_name", *LOG_ORDER, "commit_time").distinct()
     backlog = waiting.groupBy("table_name").agg(
         F.count("*").alias("pending_rows"), F.min("commit_time").alias("oldest_pending")
@@ -54,9 +54,10 @@ def capture_status(log: DataFrame, checkpoints: Mapping[str, str | None]) -> Dat
         log.sparkSession, checkpoints.items(), "table_name string, last_processed_lsn string"
     )
     return (
-        tables.join(spans, "table_name", "left")
+        tables.join(spans, "table_name", "full")
+        .withColumn("max_lsn", F.expr(f"coalesce(max(last_lsn) OVER (), '{ZERO_LSN}')"))
+        .where("table_name IS NOT NULL")
         .join(backlog, "table_name", "left")
-        .withColumn("max_lsn", F.lit(max((row.last_lsn for row in found), default=ZERO_LSN)))
         .selectExpr(
             "table_name",
             "first_lsn",

@@ -68,22 +68,38 @@ class Revisions:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._last_seen = (0, "")
 
     def path(self, number: int) -> str:
         return f"{self._folder}/{number:012d}.json"
 
     def latest(self) -> int:
-        """The number of the current revision, or 0 if there is none."""
+        """The number of the current revision, or 0 if there is none.
+
+        The folder is listed only if another writer has added to it since this one last saw it.
+        """
+        number, _ = self._last_seen
+        if number and not self._exists(number + 1) and self._exists(number):
+            return number
         found = _glob(self._spark, f"{self._folder}/[0-9]*.json")
         return int(found[len(found) - 1].getPath().getName().removesuffix(".json")) if found else 0
 
     def read(self, number: int) -> str:
-        system, path = _resolve(self._spark, self.path(number))
-        with closing(system.open(path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        seen, text = self._last_seen
+        if number != seen:
+            system, path = _resolve(self._spark, self.path(number))
+            with closing(system.open(path)) as stream:
+                text = bytes(stream.readAllBytes()).decode()
+            self._last_seen = (number, text)
+        return text
 
     def write(self, number: int, text: str) -> None:
         write_new_file(self._spark, self.path(number), text.encode())
+        self._last_seen = (number, text)
+
+    def _exists(self, number: int) -> bool:
+        system, path = _resolve(self._spark, self.path(number))
+        return system.exists(path)
 
 
 def java_class(spark: SparkSession, name: str):

@@ -28,6 +28,8 @@ def range_rows(table_rows: int) -> int:
 
 def range_of(key: str, cuts: Sequence[int]) -> Column:
     """The cut of a key's range, by binary search. A null key lies in the first."""
+    if len(cuts) == 1:
+        return F.lit(FIRST_CUT).alias(RANGE)
     listed = f"cast(split('{','.join(map(str, cuts))}', ',') AS array<bigint>)"
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
     search = f"(i, step) -> if(get({listed}, i + step) <= {key}, i + step, i)"

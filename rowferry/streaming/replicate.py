@@ -68,6 +68,7 @@ class LogReplication:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._tables = warehouse.controlled_tables()
+        self._targets = {layout: warehouse.target(layout) for layout in self._tables}
         self._staging = warehouse.table("staging", "log_replication")
         self.positions = warehouse.table("state", "applied_positions", "row_key")
         self.positions.create(StructType.fromDDL(_POSITIONS_SCHEMA))
@@ -83,8 +84,7 @@ class LogReplication:
         staged = self._staging.read()
 
         def apply(layout: Layout) -> None:
-            own = staged.where(f"table_name = '{layout.name}'")
-            target = self._warehouse.target(layout)
+            own, target = staged.where(f"table_name = '{layout.name}'"), self._targets[layout]
             apply_batch(target, Batch(own, layout.key, tally.get[layout.name]), CONVERGENT)
 
         def advanced(old: DataFrame) -> DataFrame:

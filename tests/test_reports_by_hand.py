@@ -22,7 +22,7 @@ LSN = {n: f"0x{2**79 + n:020X}" for n in range(1, 10)}
 TIME = {n: START + timedelta(days=n > 4, minutes=n) for n in range(1, 10)}
 
 # Records 5 to 8 are corrupted on purpose.
-RECORDS = ["header", "1,a￿b,,,,", '2,"x,""y""",,,,', "002,c,,,,"]
+RECORDS = ["header", "1,a\uffffb,,,,", '2,"x,""y""",,,,', "002,c,,,,"]
 RECORDS += ["x,d,,,,", "3,e", "", '4,"",,,,']
 
 
@@ -195,7 +195,7 @@ EXPECTED = {
             (8, "missing_value", "customer_name"),
         ],
     ),
-    "csv_bulk_load": ("row_key, customer_name", [(1, "a￿b")]),
+    "csv_bulk_load": ("row_key, customer_name", [(1, "a\uffffb")]),
     "check_primary_key": (
         "*",
         [
