@@ -37,6 +37,9 @@ _PROBE_MARGIN = 1.4
 # date, which usually settles the others. Those that it does not settle are then all tried.
 _FIRST_CHOICES = 8
 
+# The size of the stripes in which a node looks for its first partner.
+_NEARBY_SETS = 128
+
 
 class JaccardJoin:
     """The links among documents whose shingle sets have a similarity of ``threshold`` or more.
@@ -70,30 +73,34 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two different sets: ``left`` and ``right`` node, and ``jaccard``."""
-        entries = self._entries.withColumn("component", F.col("node"))
-        return self._verify(self._candidates(entries))
+        apart = self._entries.withColumn("component", F.col("node"))
+        return self._verify(self._candidates(self._tiles(apart, self._tile_sets)))
 
     def components(self) -> DataFrame:
         """For each row, ``component_id``, the smallest id that its links reach, and ``kept``.
 
-        One row of a component is kept, and one with a null id only if there is no other. Nodes that
-        are already connected are not compared, so a crowd of near copies costs linear work.
+        One row of a component is kept, and one with a null id only if there is no other. Each node
+        first tries its best partner among a few neighbours. Nodes that this connects are not
+        compared any further, so a crowd of near copies costs linear work.
         """
-        entries = self._entries.withColumn("component", F.col("node"))
-        nearby = self._candidates(entries, choices=1, nearby_only=True)
-        best = nearby.groupBy("left").agg(F.max_by("right", "bound").alias("right"))
-        links = self._verify(best)
+        entries = self._entries
+        apart = entries.withColumn("component", F.col("node"))
+        nearby = self._tiles(apart, min(self._tile_sets, _NEARBY_SETS), nearby_only=True)
+        best = self._candidates(nearby, 1).groupBy("left").agg(F.max_by("right", "bound"))
+        links = self._verify(best.toDF("left", "right"))
         labels = label_nodes(links)
         for choices in (_FIRST_CHOICES, None):
-            entries = self._entries.join(labels, "node", "left")
-            entries = entries.withColumn("component", F.coalesce("component", "node"))
-            candidates = stage(self._candidates(entries, choices), "candidates")
-            some_wait = candidates.agg(F.max("has_more")).first()[0]
-            if some_wait is not None and not (more := self._verify(candidates)).isEmpty():
+            labelled = entries.join(labels, "node", "left")
+            labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+            tiles = self._tiles(labelled, self._tile_sets)
+            candidates = stage(self._candidates(tiles, choices), "candidates")
+            if not candidates.isEmpty() and not (more := self._verify(candidates)).isEmpty():
                 links = links.union(more)
                 labels = label_nodes(links)
-            if not some_wait:
+            unsettled = candidates.where("has_more").select(_CELL).distinct()
+            if not (count := unsettled.count()):
                 break
+            entries = join_spread(entries, unsettled, _CELL, "left_semi", right_size=count)
         return name_components(self.members, labels, "doc_id").drop("node", "row")
 
     def _describe(self, texts: DataFrame) -> DataFrame:
@@ -182,24 +189,23 @@ class JaccardJoin:
             .drop("holders", "count")
         )
 
-    def _candidates(
-        self, entries: DataFrame, choices: int | None = None, nearby_only: bool = False
-    ) -> DataFrame:
-        """Pairs from different components that the bitmaps cannot rule out.
+    def _tiles(self, entries: DataFrame, stripe_sets: int, nearby_only: bool = False) -> DataFrame:
+        """Deal the cells that hold several components into tiles.
 
         A cell is cut into stripes, first those of its largest component and then those of the rest.
-        A tile is two stripes, of which at least one is of the rest.
+        A tile is an ``earlier`` and a ``later`` stripe, of which the later is of the rest. With
+        ``nearby_only``, each stripe meets only itself and the two beside it.
         """
-        tile_sets, count = self._tile_sets, F.col("count")
+        count = F.col("count")
         cells = (
             entries.groupBy(*_CELL, "component")
             .agg(F.count("*").alias("count"), F.bool_and("is_guest").alias("only_guests"))
             .groupBy(*_CELL)
             .agg(
                 F.max(F.struct(count, "component"))["component"].alias("main"),
-                F.ceil(F.max(count) / tile_sets).alias("main_stripes"),
-                F.ceil((F.sum(count) - F.max(count)) / tile_sets).alias("rest_stripes"),
-                (F.sum(count) <= tile_sets).alias("is_small"),
+                F.ceil(F.max(count) / stripe_sets).alias("main_stripes"),
+                F.ceil((F.sum(count) - F.max(count)) / stripe_sets).alias("rest_stripes"),
+                (F.sum(count) <= stripe_sets).alias("is_small"),
                 F.bool_and("only_guests").alias("only_guests"),
             )
             .where((F.col("rest_stripes") > 0) & ~F.col("only_guests"))
@@ -217,17 +223,22 @@ class JaccardJoin:
         if nearby_only:
             first, last = F.greatest(stripe - 1, main), F.least(stripe + 1, last)
         others = F.when(is_small, F.array(stripe)).otherwise(F.sequence(first, last))
-        tiles = (
+        return (
             join_spread(entries, cells, _CELL, "inner", skewed_like=self._entries)
-            .select(*entries.columns, turn.alias("turn"), stripe.alias("stripe"), F.explode(others))
-            .withColumn("later", F.greatest("stripe", "col"))
-            .withColumn("earlier", F.least("stripe", "col"))
+            .withColumns({"in_main": in_main, "turn": turn, "stripe": stripe})
+            .withColumn("other", F.explode(others))
+            .withColumn("later", F.greatest("stripe", "other"))
+            .withColumn("earlier", F.least("stripe", "other"))
+            .select(*entries.columns, "in_main", "turn", "stripe", "later", "earlier")
         )
+
+    def _candidates(self, tiles: DataFrame, choices: int | None = None) -> DataFrame:
+        """Pairs from different components that the bitmaps cannot rule out."""
         return map_groups(
-            tiles.drop("col"),
+            tiles,
             [*_CELL, "later", "earlier"],
             partial(_compare_tile, threshold=self._threshold, choices=choices),
-            "left binary, right binary, bound double, has_more boolean",
+            "block long, band long, left binary, right binary, bound double, has_more boolean",
         )
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
@@ -258,8 +269,9 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 
 def _compare_tile(tile: pa.Table, threshold: Fraction, choices: int | None):
     """For each node of the later stripe, its ``choices`` most promising earlier nodes, or all."""
-    stripes = tile["stripe"].to_numpy()
-    later, earlier = (np.flatnonzero(stripes == tile[s][0].as_py()) for s in ("later", "earlier"))
+    stripes, is_rest = tile["stripe"].to_numpy(), ~tile["in_main"].to_numpy()
+    later = np.flatnonzero((stripes == tile["later"][0].as_py()) & is_rest)
+    earlier = np.flatnonzero(stripes == tile["earlier"][0].as_py())
 
     def sides(values) -> tuple[np.ndarray, np.ndarray]:
         values = np.asarray(values)
@@ -272,12 +284,12 @@ def _compare_tile(tile: pa.Table, threshold: Fraction, choices: int | None):
     is_open = (
         (overlap * threshold.denominator >= (both - overlap) * threshold.numerator)
         & np.not_equal(*sides(tile["component"].chunk(0).dictionary_encode().indices))
-        & np.greater_equal(*sides(stripes << 32 | tile["turn"].to_numpy()))
+        & np.greater_equal(*sides((2 * stripes + is_rest) << 32 | tile["turn"].to_numpy()))
         & ~np.logical_and(*sides(tile["is_guest"]))
     )
     bounds = np.where(is_open, overlap / (both - overlap), 0)
     ranked = np.argsort(-bounds, axis=1)[:, :choices]
     rows, places = np.nonzero(np.take_along_axis(is_open, ranked, axis=1))
     columns, has_more = ranked[rows, places], is_open.sum(axis=1) > ranked.shape[1]
-    left, right = tile["node"].take(later[rows]), tile["node"].take(earlier[columns])
-    return left, right, bounds[rows, columns], has_more[rows]
+    left = tile.select([*_CELL, "node"]).take(later[rows])
+    return *left.columns, tile["node"].take(earlier[columns]), bounds[rows, columns], has_more[rows]
