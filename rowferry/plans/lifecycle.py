@@ -118,14 +118,14 @@ def cut_over(
         passes.append(_rows_written(ConvergentLoad(log, warehouse, options).run()))
         return passes[-1].total()
 
-    def repair(log: DataFrame) -> Counter:
+    def repair(log: DataFrame | Callable[[], DataFrame]) -> Counter:
         return _rows_written(repair_targets(source, log, warehouse, options, digests_first=True))
 
     backlog = inf
     while 0 < (changed := catch_up(read_log())) < backlog:
         backlog = changed
     rehearsed_from = utc_now()
-    repaired, left = repair(read_log()), {}
+    repaired, left = repair(read_log), {}
     catch_up(read_log())
 
     if utc_now() - rehearsed_from <= allowed_downtime:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 from itertools import count
 
@@ -29,7 +29,7 @@ PRUNE = "prune_orphans"
 
 def repair_targets(
     source: Source,
-    log: DataFrame,
+    log: DataFrame | Callable[[], DataFrame],
     warehouse: Warehouse,
     options: RunOptions = RunOptions(),
     *,
@@ -37,15 +37,20 @@ def repair_targets(
 ) -> Reports:
     """Make every key match the source, except those with a change that the CDC load still owes.
 
-    With ``digests_first``, only the rows of key ranges whose digests disagree are joined.
+    With ``digests_first``, only the rows of key ranges whose digests disagree are joined. For a
+    source that takes writes, pass a function that reads its log. It is called after the comparison,
+    so that a change made meanwhile is not mistaken for damage.
     """
     with start_run(warehouse, REPAIR, options) as run:
         tables = warehouse.controlled_tables()
 
         def repair(layout: Layout) -> None:
-            pending = table_rows(lsn_window(log, tables[layout].last_processed_lsn), layout)
-            under_way = pending.where(is_change()).select(layout.key).distinct()
             needed = repairs(*sides_to_compare(source, warehouse, layout, digests_first), layout)
+            changes = log
+            if callable(log):
+                needed, changes = materialize(needed, "differences"), log()
+            pending = table_rows(lsn_window(changes, tables[layout].last_processed_lsn), layout)
+            under_way = pending.where(is_change()).select(layout.key).distinct()
             apply_repairs(run, warehouse, layout, needed.join(under_way, layout.key, "left_anti"))
 
         run.for_each(tables, repair)

@@ -248,7 +248,10 @@ class StoredTable:
             folder = f"{folder}/{RANGE}={FIRST_CUT}"
         rows = (finish(rows) if finish else rows).select(columns)
         counted = rows.observe(written, F.expr("count(*) AS rows"))
-        counted.write.parquet(folder, partitionBy=RANGE if RANGE in columns else base.partition_by)
+        if RANGE in columns:
+            counted.sortWithinPartitions(RANGE, base.key).write.parquet(folder, partitionBy=RANGE)
+        else:
+            counted.write.parquet(folder, partitionBy=base.partition_by)
         count = written.get["rows"]
         added = self._files_in(folder, base.schema) if count else []
         self._publish(

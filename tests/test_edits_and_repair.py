@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -15,8 +16,9 @@ from rowferry.plans.repair import (
 from rowferry.plans.validation import reconcile
 from rowferry.queries.data import SalesData
 from rowferry.sales import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SALES
+from rowferry.sources import tables
 from rowferry.sources.warehouse import Warehouse
-from tests.helpers import OPTIONS, Shop, by_key, customer, frame, line, order, product, settings
+from tests.helpers import OPTIONS, Shop, by_key, customer, frame, line, order, product
 
 NOW = OPTIONS.now
 
@@ -92,7 +94,8 @@ def test_a_repair_fixes_drift_and_leaves_pending_changes_to_the_load(shop, wareh
 
     assert [figures["rows_written"] for figures in runs] == [3, 0]
     assert by_key(warehouse.target(CUSTOMERS).read()) == {**rows, 3: as_loaded}
-    assert warehouse.control.entries() == control
+    marked = {name: replace(entry, may_be_ahead=True) for name, entry in control.items()}
+    assert warehouse.control.entries() == marked
 
 
 def test_a_restore_undoes_everything_since_the_moment(spark, shop, tmp_path):
@@ -129,12 +132,12 @@ def test_pruning_follows_foreign_keys_down_and_keeps_what_it_removes(shop, tmp_p
     assert by_key(warehouse.quarantine(PRUNE, ORDERS).read())[2]["customer_id"] == 99
 
 
-def test_reclustering_puts_neighbouring_keys_into_the_same_file(spark, warehouse):
+def test_reclustering_puts_neighbouring_keys_into_the_same_file(spark, warehouse, monkeypatch):
     target = warehouse.target(CUSTOMERS)
     target.replace(frame(spark, map(customer, range(400)), CUSTOMERS.schema).repartition(8))
 
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        recluster_targets(warehouse, OPTIONS)
+    monkeypatch.setattr(tables, "range_rows", lambda table_rows: 50)
+    recluster_targets(warehouse, OPTIONS)
 
     files = target.read().groupBy("_metadata.file_path").agg(F.collect_list("customer_id"))
     keys_by_file = sorted(keys for _, keys in files.collect())
