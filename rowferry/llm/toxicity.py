@@ -114,7 +114,7 @@ class Voters:
         """The row, term and weight of each non-zero component of the texts' vectors."""
         used = self._idf[terms] > 0
         rows, terms = owners_of(offsets)[used], terms[used]
-        weights = (1 + np.log(counts[used])) * self._idf[terms]
+        weights = np.sqrt(counts[used]) * self._idf[terms]
         return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
     def poll(self, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray):
