@@ -7,43 +7,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.runtime import map_groups, stage
+from rowferry.llm.runtime import map_blocks, stage
 from rowferry.operators.joins import join_spread
 
-# A graph is contracted until it has no more links than this, which take about 100 MB in a task.
-MOST_TASK_LINKS = 500_000
+# A task unites about this many links at a time, which take about 50 MB.
+BLOCK_LINKS = 250_000
 
 
 def label_nodes(links: DataFrame, level: int = 0) -> DataFrame:
     """A ``component`` for each ``node`` named in the ``left`` or ``right`` of a link.
 
-    Every node joins the neighbour that comes first in a random order, which shrinks the graph by a
-    constant factor whatever its shape. A component is named after an arbitrary one of its nodes.
+    Every node joins a leader, and the links that still part two leaders form the next, smaller
+    graph, until there are none. A component is named after an arbitrary one of its nodes. Links may
+    repeat or join a node to itself. No links give no rows.
     """
     links = links.select("left", "right")
-    if links.count() <= MOST_TASK_LINKS:
-        kind = links.schema["left"].dataType.simpleString()
-        graph = links.repartition(1).withColumn("graph", F.lit(0))
-        labels = map_groups(graph, ["graph"], _label_small_graph, f"node {kind}, component {kind}")
-        return stage(labels, "components")
+    leaders = stage(_elect_leaders(links, level), "leaders")
+    size = leaders.count()
 
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(level)).alias("rank"), F.col(end).alias("node"))
-
-    choice = F.least(ranked("left"), ranked("right"))
-    ends = links.select(F.explode(F.array("left", "right")).alias("node"), choice.alias("choice"))
-    leaders = stage(ends.groupBy("node").agg(F.min("choice")["node"].alias("leader")), "leaders")
-
-    contracted = links
+    ends = links
     for end in links.columns:
         renamed = leaders.toDF(end, f"{end}_leader")
-        contracted = join_spread(contracted, renamed, [end], "inner", skewed_like=links)
+        ends = join_spread(ends, renamed, [end], "inner", right_size=size, skewed_like=links)
     pair = ("left_leader", "right_leader")
-    contracted = contracted.select(F.least(*pair).alias("left"), F.greatest(*pair).alias("right"))
+    contracted = ends.select(F.least(*pair).alias("left"), F.greatest(*pair).alias("right"))
     smaller = stage(contracted.where(F.col("left") != F.col("right")).distinct(), "links")
+    if smaller.isEmpty():
+        return leaders.toDF("node", "component")
 
     above = label_nodes(smaller, level + 1).withColumnRenamed("node", "leader")
-    labels = join_spread(leaders, above, ["leader"], "left")
+    labels = join_spread(leaders, above, ["leader"], "left", right_size=size)
     component = F.coalesce("component", "leader").alias("component")
     return stage(labels.select("node", component), "components")
 
@@ -80,7 +73,25 @@ def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
-def _label_small_graph(links: pa.Table):
+def _elect_leaders(links: DataFrame, level: int) -> DataFrame:
+    """For each ``node`` its ``leader``, the first in a random order that a block joins it with.
+
+    Links are listed under both their ends and cut into blocks. A node thus meets its neighbours,
+    which shrinks any graph by a constant factor, while the links of a hub spread over many tasks.
+    """
+    ends, kind = links.columns, links.schema["left"].dataType.simpleString()
+    both_ways = links.union(links.select(*reversed(ends)))
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(level)) for end in ends}
+    listed = both_ways.repartitionByRange(*ends).sortWithinPartitions(*ends).withColumns(ranks)
+    offers = map_blocks(listed, BLOCK_LINKS, _unite_block, f"node {kind}, rank long, leader {kind}")
+    return offers.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
+
+
+def _unite_block(links: pa.Table):
     ends = pa.concat_arrays([*links["left"].chunks, *links["right"].chunks]).dictionary_encode()
-    nodes, (left, right) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
-    return nodes, nodes.take(smallest_reachable(len(nodes), left, right))
+    numbers, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+    ranks[numbers] = np.concatenate([links["left_rank"], links["right_rank"]])
+    by_rank = np.argsort(ranks)
+    left, right = np.split(np.argsort(by_rank)[numbers], 2)
+    leaders = by_rank[smallest_reachable(len(ranks), left, right)]
+    return ends.dictionary.take(by_rank), ranks[leaders], ends.dictionary.take(leaders)

@@ -57,6 +57,17 @@ def flat_map(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     return rows.mapInArrow(compute, struct)
 
 
+def map_blocks(rows: DataFrame, block_rows: int, kernel: Kernel, schema: str) -> DataFrame:
+    """Give a kernel each partition's rows in order, as tables of at most ``block_rows`` rows."""
+    struct, arrow = _prepare(rows, schema)
+
+    def compute(batches):
+        for block in _blocks(batches, block_rows):
+            yield _batch(kernel(block), arrow)
+
+    return rows.mapInArrow(compute, struct)
+
+
 def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
     """Give each group to a kernel as one table. The caller must bound the size of the groups."""
     struct, arrow = _prepare(rows, schema)
@@ -100,6 +111,18 @@ def _chunks(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
         yield [column[start:end] for column in columns]
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        rest = pa.Table.from_batches([*waiting, batch])
+        while len(rest) > size:
+            yield rest[:size]
+            rest = rest[size:]
+        waiting = rest.to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = []
     for column, field in zip(columns, schema, strict=True):

@@ -4,12 +4,10 @@ from random import Random
 
 import pyarrow as pa
 
-from rowferry.llm import components, jaccard_join
+from rowferry.llm import jaccard_join
 from rowferry.llm.arrays import differing_bits
-from rowferry.llm.components import label_nodes
 from rowferry.llm.jaccard_join import JaccardJoin
 from rowferry.llm.shingles import ShingleSets, fold_signatures
-from rowferry.sources.frames import small_frame
 from tests.llm.helpers import ODD_ROWS, altered, documents, prose, smallest_ids
 
 
@@ -56,11 +54,3 @@ def test_folded_signatures_never_overstate_a_difference():
     bits = differing_bits(signatures, signatures)
     for (i, a), (j, b) in combinations(enumerate(map(shingles, texts)), 2):
         assert 0 < bits[i, j] <= len(a ^ b)
-
-
-def test_a_graph_too_large_for_one_task_is_contracted(spark, monkeypatch):
-    monkeypatch.setattr(components, "MOST_TASK_LINKS", 20)
-    links = [*((n, n + 1) for n in range(60)), *((100, n) for n in range(101, 200)), (300, 301)]
-    labels = dict(label_nodes(small_frame(spark, links, "left bigint, right bigint")).collect())
-    assert sorted(Counter(labels.values()).values()) == [2, 61, 100]
-    assert all(labels[left] == labels[right] for left, right in links)
