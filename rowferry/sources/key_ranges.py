@@ -6,7 +6,8 @@ the span of the keys, which may have wide holes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import groupby, pairwise
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 RANGE = "keys_from"
 FIRST_CUT = -(2**63)
 
+_LAST_KEY = 2**63 - 1
 _SAMPLES_PER_RANGE = 32
 
 
@@ -26,14 +28,30 @@ def range_rows(table_rows: int) -> int:
     return 32 * isqrt(table_rows) + 1
 
 
-def range_of(key: str, cuts: Sequence[int]) -> Column:
-    """The cut of a key's range, by binary search. A null key lies in the first."""
-    if len(cuts) == 1:
-        return F.lit(FIRST_CUT).alias(RANGE)
+def with_range(rows: DataFrame, key: str, cuts: Sequence[int]) -> DataFrame:
+    """Add the column ``RANGE``, the cut of each key's range. A null key lies in the first.
+
+    Each step of the binary search is a projection, so it stays in generated code. To pick ranges
+    use :func:`in_ranges`: a filter on the column would multiply in size as it passes each step.
+    """
     listed = f"cast(split('{','.join(map(str, cuts))}', ',') AS array<bigint>)"
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    search = f"(i, step) -> if(get({listed}, i + step) <= {key}, i + step, i)"
-    return F.expr(f"get({listed}, aggregate(array({steps}), 0, {search}))").alias(RANGE)
+    rows = rows.withColumn(RANGE, F.lit(0))
+    for bit in reversed(range((len(cuts) - 1).bit_length())):
+        ahead = f"{RANGE} + {1 << bit}"
+        step = f"if(get({listed}, {ahead}) <= {key}, {ahead}, {RANGE})"
+        rows = rows.withColumn(RANGE, F.expr(step))
+    return rows.withColumn(RANGE, F.expr(f"get({listed}, {RANGE})"))
+
+
+def in_ranges(key: str, cuts: Sequence[int], chosen: Collection[int]) -> Column:
+    """Whether a key that is not null lies in a chosen range, as bounds that reach the scan."""
+    stretches = []
+    ranges = pairwise([*cuts, _LAST_KEY + 1])
+    for is_chosen, neighbours in groupby(ranges, lambda ends: ends[0] in chosen):
+        if is_chosen:
+            starts, ends = zip(*neighbours, strict=True)
+            stretches.append(f"{key} BETWEEN {starts[0]}L AND {ends[-1] - 1}L")
+    return F.expr(" OR ".join(stretches) or "false")
 
 
 def draw_cuts(keys: DataFrame, rows: int, rows_per_range: int) -> list[int]:

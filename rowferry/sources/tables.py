@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.sources.files import Revisions, scratch_folder
-from rowferry.sources.key_ranges import FIRST_CUT, RANGE, draw_cuts, range_of, range_rows
+from rowferry.sources.key_ranges import (
+    FIRST_CUT,
+    RANGE,
+    draw_cuts,
+    in_ranges,
+    range_rows,
+    with_range,
+)
 
 Transform = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, str | int]
@@ -193,14 +200,14 @@ class StoredTable:
         part = self._part_for(version, keys)
         old, rest = self._scan(part), version.only(set(version.files).difference(part.files))
 
-        own_range = range_of(key, version.cuts)
         both = old.selectExpr(key, "true AS is_old").union(keys.selectExpr(key, "false"))
-        sizes = both.groupBy(own_range).agg(F.count_if("is_old"), F.count("*")).collect()
+        by_range = with_range(both, key, version.cuts).groupBy(RANGE)
+        sizes = by_range.agg(F.count_if("is_old"), F.count("*")).collect()
         spared = (version.rows or 0) - sum(held for _, held, _ in sizes) if rest.files else 0
 
         wanted = range_rows(spared + sum(rows for _, _, rows in sizes))
         overgrown = {cut: rows for cut, _, rows in sizes if rows > _OVERGROWN * wanted}
-        crowded = both.where(own_range.isin(*overgrown)).select(key)
+        crowded = both.where(in_ranges(key, version.cuts, overgrown)).select(key)
         cuts = sorted({*version.cuts, *draw_cuts(crowded, sum(overgrown.values()), wanted)})
         self._extend(replace(rest, rows=spared, key=key, cuts=cuts), change(old), notes, finish)
 
@@ -213,7 +220,7 @@ class StoredTable:
     def _part_for(self, version: _Version, keys: DataFrame) -> _Version:
         if len(version.cuts) == 1:
             return version
-        cuts = keys.select(range_of(version.key, version.cuts)).distinct().collect()
+        cuts = with_range(keys, version.key, version.cuts).select(RANGE).distinct().collect()
         folders = {f"{RANGE}={cut}" for (cut,) in cuts}
         return version.only({file for file in version.files if basename(dirname(file)) in folders})
 
@@ -242,7 +249,7 @@ class StoredTable:
         folder = f"{self.path}/write=v{number}-{uuid4().hex[:8]}"
         rows, columns = _with_derived(rows, base.derived), base.schema.names
         if base.key and len(base.cuts) > 1:
-            rows = rows.withColumn(RANGE, range_of(base.key, base.cuts)).hint("rebalance", RANGE)
+            rows = with_range(rows, base.key, base.cuts).hint("rebalance", RANGE)
             columns = [*columns, RANGE]
         elif base.key:
             folder = f"{folder}/{RANGE}={FIRST_CUT}"

@@ -1,5 +1,6 @@
 """A batch costs what the ranges of its keys cost, not what the table costs."""
 
+from bisect import bisect_right
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,6 +11,8 @@ from rowferry.operators.merge import CONVERGENT, Batch
 from rowferry.plans.drills import PlannedFailure
 from rowferry.plans.steps import apply_batch
 from rowferry.sales import CUSTOMERS
+from rowferry.sources.frames import small_frame
+from rowferry.sources.key_ranges import FIRST_CUT, RANGE, in_ranges, with_range
 from rowferry.sources.tables import StoredTable
 from rowferry.streaming import replicate
 from rowferry.streaming.replicate import LogReplication
@@ -40,6 +43,22 @@ def change(table, keys, flag):
     return apply_batch(table, Batch(rows, "id", rows.count()), CONVERGENT)
 
 
+@pytest.mark.parametrize("ranges", [1, 2, 8, 9, 30_000])
+def test_each_key_finds_its_range_among_any_number_of_them(spark, tmp_path, ranges):
+    cuts = [FIRST_CUT, *range(0, 10 * (ranges - 1), 10)]
+    keys = [FIRST_CUT, -1, 0, 9, 10, 29, 30, 69, 70, 299_979, 299_980, 2**63 - 1]
+    expected = {key: cuts[bisect_right(cuts, key) - 1] for key in keys}
+    given, laid_out = str(tmp_path / "given"), str(tmp_path / "laid_out")
+    small_frame(spark, [(key,) for key in (None, *keys)], "id bigint").write.parquet(given)
+    rows = spark.read.parquet(given)
+
+    with_range(rows, "id", cuts).hint("rebalance", RANGE).write.parquet(laid_out)
+    assert dict(spark.read.parquet(laid_out).collect()) == {None: FIRST_CUT, **expected}
+    for chosen in (set(), {FIRST_CUT}, {*cuts[1:4], cuts[-1]}):
+        found = {key for (key,) in rows.where(in_ranges("id", cuts, chosen)).collect()}
+        assert found == {key for key, cut in expected.items() if cut in chosen}
+
+
 def test_a_one_key_batch_reads_and_rewrites_one_folder(spark, table, small_and_large):
     before, own = files(table.read()), files(table.read_ranges(spark.range(500, 501)))
     assert len(folders(before)) == 6 and len(folders(own)) == 1
@@ -74,7 +93,7 @@ def test_a_stream_keeps_one_position_per_key_and_looks_up_only_its_ranges(spark,
     stream = LogReplication(warehouse)
     shop.insert(CUSTOMERS, *map(customer, range(12_000)))
     stream.absorb(shop.log(), "first")
-    for number in range(5):
+    for number in range(50):
         shop.update(CUSTOMERS, 7, city=f"city {number}")
         stream.absorb(shop.log(shop.log_rows[-2:]), str(number))
 
