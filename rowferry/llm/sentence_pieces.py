@@ -114,9 +114,9 @@ class PieceModel:
             texts.append(_read(raw[1:] if self._adds_space and first in self._spaced else raw))
         return pa.array(texts, pa.string())
 
-    def _encode_stretches(self, stretches: list[str]) -> list[list[int]]:
+    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
         known, encoded, ids = self._ids, [], []
-        for piece in self._viterbi.split(_BREAK.join([*stretches, ""])):
+        for piece in self._viterbi.split(_BREAK.join([*stretches.to_pylist(), ""])):
             if piece in known:
                 ids.append(known[piece])
             elif piece == _BREAK:
@@ -126,7 +126,7 @@ class PieceModel:
                 ids += [self._byte_ids[byte] for byte in piece.encode()]
             else:
                 ids.append(self._model.unk_id())
-        return encoded
+        return pa.array(encoded, pa.list_(pa.int32()))
 
 
 @lru_cache(maxsize=1)

@@ -2,6 +2,8 @@
 
 Texts are cut into segments at places that no token can span. Most segments are words that were seen
 before, so only the new ones go to the tokenizer, and the ids are exactly those of the whole text.
+Each input costs the tokenizer about as much as a word, so where the ids show the ends of words, new
+words go to it many at a time.
 """
 
 from __future__ import annotations
@@ -9,18 +11,19 @@ from __future__ import annotations
 import json
 import os
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from rowferry.llm.arrays import mix, offsets_of, ranges
+from rowferry.llm.arrays import from_lists, mix, offsets_of, ranges, to_lists
 from rowferry.llm.text import WHITE_SPACE, Spans, text_bytes
 
 # The split pattern of word-end BPE vocabularies. Like that of byte-level ones, it ends a pre-token
@@ -29,6 +32,8 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False}
 
+_LINE_WORDS = 32
+
 # Normalizers whose effect never reaches across such a place.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
@@ -75,14 +80,15 @@ class SegmentCache:
     """The ids of recently seen segments, in about 60 MB.
 
     A slot holds the bytes and length of one short segment and the place of its ids in a pool. A new
-    segment takes the slot of an old one, and a full pool empties the cache.
+    segment takes the slot of an old one, and a full pool empties the cache. ``encode`` turns an
+    array of segments into an array with a list of ids for each.
     """
 
     _SLOT_BITS = 20
     _KEY_BYTES = 23
     _POOL_IDS = 6_000_000
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
         self._slots = np.zeros((1 << self._SLOT_BITS, 4), np.uint64)
         self._pool = np.zeros(self._POOL_IDS, np.int32)
@@ -107,7 +113,7 @@ class SegmentCache:
 
         missed = np.flatnonzero(~known)
         fresh = segments.strings(missed).dictionary_encode()
-        places = self._add(self._encode(fresh.dictionary.to_pylist()))[fresh.indices.to_numpy()]
+        places = self._add(self._encode(fresh.dictionary))[fresh.indices.to_numpy()]
         held[missed] = np.column_stack([first[missed], second[missed], third[missed], places])
         short = missed[segments.lengths[missed] <= self._KEY_BYTES]
         self._slots[slots[short]] = held[short]
@@ -123,11 +129,12 @@ class SegmentCache:
         keys[2] = keys[2] << 8 | np.minimum(segments.lengths, 255).astype(np.uint64)
         return keys
 
-    def _add(self, encoded: Sequence[Sequence[int]]) -> np.ndarray:
-        offsets = self._used + offsets_of([len(ids) for ids in encoded])
+    def _add(self, encoded: pa.Array) -> np.ndarray:
+        ids, offsets = from_lists(encoded)
+        offsets += self._used
         if offsets[-1] > len(self._pool):
             self._pool = np.resize(self._pool, offsets[-1])
-        self._pool[self._used : offsets[-1]] = list(chain.from_iterable(encoded))
+        self._pool[self._used : offsets[-1]] = ids
         self._used = offsets[-1]
         return (offsets[:-1] << 32 | np.diff(offsets)).astype(np.uint64)
 
@@ -139,10 +146,12 @@ class CachedTokenizer:
     """
 
     def __init__(self, definition: bytes):
-        self._can_cut = _splits_at_cuts(json.loads(definition))
+        parsed = json.loads(definition)
+        self._can_cut = _splits_at_cuts(parsed)
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._ends_word = _word_ends(parsed, self._tokenizer) if self._can_cut else None
         self.cache = SegmentCache(self._encode)
 
     def segments(self, texts: pa.Array) -> Spans:
@@ -157,9 +166,31 @@ class CachedTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self.cache.ids(self.segments(texts))
 
-    def _encode(self, segments: list[str]) -> list[list[int]]:
-        encode = self._tokenizer.encode_batch_fast
-        return [encoding.ids for encoding in encode(segments, add_special_tokens=False)]
+    def _encode(self, segments: pa.Array) -> pa.Array:
+        if self._ends_word is None:
+            return self._encode_each(segments)
+        words, word_ids = self._encode_words(segments)
+        others = np.delete(np.arange(len(segments)), words)
+        encoded = pa.concat_arrays([word_ids, self._encode_each(segments.take(others))])
+        return encoded.take(np.argsort(np.concatenate([words, others])))
+
+    def _encode_words(self, segments: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The places and ids of the segments that are single words, which are encoded in lines."""
+        trimmed = pc.ascii_ltrim_whitespace(segments)
+        words = np.flatnonzero(pc.utf8_is_alpha(trimmed).to_numpy(zero_copy_only=False))
+        edges = np.append(np.arange(0, len(words), _LINE_WORDS), len(words))
+        lines = pc.binary_join(to_lists(trimmed.take(words), edges), " ")
+        ids, offsets = from_lists(self._encode_each(lines))
+
+        # Every word has an end. A line has more if normalizing splits a word, and is then left out.
+        intact = np.diff(offsets_of(self._ends_word[ids])[offsets]) == np.diff(edges)
+        words, ids = words[intact.repeat(np.diff(edges))], ids[intact.repeat(np.diff(offsets))]
+        return words, to_lists(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        inputs = texts.to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
 @lru_cache(maxsize=1)
@@ -170,18 +201,40 @@ def load_tokenizer(definition: bytes) -> CachedTokenizer:
     return CachedTokenizer(definition)
 
 
-def _splits_at_cuts(definition: dict) -> bool:
-    def steps(stage: str, members: str) -> list[dict]:
-        return definition[stage].get(members, [definition[stage]]) if definition.get(stage) else []
+def _steps(definition: dict, stage: str, members: str) -> list[dict]:
+    return definition[stage].get(members, [definition[stage]]) if definition.get(stage) else []
+
 
+def _splits_at_cuts(definition: dict) -> bool:
     def is_whole(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
         return not looks_around and not len(cut_places(token["content"].encode(), _CUTS))
 
-    splits = [step.items() for step in steps("pre_tokenizer", "pretokenizers")]
+    splits = [step.items() for step in _steps(definition, "pre_tokenizer", "pretokenizers")]
     return (
-        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        all(step in _LOCAL_NORMALIZERS for step in _steps(definition, "normalizer", "normalizers"))
         and all(step >= _WORD_SPLIT.items() or step >= _BYTE_LEVEL.items() for step in splits)
         and any(("use_regex", False) not in step for step in splits)
         and all(map(is_whole, definition.get("added_tokens", [])))
     )
+
+
+def _word_ends(definition: dict, tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each id ends a word. None unless all words end in such an id and spaces have none."""
+    suffix, vocabulary = definition["model"].get("end_of_word_suffix"), tokenizer.get_vocab()
+    added = {token["content"] for token in definition.get("added_tokens", [])}
+    splits = [step.items() for step in _steps(definition, "pre_tokenizer", "pretokenizers")]
+    if not (
+        suffix
+        and len(splits) == 2
+        and splits[0] >= _WORD_SPLIT.items()
+        and splits[1] >= _BYTE_LEVEL.items()
+        and not definition["model"].get("continuing_subword_prefix")
+        and not definition["model"].get("ignore_merges")
+        and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet())
+        and not any(map(str.isspace, "".join(added)))
+    ):
+        return None
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[n for token, n in vocabulary.items() if token.endswith(suffix) or token in added]] = True
+    return ends
