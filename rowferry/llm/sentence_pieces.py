@@ -83,7 +83,7 @@ class PieceModel:
                 if not model.is_unused(number):
                     self._ids[piece] = number
         self._spellings = pa.array(spellings, pa.binary())
-        self._silent = {number for number, spelling in enumerate(spellings) if not spelling}
+        self._is_silent = np.array([not spelling for spelling in spellings])
         self._spaced = {number for piece, number in self._ids.items() if piece[0] == " "}
 
         # The scores of a byte-pair model are ranks, and those of a unigram model logarithms.
@@ -107,11 +107,15 @@ class PieceModel:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._model.unk_id())
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        spelled = pc.binary_join(to_lists(self._spellings.take(ids), offsets), b"")
+
+        # A control id spells nothing, but the bytes before and after it are read apart.
+        edges = np.union1d(offsets, np.flatnonzero(self._is_silent[ids]))
+        parts = pc.binary_join(to_lists(self._spellings.take(ids), edges), b"").to_pylist()
         texts = []
-        for raw, own in zip(spelled.to_pylist(), np.split(ids, offsets[1:-1]), strict=True):
-            first = next((number for number in own if number not in self._silent), None)
-            texts.append(_read(raw[1:] if self._adds_space and first in self._spaced else raw))
+        for start, end in pairwise(np.searchsorted(edges, offsets).tolist()):
+            own, text = ids[edges[start] : edges[end]], "".join(map(_read, parts[start:end]))
+            first = next((number for number in own if not self._is_silent[number]), None)
+            texts.append(text[1:] if self._adds_space and first in self._spaced else text)
         return pa.array(texts, pa.string())
 
     def _encode_stretches(self, stretches: pa.Array) -> pa.Array:

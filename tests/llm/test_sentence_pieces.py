@@ -35,6 +35,14 @@ def test_any_ids_decode_as_in_the_package(ids):
     assert decoded.to_pylist() == [PACKAGE.decode(ids) if ids else ""]
 
 
+def test_bytes_around_a_control_id_do_not_make_one_character():
+    # Broken sequences made up for the test: the two bytes of "é" with control ids among them.
+    lead, trail, word = PACKAGE.piece_to_id(["<0xC3>", "<0xA9>", "▁the"])
+    rows = [[], [lead, 1, trail], [], [1, lead, trail, 2], [1, word, lead, 2, 2, trail, word], []]
+    decoded = load_model(PROTO).decode(pa.array(rows, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == ["", "\ufffd\ufffd", "", "é", "the\ufffd\ufffd the", ""]
+
+
 @settings(deadline=None, database=None)
 @given(st.text("ab?", max_size=60))
 def test_a_unigram_path_is_the_best_of_all(text):
